@@ -9,11 +9,12 @@ from lauter.feed import FEED_TIME_ZONE, FOLDER_COLUMNS
 from lauter.functions.columns import ColumnOrName, as_column
 
 _SECONDS_PER_DAY = 86_400
+_MICROS_PER_MINUTE = 60_000_000
 
 # The accepted spellings of a change time: an ISO 8601 date, optionally with a time, optionally with a zone.
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
-_ZONE = r"(?:Z|[+-][0-9]{2}:[0-9]{2})"
+_OFFSET = r"[+-](?:[01][0-9]|2[0-3]):[0-5][0-9]"
 
 
 def utc_date(instant: ColumnOrName) -> Column:
@@ -45,12 +46,14 @@ def parse_date(text: ColumnOrName) -> Column:
 def parse_instant(text: ColumnOrName) -> Column:
     """The instant written in ISO 8601, read as UTC where no zone is given; null for anything else."""
     text = F.trim(text)
-    missing_part = (
-        F.when(text.rlike(rf"\A{_DATE}{_TIME}{_ZONE}\z"), "")
-        .when(text.rlike(rf"\A{_DATE}{_TIME}\z"), "Z")
-        .when(text.rlike(rf"\A{_DATE}\z"), "T00:00:00Z")
+    is_valid = text.rlike(rf"\A{_DATE}(?:{_TIME}(?:Z|{_OFFSET})?)?\z")
+    # Spark knows no offsets beyond 18 hours, so the clock is read as UTC and the offset is taken off afterwards.
+    clock = F.when(F.length(text) == len("yyyy-MM-dd"), F.concat(text, F.lit("T00:00:00"))).otherwise(
+        F.regexp_extract(text, rf"\A{_DATE}{_TIME}", 0)
     )
-    return F.concat(text, missing_part).try_cast("timestamp_ltz")
+    offset = F.regexp_substr(text, F.lit(_OFFSET)).cast("interval hour to minute")
+    as_utc = F.when(is_valid, F.concat(clock, F.lit("Z"))).try_cast("timestamp_ltz")
+    return F.timestamp_micros(F.unix_micros(as_utc) - F.coalesce(offset.cast("bigint"), F.lit(0)) * _MICROS_PER_MINUTE)
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:

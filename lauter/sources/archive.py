@@ -6,6 +6,7 @@ unchanged, to the same jobs that handle live data, which is how a backfill or a
 
 from __future__ import annotations
 
+import posixpath
 import sys
 from collections.abc import Iterator, Sequence
 
@@ -16,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.feed import FOLDER_COLUMNS
-from lauter.session import shuffle_partitions
 from lauter.sources.json_files import MULTIPART_FOLDER
 from lauter.sources.streams import read_stream
 from lauter.storage import full_uri, scratch_folder, size_in_bytes
@@ -102,26 +102,23 @@ def restore_line_files(lines: DataFrame, root: str) -> str:
     return root
 
 
-def restore_body_files(bodies: DataFrame, name_by: str, root: str) -> str:
-    """Write each ``body`` as a file ``<name_by>.json`` of its own, in one subfolder of ``root`` per task.
+def restore_body_files(files: DataFrame, root: str) -> str:
+    """Write each non-null ``body`` as a file of its own, at its unique ``path`` under ``root``.
 
     Spark's writers cannot name files, so the tasks write them through Arrow. A repeated task writes the same files.
     """
-    spark = bodies.sparkSession
-    target = full_uri(spark, root).replace("s3a://", "s3://", 1)
-    shards = shuffle_partitions(spark)
+    target = full_uri(files.sparkSession, root).replace("s3a://", "s3://", 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, folder = FileSystem.from_uri(target)
         for batch in batches:
-            for shard in batch["shard"].unique().to_pylist():
-                file_system.create_dir(f"{folder}/{shard}")
-            for file in batch.to_pylist():
-                with file_system.open_output_stream(f"{folder}/{file['shard']}/{file[name_by]}.json") as stream:
-                    stream.write(file["body"].encode())
-            yield batch.select(["shard"])
-
-    files = bodies.where(F.col("body").isNotNull()).repartition(shards, name_by)
-    files = files.select(F.pmod(F.hash(name_by), F.lit(shards)).alias("shard"), name_by, "body")
-    files.mapInArrow(write, "shard int").write.format("noop").mode("append").save()
+            paths = [f"{folder}/{path}" for path in batch["path"].to_pylist()]
+            for parent in {posixpath.dirname(path) for path in paths}:
+                file_system.create_dir(parent)
+            for path, body in zip(paths, batch["body"]):
+                with file_system.open_output_stream(path) as stream:
+                    stream.write(body.as_buffer())
+            yield batch.select(["path"])
+
+    files.where("body IS NOT NULL").mapInArrow(write, "path string").write.format("noop").mode("append").save()
     return root

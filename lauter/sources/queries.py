@@ -18,6 +18,9 @@ from lauter.storage import scratch_folder
 from lauter.tables.lake import Lake
 from lauter.tables.layout import Layout
 
+# Spark lists different folders in parallel, but each folder in one task.
+_FILES_PER_FOLDER = 2_000
+
 
 def paged_source_read(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The recorded feed as a typed table, with each record's run, page and place."""
@@ -48,7 +51,8 @@ def audit_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def json_array_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The typed records of files that each hold one response: a JSON array on one line or many."""
-    root = restore_body_files(_good_bodies(Archive(spark, sf_dir)), "response_id", scratch_folder(spark))
+    path = F.format_string("%d/%d.json", F.floor(F.col("response_id") / _FILES_PER_FOLDER), "response_id")
+    root = restore_body_files(_good_bodies(Archive(spark, sf_dir)).withColumn("path", path), scratch_folder(spark))
     records = read_json_arrays(spark, root, Layout.load(spark, "feed").schema)
     response_id = F.regexp_extract("source_file", r"([^/]+)\.json$", 1).cast("bigint")
     return records.select(response_id.alias("response_id"), *FEED_FIELDS)

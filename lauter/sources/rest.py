@@ -28,51 +28,62 @@ _ARROW_RESPONSES = pa.schema({"run_id": pa.int64(), "page": pa.int32(), "http_st
 
 
 @dataclass(frozen=True)
-class RestService:
-    """A page service that sends anonymous GET requests and never retries.
+class Endpoint:
+    """Where and how to ask for pages: anonymous GET requests that are never retried.
 
-    ``url`` may hold ``{page}``, ``{feed_id}`` and ``{run_id}``. The pages of a run are cut into stretches; each
-    stretch is fetched in order, with a pause between requests. At most ``tasks * connections`` requests are open
-    at a time, so set these by what the service tolerates and not by the size of the cluster.
+    ``url`` may hold ``{page}``, ``{feed_id}`` and ``{run_id}``.
     """
 
     url: str
     timeout_seconds: float = 100.0
     pause_seconds: float = 0.010
+
+    def fetch(self, stretch: dict) -> pa.RecordBatch:
+        """Ask for the ``pages`` of one run in order, with a pause after each request."""
+        responses = []
+        for page in stretch["pages"]:
+            status, body = self._request(self.url.format(page=page, **stretch))
+            responses.append({"run_id": stretch["run_id"], "page": page, "http_status": status, "body": body})
+            time.sleep(self.pause_seconds)
+        return pa.RecordBatch.from_pylist(responses, _ARROW_RESPONSES)
+
+    def _request(self, url: str) -> tuple[int | None, str | None]:
+        """The status and body; both None if no answer came. The body of an error is not kept."""
+        try:
+            with urlopen(url, timeout=self.timeout_seconds) as response:
+                return response.status or HTTPStatus.OK.value, response.read().decode("utf-8-sig", errors="replace")
+        except HTTPError as error:
+            return error.code, None
+        except (OSError, HTTPException):
+            return None, None
+
+
+@dataclass(frozen=True)
+class RestService:
+    """A page service that cuts each run into stretches of pages and fetches the stretches in parallel.
+
+    At most ``tasks * connections`` requests are open at a time, so set these by what the endpoint tolerates and
+    not by the size of the cluster.
+    """
+
+    endpoint: Endpoint
     stretch_pages: int = 25
     tasks: int = 8
     connections: int = 4
 
     def responses(self, runs: DataFrame, pages: range) -> DataFrame:
-        stretches = F.array(*[F.lit(list(stretch)) for stretch in batched(pages, self.stretch_pages)])
-        work = runs.select("run_id", "feed_id", F.explode(stretches).alias("pages"))
-        url, timeout, pause, connections = self.url, self.timeout_seconds, self.pause_seconds, self.connections
+        stretches = [
+            F.sequence(F.lit(stretch[0]), F.lit(stretch[-1]), F.lit(pages.step))
+            for stretch in batched(pages, self.stretch_pages)
+        ]
+        work = runs.select("run_id", "feed_id", F.explode(F.array(*stretches)).alias("pages"))
+        endpoint, connections = self.endpoint, self.connections
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             waiting = (stretch for batch in batches for stretch in batch.to_pylist())
             with ThreadPoolExecutor(connections) as pool:
                 for group in batched(waiting, connections):
-                    yield from pool.map(lambda stretch: _fetch_stretch(url, stretch, timeout, pause), group)
+                    yield from pool.map(endpoint.fetch, group)
 
         # A live feed answers differently every time, so later steps must all see this one set of answers.
         return materialize(work.repartition(self.tasks, "run_id", "pages").mapInArrow(fetch, _RESPONSES))
-
-
-def request_page(url: str, timeout_seconds: float) -> tuple[int | None, str | None]:
-    """The status and body of one request; both None if no answer came. An error's body is not kept."""
-    try:
-        with urlopen(url, timeout=timeout_seconds) as response:
-            return response.status or HTTPStatus.OK.value, response.read().decode("utf-8-sig", errors="replace")
-    except HTTPError as error:
-        return error.code, None
-    except (OSError, HTTPException):
-        return None, None
-
-
-def _fetch_stretch(url: str, stretch: dict, timeout_seconds: float, pause_seconds: float) -> pa.RecordBatch:
-    responses = []
-    for page in stretch["pages"]:
-        status, body = request_page(url.format(page=page, **stretch), timeout_seconds)
-        responses.append({"run_id": stretch["run_id"], "page": page, "http_status": status, "body": body})
-        time.sleep(pause_seconds)
-    return pa.RecordBatch.from_pylist(responses, _ARROW_RESPONSES)

@@ -94,7 +94,8 @@ class Table:
         return self
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.name).drop(*self.layout.partition_keys)
+        partition_keys = self.layout.partition_keys
+        return self.spark.table(self.name).drop(*partition_keys)
 
     def read_stream(self, options: Mapping[str, str] | None = None) -> DataFrame:
         """The rows that the table holds, and those appended later, as a stream."""
@@ -226,14 +227,13 @@ class Table:
             f"CREATE TABLE {name} ({', '.join(columns)}) USING parquet{placement}"
             f" LOCATION {sql_string(location)} COMMENT {sql_string(self._comment)}"
         )
-        if definition.moved:
-            moves = [
-                f"PARTITION ({_partition_spec(path)}) LOCATION {sql_string(f'{self.root}/{folder}/{path}')}"
-                for path, folder in definition.moved.items()
-            ]
-            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(moves)}")
         if layout.partition_by:
             self.spark.catalog.recoverPartitions(name)
+        if definition.moved:
+            moves = {_partition_spec(path): f"{self.root}/{folder}/{path}" for path, folder in definition.moved.items()}
+            located = [f"{partition} LOCATION {sql_string(folder)}" for partition, folder in moves.items()]
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(moves)}")
+            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(located)}")
 
 
 def sql_string(text: str) -> str:
@@ -246,7 +246,8 @@ def _partition_values(path: str) -> dict[str, str]:
 
 
 def _partition_spec(path: str) -> str:
-    return ", ".join(f"{quoted(key)} = {sql_string(value)}" for key, value in _partition_values(path).items())
+    values = [f"{quoted(key)} = {sql_string(value)}" for key, value in _partition_values(path).items()]
+    return f"PARTITION ({', '.join(values)})"
 
 
 def _insert(name: str, definition: _Definition, rows: DataFrame) -> None:

@@ -1,15 +1,16 @@
 """Strict, lossless reading of JSON text with ``from_json``.
 
-On its own, ``from_json`` is too forgiving for a change hash: it reads ``1.50`` as ``1.5``, cannot tell ``4`` from
-``"4"``, and ignores whatever follows the first value. So the text is *marked* before it is parsed:
+On its own, ``from_json`` is too forgiving for a change hash: it reads ``1.50`` as ``1.5``, cannot tell ``true`` from
+``"true"``, and ignores whatever follows the first value. So one regular expression *marks* the text first. It quotes
+each number, which keeps its spelling, and puts a prefix on the few strings that could pass for something else:
 
-    {"a": "x", "b": 1.50}   becomes   {"#a": "#x", "#b": "1.50#"}
+    {"a": "x", "b": 1.50, "c": "true"}   becomes   {"a": "x", "b": "#1.50#", "c": "##true"}
 
-Numbers then travel as strings and keep their spelling, and the first character of a value tells its type. An
-unmarked end token is put behind the text; it turns up in second place only if the text was exactly one value.
+An end token that marking cannot produce is put behind the text; it turns up in second place only if the text was
+exactly one value.
 
-The *members* of an object are a map from each key to a struct of ``text`` (the decoded content of a string, the
-compact JSON of any other value, null for null) and ``type`` (string, number, boolean, array, object or null).
+The *members* of an object are a map from its keys to marked values. Read those with :func:`value_text` and
+:func:`value_type`.
 """
 
 from __future__ import annotations
@@ -21,33 +22,38 @@ from pyspark.sql import functions as F
 
 from lauter.functions.columns import ColumnOrName, as_column
 
-# The string and number tokens of RFC 8259. The closing quote is optional so that a cut-off text is scanned in
-# linear time, and a number in the place of a key is left alone so that it stays invalid.
-_STRING_CONTENT = r'[^"\\]*(?:\\.[^"\\]*)*+'
+# What stands between the quotes of a string, and a number, in RFC 8259.
+_CONTENT = r'[^"\\]*(?:\\.[^"\\]*)*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-_TOKEN = rf'"({_STRING_CONTENT})"?|({_NUMBER})(?!\s*:)'
-_MARKED_TOKEN = rf'(")#({_STRING_CONTENT}")|"([^"#]+)#"'
+
+_PLAIN_STRING = r'"(?![#\[{tf\\])' + _CONTENT + '"[:, ]*'
+_KEY = rf'"{_CONTENT}"\s*:'
+_PUNCTUATION = '[^"0123456789-]+'
+# Matches run on from one another, so none starts inside a string. A number in the place of a key stays unquoted
+# and thereby invalid.
+_UP_TO_NEXT_MARK = rf'\G((?:{_PLAIN_STRING}|{_PUNCTUATION}|{_KEY})*+)(?:({_NUMBER})(?!\s*:)|"({_CONTENT})")'
+_MARKED_OR_PLAIN = rf'"#([^"#]+)#"(?!:)|(")(?:##(?!{_CONTENT}":))?({_CONTENT}")'
 
 # Cuts JSON text into escaped surrogate pairs, other escapes and the runs between them.
 _ESCAPE_OR_RUN = r"\\uD[89AB]..\\uD[C-F]..|\\.|[^\\]+"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "failed"}
-_MARKED_OBJECT = "map<string,string>"
+_OBJECT = "map<string,string>"
 
 
 def object_members(text: ColumnOrName) -> Column:
     """The members of ``text`` if it is exactly one JSON object, else null. Of a repeated key the last counts."""
-    return _once(_marked_object(text), _members)
+    return _once(_parse_object(text), _tidy)
 
 
 def is_json_object(text: ColumnOrName) -> Column:
     """Whether ``text`` is exactly one JSON object."""
-    return _marked_object(text).isNotNull()
+    return _parse_object(text).isNotNull()
 
 
 def array_items(text: ColumnOrName) -> Column:
     """The elements of ``text`` if it is exactly one JSON array, else null. Read them with the ``item_`` functions."""
-    return _parse_whole(text, "array<string>", '["end"]', lambda end: F.get(end, 0) == "end")
+    return _parse_whole(text, "array<string>", '["#"]', lambda end: F.get(end, 0))
 
 
 def item_is_object(item: ColumnOrName) -> Column:
@@ -56,7 +62,7 @@ def item_is_object(item: ColumnOrName) -> Column:
 
 def item_members(item: ColumnOrName) -> Column:
     """The members of an array element that is an object."""
-    return _once(F.from_json(item, _MARKED_OBJECT), _members)
+    return _once(F.from_json(item, _OBJECT), _tidy)
 
 
 def item_json(item: ColumnOrName) -> Column:
@@ -64,29 +70,45 @@ def item_json(item: ColumnOrName) -> Column:
     return _unmark(as_column(item))
 
 
+def value_text(value: Column) -> Column:
+    """The decoded content of a string, the compact JSON of any other value, and null for null."""
+    return (
+        F.when(~value.startswith("#"), value)
+        .when(value.startswith("##"), F.substr(value, F.lit(3)))
+        .otherwise(F.btrim(value, F.lit("#")))
+    )
+
+
+def value_type(value: Column) -> Column:
+    """One of string, number, boolean, array, object and null."""
+    return (
+        F.when(value.isNull(), "null")
+        .when(value.startswith("#") & ~value.startswith("##"), "number")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.startswith("["), "array")
+        .when(value.startswith("{"), "object")
+        .otherwise("string")
+    )
+
+
 def member_text(members: ColumnOrName, key: str) -> Column:
     """The member ``key`` as text; null if it is null or absent."""
-    return as_column(members)[key]["text"]
+    return _once(as_column(members)[key], value_text)
 
 
 def members_as_strings(members: Column) -> Column:
     """A compact JSON object of the members' texts, keys in code point order; null if there are no members."""
-    return _once(
-        members,
-        lambda found: F.when(
-            F.size(found) > 0,
-            F.to_json(F.map_from_entries(F.sort_array(F.arrays_zip(F.map_keys(found), F.map_values(found)["text"])))),
-        ),
-    )
+    entries = F.sort_array(F.map_entries(F.transform_values(members, lambda _, value: value_text(value))))
+    return _once(entries, lambda found: F.when(F.size(found) > 0, F.to_json(F.map_from_entries(found))))
 
 
 def members_as_json(members: Column) -> Column:
     """A compact JSON object of the members with their own types and order; null if there are no members."""
 
     def pair(entry: Column) -> Column:
-        text, kind = entry["value"]["text"], entry["value"]["type"]
-        value = F.when(kind == "string", _json_string(text)).when(kind == "null", "null").otherwise(text)
-        return F.concat_ws(":", _json_string(entry["key"]), value)
+        text = value_text(entry["value"])
+        value = F.when(value_type(entry["value"]) == "string", _json_string(text)).otherwise(text)
+        return F.concat_ws(":", _json_string(entry["key"]), F.coalesce(value, F.lit("null")))
 
     pairs = F.array_join(F.transform(F.map_entries(members), pair), ",")
     return F.when(F.size(members) > 0, F.concat(F.lit("{"), pairs, F.lit("}")))
@@ -101,43 +123,34 @@ def _json_string(text: Column) -> Column:
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
-def _marked_object(text: ColumnOrName) -> Column:
-    return _parse_whole(text, _MARKED_OBJECT, '{"end":""}', lambda end: end["end"].isNotNull())
+def _parse_object(text: ColumnOrName) -> Column:
+    return _parse_whole(text, _OBJECT, '{"end":"#"}', lambda end: end["end"])
 
 
-def _parse_whole(text: ColumnOrName, value_type: str, end_token: str, is_end: Callable[[Column], Column]) -> Column:
-    marked = F.regexp_replace(text, _TOKEN, '"$2#$1"')
+def _parse_whole(text: ColumnOrName, data_type: str, end_token: str, mark_of: Callable[[Column], Column]) -> Column:
+    marked = F.regexp_replace(text, _UP_TO_NEXT_MARK, '$1"#$2#$3"')
     wrapped = F.concat(F.lit('{"values":['), marked, F.lit(f",{end_token}]}}"))
 
     def only_value(parsed: Column) -> Column:
         values = parsed["values"]
-        return F.when(parsed["failed"].isNull() & is_end(F.get(values, 1)), F.get(values, 0))
+        return F.when(parsed["failed"].isNull() & (mark_of(F.get(values, 1)) == "#"), F.get(values, 0))
 
-    return _once(F.from_json(wrapped, f"values array<{value_type}>, failed string", _STRICT), only_value)
+    return _once(F.from_json(wrapped, f"values array<{data_type}>, failed string", _STRICT), only_value)
 
 
-def _members(marked: Column) -> Column:
-    keys, entries = F.map_keys(marked), F.map_entries(marked)
-    count = F.size(marked)
-    last_of_each_key = F.when(F.size(F.array_distinct(keys)) == count, entries).otherwise(
-        F.filter(entries, lambda entry, index: ~F.array_contains(F.slice(keys, index + 2, count), entry["key"]))
-    )
-    return F.map_from_entries(
-        F.transform(last_of_each_key, lambda entry: F.struct(F.substr(entry["key"], F.lit(2)), _value(entry["value"])))
+def _tidy(parsed: Column) -> Column:
+    """Drop repeated keys and unmark nested values. Most objects have neither, and skip the work per member."""
+    keys, count = F.map_keys(parsed), F.size(parsed)
+    last_entries = F.filter(
+        F.map_entries(parsed), lambda entry, index: ~F.array_contains(F.slice(keys, index + 2, count), entry["key"])
     )
+    unique = F.when(F.size(F.array_distinct(keys)) == count, parsed).otherwise(F.map_from_entries(last_entries))
 
+    def unmark_nested(_: Column, value: Column) -> Column:
+        return F.when(value.startswith("[") | value.startswith("{"), _unmark(value)).otherwise(value)
 
-def _value(marked: Column) -> Column:
-    def typed(text: Column, kind: Column | str) -> Column:
-        return F.struct(text.alias("text"), F.lit(kind).alias("type"))
-
-    return (
-        F.when(marked.startswith("#"), typed(F.substr(marked, F.lit(2)), "string"))
-        .when(marked.isNull(), typed(marked, "null"))
-        .when(marked.endswith("#"), typed(F.substring_index(marked, "#", 1), "number"))
-        .when(marked.isin("true", "false"), typed(marked, "boolean"))
-        .otherwise(typed(_unmark(marked), F.when(marked.startswith("["), "array").otherwise("object")))
-    )
+    has_quotes = F.concat_ws("", F.map_values(parsed)).contains('"')
+    return _once(unique, lambda found: F.when(has_quotes, F.transform_values(found, unmark_nested)).otherwise(found))
 
 
 def _unmark(nested: Column) -> Column:
@@ -148,4 +161,4 @@ def _unmark(nested: Column) -> Column:
         return F.when(piece.startswith("\\uD"), character).otherwise(piece)
 
     unescaped = F.array_join(F.transform(F.regexp_extract_all(nested, F.lit(_ESCAPE_OR_RUN), 0), unescape), "")
-    return F.regexp_replace(F.when(nested.contains("\\uD"), unescaped).otherwise(nested), _MARKED_TOKEN, "$1$2$3")
+    return F.regexp_replace(F.when(nested.contains("\\uD"), unescaped).otherwise(nested), _MARKED_OR_PLAIN, "$1$2$3")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from lauter.functions.text import folded_or_null
 from lauter.operators.filters import require_columns
 from lauter.operators.skew import join_lookup
+from lauter.session import shuffle_partitions
 from lauter.storage import materialize
 
 MAX_EDITS = 2
@@ -46,20 +47,21 @@ def similar_names(listings: DataFrame, crowd_factor: float = CROWD_PER_SQUARED_S
     repeated = names.where("bearers.size > 1")
     equal = repeated.select(F.col("bearers").alias("a"), F.col("bearers").alias("b"), F.lit(0).alias("edit_distance"))
     close = reduce(DataFrame.union, _close_names(names, MAX_EDITS + 1, crowd_factor)).distinct()
-    return _listing_pairs(equal.union(close), join_lookup(named, repeated, _NAME_KEY))
+    return _listing_pairs(equal.union(close), join_lookup(named, repeated, _NAME_KEY, size="bearers.size"))
 
 
 def _close_names(names: DataFrame, segments: int, crowd_factor: float) -> Iterator[DataFrame]:
-    signed = _signatures(names, segments)
+    # A name has many signatures, so the size of the names says little about the tasks that they need.
+    signed = _signatures(names.repartition(shuffle_partitions(names.sparkSession), "bearers.id"), segments)
     # With one character per segment there is nothing finer to go on to.
-    is_crowded = (F.count_if("is_own") > crowd_factor * segments**2) & (F.max("base_length") > segments)
+    is_crowded = (F.col("owners") > crowd_factor * segments**2) & (F.col("base_length") > segments)
     shared = materialize(
         signed.groupBy("signature")
-        .agg(is_crowded.alias("is_crowded"), (F.bool_or("is_own") & (F.count("*") > 1)).alias("is_shared"))
-        .where("is_shared")
-        .drop("is_shared")
+        .agg(F.count("*").alias("size"), F.count_if("is_own").alias("owners"), F.max("base_length").alias("base_length"))
+        .where("owners > 0 AND size > 1")
+        .select("signature", "size", is_crowded.alias("is_crowded"))
     )
-    sharing = materialize(join_lookup(signed, shared, "signature"))
+    sharing = materialize(join_lookup(signed, shared, "signature", size="size"))
     yield _compare(sharing.where("NOT is_crowded"))
     if not shared.where("is_crowded").isEmpty():
         crowded = materialize(sharing.where("is_crowded").select(*names.columns).distinct())

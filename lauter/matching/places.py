@@ -46,7 +46,8 @@ def site_groups(
         .withColumn("cube", _cube(F.col("point"), side))
     )
     cubes = materialize(_summarize(points))
-    in_cube = join_lookup(points, cubes.where("size > 1").select("cube", F.col("node").alias("b")), "cube")
+    shared_cubes = cubes.where("size > 1").select("cube", "size", F.col("node").alias("b"))
+    in_cube = join_lookup(points, shared_cubes, "cube", size="size")
     links = [
         in_cube.select(F.col("node").alias("a"), "b"),
         *_links_between(_neighbours(cubes, side, reach), points, side, reach, few_points),

@@ -1,4 +1,4 @@
-"""Joins that hold up when one key has a large share of the rows.
+"""Joins and writes that hold up when one key has a large share of the rows.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which rules out the usual
 case of joining rows to an aggregate. These joins find the heavy keys first and keep their rows out of the shuffle.
@@ -20,27 +20,36 @@ MAX_HOT_KEYS = 1_000
 MAX_BROADCAST_ROWS = 100_000
 
 
-def find_hot_keys(rows: DataFrame, keys: Names, hot_key_rows: int = HOT_KEY_ROWS) -> Column | None:
+def find_hot_keys(
+    rows: DataFrame, keys: Names, hot_key_rows: int = HOT_KEY_ROWS, size: str | None = None
+) -> Column | None:
     """A condition that holds for the heaviest keys of ``rows``, or None if no key has ``hot_key_rows`` rows.
 
-    Costs one pre-aggregated pass over the key columns and fetches at most ``MAX_HOT_KEYS`` hashes.
+    Costs one pre-aggregated pass over the key columns and fetches at most ``MAX_HOT_KEYS`` hashes. If ``rows`` are
+    counts per key already, ``size`` names the count.
     """
     key_hash = F.xxhash64(*as_names(keys))
-    counts = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") >= hot_key_rows)
-    heaviest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
+    counts = (rows.select(key_hash, size) if size else rows.groupBy(key_hash).count()).toDF("key_hash", "size")
+    heaviest = counts.where(F.col("size") >= hot_key_rows).orderBy(F.desc("size")).limit(MAX_HOT_KEYS).collect()
     return key_hash.isin([row.key_hash for row in heaviest]) if heaviest else None
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Names, how: str = "inner", hot_key_rows: int = HOT_KEY_ROWS
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Names,
+    how: str = "inner",
+    size: str | None = None,
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` of any size that has one row per key, with keys of the same types.
 
     ``how`` is inner, left, left_semi or left_anti. Rows of hot keys stay where they are and meet a broadcast of
-    their lookup rows, of which there is one per hot key; all other rows are joined as usual.
+    their lookup rows, of which there is one per hot key; all other rows are joined as usual. If the lookup has a
+    column with each key's number of ``rows``, naming it as ``size`` saves counting them again.
     """
     keys = as_names(keys)
-    is_hot = find_hot_keys(rows, keys, hot_key_rows)
+    is_hot = find_hot_keys(lookup if size else rows, keys, hot_key_rows, size)
     if is_hot is None:
         return rows.join(lookup, keys, how)
     hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
@@ -54,3 +63,12 @@ def join_dimension(
     if dimension.count() <= max_rows:
         return rows.join(F.broadcast(dimension), as_names(keys), how)
     return join_lookup(rows, dimension, keys, how)
+
+
+def cluster_by(rows: DataFrame, keys: Names) -> DataFrame:
+    """Arrange ``rows`` for a partitioned write: a light key in one task and one file, a hot key in many.
+
+    The tasks get equal ranges of key and input split. The split stands in for a salt: it parts even identical rows,
+    and it is the same when a lost task is run again.
+    """
+    return rows.withColumn("_split", F.spark_partition_id()).repartitionByRange(*as_names(keys), "_split").drop("_split")

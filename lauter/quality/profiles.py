@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lauter.functions.json_text import value_type
 from lauter.functions.text import is_blank, phone_number, url_loses_characters
 from lauter.operators.skew import join_dimension
 from lauter.sources.records import MEMBERS, line_objects
@@ -35,7 +36,7 @@ def member_types(lines: DataFrame, declared: Sequence[str]) -> DataFrame:
     """Each top-level key and JSON type that the lines hold: how often, and when it first and last landed."""
     members = line_objects(lines).select("landed_at", F.explode(MEMBERS).alias("field_name", "value"))
     return (
-        members.groupBy("field_name", F.col("value.type").alias("json_type"))
+        members.groupBy("field_name", value_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("line_count"),
             F.min("landed_at").alias("first_landed_at"),

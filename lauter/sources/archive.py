@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.feed import FOLDER_COLUMNS
+from lauter.operators.skew import cluster_by
 from lauter.sources.json_files import MULTIPART_FOLDER
 from lauter.sources.streams import read_stream
 from lauter.storage import full_uri, scratch_folder, size_in_bytes
@@ -98,7 +99,7 @@ def restore_line_files(lines: DataFrame, root: str) -> str:
     """Write archived lines back as the dated files that they came from, each in as many parts as its size needs."""
     folders = [*FOLDER_COLUMNS, MULTIPART_FOLDER]
     files = lines.select("payload", *FOLDER_COLUMNS, F.col("source_file").alias(MULTIPART_FOLDER))
-    files.hint("rebalance", *folders).write.mode("append").partitionBy(*folders).text(root)
+    cluster_by(files, folders).write.mode("append").partitionBy(*folders).text(root)
     return root
 
 

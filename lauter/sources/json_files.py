@@ -28,13 +28,13 @@ _EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """All lines of all files under ``root``."""
-    return _with_origin(spark.read.format("text").options(**_LINE_OPTIONS).load(root), root, "payload")
+    return _with_origin(spark.read.load(root, "text", **_LINE_OPTIONS), root, F.col("value").alias("payload"))
 
 
 def follow_lines(spark: SparkSession, root: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """The lines of the files under ``root`` that a stream has not seen. ``maxBytesPerTrigger`` bounds a batch."""
-    reader = spark.readStream.format("text").options(**{**_LINE_OPTIONS, **(options or {})})
-    return _with_origin(reader.load(root), root, "payload")
+    files = spark.readStream.load(root, "text", **{**_LINE_OPTIONS, **(options or {})})
+    return _with_origin(files, root, F.col("value").alias("payload"))
 
 
 def read_json_lines(
@@ -51,8 +51,10 @@ def read_json_arrays(
     spark: SparkSession, root: str, schema: StructType | None = None, expected: Iterable[str] = ()
 ) -> DataFrame:
     """Like :func:`read_json_lines`, for files that each hold one JSON array. Other files give no rows."""
-    files = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
-    return _with_schema(array_objects(_with_origin(files, root, "body")), schema, expected)
+    # The binary source has a fraction of the text source's cost per file.
+    files = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
+    bodies = _with_origin(files, root, F.col("content").cast("string").alias("body"))
+    return _with_schema(array_objects(bodies), schema, expected)
 
 
 def _with_schema(objects: DataFrame, schema: StructType | None, expected: Iterable[str]) -> DataFrame:
@@ -61,28 +63,29 @@ def _with_schema(objects: DataFrame, schema: StructType | None, expected: Iterab
     return to_columns(objects, schema, rescue=True)
 
 
-def _with_origin(text: DataFrame, root: str, text_column: str) -> DataFrame:
-    root_length = len(full_uri(text.sparkSession, root))
-    located = text.select(
-        F.col("value").alias(text_column),
-        _unescape(F.substr("_metadata.file_path", F.lit(root_length + 1))).alias("path"),
+def _with_origin(files: DataFrame, root: str, content: Column) -> DataFrame:
+    root_length = len(full_uri(files.sparkSession, root))
+    located = files.select(
+        content,
         F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.substr("_metadata.file_path", F.lit(root_length + 1)).alias("path"),
     )
     path = F.col("path")
-    return located.select(
-        text_column,
-        F.coalesce(_folder_value(path, MULTIPART_FOLDER), F.substr(path, F.lit(2))).alias("source_file"),
-        "landed_at",
-        *[_folder_value(path, name).alias(name) for name in FOLDER_COLUMNS],
-    )
+    source_file = F.coalesce(_folder_value(path, MULTIPART_FOLDER), _unescape(F.substr(path, F.lit(2))))
+    origin = {"source_file": source_file, **{name: _folder_value(path, name) for name in FOLDER_COLUMNS}}
+    return located.withColumns(origin).drop("path")
 
 
 def _folder_value(path: Column, name: str) -> Column:
-    """The value of the folder ``name=<value>`` in ``path``; null if there is no such folder."""
+    """The value of the folder ``name=<value>``, which is escaped once as a folder name and once more in the URI."""
     value = F.substring_index(F.substring_index(path, f"/{name}=", -1), "/", 1)
-    return F.when(path.contains(f"/{name}="), _unescape(F.replace(value, F.lit(_EMPTY_FOLDER_VALUE))))
+    decoded = (
+        F.when(value.contains("%"), _unescape(_unescape(value))).when(value == _EMPTY_FOLDER_VALUE, "").otherwise(value)
+    )
+    # The path starts with a slash, so the value is empty exactly when there is no such folder.
+    return F.when(value != "", decoded)
 
 
 def _unescape(text: Column) -> Column:
     """Undo percent escapes. In a path, a plus sign stands for itself."""
-    return F.when(text.contains("%"), F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
+    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lauter.feed import RESCUED
-from lauter.functions.json_text import array_items, item_is_object, item_members, members_as_strings, object_members
+from lauter.functions.columns import quoted
+from lauter.functions.json_text import (
+    array_items,
+    item_is_object,
+    item_members,
+    members_as_strings,
+    object_members,
+    value_text,
+    value_type,
+)
 
 MEMBERS = "_members"
 ITEMS = "_items"
@@ -63,21 +72,11 @@ def to_columns(
     """
     fields = [field for field in schema if field.name not in objects.columns]
     members = F.col(MEMBERS)
-    columns = {field.name: _typed(members[member_key(field)], field.dataType, nested_as_text) for field in fields}
+    found = {field.name: F.try_element_at(members, F.lit(member_key(field))) for field in fields}
     if rescue:
-        keys_by_type: dict[T.DataType, list[str]] = {}
-        for field in fields:
-            keys_by_type.setdefault(field.dataType, []).append(member_key(field))
-
-        def is_left_over(key: Column, value: Column) -> Column:
-            placed = [
-                key.isin(keys) & _typed(value, data_type, nested_as_text).isNotNull()
-                for data_type, keys in keys_by_type.items()
-            ]
-            return ~reduce(or_, placed, value["text"].isNull())
-
-        columns[RESCUED] = members_as_strings(F.map_filter(members, is_left_over))
-    return objects.withColumns(columns).drop(MEMBERS)
+        found[RESCUED] = _left_over(members, fields, nested_as_text)
+    typed = {field.name: _typed(F.col(quoted(field.name)), field.dataType, nested_as_text) for field in fields}
+    return objects.withColumns(found).withColumns(typed).drop(MEMBERS)
 
 
 def rescued_members(column: str = RESCUED) -> Column:
@@ -86,18 +85,36 @@ def rescued_members(column: str = RESCUED) -> Column:
 
 
 def _typed(value: Column, data_type: T.DataType, nested_as_text: bool) -> Column:
-    text = value["text"]
+    text = value_text(value)
     if isinstance(data_type, T.StringType):
-        return text if nested_as_text else F.when(~value["type"].isin("array", "object"), text)
+        return text if nested_as_text else F.when(~value_type(value).isin("array", "object"), text)
     if isinstance(data_type, T.ArrayType):
-        return F.when(value["type"] == "array", F.from_json(text, data_type))
+        return F.when(value_type(value) == "array", F.from_json(text, data_type))
     if isinstance(data_type, T.StructType | T.MapType):
-        return F.when(value["type"] == "object", F.from_json(text, data_type))
+        return F.when(value_type(value) == "object", F.from_json(text, data_type))
     if isinstance(data_type, T.NumericType):
-        return F.when(value["type"] == "number", text.try_cast(data_type))
+        return F.when(value_type(value) == "number", text.try_cast(data_type))
     if isinstance(data_type, T.BooleanType):
-        return F.when(value["type"] == "boolean", text == "true")
-    return F.when(value["type"] == "string", text.try_cast(data_type))
+        return F.when(value_type(value) == "boolean", text == "true")
+    return F.when(value_type(value) == "string", text.try_cast(data_type))
+
+
+def _left_over(members: Column, fields: list[T.StructField], nested_as_text: bool) -> Column:
+    keys_by_type: dict[T.DataType, list[str]] = {}
+    for field in fields:
+        keys_by_type.setdefault(field.dataType, []).append(member_key(field))
+
+    def has_no_place(key: Column, value: Column) -> Column:
+        placed = [
+            key.isin(keys) & _typed(value, data_type, nested_as_text).isNotNull()
+            for data_type, keys in keys_by_type.items()
+        ]
+        return ~reduce(or_, placed, value.isNull())
+
+    # Most records only have keys whose columns take any value, and are not gone through member by member.
+    always_placed = keys_by_type.get(T.StringType(), []) if nested_as_text else []
+    in_doubt = F.array_except(F.map_keys(members), F.lit(always_placed).cast("array<string>"))
+    return F.when(F.size(in_doubt) > 0, members_as_strings(F.map_filter(members, has_no_place)))
 
 
 def _with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -12,6 +12,7 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from lauter.functions.columns import quoted
+from lauter.operators.skew import cluster_by
 from lauter.session import shuffle_partitions
 from lauter.storage import DocumentLog, full_uri, make_folder, unique_name
 from lauter.tables.layout import NOT_NULL_MESSAGE, Layout
@@ -64,6 +66,10 @@ class Table:
     def layout(self) -> Layout:
         return self._definition.layout
 
+    @property
+    def bucket_count(self) -> int:
+        return self._definition.bucket_count
+
     @property
     def properties(self) -> dict:
         return self._definition.properties
@@ -119,18 +125,17 @@ class Table:
         return rows.drop(*self.layout.partition_keys)
 
     def files(self) -> DataFrame:
-        """One row per data file with rows in it: the partition columns, ``partition``, ``file`` and ``bytes``."""
-        described = self.spark.table(self.name).select(
-            *self.layout.partition_by,
-            self._partition_path().alias("partition"),
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_size").alias("bytes"),
+        """One row per data file with rows in it: the partition columns, ``partition`` and the file's ``bytes``."""
+        return (
+            self.spark.table(self.name)
+            .where("_metadata.row_index = 0")
+            .select(*self.layout.partition_by, self._partition_path().alias("partition"), "_metadata.file_size")
+            .withColumnRenamed("file_size", "bytes")
         )
-        return described.distinct()
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, matching columns by name."""
-        _insert(self.name, self._definition, rows)
+        _insert(self.name, self.layout, _arrange(rows, self._definition))
         self.spark.catalog.refreshTable(self.name)
 
     def add_columns(self, fields: Sequence[StructField]) -> None:
@@ -153,21 +158,21 @@ class Table:
         self._stage(definition, rows)
         self._publish(definition)
 
-    def rewrite_files(self, partitions: Sequence[str], file_bytes: int) -> None:
-        """Write the rows of some partitions, or of an unpartitioned table, into files of about ``file_bytes``."""
-        current = self._definition
+    def rewrite_files(self, file_counts: Mapping[str, int]) -> None:
+        """Write each of some partitions anew as so many files, or one per bucket. The others stay where they are.
+
+        A table without partitions counts as one partition with an empty name.
+        """
+        current, partition = self._definition, self._partition_path()
+        rows = self.spark.table(self.name).where(partition.isin(list(file_counts)))
+        if not current.layout.bucket_by:
+            files = F.from_json(F.lit(json.dumps(file_counts)), "map<string,int>")[partition]
+            file = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), files)
+            rows = rows.withColumn("_file", file).repartition(sum(file_counts.values()), partition, "_file")
         draft = replace(current, folder=unique_name("data"), moved={})
-        # Rebalancing takes its target size from the session, so it gets one of its own.
-        session = self.spark.newSession()
-        session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(file_bytes))
-        rows = session.table(self.name)
-        if current.layout.partition_by:
-            self._stage(draft, rows.where(self._partition_path().isin(list(partitions))))
-            self._publish(replace(current, moved={**current.moved, **dict.fromkeys(partitions, draft.folder)}))
-        else:
-            session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
-            self._stage(draft, rows if current.layout.bucket_by else rows.hint("rebalance"))
-            self._publish(draft)
+        self._stage(draft, rows, is_arranged=not current.layout.bucket_by)
+        moved = {**current.moved, **dict.fromkeys(file_counts, draft.folder)}
+        self._publish(replace(current, moved=moved) if current.layout.partition_by else draft)
 
     @property
     def _definition(self) -> _Definition:
@@ -182,12 +187,12 @@ class Table:
         bucket_count = layout.buckets or shuffle_partitions(self.spark)
         return _Definition(layout, unique_name("data"), bucket_count, epoch, properties)
 
-    def _stage(self, definition: _Definition, rows: DataFrame) -> None:
+    def _stage(self, definition: _Definition, rows: DataFrame, is_arranged: bool = False) -> None:
         """Fill the folder of a definition that is not in force yet. Buckets can only be written through a table."""
         staged = unique_name(self.name)
         self._register(staged, definition)
         try:
-            _insert(staged, definition, rows)
+            _insert(staged, definition.layout, rows if is_arranged else _arrange(rows, definition))
         finally:
             self.spark.sql(f"DROP TABLE {staged}")
 
@@ -250,19 +255,18 @@ def _partition_spec(path: str) -> str:
     return f"PARTITION ({', '.join(values)})"
 
 
-def _insert(name: str, definition: _Definition, rows: DataFrame) -> None:
+def _arrange(rows: DataFrame, definition: _Definition) -> DataFrame:
+    """Spread ``rows`` over the tasks so that a write makes few files and no task is overloaded."""
     layout = definition.layout
     if layout.bucket_by:
         # One file per bucket. Spark drops this shuffle when the rows come from a join on the same key.
-        rows = rows.repartition(definition.bucket_count, *layout.bucket_by)
-    rows = layout.conform(rows)
-    if layout.partition_by:
-        rows = rows.withColumns(layout.partition_key_values())
-        if not layout.bucket_by:
-            # Gathers small partitions into one file each and splits large ones over many tasks.
-            rows = rows.hint("rebalance", *layout.partition_keys)
+        return rows.repartition(definition.bucket_count, *layout.bucket_by)
+    return cluster_by(rows, layout.partition_by) if layout.partition_by else rows
+
+
+def _insert(name: str, layout: Layout, rows: DataFrame) -> None:
     try:
-        rows.write.insertInto(name)
+        layout.conform(rows).withColumns(layout.partition_key_values()).write.insertInto(name)
     except PySparkException as error:
         if refused := re.search(f"{NOT_NULL_MESSAGE} <(.*?)>", str(error)):
             raise NotNullViolation(f"{NOT_NULL_MESSAGE} {refused[1]}") from error

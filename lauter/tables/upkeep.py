@@ -15,20 +15,18 @@ from lauter.operators.filters import before_day
 from lauter.sources.records import MEMBERS, with_members
 from lauter.tables.table import Table
 
-TARGET_FILE_BYTES = 256 * 2**20
-
-# Parquet packs rows tighter than a shuffle does, so compacted files come out this many times smaller at worst.
-_SMALL_FILE_RATIO = 8
+TARGET_FILE_BYTES = 128 * 2**20
 
 
 def compact(table: Table, file_bytes: int = TARGET_FILE_BYTES) -> list[str]:
-    """Rewrite the partitions whose files are far smaller than ``file_bytes``, and return which those were."""
-    sizes = table.files().groupBy("partition").agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
-    fragmented = sizes.where(F.col("files") > F.ceil(F.col("bytes") * _SMALL_FILE_RATIO / file_bytes))
-    partitions = sorted(row.partition for row in fragmented.select("partition").collect())
-    if partitions:
-        table.rewrite_files(partitions, file_bytes)
-    return partitions
+    """Rewrite the partitions that would fit in half as many files of ``file_bytes``, and return which those were."""
+    least_files = table.bucket_count if table.layout.bucket_by else 1
+    needed = F.greatest(F.ceil(F.sum("bytes") / file_bytes), F.lit(least_files))
+    sizes = table.files().groupBy("partition").agg(F.count("*").alias("files"), needed.alias("needed"))
+    file_counts = dict(sizes.where("files >= 2 * needed").select("partition", "needed").collect())
+    if file_counts:
+        table.rewrite_files(file_counts)
+    return sorted(file_counts)
 
 
 def expire_versions(history: Table, cutoff: date, key: Names = "id", order_by: Names = VERSION_ORDER) -> None:

@@ -25,6 +25,7 @@ TRICKY = [
     *['{"a":1.50,"b":-0,"c":1E+2,"d":12345678901234567890.10}', '{"a":1,"b":2,"a":null}', '{"a":1,"\\u0061":2}'],
     *['{"#":"#","1#":"1#","end":""}', '{"a":"true","b":true,"c":"[]","d":[]}', '{"a":["1#",1,"#1",{"2#":2.0}]}'],
     *['{"a":["🍺","\\ud83c\\udf7a","\\\\uD83C\\\\uDF7A","\\/"]}', '{"a":"x\\"y\\\\","b":"1"}', '{"values":[],"failed":1}'],
+    *['{},{"end":"#"}]}', '{},{"end":"\\u0023"}]}', '{"a":"#1#","b":"t\\u0072ue"}', '{"a":{"#1#":"#1#","##":"##","t" :1}}'],
 ]
 
 values = st.recursive(
@@ -35,7 +36,11 @@ values = st.recursive(
 
 
 def read_members(texts):
-    parsed = frame("text string", [(text,) for text in texts]).select("text", json_text.object_members("text"))
+    def described(_, value):
+        return F.struct(json_text.value_text(value).alias("text"), json_text.value_type(value).alias("type"))
+
+    members = F.transform_values(json_text.object_members("text"), described)
+    parsed = frame("text string", zip(texts)).select("text", members)
     return {text: members if members is None else dict(members) for text, members in tuples(parsed)}
 
 
@@ -63,7 +68,7 @@ def test_tricky_texts():
 
 
 def test_damaged_objects():
-    texts = damaged('{"id": "a\\"1", "n": -1.50e3, "tags": [0, "x", {"k": null}], "ok": true}', 4000)
+    texts = damaged('{"id": "a\\"1", "n": -1.50e3, "tags": [0, "#x", {"k": null}], "ok": true, "f": "false"}', 4000)
     found = read_members(texts)
     assert [text for text in texts if found[text] != expected_members(text)] == []
 
@@ -96,7 +101,7 @@ def test_a_long_text_full_of_escapes_is_read_whole():
 
 def test_members_are_written_back_with_their_types_or_as_strings():
     members = json_text.object_members(F.lit('{"b": [1.0, "]"], "[a]": "[\\"x\\"]", "c": 2.50, "d": null}'))
-    filled = F.map_filter(members, lambda _, value: value["text"].isNotNull())
+    filled = F.map_filter(members, lambda _, value: value.isNotNull())
     written = frame("n int", [(1,)]).select(json_text.members_as_json(members), json_text.members_as_strings(filled))
     assert tuples(written) == [
         (

@@ -6,7 +6,6 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
-from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,7 +72,6 @@ def _parser() -> argparse.ArgumentParser:
     job = command("job", _job)
     job.add_argument("name", help="a bundled job, or a path that ends in .json")
     job.add_argument("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="fills ${NAME}")
-    job.add_argument("--operations", metavar="MODULE", help="a module whose OPERATIONS the job may use as well")
     return parser
 
 
@@ -84,8 +82,8 @@ def _lake(spark: SparkSession, arguments: Arguments) -> Lake:
 def _daily(spark: SparkSession, arguments: Arguments) -> None:
     """Fetch the feeds now, land them, load silver and refresh gold."""
     pages = range(FEED_PAGES.start, arguments.last_page + 1)
-    service = RestService(Endpoint(arguments.url))
-    run_daily_load(_lake(spark, arguments), service, _runs_starting_now(spark, arguments.feeds), arguments.bronze, pages)
+    runs = _runs_starting_now(spark, arguments.feeds)
+    run_daily_load(_lake(spark, arguments), RestService(Endpoint(arguments.url)), runs, arguments.bronze, pages)
 
 
 def _runs_starting_now(spark: SparkSession, feeds: Sequence[int]) -> DataFrame:
@@ -136,5 +134,4 @@ def _check_urls(spark: SparkSession, arguments: Arguments) -> None:
 
 def _job(spark: SparkSession, arguments: Arguments) -> None:
     """Run a job that is declared as a JSON list of steps."""
-    operations = import_module(arguments.operations).OPERATIONS if arguments.operations else None
-    run_job(_lake(spark, arguments), arguments.name, dict(arguments.set), operations=operations)
+    run_job(_lake(spark, arguments), arguments.name, dict(arguments.set))

@@ -1,4 +1,4 @@
-"""Ways to name columns in arguments."""
+"""Ways to name columns in arguments and in SQL."""
 
 from __future__ import annotations
 
@@ -23,3 +23,8 @@ def as_names(names: Names) -> list[str]:
 def quoted(name: str) -> str:
     """``name`` as a SQL identifier."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(text: str) -> str:
+    """``text`` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.feed import FEED_PAGES, FEED_TIME_ZONE, FOLDER_COLUMNS
 from lauter.functions.json_text import item_json
 from lauter.operators.cleaning import add_folder_date
 from lauter.operators.dedup import latest_per_key
+from lauter.operators.skew import cluster_by
 from lauter.sources.json_files import follow_lines, read_lines
 from lauter.sources.paged import PageService, fetch_pages
 from lauter.sources.records import ITEMS, explode_objects
@@ -27,7 +28,7 @@ from lauter.storage import is_folder, make_folder, materialize, unique_name
 _LEDGER = "_landed_runs/entries"
 _LEDGER_SCHEMA = "feed_id long, year string, month string, day string, started_at timestamp, run_id long, tag string"
 _FEED_DAY = ("feed_id", *FOLDER_COLUMNS)
-_RUN_ORDER = ("started_at", "run_id")
+_RUN_ORDER = ("started_at", "run_id", "tag")
 _TAG = r'^\{"_run":"([^"]*)",?'
 
 
@@ -43,15 +44,11 @@ def land_feed(
     make_folder(spark, f"{root}/{_LEDGER}")
     fetched = materialize(fetch_pages(service, runs, pages).withColumn("failed", F.col(ITEMS).isNull()))
     succeeded = runs.join(fetched.where("failed"), "run_id", "left_anti")
-    offered = add_folder_date(succeeded.select("feed_id", *_RUN_ORDER), "started_at", zone)
+    offered = add_folder_date(succeeded.select("feed_id", "started_at", "run_id"), "started_at", zone)
     winners = materialize(_newer_than_landed(offered, _read_ledger(spark, root)))
 
-    record = item_json("item")
-    rest = F.when(F.col("item") == "{}", "}").otherwise(F.overlay(record, F.lit(","), 1))
-    lines = explode_objects(fetched.join(winners, "run_id")).select(
-        F.concat(F.lit('{"_run":"'), "tag", F.lit('"'), rest), *FOLDER_COLUMNS
-    )
-    lines.hint("rebalance", *FOLDER_COLUMNS).write.mode("append").partitionBy(*FOLDER_COLUMNS).text(root)
+    records = explode_objects(cluster_by(fetched.join(winners, "run_id"), FOLDER_COLUMNS))
+    records.select(_tagged_line(), *FOLDER_COLUMNS).write.mode("append").partitionBy(*FOLDER_COLUMNS).text(root)
     winners.write.mode("append").parquet(f"{root}/{_LEDGER}")
 
 
@@ -73,6 +70,12 @@ def follow_bronze(spark: SparkSession, root: str, options: Mapping[str, str] | N
     return _in_force(follow_lines(spark, root, options), root)
 
 
+def _tagged_line() -> Column:
+    """The object ``item`` on one line, with ``tag`` put in as its first member."""
+    own_members = F.when(F.col("item") == "{}", "}").otherwise(F.overlay(item_json("item"), F.lit(","), 1))
+    return F.concat(F.lit('{"_run":"'), "tag", F.lit('"'), own_members)
+
+
 def _read_ledger(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(_LEDGER_SCHEMA).parquet(f"{root}/{_LEDGER}")
 
@@ -81,7 +84,7 @@ def _newer_than_landed(offered: DataFrame, landed: DataFrame) -> DataFrame:
     """The offered runs that are the latest of their feed and day, each with a tag that is unique to this landing."""
     contenders = landed.unionByName(offered, allowMissingColumns=True)
     # An offered run has no tag yet, so it loses against itself if it is landed already.
-    latest = latest_per_key(contenders, _FEED_DAY, [*_RUN_ORDER, "tag"]).where(F.col("tag").isNull())
+    latest = latest_per_key(contenders, _FEED_DAY, _RUN_ORDER).where(F.col("tag").isNull())
     return latest.withColumn("tag", F.concat_ws("/", "feed_id", "run_id", F.lit(unique_name("landing"))))
 
 

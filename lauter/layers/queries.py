@@ -83,7 +83,7 @@ def silver_full_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
 def guarded_silver_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per bronze folder: how many lines were blank, quarantined, without id, late or accepted into silver."""
     lake = Lake.scratch(spark)
-    load_silver_guarded(lake, Archive(spark, sf_dir).stream("bronze_lines"))
+    load_silver_guarded(lake, Archive(spark, sf_dir).stream("bronze_lines", spread=True))
     return outcomes_per_folder(lake)
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from lauter.functions.text import folded_or_null
 from lauter.storage import cached
 
-# The model holds one weight per type and clue, so these two bound its size.
-MAX_TYPES = 250
+# The model holds one weight per type and clue. It knows the most frequent of each, which bounds its size.
+_MAX_TYPES = 250
 _MAX_CLUES = 20_000
 
 # Rarer clues are proper names, which say nothing about other listings.
@@ -27,16 +27,14 @@ def known_type() -> Column:
 
 
 def train_type_model(listings: DataFrame) -> PipelineModel | None:
-    """Fit naive Bayes, which needs a single pass, to the listings of known type. None if there are none."""
+    """Fit naive Bayes, which needs no iterations, to the listings of known type. None if there are none."""
     examples = listings.select(known_type().alias("type"), _clues().alias("clues")).where("type IS NOT NULL")
-    with cached(examples):
-        counts = dict(examples.groupBy("type").count().limit(MAX_TYPES + 1).collect())
-        if not counts:
-            return None
-        if len(counts) > MAX_TYPES:
-            raise ValueError(f"brewery_type has more than {MAX_TYPES} values and is no category")
-        types = sorted(counts)
-        least_listings = min(_LEAST_CLUE_LISTINGS, sum(counts.values()))
+    counts = dict(examples.groupBy("type").count().orderBy(F.desc("count"), "type").limit(_MAX_TYPES).collect())
+    if not counts:
+        return None
+    types = sorted(counts)
+    least_listings = min(_LEAST_CLUE_LISTINGS, sum(counts.values()))
+    with cached(examples.where(F.col("type").isin(types))) as examples:
         stages = [
             CountVectorizer(inputCol="clues", outputCol="features", vocabSize=_MAX_CLUES, minDF=least_listings),
             NaiveBayes(),

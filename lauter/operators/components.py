@@ -43,7 +43,8 @@ def linked_groups(nodes: DataFrame, links: DataFrame, links_per_slab: int = LINK
 def _labels(links: DataFrame, links_per_slab: int, seed: int = 0) -> DataFrame:
     """A ``label`` for each linked ``node`` that is the same exactly within a component."""
     both_ways = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b")).hint("rebalance", "a")
-    ranked = both_ways.sortWithinPartitions("a").withColumns(
+    # The full sort makes a task that is run again cut the same slabs and find the same roots.
+    ranked = both_ways.sortWithinPartitions("a", "b").withColumns(
         {f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in ("a", "b")}
     )
     roots = ranked.mapInArrow(partial(_contract, links_per_slab=links_per_slab), "node bigint, root bigint")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.functions.columns import Names, as_names
+from lauter.session import shuffle_partitions
 
 # A key with fewer rows than this is no burden for one task.
 HOT_KEY_ROWS = 20_000
@@ -71,4 +72,5 @@ def cluster_by(rows: DataFrame, keys: Names) -> DataFrame:
     The tasks get equal ranges of key and input split. The split stands in for a salt: it parts even identical rows,
     and it is the same when a lost task is run again.
     """
-    return rows.withColumn("_split", F.spark_partition_id()).repartitionByRange(*as_names(keys), "_split").drop("_split")
+    salted = rows.withColumn("_split", F.spark_partition_id())
+    return salted.repartitionByRange(shuffle_partitions(rows.sparkSession), *as_names(keys), "_split").drop("_split")

@@ -1,4 +1,4 @@
-"""A module of user operations, as ``python -m lauter job --operations`` takes one: functions and ``OPERATIONS``."""
+"""An operation as a user would write it: a plain function that a job names as ``module:function``."""
 
 from __future__ import annotations
 
@@ -13,6 +13,3 @@ def add_contact_channel(rows: DataFrame) -> DataFrame:
     has_phone, has_website = phone_number("phone") > 0, safe_url("website_url").contains(".")
     channel = F.when(has_phone & has_website, "both").when(has_phone, "phone").when(has_website, "website")
     return rows.withColumn("channel", channel.otherwise("none"))
-
-
-OPERATIONS = {"add_contact_channel": add_contact_channel}

@@ -2,7 +2,7 @@
 
 A job is ``{"steps": [...]}``. A step has
 
-* ``operation``: the name of a function, see :mod:`lauter.plans.operations`;
+* ``operation``: a name from :mod:`lauter.plans.operations`, or any function as ``package.module:function``;
 * ``params``: its literal arguments, where a string ``"${name}"`` stands for an argument of the run;
 * ``inputs``: its frame arguments, each the name of an earlier output; an input overrides a parameter of its name;
 * ``output``: a name for the frame that it returns.
@@ -16,6 +16,7 @@ from __future__ import annotations
 import inspect
 import json
 import logging
+import pkgutil
 import re
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -110,20 +111,27 @@ def _check(
     calls = []
     for number, step in enumerate(job.steps, 1):
         with _reported_as(InvalidJob, job.name, number):
-            if step.operation not in operations:
-                raise ValueError(f"there is no operation {step.operation!r}")
+            function = _find(step.operation, operations)
             if unknown := set(step.inputs.values()) - frames:
                 raise ValueError(f"no earlier step has the output {min(unknown)!r}")
-            signature = inspect.signature(operations[step.operation])
+            signature = inspect.signature(function)
             params = {name: _filled(value, arguments) for name, value in step.params.items() if name not in step.inputs}
             if "lake" in signature.parameters:
                 params["lake"] = lake
             signature.bind(**params, **step.inputs)
-            calls.append(partial(operations[step.operation], **params))
+            calls.append(partial(function, **params))
             frames = frames | {step.output}
     return calls
 
 
+def _find(name: str, operations: Mapping[str, Callable]) -> Callable:
+    if ":" in name:
+        return pkgutil.resolve_name(name)
+    if name not in operations:
+        raise ValueError(f"there is no operation {name!r}")
+    return operations[name]
+
+
 def _filled(value: Any, arguments: Mapping[str, Any]) -> Any:
     if isinstance(value, list):
         return [_filled(item, arguments) for item in value]

@@ -1,17 +1,19 @@
 """The operations that a declared job can name.
 
 Transforms are the library's own frame-to-frame functions. Reads and writes are thin adapters that take the name
-of a table in the job's lake.
+of a table in the job's lake. Writes take batches and streams alike; a stream keeps its place under the name
+``progress``, so two streams into one table need two names.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from lauter.functions.columns import Names
+from lauter.functions.columns import Names, as_names
 from lauter.layers import bronze, quarantine, versions
 from lauter.operators import aggregation, cleaning, dedup, filters, lineage
 from lauter.sources import streams
@@ -32,8 +34,8 @@ def read_files(lake: Lake, path: str, file_format: str = "parquet", options: Opt
 
 
 def read_table(lake: Lake, table: str) -> DataFrame:
-    """A plain or keyed table, as a batch."""
-    return lake.read(table)
+    """A table of the lake, or ``namespace.table`` of the catalog, as a batch."""
+    return lake.spark.table(table) if "." in table else lake.read(table)
 
 
 def read_stream(
@@ -44,8 +46,8 @@ def read_stream(
     schema: str | None = None,
     options: Options = None,
 ) -> DataFrame:
-    """The new files at a path or, without a path, the rows appended to a table."""
-    if table and not path:
+    """The new files at a path or, without a path, the rows appended to a table of the lake or the catalog."""
+    if table and not path and "." not in table:
         return lake.table(table).read_stream(options)
     return streams.read_stream(lake.spark, path, table, file_format, schema, options)
 
@@ -71,9 +73,12 @@ def select(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.selectExpr(*columns)
 
 
-def create_table(lake: Lake, table: str, schema: str, keys: Names = (), follows: str | None = None) -> None:
-    """Create a table from a schema file if it is absent. With ``keys`` it takes upserts."""
+def create_table(
+    lake: Lake, table: str, schema: str, partition_by: Names = (), keys: Names = (), follows: str | None = None
+) -> None:
+    """Create a table if it is absent, from a schema file or from columns in SQL. With ``keys`` it takes upserts."""
     layout = Layout.load(lake.spark, schema)
+    layout = replace(layout, partition_by=as_names(partition_by) or layout.partition_by)
     source = lake.table(follows) if follows else None
     if keys:
         lake.keyed_table(table).create(layout, keys, follows=source)
@@ -81,10 +86,10 @@ def create_table(lake: Lake, table: str, schema: str, keys: Names = (), follows:
         lake.table(table).create(layout, source)
 
 
-def append(lake: Lake, rows: DataFrame, table: str) -> None:
+def append(lake: Lake, rows: DataFrame, table: str, progress: str = "append") -> None:
     """Append all rows."""
     if rows.isStreaming:
-        sinks.append_stream(rows, lake.table(table))
+        sinks.append_stream(rows, lake.table(table), progress)
     else:
         lake.table(table).create(Layout.of(rows)).append(rows)
 
@@ -94,10 +99,10 @@ def replace_table(lake: Lake, rows: DataFrame, table: str, not_null: Sequence[st
     lake.table(table).replace(rows, Layout.of(rows, not_null=not_null))
 
 
-def merge_insert(lake: Lake, rows: DataFrame, table: str, keys: Names) -> None:
+def merge_insert(lake: Lake, rows: DataFrame, table: str, keys: Names, progress: str = "merge") -> None:
     """Insert every row whose key the table lacks."""
     if rows.isStreaming:
-        sinks.merge_stream(rows, lake.table(table), keys)
+        sinks.merge_stream(rows, lake.table(table), keys, progress)
     else:
         merge.merge_insert(lake.table(table).create(Layout.of(rows)), rows, keys)
 
@@ -105,17 +110,17 @@ def merge_insert(lake: Lake, rows: DataFrame, table: str, keys: Names) -> None:
 def insert_unseen(
     lake: Lake, rows: DataFrame, table: str, keys: Names, first_by: Names = (), progress: str = "insert_unseen"
 ) -> None:
-    """Insert one row for every key that the table lacks. Streams into one table need different ``progress`` names."""
+    """Insert one row for every key that the table lacks."""
     if rows.isStreaming:
         sinks.insert_unseen_stream(rows, lake.table(table), keys, first_by, progress)
     else:
-        merge.insert_unseen(lake.table(table).create(Layout.of(rows)), rows, keys, first_by)
+        merge.insert_unseen(lake.table(table).create(Layout.of(rows, bucket_by=as_names(keys))), rows, keys, first_by)
 
 
-def upsert(lake: Lake, rows: DataFrame, table: str, keys: Names) -> None:
+def upsert(lake: Lake, rows: DataFrame, table: str, keys: Names, progress: str = "upsert") -> None:
     """Insert or update one row per key, such as the groups of an aggregate."""
     if rows.isStreaming:
-        sinks.upsert_stream(rows, lake.keyed_table(table), keys)
+        sinks.upsert_stream(rows, lake.keyed_table(table), keys, progress)
     else:
         target = lake.keyed_table(table).create(Layout.of(rows), keys)
         target.upsert(rows)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lauter.plans import example_operations
 from lauter.plans.job import run_job
 from lauter.sources.archive import Archive
 from lauter.tables.lake import Lake
@@ -33,6 +32,5 @@ def declared_steps_branches(spark: SparkSession, sf_dir: str) -> DataFrame:
 def declared_custom_steps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Breweries per country and way to reach them, from a declared job with a user's own operation plugged in."""
     lake = Lake.scratch(spark)
-    arguments = {"records_path": Archive(spark, sf_dir).path("bronze_records")}
-    run_job(lake, "contact_channels", arguments, operations=example_operations.OPERATIONS)
+    run_job(lake, "contact_channels", {"records_path": Archive(spark, sf_dir).path("bronze_records")})
     return lake.read("contact_channels")

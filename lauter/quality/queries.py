@@ -25,7 +25,7 @@ def quality_rule_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The members and JSON types that the landed files really hold, and when each first and last arrived."""
-    return member_types(Archive(spark, sf_dir).read_spread("bronze_lines", "line_id"), FEED_FIELDS)
+    return member_types(Archive(spark, sf_dir).read("bronze_lines", spread=True), FEED_FIELDS)
 
 
 def layer_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def layer_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     archive = Archive(spark, sf_dir)
     return count_layers(
         {
-            "bronze_lines": line_ids(archive.read_spread("bronze_lines", "line_id")),
+            "bronze_lines": line_ids(archive.read("bronze_lines", spread=True)),
             "bronze_records": archive.read("bronze_records"),
             "silver_history": archive.read("silver_history"),
         }

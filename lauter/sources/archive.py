@@ -25,7 +25,7 @@ from lauter.storage import full_uri, scratch_folder, size_in_bytes
 # Tasks get this module's code along with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ROW_GROUP_BYTES = 128 * 2**20
+_ROW_GROUP_BYTES = 64 * 2**20
 
 
 class Archive:
@@ -36,19 +36,15 @@ class Archive:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
-    def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+    def read(self, table: str, spread: bool = False) -> DataFrame:
+        """The table. Ask to ``spread`` it before costly work per row, such as parsing."""
+        rows = self.spark.read.parquet(self.path(table))
+        return self._spread(rows, table) if spread else rows
 
-    def read_spread(self, table: str, by: str) -> DataFrame:
-        """:meth:`read` for costly work per row: a table with too few row groups for all cores is spread over them."""
-        rows = self.read(table)
-        cores = self.spark.sparkContext.defaultParallelism
-        is_small = size_in_bytes(self.spark, self.path(table)) < cores * _ROW_GROUP_BYTES / 2
-        return rows.repartition(cores, by) if is_small else rows
-
-    def stream(self, table: str) -> DataFrame:
+    def stream(self, table: str, spread: bool = False) -> DataFrame:
         """The table as a stream that is read in place and arrives in one delivery."""
-        return read_stream(self.spark, self.path(table))
+        rows = read_stream(self.spark, self.path(table))
+        return self._spread(rows, table) if spread else rows
 
     def restore_bronze(self) -> str:
         """Write ``bronze_lines`` back as landed files in scratch space, and return their root."""
@@ -60,6 +56,12 @@ class Archive:
         for delivery in split(self.read("bronze_lines"), comes_first):
             yield restore_line_files(delivery, root)
 
+    def _spread(self, rows: DataFrame, table: str) -> DataFrame:
+        """Deal out a table that may have fewer row groups than there are cores. A large one is left as it is."""
+        cores = self.spark.sparkContext.defaultParallelism
+        is_small = size_in_bytes(self.spark, self.path(table)) < cores * _ROW_GROUP_BYTES
+        return rows.repartition(cores) if is_small else rows
+
 
 def deliveries(rows: DataFrame, comes_first: Column) -> Iterator[DataFrame]:
     """Replay ``rows`` as a stream that grows twice, so that a job is run, stops, and is resumed.

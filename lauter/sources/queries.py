@@ -67,7 +67,7 @@ def url_check_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rescue_unfit_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the lines as typed rows with ``_rescued_data``, and list each member that was rescued and why."""
-    lines = Archive(spark, sf_dir).read_spread("bronze_lines", "line_id").select("line_id", "payload")
+    lines = Archive(spark, sf_dir).read("bronze_lines", spread=True).select("line_id", "payload")
     typed = to_columns(line_objects(lines), Layout.load(spark, "feed").schema, rescue=True, nested_as_text=False)
     stored = Lake.scratch(spark).table("typed_records").replace(typed, Layout.of(typed)).read()
     rescued = stored.select("line_id", F.explode(rescued_members()).alias("field_name", "field_value"))
@@ -76,5 +76,5 @@ def rescue_unfit_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _good_bodies(archive: Archive) -> DataFrame:
-    responses = archive.read_spread("api_pages", "response_id")
+    responses = archive.read("api_pages")
     return deduplicate(responses.where("http_status = 200").select("response_id", "body"), "response_id")

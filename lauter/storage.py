@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import secrets
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,6 +12,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+_COMMIT_FOLDER_SETTING = "mapreduce.job.application.attempt.id"
+
 
 def unique_name(prefix: str) -> str:
     """A fresh name that is valid both for a folder and in SQL."""
@@ -137,3 +140,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def own_commit_folder(spark: SparkSession) -> Iterator[None]:
+    """Let the appends in a block gather their files in a folder that no earlier job has used.
+
+    By default every job uses ``_temporary/0``, and would publish the files that a killed job left there as its own.
+    """
+    before = spark.conf.get(_COMMIT_FOLDER_SETTING, None)
+    spark.conf.set(_COMMIT_FOLDER_SETTING, str(1 + secrets.randbelow(2**30)))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_COMMIT_FOLDER_SETTING)
+        else:
+            spark.conf.set(_COMMIT_FOLDER_SETTING, before)

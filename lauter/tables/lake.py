@@ -7,9 +7,10 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lauter.functions.columns import sql_string
 from lauter.storage import full_uri, scratch_folder, unique_name
 from lauter.tables.keyed import KeyedTable
-from lauter.tables.table import Table, sql_string
+from lauter.tables.table import Table
 
 
 class Lake:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from lauter.functions.columns import quoted
+from lauter.functions.columns import quoted, sql_string
 from lauter.storage import read_json
 
 NOT_NULL_MESSAGE = "null in the not-null column"
@@ -55,11 +55,13 @@ class Layout:
         return cls(StructType(fields), partition_by, bucket_by)
 
     @classmethod
-    def load(cls, spark: SparkSession, name: str) -> Layout:
-        """Read a schema file: a path that ends in ``.json``, or the name of one in ``lauter/schemas``."""
-        if name.endswith(".json"):
-            return cls.from_json(read_json(spark, name))
-        return cls.from_json(json.loads((resources.files("lauter") / "schemas" / f"{name}.json").read_bytes()))
+    def load(cls, spark: SparkSession, schema: str) -> Layout:
+        """Take a path that ends in ``.json``, the name of a file in ``lauter/schemas``, or columns in SQL."""
+        if schema.endswith(".json"):
+            return cls.from_json(read_json(spark, schema))
+        if schema.isidentifier():
+            return cls.from_json(json.loads((resources.files("lauter") / "schemas" / f"{schema}.json").read_bytes()))
+        return cls(StructType.fromDDL(schema))
 
     @classmethod
     def from_json(cls, document: dict) -> Layout:
@@ -97,7 +99,7 @@ class Layout:
             source = quoted(field.name) if field.name.lower() in offered else "NULL"
             typed = f"CAST({source} AS {field.dataType.simpleString()})"
             if not field.nullable:
-                typed = f"coalesce({typed}, raise_error({json.dumps(f'{NOT_NULL_MESSAGE} <{field.name}>')}))"
+                typed = f"coalesce({typed}, raise_error({sql_string(f'{NOT_NULL_MESSAGE} <{field.name}>')}))"
             return f"{typed} AS {quoted(field.name)}"
 
         return rows.selectExpr(*[value(field) for field in self.schema])

@@ -35,7 +35,8 @@ def insert_unseen(table: Table, rows: DataFrame, keys: Names, first_by: Names =
     If the table is bucketed by ``keys``, the offered rows are shuffled once and the table is not shuffled at all.
     """
     keys = as_names(keys)
-    rows = _typed_keys(table, rows, keys)
+    needed = {name.lower() for name in [*table.layout.schema.names, *as_names(first_by)]}
+    rows = _typed_keys(table, rows, keys).drop(*[name for name in rows.columns if name.lower() not in needed])
     rows = earliest_per_key(rows, keys, first_by) if first_by else deduplicate(rows, keys)
     with _stored_keys(table, rows, keys) as (rows, stored):
         table.append(rows.join(stored, keys, "left_anti"))

@@ -22,10 +22,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from lauter.functions.columns import quoted
 from lauter.operators.skew import cluster_by
 from lauter.session import shuffle_partitions
-from lauter.storage import DocumentLog, full_uri, make_folder, unique_name
+from lauter.storage import DocumentLog, own_commit_folder, unique_name
+from lauter.tables import catalog
 from lauter.tables.layout import NOT_NULL_MESSAGE, Layout
 
 
@@ -119,7 +119,8 @@ class Table:
         rows = self.spark.table(self.name)
         # A metastore can apply conditions on single keys itself, but not the exact one on the whole path.
         for key in self.layout.partition_keys:
-            rows = rows.where(F.col(key).isin(sorted({_partition_values(path)[key] for path in partitions})))
+            values = {catalog.partition_values(path)[key] for path in partitions}
+            rows = rows.where(F.col(key).isin(sorted(values)))
         if len(self.layout.partition_keys) > 1:
             rows = rows.where(self._partition_path().isin(list(partitions)))
         return rows.drop(*self.layout.partition_keys)
@@ -197,62 +198,17 @@ class Table:
             self.spark.sql(f"DROP TABLE {staged}")
 
     def _publish(self, definition: _Definition) -> None:
-        self._check_owned(self.name)
+        catalog.check_owner(self.spark, self.name, self.root)
         self._definitions.add({**vars(definition), "layout": definition.layout.to_json()})
         self._stored = definition
         self._register(self.name, definition)
 
-    @property
-    def _comment(self) -> str:
-        return f"defined in {full_uri(self.spark, self.root)}"
-
-    def _check_owned(self, name: str) -> bool:
-        """Whether the catalog has ``name``; an error if that is somebody else's table."""
-        found = self.spark.catalog.tableExists(name)
-        if found and self.spark.catalog.getTable(name).description != self._comment:
-            raise ValueError(f"the catalog has a table {name} that is not stored in {self.root}")
-        return found
-
     def _register(self, name: str, definition: _Definition) -> None:
-        """Point the catalog entry at a definition. The table is external, so dropping an entry keeps its files."""
         layout = definition.layout
-        columns = [f"{quoted(column.name)} {column.dataType.simpleString()}" for column in layout.schema]
-        columns += [f"{quoted(key)} string" for key in layout.partition_keys]
-        placement = ""
+        catalog.register_table(self.spark, name, self.root, definition.folder, layout, definition.bucket_count)
         if layout.partition_by:
-            placement += f" PARTITIONED BY ({', '.join(map(quoted, layout.partition_keys))})"
-        if layout.bucket_by:
-            placement += f" CLUSTERED BY ({', '.join(map(quoted, layout.bucket_by))})"
-            placement += f" INTO {definition.bucket_count} BUCKETS"
-        location = f"{self.root}/{definition.folder}"
-        make_folder(self.spark, location)
-        if self._check_owned(name):
-            self.spark.sql(f"DROP TABLE {name}")
-        self.spark.sql(
-            f"CREATE TABLE {name} ({', '.join(columns)}) USING parquet{placement}"
-            f" LOCATION {sql_string(location)} COMMENT {sql_string(self._comment)}"
-        )
-        if layout.partition_by:
-            self.spark.catalog.recoverPartitions(name)
-        if definition.moved:
-            moves = {_partition_spec(path): f"{self.root}/{folder}/{path}" for path, folder in definition.moved.items()}
-            located = [f"{partition} LOCATION {sql_string(folder)}" for partition, folder in moves.items()]
-            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(moves)}")
-            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(located)}")
-
-
-def sql_string(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _partition_values(path: str) -> dict[str, str]:
-    return dict(part.split("=", 1) for part in path.split("/"))
-
-
-def _partition_spec(path: str) -> str:
-    values = [f"{quoted(key)} = {sql_string(value)}" for key, value in _partition_values(path).items()]
-    return f"PARTITION ({', '.join(values)})"
+            moved = {path: f"{self.root}/{folder}/{path}" for path, folder in definition.moved.items()}
+            catalog.register_partitions(self.spark, name, moved)
 
 
 def _arrange(rows: DataFrame, definition: _Definition) -> DataFrame:
@@ -266,7 +222,8 @@ def _arrange(rows: DataFrame, definition: _Definition) -> DataFrame:
 
 def _insert(name: str, layout: Layout, rows: DataFrame) -> None:
     try:
-        layout.conform(rows).withColumns(layout.partition_key_values()).write.insertInto(name)
+        with own_commit_folder(rows.sparkSession):
+            layout.conform(rows).withColumns(layout.partition_key_values()).write.insertInto(name)
     except PySparkException as error:
         if refused := re.search(f"{NOT_NULL_MESSAGE} <(.*?)>", str(error)):
             raise NotNullViolation(f"{NOT_NULL_MESSAGE} {refused[1]}") from error

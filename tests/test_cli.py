@@ -26,11 +26,10 @@ def test_a_day_in_the_life_of_a_lake(spark, tmp_path):
     assert_rows(spark.table(f"{namespace}.gold"), [("Alder", 1), ("Birch", 1)])
 
 
-def test_a_job_with_own_operations(spark, tmp_path, awkward_archive):
+def test_a_job_with_arguments(spark, tmp_path, awkward_archive):
     namespace = unique_name("cli")
     records = ["--set", "records_path", f"{awkward_archive}/bronze_records.parquet"]
-    plugin = ["--operations", "lauter.plans.example_operations"]
-    main(["job", "contact_channels", "--lake", str(tmp_path), "--namespace", namespace, *records, *plugin])
+    main(["job", "contact_channels", "--lake", str(tmp_path), "--namespace", namespace, *records])
     assert not spark.table(f"{namespace}.contact_channels").isEmpty()
 
 

@@ -22,6 +22,7 @@ def run(lake, *steps, **options):
     ("step", "complaint"),
     [
         ({"operation": "ferment"}, "no operation 'ferment'"),
+        ({"operation": "no_such_package:ferment"}, "no_such_package"),
         ({"operation": "add_clean_url", "inputs": {"rows": "missing"}}, "output 'missing'"),
         ({"operation": "add_clean_url", "inputs": {"rows": "given"}, "params": {"colour": 1}}, "colour"),
         ({"operation": "require_columns", "inputs": {"rows": "given"}}, "columns"),

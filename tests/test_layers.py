@@ -79,6 +79,16 @@ def test_the_daily_load_adds_changed_and_new_breweries_and_can_be_repeated(lake,
         assert_rows(lake.spark.table(f"{lake.namespace}.gold"), [("A", 3), ("", 1)])
 
 
+def test_of_records_with_one_hash_silver_keeps_the_earliest_and_then_the_least_state(lake, tmp_path):
+    def body(*placements):
+        return json.dumps([{"id": key, field: "A"} for key, field in placements])
+
+    day_one = (1, 1, 2, body(("a", "state"), ("b", "state"), ("b", "street"), ("c", "street"), ("c", "state")))
+    day_two = (2, 1, 4, body(*[("a", "street")] * 20))
+    run_daily_load(lake, *feed(day_two, day_one), str(tmp_path))
+    assert_rows(lake.read(SILVER).select("id", "state"), [("a", "A"), ("b", None), ("c", None)])
+
+
 def test_gold_does_not_start_if_silver_fails(lake, awkward_archive):
     with crash_after_writing(SILVER):
         run_backlog(lake, f"{awkward_archive}/bronze_records.parquet")

@@ -34,6 +34,7 @@ def test_a_schema_file_may_be_bare_or_wrapped(spark, tmp_path):
     (tmp_path / "wrapped.json").write_text(json.dumps({"partition_by": ["state"], "schema": schema.jsonValue()}))
     assert Layout.load(spark, f"{tmp_path}/bare.json") == Layout(schema)
     assert Layout.load(spark, f"{tmp_path}/wrapped.json") == Layout(schema, ["state"])
+    assert Layout.load(spark, "state string, total bigint not null") == Layout(schema)
     with pytest.raises(ValueError, match="country"):
         Layout(schema, ["country"])
 
@@ -88,6 +89,21 @@ def test_replacing_resets_progress_and_rewriting_keeps_it_and_neither_deletes_fi
     assert all(Path(file.removeprefix("file:")).exists() for file in files)
 
 
+def test_the_files_of_a_killed_write_never_reach_the_table(lake):
+    table = lake.table("pairs").create(layout())
+    finished_task = f"{table.root}/{table.generation}/_temporary/0/task_202601010000_0001_m_000000"
+    frame(PAIRS, [("a", 1)]).write.parquet(finished_task)
+    insert_unseen(table, frame(PAIRS, [("a", 1)]), "key")
+    assert_rows(table.read(), [("a", 1)])
+
+
+def test_opening_a_table_leaves_its_current_catalog_entry_alone(lake):
+    name = lake.table("pairs").create(layout()).name
+    lake.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('team' = 'ingest')")
+    Lake(lake.spark, lake.root, lake.namespace).table("pairs")
+    assert_rows(lake.spark.sql(f"SHOW TBLPROPERTIES {name} ('team')"), [("team", "ingest")])
+
+
 def test_merge_inserts_repeated_new_keys_and_never_matches_null(lake):
     table = lake.table("pairs").replace(frame(PAIRS, [("old", 1), (None, 1)]), layout())
     offered = frame("value long, key string", [(1, "old"), (2, "old"), (1, "new"), (1, "new"), (1, None)])

@@ -56,6 +56,11 @@ def parse_instant(text: ColumnOrName) -> Column:
     return F.timestamp_micros(F.unix_micros(as_utc) - F.coalesce(offset.cast("bigint"), F.lit(0)) * _MICROS_PER_MINUTE)
 
 
+def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The UTC date of ``end`` minus that of ``start``."""
+    return F.datediff(utc_date(end), utc_date(start))
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """``end`` minus ``start``, each first cut down to a whole second."""
     return F.unix_seconds(end) - F.unix_seconds(start)

@@ -31,6 +31,15 @@ def field_changes(history: DataFrame, fields: Sequence[str]) -> DataFrame:
     return compared.where("old_value IS DISTINCT FROM new_value")
 
 
+def moves(history: DataFrame, field: str) -> DataFrame:
+    """Per ``old_value`` and ``new_value`` of a field: how often versions changed that way, and for how many ids."""
+    return (
+        field_changes(history, [field])
+        .groupBy("old_value", "new_value")
+        .agg(F.count("*").alias("moves"), F.count_distinct("id").alias("breweries"))
+    )
+
+
 def daily_changes(records: DataFrame) -> DataFrame:
     """Per UTC ``fetch_date``: the ids seen for the first time, and those that did or did not change since last seen."""
     daily = latest_per_key(

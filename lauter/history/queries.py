@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.feed import FEED_FIELDS
-from lauter.history.changes import daily_changes, field_changes, reversions
+from lauter.history.changes import daily_changes, field_changes, moves, reversions
 from lauter.history.versions import current_versions, month_end_counts, validity_ranges
 from lauter.sources.archive import Archive
 
@@ -32,6 +32,12 @@ def field_change_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     return field_changes(Archive(spark, sf_dir).read("silver_history"), [name for name in FEED_FIELDS if name != "id"])
 
 
+def state_moves(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The moves of breweries from one state to another, each of which makes gold count a brewery in both."""
+    found = moves(Archive(spark, sf_dir).read("silver_history"), "state")
+    return found.withColumnsRenamed({"old_value": "from_state", "new_value": "to_state"})
+
+
 def daily_change_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per day: how many fetched breweries were new, changed or unchanged."""
     return daily_changes(Archive(spark, sf_dir).read("bronze_records"))

@@ -54,10 +54,10 @@ def _close_names(names: DataFrame, segments: int, crowd_factor: float) -> Iterat
     # A name has many signatures, so the size of the names says little about the tasks that they need.
     signed = _signatures(names.repartition(shuffle_partitions(names.sparkSession), "bearers.id"), segments)
     # With one character per segment there is nothing finer to go on to.
-    is_crowded = (F.col("owners") > crowd_factor * segments**2) & (F.col("base_length") > segments)
+    is_crowded = (F.col("owners") > crowd_factor * segments**2) & (F.col("length") > segments)
     shared = materialize(
         signed.groupBy("signature")
-        .agg(F.count("*").alias("size"), F.count_if("is_own").alias("owners"), F.max("base_length").alias("base_length"))
+        .agg(F.count("*").alias("size"), F.count_if("is_own").alias("owners"), F.max("base_length").alias("length"))
         .where("owners > 0 AND size > 1")
         .select("signature", "size", is_crowded.alias("is_crowded"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lauter.feed import LATE_AFTER_DAYS
 from lauter.functions.columns import Names, as_names, quoted
-from lauter.functions.times import utc_date
+from lauter.functions.times import days_between
 
 
 def require_columns(rows: DataFrame, columns: Names) -> DataFrame:
@@ -29,7 +29,7 @@ def drop_late(
     Lateness is measured against each row's own arrival, so a backfill keeps what the original load kept. To
     measure against the time of the load, pass ``ingestion_time`` as the arrival.
     """
-    days_late = F.datediff(utc_date(arrival_time), utc_date(event_time))
+    days_late = days_between(event_time, arrival_time)
     return rows.withColumn("days_late", days_late).where(F.col("days_late") <= allowed_days)
 
 

@@ -2,6 +2,6 @@ SELECT
     record_id,
     id,
     fetched_at,
-    CAST(CAST(landed_at AT TIME ZONE 'UTC' AS DATE) - CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS INTEGER) AS days_late
+    CAST(date_diff('day', fetched_at AT TIME ZONE 'UTC', landed_at AT TIME ZONE 'UTC') AS INTEGER) AS days_late
 FROM bronze_records
 WHERE days_late <= 3

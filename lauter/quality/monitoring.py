@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lauter.feed import FEED_PAGES
+from lauter.feed import FEED_PAGES, VERSION_KEY
 from lauter.functions.json_text import item_is_object, item_members, member_text
-from lauter.functions.times import utc_date
+from lauter.functions.times import days_between, local_date, utc_date
+from lauter.layers.versions import add_version_hash
+from lauter.operators.filters import require_columns
 from lauter.sources.paged import PageService, fetch_pages
 from lauter.sources.records import ITEMS
 from lauter.storage import materialize
@@ -45,6 +47,47 @@ def check_runs(service: PageService, runs: DataFrame, pages: range = FEED_PAGES)
     )
 
 
+def landing_coverage(service: PageService, runs: DataFrame, pages: range = FEED_PAGES) -> DataFrame:
+    """Per feed and local day: its runs, how many failed, and the run that a landing keeps; null if all failed."""
+    failed = fetch_pages(service, runs, pages).where(F.isnull(ITEMS)).groupBy("run_id").count()
+    succeeded = F.isnull("count")
+    return (
+        runs.join(failed, "run_id", "left")
+        .groupBy("feed_id", local_date("started_at").alias("local_date"))
+        .agg(
+            F.count("*").alias("runs"),
+            F.count_if(~succeeded).alias("failed_runs"),
+            F.max(F.when(succeeded, F.struct("started_at", "run_id")))["run_id"].alias("landed_run_id"),
+        )
+    )
+
+
+def lateness_costs(records: DataFrame, most_days: int) -> DataFrame:
+    """For each allowance from 0 to ``most_days``: the records that it drops, and the versions that silver then lacks.
+
+    Most late records repeat a version that also came in time, so the second number is the one to decide by.
+    """
+    versions = add_version_hash(require_columns(records, "id"))
+    # A version has at most one row per day of delay here, so the window is small for every version.
+    is_soonest = F.col("days_late") == F.min("days_late").over(Window.partitionBy(*VERSION_KEY))
+    delays = (
+        versions.groupBy(*VERSION_KEY, days_between("fetched_at", "landed_at").alias("days_late"))
+        .count()
+        .withColumn("is_soonest", is_soonest)
+        .groupBy("days_late")
+        .agg(F.sum("count").alias("records"), F.count_if("is_soonest").alias("versions"))
+    )
+    is_dropped = (F.col("days_late") > F.col("allowed_days")).cast("int")
+    return (
+        delays.withColumn("allowed_days", F.explode(F.sequence(F.lit(0), F.lit(most_days))))
+        .groupBy("allowed_days")
+        .agg(
+            F.sum(is_dropped * F.col("records")).alias("records_dropped"),
+            F.sum(is_dropped * F.col("versions")).alias("versions_lost"),
+        )
+    )
+
+
 def volume_alerts(records: DataFrame, factor: float = 2.0) -> DataFrame:
     """For every UTC day from the first fetch to the last: its records, the median of the week before, and an alert.
 

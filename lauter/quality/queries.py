@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lauter.feed import FEED_FIELDS
-from lauter.quality.monitoring import check_runs, volume_alerts
+from lauter.quality.monitoring import check_runs, landing_coverage, lateness_costs, volume_alerts
 from lauter.quality.profiles import member_types, profile_columns, rule_failures
 from lauter.quality.reconciliation import backlog_by_file, count_layers, hidden_variants, line_ids, overcount
 from lauter.sources.archive import Archive
@@ -65,3 +65,14 @@ def fetch_run_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def load_volume_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per day: whether the feed brought nothing, or far less or far more than in the week before."""
     return volume_alerts(Archive(spark, sf_dir).read("bronze_records"))
+
+
+def feed_day_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per feed and local day: which run stands in bronze, or that all failed and the day has to be fetched again."""
+    archive = Archive(spark, sf_dir)
+    return landing_coverage(RecordedService(archive.read("api_pages")), archive.read("api_runs"))
+
+
+def late_allowance_costs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What a late-data allowance of up to two weeks would cost in dropped records and in lost versions."""
+    return lateness_costs(Archive(spark, sf_dir).read("bronze_records"), most_days=14)

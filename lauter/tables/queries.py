@@ -106,7 +106,7 @@ def expire_old_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def compact_bronze_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each day of a dated table that several appends have filled: its rows, and its files before and after compaction."""
+    """Each day of a table that several appends have filled: its rows, and its files before and after compaction."""
     records = Archive(spark, sf_dir).read("bronze_records")
     table = Lake.scratch(spark).table("records_by_day").create(Layout.of(records, partition_by=FOLDER_COLUMNS))
     for appended in split(records, F.xxhash64("record_id") < 0):

@@ -59,6 +59,7 @@ SCHEMAS = {
 
 IDS = [None, "", " ", "A1", " a1", *(f"a{number}" for number in range(24)), *["hot"] * 14]
 STATES = [None, "", "Alder", "alder", " Alder ", "QA", "Ést/Öre", "O'Birch", "is.null", "a=b%20", "x" * 300]
+URLS = [None, "", "n/a", " HTTP://Ale.example/a_b?x=1 ", "www.ale.example:80", "https://www.bräu.example#K"]
 VALUES = {
     "name": [None, "", " ", "Oak", "oak ", "Oaks", "Yak", "a||b", 'Say "ale"', "two\nlines", "🍺 é", "\uffee", "#1"],
     "brewery_type": [None, "", "micro", " Micro", "brewpub"],
@@ -70,7 +71,7 @@ VALUES = {
     "longitude": [None, "1.50", "-0", "1e2", "N/A", "4,5"],
     "latitude": [None, "12.25", "0"],
     "phone": [None, "", "n/a", "0044", "000-000", "+1 (555) 010-2030", "15550102030", "５５５", "9" * 19, "0" * 30 + "7"],
-    "website_url": [None, "", "n/a", " HTTP://Ale.example/a_b?x=1 ", "www.ale.example:80", "https://www.bräu.example#K"],
+    "website_url": URLS,
     "state": STATES,
 }
 RESCUED = [
@@ -97,12 +98,13 @@ CHANGE_TIMES = [
 EXTRA_MEMBERS = [
     *['"county":"Fen"', '"county":null', '"Phone":"1"', '"taproom":true', '"rating":4', '"rating":4.0', '"rating":"4"'],
     *['"tags":[ "a" , 1.10, {"z":1,"a":"\\u00e9🍺"} ]', '"founded":1E3', '"":"no key"', '"a.b`c":1', '"year":"1999"'],
-    *['"name":"said twice"', '"state":{"code": "QA"}', '"id":7', '"latitude":true', '"_run":"forged"', '"notes":"\\\\\\t"'],
+    *['"name":"said twice"', '"state":{"code": "QA"}', '"id":7', '"latitude":true'],
+    *['"_run":"forged"', '"notes":"\\\\\\t"'],
 ]
 LATER_MEMBERS = ['"hours":{"open":"16:00"}', '"COUNTY":"Moor"', '"source_file":"own"', '"never":null']
-NOT_OBJECTS = ["", "   ", "\t", "null", "42", '"text"', "[]", '[{"id":"a1"}]', "<p>down</p>", "{'id':'a1'}", '{"id":NaN}']
+NOT_OBJECTS = ["", "   ", "\t", "null", "42", '"text"', "[]", '[{"id":"a1"}]', "<p>", "{'id':'a1'}", '{"id":NaN}']
 DAMAGE = ["{}x", "data: {}", ",{}", "{0}{0}", "{0},{0}", "junk {{ {}", " {}\r"]
-BAD_BODIES = [None, "", "null", '{"message":"busy"}', '[{"id":"a1"}', '[{"id":"a1"}] []', '[{"id":"a1"},]', "<p>down</p>"]
+BAD_BODIES = [None, "", "null", '{"message":"busy"}', '[{"id":"a1"}', '[{"id":"a1"}] []', '[{"id":"a1"},]', "<p>"]
 
 
 def write_archive(folder: Path, tables: dict[str, list[dict]]) -> str:
@@ -217,8 +219,8 @@ def _lines(pick: random.Random, contents: list[dict]) -> list[dict]:
         _, origin = pick.choice(origins)
         is_later = origin["landed_at"] >= datetime(2026, 1, 29, tzinfo=UTC)
         whole = _object_text(pick, pick.choice(contents), EXTRA_MEMBERS + LATER_MEMBERS * is_later)
-        broken = [pick.choice(NOT_OBJECTS), pick.choice(DAMAGE).format(whole), whole[: pick.randrange(len(whole))], "{}"]
-        lines.append({"line_id": number, "payload": pick.choice([*[whole] * 8, *broken]), **origin})
+        broken = [pick.choice(NOT_OBJECTS), pick.choice(DAMAGE).format(whole), whole[: pick.randrange(len(whole))]]
+        lines.append({"line_id": number, "payload": pick.choice([*[whole] * 8, *broken, "{}"]), **origin})
     return lines
 
 
@@ -249,7 +251,8 @@ def _history(pick: random.Random, contents: list[dict]) -> list[dict]:
     versions = {}
     for _ in range(150):
         version = {**pick.choice(contents[:50]), "_rescued_data": pick.choice(RESCUED)}
-        version |= {"ingestion_time": pick.choice(times), "source_file": pick.choice("abÄ"), "row_hash": row_hash(version)}
+        version |= {"ingestion_time": pick.choice(times), "source_file": pick.choice("abÄ")}
+        version["row_hash"] = row_hash(version)
         if version["id"] is not None:
             versions[version["id"], version["row_hash"]] = version
     return list(versions.values())

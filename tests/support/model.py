@@ -99,12 +99,16 @@ def answered_pages(responses: Iterable[dict]) -> dict[int, dict[int, list | None
     return pages
 
 
+def local_day(run: dict) -> date:
+    return run["started_at"].astimezone(ZoneInfo("America/Sao_Paulo")).date()
+
+
 def landed(runs: Iterable[dict], responses: Iterable[dict]) -> Iterator[tuple[int, date, dict]]:
     """Feed, local day and object of everything that a landing keeps."""
     pages, standing = answered_pages(responses), {}
     for run in sorted(runs, key=lambda run: (run["started_at"], run["run_id"])):
         if None not in pages[run["run_id"]].values():
-            standing[run["feed_id"], run["started_at"].astimezone(ZoneInfo("America/Sao_Paulo")).date()] = run["run_id"]
+            standing[run["feed_id"], local_day(run)] = run["run_id"]
     for (feed_id, day), run_id in standing.items():
         for items in pages[run_id].values():
             yield from ((feed_id, day, record) for _, record in page_objects(items))

@@ -24,12 +24,14 @@ TRICKY = [
     *['{"a":1}//', '{"a":"\t"}', '{"a":"\\x"}', '{"a":"\\u12"}', '{"a":"b', '{"a":"b\\', '{"a":tru}', '{"a":1 2}'],
     *['{"a":1.50,"b":-0,"c":1E+2,"d":12345678901234567890.10}', '{"a":1,"b":2,"a":null}', '{"a":1,"\\u0061":2}'],
     *['{"#":"#","1#":"1#","end":""}', '{"a":"true","b":true,"c":"[]","d":[]}', '{"a":["1#",1,"#1",{"2#":2.0}]}'],
-    *['{"a":["🍺","\\ud83c\\udf7a","\\\\uD83C\\\\uDF7A","\\/"]}', '{"a":"x\\"y\\\\","b":"1"}', '{"values":[],"failed":1}'],
-    *['{},{"end":"#"}]}', '{},{"end":"\\u0023"}]}', '{"a":"#1#","b":"t\\u0072ue"}', '{"a":{"#1#":"#1#","##":"##","t" :1}}'],
+    *['{"a":["🍺","\\ud83c\\udf7a","\\\\uD83C\\\\uDF7A","\\/"]}', '{"a":"x\\"y\\\\","b":"1"}'],
+    *['{},{"end":"#"}]}', '{},{"end":"\\u0023"}]}', '{"a":"#1#","b":"t\\u0072ue"}'],
+    *['{"values":[],"failed":1}', '{"a":{"#1#":"#1#","##":"##","t" :1}}'],
 ]
 
+numbers = st.integers() | st.floats(allow_nan=False, allow_infinity=False)
 values = st.recursive(
-    st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text('a1#"\\{é🍺\n'),
+    st.none() | st.booleans() | numbers | st.text('a1#"\\{é🍺\n'),
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text('a1#"', max_size=2), inner, max_size=3),
     max_leaves=6,
 )
@@ -90,7 +92,7 @@ def test_damaged_arrays():
 @settings(max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.dictionaries(st.text(max_size=3), values, max_size=4), min_size=20, max_size=40))
 def test_any_object_is_read_exactly(records):
-    texts = [json.dumps(record, ensure_ascii=index % 2, indent=index % 3 or None) for index, record in enumerate(records)]
+    texts = [json.dumps(record, ensure_ascii=at % 2, indent=at % 3 or None) for at, record in enumerate(records)]
     assert read_members(texts) == {text: expected_members(text) for text in texts}
 
 

@@ -50,7 +50,8 @@ def test_a_rerun_replaces_only_its_own_feed_and_day(spark, tmp_path):
     assert_rows(land(rerun, failed, *first), [*untouched, ("09", 1, '{"id":"new","n":1.50}')])
     assert_rows(land((6, 1, 12, "[]"), (7, 1, 5, '[{"id":"overtaken"}]')), untouched)
 
-    lines = [line for file in tmp_path.glob("year=2026/month=02/day=0?/part-*") for line in file.read_text().splitlines()]
+    files = tmp_path.glob("year=2026/month=02/day=0?/part-*")
+    lines = [line for file in files for line in file.read_text().splitlines()]
     assert sorted(json.loads(line).get("id", "") for line in lines) == ["", "eve", "new", "old"]
 
 

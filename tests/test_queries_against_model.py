@@ -95,8 +95,8 @@ def test_guarded_silver_load(spark, archive):
     counts = defaultdict(Counter)
     for line in stored(archive, "bronze_lines"):
         record = model.parse(line["payload"], dict)
-        applies = [not line["payload"].strip(" "), record is None, (record or {}).get("id") is None, is_late(line), True]
-        counts[folder(line)][applies.index(True)] += 1
+        faults = [not line["payload"].strip(" "), record is None, (record or {}).get("id") is None, is_late(line)]
+        counts[folder(line)][[*faults, True].index(True)] += 1
     expected = [(*day, seen.total(), *(seen[outcome] for outcome in range(5))) for day, seen in counts.items()]
     assert_rows(layers.guarded_silver_load(spark, archive), expected)
 
@@ -113,8 +113,9 @@ def test_quarantine_replay(spark, archive):
 
 def test_paged_source_read(spark, archive):
     pages = model.answered_pages(stored(archive, "api_pages"))
+    fields = ["id", "name", "brewery_type", "state", "longitude", "latitude"]
     expected = [
-        (run["run_id"], page, number, *model.typed(item, "id", "name", "brewery_type", "state", "longitude", "latitude"))
+        (run["run_id"], page, number, *model.typed(item, *fields))
         for run in stored(archive, "api_runs")
         for page, items in pages[run["run_id"]].items()
         for number, item in model.page_objects(items)
@@ -285,3 +286,14 @@ def test_fetch_run_report(spark, archive):
         page_counts = (len(good), len(pages) - len(good), max(pages, default=0) - len(pages))
         expected.append((run["run_id"], *page_counts, len(records), len(ids) - len(set(ids)), [] in good))
     assert_rows(quality.fetch_run_report(spark, archive), expected)
+
+
+def test_feed_day_coverage(spark, archive):
+    pages, days = model.answered_pages(stored(archive, "api_pages")), defaultdict(list)
+    for run in sorted(stored(archive, "api_runs"), key=itemgetter("started_at", "run_id")):
+        days[run["feed_id"], model.local_day(run)].append(run["run_id"])
+    expected = []
+    for day, run_ids in days.items():
+        good = [run_id for run_id in run_ids if None not in pages[run_id].values()]
+        expected.append((*day, len(run_ids), len(run_ids) - len(good), good[-1] if good else None))
+    assert_rows(quality.feed_day_coverage(spark, archive), expected)

@@ -63,7 +63,7 @@ def test_approx_merge_prefilter(spark, archive):
 
 
 def test_the_filter_is_small_and_lets_few_absent_keys_pass(lake):
-    keys = lake.spark.range(100_000).select(F.md5(F.col("id").cast("string")).alias("key"), (F.col("id") % 2).alias("odd"))
+    keys = lake.spark.range(100_000).selectExpr("md5(string(id)) AS key", "id % 2 AS odd")
     table = lake.table("filter")
     store_filter(keys.where("odd = 1"), "key", table)
     passed = dict(tuples(probe_filter(keys, "key", table, "maybe").groupBy("odd").agg(F.count_if("maybe"))))
@@ -74,9 +74,9 @@ def test_the_filter_is_small_and_lets_few_absent_keys_pass(lake):
 
 def test_a_later_load_adds_to_the_stored_days(lake):
     table = lake.table("sketches")
-    fetched_at = F.lit(datetime(2026, 1, 1, tzinfo=UTC))
+    one_day = {"country": F.lit("A"), "fetched_at": F.lit(datetime(2026, 1, 1, tzinfo=UTC))}
     for load_id, first in [("on time", 0), ("late", 50_000), ("late", 50_000)]:
-        records = lake.spark.range(first, first + 100_000).withColumns({"country": F.lit("A"), "fetched_at": fetched_at})
+        records = lake.spark.range(first, first + 100_000).withColumns(one_day)
         store_daily_sketches(records, "country", table, load_id)
     [(_, _, records, estimate)] = tuples(trailing_distinct(table.read(), "country", 7, "estimate"))
     assert records == 200_000

@@ -97,7 +97,8 @@ def test_a_live_service_takes_the_place_of_the_recorded_one(tmp_path):
         (tmp_path / name).write_text(body)
     service = rest.RestService(rest.Endpoint(tmp_path.as_uri() + "/{feed_id}-{page}"), stretch_pages=3, tasks=2)
     runs = frame("run_id long, feed_id long", [(1, 7), (2, 8)])
-    assert_rows(read_feed(service, runs, StructType.fromDDL("id string"), range(1, 6)), [(1, 1, 1, "a"), (1, 4, 1, "b")])
+    records = read_feed(service, runs, StructType.fromDDL("id string"), range(1, 6))
+    assert_rows(records, [(1, 1, 1, "a"), (1, 4, 1, "b")])
 
 
 def test_requests_are_paced_have_a_timeout_and_are_not_retried():

@@ -129,7 +129,8 @@ def _expire(spark: SparkSession, arguments: Arguments) -> None:
 def _check_urls(spark: SparkSession, arguments: Arguments) -> None:
     """Show twenty website addresses before and after cleaning."""
     records = read_json_arrays(spark, arguments.path, Layout.load(spark, "feed").schema)
-    add_clean_url(preview(records, ["source_file", "item_no"]).select("name", "website_url")).show(truncate=False)
+    place = ["source_file", "item_no"]
+    preview(add_clean_url(records.select(*place, "name", "website_url")), place).show(truncate=False)
 
 
 def _job(spark: SparkSession, arguments: Arguments) -> None:

@@ -1,10 +1,11 @@
 """Bronze: the records of the feed as they came, one JSON object per line, in one folder per local day.
 
 All feeds of a day share that day's files, as a folder per feed would mean millions of tiny files. Each line starts
-with a ``_run`` member that says which run it came from, followed by the record's own members. The ledger
-``_landed_runs`` lists the runs whose lines are complete, and readers keep only the lines of the latest run of each
-feed and day. So a rerun replaces its own feed and day in one step without touching any file, and the lines of a
-landing that broke off are never seen.
+with a *tag*, a ``_run`` member that names its landing, feed and run, followed by the record's own members.
+
+A landing writes its lines, notes in a ledger which earlier runs they replace, and then records that it is complete.
+Readers keep the lines of complete landings that were not replaced. So a rerun replaces its own feed and day in one
+step without touching any file, and the lines of a landing that broke off are never seen.
 """
 
 from __future__ import annotations
@@ -18,18 +19,49 @@ from lauter.feed import FEED_PAGES, FEED_TIME_ZONE, FOLDER_COLUMNS
 from lauter.functions.json_text import item_json
 from lauter.operators.cleaning import add_folder_date
 from lauter.operators.dedup import latest_per_key
-from lauter.operators.skew import cluster_by
+from lauter.operators.skew import broadcast_if_small, cluster_by
 from lauter.sources.json_files import follow_lines, read_lines
 from lauter.sources.paged import PageService, fetch_pages
 from lauter.sources.records import ITEMS, explode_objects
-from lauter.storage import is_folder, make_folder, materialize, unique_name
+from lauter.storage import DocumentLog, is_folder, make_folder, materialize, unique_name
 
-# Spark skips folders that start with an underscore, so the ledger is never taken for landed files.
-_LEDGER = "_landed_runs/entries"
-_LEDGER_SCHEMA = "feed_id long, year string, month string, day string, started_at timestamp, run_id long, tag string"
 _FEED_DAY = ("feed_id", *FOLDER_COLUMNS)
-_RUN_ORDER = ("started_at", "run_id", "tag")
-_TAG = r'^\{"_run":"([^"]*)",?'
+_TAG = r'^\{"_run":"(landing_[0-9a-f]+/-?[0-9]+/-?[0-9]+)",?'
+
+
+class Ledger:
+    """The runs that were landed under a bronze root. Spark's readers skip its folder, as it starts with ``_``."""
+
+    _SCHEMA = """
+        feed_id long, year string, month string, day string, started_at timestamp, run_id long,
+        landing string, tag string, replaces string
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._spark = spark
+        self._folder = f"{root}/_ledger/runs"
+        self._complete = DocumentLog(spark, f"{root}/_ledger/complete")
+
+    @property
+    def exists(self) -> bool:
+        return is_folder(self._spark, self._folder)
+
+    def create(self) -> Ledger:
+        make_folder(self._spark, self._folder)
+        return self
+
+    def landings(self) -> list[str]:
+        """The names of the complete landings."""
+        return (self._complete.latest() or {}).get("landings", [])
+
+    def runs(self) -> DataFrame:
+        """Each landed run with its ``tag``, and the tag of the run that it ``replaces``, if any."""
+        runs = self._spark.read.schema(self._SCHEMA).parquet(self._folder)
+        return runs.where(F.col("landing").isin(self.landings()))
+
+    def complete(self, landing: str, runs: DataFrame) -> None:
+        runs.write.mode("append").parquet(self._folder)
+        self._complete.add({"landings": [*self.landings(), landing]})
 
 
 def land_feed(
@@ -40,34 +72,37 @@ def land_feed(
     Runs may be offered again and in any order: one that is not newer than the landed run writes nothing. Do not
     follow the folder with a stream while a landing is under way.
     """
-    spark = runs.sparkSession
-    make_folder(spark, f"{root}/{_LEDGER}")
+    ledger, landing = Ledger(runs.sparkSession, root).create(), unique_name("landing")
     fetched = materialize(fetch_pages(service, runs, pages).withColumn("failed", F.col(ITEMS).isNull()))
-    succeeded = runs.join(fetched.where("failed"), "run_id", "left_anti")
-    offered = add_folder_date(succeeded.select("feed_id", "started_at", "run_id"), "started_at", zone)
-    winners = materialize(_newer_than_landed(offered, _read_ledger(spark, root)))
+    succeeded = runs.select("feed_id", "started_at", "run_id").join(fetched.where("failed"), "run_id", "left_anti")
+    winners = materialize(_newer_than_landed(add_folder_date(succeeded, "started_at", zone), ledger.runs(), landing))
 
     records = explode_objects(cluster_by(fetched.join(winners, "run_id"), FOLDER_COLUMNS))
     records.select(_tagged_line(), *FOLDER_COLUMNS).write.mode("append").partitionBy(*FOLDER_COLUMNS).text(root)
-    winners.write.mode("append").parquet(f"{root}/{_LEDGER}")
-
-
-def landed_runs(spark: SparkSession, root: str) -> DataFrame:
-    """The run that stands for each feed and day."""
-    return latest_per_key(_read_ledger(spark, root), _FEED_DAY, _RUN_ORDER)
+    ledger.complete(landing, winners)
 
 
 def read_bronze(spark: SparkSession, root: str) -> DataFrame:
     """The lines in force. Those that :func:`land_feed` wrote come without their tag, with ``feed_id`` and ``run_id``.
 
-    A folder that was landed by other means has no ledger, and all of its lines count.
+    Lines that were landed by other means have no tag, and all of them count.
     """
-    return _in_force(read_lines(spark, root), root)
+    return _in_force(read_lines(spark, root), Ledger(spark, root))
 
 
 def follow_bronze(spark: SparkSession, root: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """:func:`read_bronze` as a stream of the files that it has not seen."""
-    return _in_force(follow_lines(spark, root, options), root)
+    return _in_force(follow_lines(spark, root, options), Ledger(spark, root))
+
+
+def _newer_than_landed(offered: DataFrame, landed: DataFrame, landing: str) -> DataFrame:
+    """The ledger entries of the offered runs that are the latest of their feed and day."""
+    order = ("started_at", "run_id", "tag")
+    contenders = landed.drop("replaces").unionByName(offered, allowMissingColumns=True)
+    standing_tag = F.max(F.when(F.isnotnull("tag"), F.struct(*order)))["tag"]
+    # An offered run has no tag yet, so it loses against itself if it is landed already.
+    latest = latest_per_key(contenders, _FEED_DAY, order, [standing_tag.alias("replaces")]).where(F.isnull("tag"))
+    return latest.withColumns({"landing": F.lit(landing), "tag": F.concat_ws("/", F.lit(landing), "feed_id", "run_id")})
 
 
 def _tagged_line() -> Column:
@@ -76,25 +111,16 @@ def _tagged_line() -> Column:
     return F.concat(F.lit('{"_run":"'), "tag", F.lit('"'), own_members)
 
 
-def _read_ledger(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(_LEDGER_SCHEMA).parquet(f"{root}/{_LEDGER}")
-
-
-def _newer_than_landed(offered: DataFrame, landed: DataFrame) -> DataFrame:
-    """The offered runs that are the latest of their feed and day, each with a tag that is unique to this landing."""
-    contenders = landed.unionByName(offered, allowMissingColumns=True)
-    # An offered run has no tag yet, so it loses against itself if it is landed already.
-    latest = latest_per_key(contenders, _FEED_DAY, _RUN_ORDER).where(F.col("tag").isNull())
-    return latest.withColumn("tag", F.concat_ws("/", "feed_id", "run_id", F.lit(unique_name("landing"))))
-
-
-def _in_force(lines: DataFrame, root: str) -> DataFrame:
-    spark = lines.sparkSession
-    if not is_folder(spark, f"{root}/{_LEDGER}"):
+def _in_force(lines: DataFrame, ledger: Ledger) -> DataFrame:
+    if not ledger.exists:
         return lines
-    tagged = lines.withColumns(
-        {"tag": F.regexp_extract("payload", _TAG, 1), "payload": F.regexp_replace("payload", _TAG, "{")}
+    landing, feed_id, run_id = (F.get(F.split("tag", "/"), index) for index in range(3))
+    replaced = ledger.runs().select(F.col("replaces").alias("tag")).where(F.isnotnull("tag"))
+    return (
+        lines.withColumn("tag", F.regexp_extract("payload", _TAG, 1))
+        .where(landing.isin("", *ledger.landings()))
+        .join(broadcast_if_small(replaced), "tag", "left_anti")
+        .withColumn("payload", F.regexp_replace("payload", _TAG, "{"))
+        .withColumns({"feed_id": feed_id.cast("bigint"), "run_id": run_id.cast("bigint")})
+        .drop("tag")
     )
-    # The page range bounds the lines of a run, so no tag is hot.
-    joined = tagged.join(landed_runs(spark, root).select("tag", "feed_id", "run_id"), "tag", "left")
-    return joined.where((F.col("tag") == "") | F.col("run_id").isNotNull()).drop("tag")

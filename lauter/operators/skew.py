@@ -66,6 +66,11 @@ def join_dimension(
     return join_lookup(rows, dimension, keys, how)
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count ``rows``, and mark them for a broadcast if they are few. Otherwise a join shuffles them as usual."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 def cluster_by(rows: DataFrame, keys: Names) -> DataFrame:
     """Arrange ``rows`` for a partitioned write: a light key in one task and one file, a hot key in many.
 

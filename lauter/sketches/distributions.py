@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lauter.functions.times import seconds_between
@@ -24,13 +24,13 @@ def landing_delays(records: DataFrame, by: str, percentiles: Sequence[int] = (50
     )
 
 
-def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
+def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """The ``value`` and ``count`` of every value that makes up at least ``share`` of the non-null ones.
 
     A Misra-Gries summary names a few candidates, among them all frequent values, and a second scan counts just
     those. No task ever holds more than ``2 / share`` counters, and the long tail is never shuffled.
     """
-    values = rows.select(value.alias("value")).where("value IS NOT NULL")
+    values = rows.select(F.col(column).alias("value")).where("value IS NOT NULL")
     candidates = values.freqItems(["value"], share / 2).first()[0]
     counts = values.groupBy(F.when(F.col("value").isin(candidates), F.col("value")).alias("value")).count()
     with_total = counts.agg(F.sum("count").alias("total"), F.collect_list(F.struct("value", "count")).alias("counts"))

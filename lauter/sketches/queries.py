@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lauter.functions.text import url_host
+from lauter.operators.barrier import with_computed_once
 from lauter.operators.filters import require_columns
 from lauter.sketches.bloom import probe_filter, store_filter
 from lauter.sketches.distinct import store_daily_sketches, track_distinct_ids, trailing_distinct
@@ -35,8 +35,8 @@ def approx_landing_delay(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_frequent_hosts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The website hosts, such as platforms and chains, that at least one record in a hundred names."""
-    host = F.nullif(url_host("website_url"), F.lit(""))
-    return frequent_values(Archive(spark, sf_dir).read("bronze_records"), host, 0.01).toDF("host", "approx_records")
+    hosts = with_computed_once(Archive(spark, sf_dir).read("bronze_records"), "host", url_host("website_url"))
+    return frequent_values(hosts.where("host != ''"), "host", share=0.01).toDF("host", "approx_records")
 
 
 def approx_merge_prefilter(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -35,7 +35,9 @@ class RecordedService:
         is_wanted = (page >= pages.start) & (page < pages.stop) & ((page - pages.start) % pages.step == 0)
         wanted = self.recorded.where(is_wanted).select("run_id", "page", "http_status", "body", "response_id")
         latest = latest_per_key(wanted, ["run_id", "page"], "response_id").drop("response_id")
-        return latest.join(runs.select("run_id"), "run_id")
+        # Unknown runs are sorted out among the page numbers alone, so that the bodies are shuffled only once.
+        known = wanted.select("run_id", "page").distinct().join(runs, "run_id", "left_semi")
+        return latest.join(known, ["run_id", "page"])
 
 
 def fetch_pages(service: PageService, runs: DataFrame, pages: range = FEED_PAGES) -> DataFrame:

@@ -60,9 +60,9 @@ def json_array_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def url_check_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first twenty records with their website address before and after cleaning, for a check by eye."""
-    first = preview(array_objects(_good_bodies(Archive(spark, sf_dir))), ["response_id", "item_no"])
-    records = to_columns(first, Layout.load(spark, "feed").schema)
-    return add_clean_url(records.select("response_id", "item_no", "name", "website_url"))
+    records = to_columns(array_objects(_good_bodies(Archive(spark, sf_dir))), Layout.load(spark, "feed").schema)
+    place = ["response_id", "item_no"]
+    return preview(add_clean_url(records.select(*place, "name", "website_url")), place)
 
 
 def rescue_unfit_fields(spark: SparkSession, sf_dir: str) -> DataFrame:

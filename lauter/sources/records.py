@@ -20,6 +20,7 @@ from lauter.functions.json_text import (
     value_text,
     value_type,
 )
+from lauter.operators.barrier import with_computed_once
 
 MEMBERS = "_members"
 ITEMS = "_items"
@@ -27,12 +28,12 @@ ITEMS = "_items"
 
 def with_members(rows: DataFrame, column: str = "payload") -> DataFrame:
     """Add ``_members``: the members of ``column``, or null where it is not one JSON object."""
-    return _with_computed_once(rows, MEMBERS, object_members(column))
+    return with_computed_once(rows, MEMBERS, object_members(column))
 
 
 def with_items(rows: DataFrame, column: Column | str = "body") -> DataFrame:
     """Add ``_items``: the elements of ``column``, or null where it is not one JSON array."""
-    return _with_computed_once(rows, ITEMS, array_items(column))
+    return with_computed_once(rows, ITEMS, array_items(column))
 
 
 def line_objects(lines: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def explode_objects(arrays: DataFrame) -> DataFrame:
 def array_objects(documents: DataFrame) -> DataFrame:
     """One row, with ``item_no`` and ``_members``, per object in those values of ``body`` that are JSON arrays."""
     items = explode_objects(with_items(documents).drop("body"))
-    return _with_computed_once(items, MEMBERS, item_members("item")).drop("item")
+    return with_computed_once(items, MEMBERS, item_members("item")).drop("item")
 
 
 def member_key(field: T.StructField) -> str:
@@ -115,8 +116,3 @@ def _left_over(members: Column, fields: list[T.StructField], nested_as_text: boo
     always_placed = keys_by_type.get(T.StringType(), []) if nested_as_text else []
     in_doubt = F.array_except(F.map_keys(members), F.lit(always_placed).cast("array<string>"))
     return F.when(F.size(in_doubt) > 0, members_as_strings(F.map_filter(members, has_no_place)))
-
-
-def _with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a one-row generator, so that a later filter on it cannot make it run twice."""
-    return rows.withColumn(name, F.explode_outer(F.array(value)))

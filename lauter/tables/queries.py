@@ -14,7 +14,7 @@ from lauter.history.versions import current_versions
 from lauter.layers.silver import restore_silver
 from lauter.operators.dedup import latest_per_key
 from lauter.operators.filters import require_columns
-from lauter.sources.archive import Archive, split
+from lauter.sources.archive import Archive
 from lauter.storage import materialize
 from lauter.tables.lake import Lake
 from lauter.tables.layout import Layout
@@ -109,8 +109,10 @@ def compact_bronze_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each day of a table that several appends have filled: its rows, and its files before and after compaction."""
     records = Archive(spark, sf_dir).read("bronze_records")
     table = Lake.scratch(spark).table("records_by_day").create(Layout.of(records, partition_by=FOLDER_COLUMNS))
-    for appended in split(records, F.xxhash64("record_id") < 0):
-        table.append(appended)
+    # Each record comes with one of three loads, so that every load leaves a file in every day.
+    load_number = F.width_bucket(F.hash("record_id"), F.lit(-(2**31)), F.lit(2**31), 3)
+    for number in (1, 2, 3):
+        table.append(records.where(load_number == number))
     before = materialize(_file_counts(table, "files_before"))
     compact(table)
     contents = table.read().groupBy(*FOLDER_COLUMNS).agg(

@@ -12,11 +12,11 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
+import pyarrow as pa
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -164,12 +164,16 @@ class Table:
 
         A table without partitions counts as one partition with an empty name.
         """
-        current, partition = self._definition, self._partition_path()
-        rows = self.spark.table(self.name).where(partition.isin(list(file_counts)))
+        current = self._definition
+        rows = self.spark.table(self.name).withColumns(
+            {"_partition": self._partition_path(), "_row": F.xxhash64("_metadata.file_path", "_metadata.row_index")}
+        )
+        rows = rows.where(F.col("_partition").isin(list(file_counts)))
         if not current.layout.bucket_by:
-            files = F.from_json(F.lit(json.dumps(file_counts)), "map<string,int>")[partition]
-            file = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), files)
-            rows = rows.withColumn("_file", file).repartition(sum(file_counts.values()), partition, "_file")
+            # One row per partition, and no larger than the argument that it comes from.
+            counts = pa.table({"_partition": list(file_counts), "_files": list(file_counts.values())})
+            rows = rows.join(F.broadcast(self.spark.createDataFrame(counts)), "_partition")
+            rows = rows.repartition(sum(file_counts.values()), "_partition", F.pmod("_row", "_files"))
         draft = replace(current, folder=unique_name("data"), moved={})
         self._stage(draft, rows, is_arranged=not current.layout.bucket_by)
         moved = {**current.moved, **dict.fromkeys(file_counts, draft.folder)}

@@ -86,5 +86,5 @@ def test_a_later_load_adds_to_the_stored_days(lake):
 def test_frequent_values_are_found_in_a_long_tail(spark):
     number = F.col("id")
     value = F.when(number < 1_000, -1).when(number % 100 == 1, -2).when(number % 3 == 0, -3).otherwise(number)
-    found = frequent_values(spark.range(0, 100_000, 1, 7), value, 0.01)
+    found = frequent_values(spark.range(0, 100_000, 1, 7).withColumn("value", value), "value", 0.01)
     assert_rows(found.select("value"), [(-1,), (-3,)])

@@ -19,7 +19,7 @@ from lauter.feed import FEED_PAGES, FEED_TIME_ZONE, FOLDER_COLUMNS
 from lauter.functions.json_text import item_json
 from lauter.operators.cleaning import add_folder_date
 from lauter.operators.dedup import latest_per_key
-from lauter.operators.skew import broadcast_if_small, cluster_by
+from lauter.operators.skew import cluster_by, join_dimension
 from lauter.sources.json_files import follow_lines, read_lines
 from lauter.sources.paged import PageService, fetch_pages
 from lauter.sources.records import ITEMS, explode_objects
@@ -116,10 +116,9 @@ def _in_force(lines: DataFrame, ledger: Ledger) -> DataFrame:
         return lines
     landing, feed_id, run_id = (F.get(F.split("tag", "/"), index) for index in range(3))
     replaced = ledger.runs().select(F.col("replaces").alias("tag")).where(F.isnotnull("tag"))
+    complete = lines.withColumn("tag", F.regexp_extract("payload", _TAG, 1)).where(landing.isin("", *ledger.landings()))
     return (
-        lines.withColumn("tag", F.regexp_extract("payload", _TAG, 1))
-        .where(landing.isin("", *ledger.landings()))
-        .join(broadcast_if_small(replaced), "tag", "left_anti")
+        join_dimension(complete, replaced, "tag", "left_anti")
         .withColumn("payload", F.regexp_replace("payload", _TAG, "{"))
         .withColumns({"feed_id": feed_id.cast("bigint"), "run_id": run_id.cast("bigint")})
         .drop("tag")

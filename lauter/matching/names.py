@@ -1,19 +1,16 @@
 """Listings in one town whose names are at most two edits apart, found exactly without comparing all pairs.
 
-Cut a name into segments. Two edits touch at most two of them, so any name that close holds all the other segments,
-in order and nearly in place (Li et al., "Pass-Join", 2011). A *signature* is a name with two segments left out, and
-only names that share a signature are compared.
+Two names that close become equal once at most two characters are deleted from each (Bocek et al., "Fast Similarity
+Search in Large Dictionaries", 2007). What is left is a *signature*, and only names that share one are compared.
 
-Few segments give few signatures, but common words make some of those crowded. Names with a crowded signature go on
-to a pass with twice the segments, whose signatures keep more of the name. Both names of a close pair share the
-signature, so they are either compared or both go on.
+Trying every two positions would give a long name millions of signatures. But the characters to delete are the first
+and the last in which the two names differ, and those stand at *forks*: places up to which a name, read from its
+start or from its end, agrees with another name of its town and then parts from it. A name has only a handful of
+forks, however long it is and however many words it shares with others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,111 +24,97 @@ MAX_EDITS = 2
 
 _NAME_KEY = ("state", "city", "name")
 
-# By how many characters the two left-out segments may each have grown in the longer name of a pair.
-_GROWTHS = ((0, 0), (-1, 1), (1, -1), (0, 1), (1, 0), (1, 1))
-
-# A signature is crowded when comparing its names would cost more than giving them the next pass's signatures.
-CROWD_PER_SQUARED_SEGMENT = 8
-
 # Listings with one name are paired in tiles of this many, so that a very common name keeps many tasks busy.
 _TILE_LISTINGS = 256
 
 
-def similar_names(listings: DataFrame, crowd_factor: float = CROWD_PER_SQUARED_SEGMENT) -> DataFrame:
+def similar_names(listings: DataFrame) -> DataFrame:
     """``listing_a``, ``listing_b`` and ``edit_distance`` of every close pair, ignoring case and padding."""
     named = listings.select("listing_id", *[folded_or_null(column).alias(column) for column in _NAME_KEY])
     named = require_columns(named, _NAME_KEY)
     # A name is known by its least listing, and is compared once however many listings bear it.
-    bearers = F.struct(F.min("listing_id").alias("id"), F.count("*").alias("size"))
-    names = materialize(named.groupBy(*_NAME_KEY).agg(bearers.alias("bearers")))
-    repeated = names.where("bearers.size > 1")
-    equal = repeated.select(F.col("bearers").alias("a"), F.col("bearers").alias("b"), F.lit(0).alias("edit_distance"))
-    close = reduce(DataFrame.union, _close_names(names, MAX_EDITS + 1, crowd_factor)).distinct()
-    return _listing_pairs(equal.union(close), join_lookup(named, repeated, _NAME_KEY, size="bearers.size"))
-
-
-def _close_names(names: DataFrame, segments: int, crowd_factor: float) -> Iterator[DataFrame]:
-    # A name has many signatures, so the size of the names says little about the tasks that they need.
-    signed = _signatures(names.repartition(shuffle_partitions(names.sparkSession), "bearers.id"), segments)
-    # With one character per segment there is nothing finer to go on to.
-    is_crowded = (F.col("owners") > crowd_factor * segments**2) & (F.col("length") > segments)
-    shared = materialize(
-        signed.groupBy("signature")
-        .agg(F.count("*").alias("size"), F.count_if("is_own").alias("owners"), F.max("base_length").alias("length"))
-        .where("owners > 0 AND size > 1")
-        .select("signature", "size", is_crowded.alias("is_crowded"))
+    names = materialize(named.groupBy(*_NAME_KEY).agg(F.min("listing_id").alias("id"), F.count("*").alias("size")))
+    repeated = names.where("size > 1")
+    itself = F.struct("id", "size")
+    equal = repeated.select(itself.alias("a"), itself.alias("b"), F.lit(0).alias("edit_distance"))
+    return _listing_pairs(equal.union(_close_names(names)), join_lookup(named, repeated, _NAME_KEY, size="size"))
+
+
+def _close_names(names: DataFrame) -> DataFrame:
+    """The pairs of different names that are close: ``a`` and ``b``, each an id and a size, and ``edit_distance``."""
+    # A name turns into many rows, so the size of the names says little about the tasks that they need.
+    spread = names.repartition(shuffle_partitions(names.sparkSession), "id")
+    signatures = _signatures(spread.join(_forks(spread).hint("merge"), "id"))
+    pairs = (
+        signatures.toDF("a_id", "signature")
+        .join(signatures.toDF("b_id", "signature").hint("merge"), "signature")
+        .where("a_id < b_id")
+        .select("a_id", "b_id")
+        .distinct()
     )
-    sharing = materialize(join_lookup(signed, shared, "signature", size="size"))
-    yield _compare(sharing.where("NOT is_crowded"))
-    if not shared.where("is_crowded").isEmpty():
-        crowded = materialize(sharing.where("is_crowded").select(*names.columns).distinct())
-        yield from _close_names(crowded, 2 * segments, crowd_factor)
-
-
-def _signatures(names: DataFrame, segments: int) -> DataFrame:
-    """Each name's own signatures, and those of every name up to two shorter that it could be an edit of."""
-    shapes = [
-        [first, second, *growth]
-        for second in range(segments)
-        for first in range(second)
-        for growth in _GROWTHS
-        # Between neighbouring segments nothing is kept, so only the sum of their growths matters.
-        if second > first + 1 or 0 <= growth[0] <= growth[1]
-    ]
-    first, second, first_growth, second_growth = (F.col("shape")[index] for index in range(4))
-    growth, base_length = first_growth + second_growth, F.col("base_length")
-
-    def kept(from_segment: Column, to_segment: Column, shift: Column) -> Column:
-        start, end = (F.floor(segment * base_length / segments) for segment in (from_segment, to_segment))
-        return F.substr("name", start + shift + 1, end - start)
-
-    parts = (
-        kept(F.lit(0), first, F.lit(0)),
-        kept(first + 1, second, first_growth),
-        kept(second + 1, F.lit(segments), growth),
+    for end in ("a", "b"):
+        pairs = pairs.join(names.select(F.col("id").alias(f"{end}_id"), F.struct("*").alias(end)), f"{end}_id")
+    compared = pairs.where("a.state = b.state AND a.city = b.city").select(
+        *[F.struct(f"{end}.id", f"{end}.size").alias(end) for end in ("a", "b")],
+        F.levenshtein("a.name", "b.name", MAX_EDITS).alias("edit_distance"),
     )
-    return (
-        names.withColumn("shape", F.explode(F.from_json(F.lit(str(shapes)), "array<array<int>>")))
-        .withColumn("base_length", F.length("name") - growth)
-        .where(base_length > 0)
+    return compared.where("edit_distance > 0")
+
+
+def _forks(names: DataFrame) -> DataFrame:
+    """Per ``id``: the positions, from 1, of the characters at its forks from the start and from the end."""
+    from_end, depth = F.col("from_end"), F.col("depth")
+    steps = (
+        names.withColumn("from_end", F.explode(F.lit([False, True])))
+        .withColumns({"text": F.when(from_end, F.reverse("name")).otherwise(F.col("name")), "length": F.length("name")})
+        .withColumn("depth", F.explode(F.sequence(F.lit(0), "length")))
         .select(
-            *names.columns,
-            "base_length",
-            F.xxhash64("state", "city", base_length, first, second, *parts).alias("signature"),
-            ((first_growth == 0) & (second_growth == 0)).alias("is_own"),
+            "id",
+            "from_end",
+            F.when(from_end, F.col("length") - depth).otherwise(depth + 1).alias("position"),
+            F.xxhash64("state", "city", from_end, F.left("text", depth)).alias("stem"),
+            F.xxhash64(F.substr("text", depth + 1, F.lit(1))).alias("sequel"),
+        )
+    )
+    stems = steps.groupBy("stem").agg(F.count("*").alias("size"), (F.min("sequel") < F.max("sequel")).alias("is_fork"))
+    return (
+        join_lookup(steps, materialize(stems.where("is_fork")), "stem", "left_semi", size="size")
+        .groupBy("id")
+        .agg(
+            F.collect_list(F.when(~from_end, F.col("position"))).alias("start_forks"),
+            F.collect_list(F.when(from_end, F.col("position"))).alias("end_forks"),
         )
     )
 
 
-def _compare(sharing: DataFrame) -> DataFrame:
-    """The close pairs among names that share an uncrowded signature: bearers ``a`` and ``b`` and ``edit_distance``."""
-    owners, others = sharing.where("is_own").alias("owner"), sharing.alias("other")
-    is_candidate = "owner.state = other.state AND owner.city = other.city AND owner.name != other.name"
-    compared = (
-        owners.join(others, "signature")
-        .where(is_candidate)
-        .select(
-            F.least("owner.bearers", "other.bearers").alias("a"),
-            F.greatest("owner.bearers", "other.bearers").alias("b"),
-            F.levenshtein("owner.name", "other.name", MAX_EDITS).alias("edit_distance"),
-        )
+def _signatures(forked: DataFrame) -> DataFrame:
+    """``id`` and the hash of each way to delete up to two characters. A position outside the name deletes nothing."""
+    first, second = F.col("first"), F.col("second")
+    # Two characters that were inserted side by side may repeat what follows them, and then end at no fork.
+    second_choices = F.array_union("end_forks", F.array(F.length("name") + 1, F.when(first > 0, first + 1)))
+    between = F.substr("name", first + 1, second - first - 1)
+    rest = F.concat(F.left("name", first - 1), between, F.substr("name", second + 1))
+    return (
+        forked.withColumn("first", F.explode(F.array_append("start_forks", 0)))
+        .withColumn("second", F.explode(second_choices))
+        .where(first < second)
+        .select("id", F.xxhash64("state", "city", rest))
     )
-    return compared.where("edit_distance > 0")
 
 
 def _listing_pairs(name_pairs: DataFrame, namesakes: DataFrame) -> DataFrame:
     """Turn pairs of names into pairs of listings. A name that is not among ``namesakes`` has one listing, its id."""
 
-    def tiles(bearers: str) -> Column:
-        return F.ceil(F.col(bearers)["size"] / _TILE_LISTINGS)
+    def tiles(size: str) -> Column:
+        return F.ceil(F.col(size) / _TILE_LISTINGS)
 
-    tiled = namesakes.select("bearers.id", F.pmod(F.xxhash64("listing_id"), tiles("bearers")), "listing_id")
+    tiled = namesakes.select("id", F.pmod(F.xxhash64("listing_id"), tiles("size")), "listing_id")
     pairs = name_pairs
     for end in ("a", "b"):
         pairs = (
-            pairs.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles(end) - 1)))
-            .withColumn("name_id", F.col(end)["id"])
-            .hint("rebalance", "name_id", "tile")
+            pairs.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles(f"{end}.size") - 1)))
+            .withColumn("name_id", F.col(f"{end}.id"))
+            .repartition(shuffle_partitions(pairs.sparkSession), "name_id", "tile")
             .join(tiled.toDF("name_id", "tile", f"{end}_id"), ["name_id", "tile"], "left")
             .withColumn(f"{end}_id", F.coalesce(f"{end}_id", "name_id"))
         )

@@ -1,7 +1,9 @@
 """Joins and writes that hold up when one key has a large share of the rows.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which rules out the usual
-case of joining rows to an aggregate. These joins find the heavy keys first and keep their rows out of the shuffle.
+case of joining rows to an aggregate. So hot keys are found first and salted. The salt is the number of the split
+that a row comes from: it parts even identical rows, and unlike a random salt it is the same when a lost task is
+run again.
 """
 
 from __future__ import annotations
@@ -45,37 +47,33 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` of any size that has one row per key, with keys of the same types.
 
-    ``how`` is inner, left, left_semi or left_anti. Rows of hot keys stay where they are and meet a broadcast of
-    their lookup rows, of which there is one per hot key; all other rows are joined as usual. If the lookup has a
-    column with each key's number of ``rows``, naming it as ``size`` saves counting them again.
+    ``how`` is inner, left, left_semi or left_anti. The rows of a hot key are spread over all tasks, and its lookup
+    row is repeated for each. If the lookup has a column with each key's number of ``rows``, naming it as ``size``
+    saves counting them again.
     """
     keys = as_names(keys)
     is_hot = find_hot_keys(lookup if size else rows, keys, hot_key_rows, size)
     if is_hot is None:
         return rows.join(lookup, keys, how)
-    hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
-    return rows.where(~is_hot).join(lookup, keys, how).unionByName(hot)
+    salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_dimension(
     rows: DataFrame, dimension: DataFrame, keys: Names, how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
-    """:func:`join_lookup` for a lookup that is expected to be small: it is counted, and broadcast if it is."""
+    """:func:`join_lookup` for a lookup that is expected to be small: it is counted, and broadcast if it is.
+
+    A stream cannot be searched for hot keys, so it meets a large dimension in a plain join.
+    """
     if dimension.count() <= max_rows:
         return rows.join(F.broadcast(dimension), as_names(keys), how)
-    return join_lookup(rows, dimension, keys, how)
-
-
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count ``rows``, and mark them for a broadcast if they are few. Otherwise a join shuffles them as usual."""
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+    return rows.join(dimension, as_names(keys), how) if rows.isStreaming else join_lookup(rows, dimension, keys, how)
 
 
 def cluster_by(rows: DataFrame, keys: Names) -> DataFrame:
-    """Arrange ``rows`` for a partitioned write: a light key in one task and one file, a hot key in many.
-
-    The tasks get equal ranges of key and input split. The split stands in for a salt: it parts even identical rows,
-    and it is the same when a lost task is run again.
-    """
-    salted = rows.withColumn("_split", F.spark_partition_id())
-    return salted.repartitionByRange(shuffle_partitions(rows.sparkSession), *as_names(keys), "_split").drop("_split")
+    """Arrange ``rows`` for a partitioned write: a light key in one task and one file, a hot key in many."""
+    salted = rows.withColumn("_salt", F.spark_partition_id())
+    return salted.repartitionByRange(shuffle_partitions(rows.sparkSession), *as_names(keys), "_salt").drop("_salt")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -66,12 +67,18 @@ def _parser() -> argparse.ArgumentParser:
     command("gold", _gold)
     command("replay-quarantine", _replay_quarantine)
     command("compact", _compact).add_argument("table")
+    command("unused", _unused).add_argument("table")
     command("expire", _expire).add_argument("cutoff", type=date.fromisoformat, help="a UTC date, yyyy-mm-dd")
     command("check-urls", _check_urls, uses_lake=False).add_argument("path", help="files that each hold a JSON array")
 
     job = command("job", _job)
     job.add_argument("name", help="a bundled job, or a path that ends in .json")
     job.add_argument("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="fills ${NAME}")
+
+    query = command("query", _query, uses_lake=False)
+    query.add_argument("name", help="its package and name, such as quality.column_profile")
+    query.add_argument("archive", help="the folder of the archived tables")
+    query.add_argument("--output", help="a new folder for the whole result as Parquet; without it, show the first rows")
     return parser
 
 
@@ -83,7 +90,10 @@ def _daily(spark: SparkSession, arguments: Arguments) -> None:
     """Fetch the feeds now, land them, load silver and refresh gold."""
     pages = range(FEED_PAGES.start, arguments.last_page + 1)
     runs = _runs_starting_now(spark, arguments.feeds)
-    run_daily_load(_lake(spark, arguments), RestService(Endpoint(arguments.url)), runs, arguments.bronze, pages)
+    service = RestService(Endpoint(arguments.url))
+    failed_pages = run_daily_load(_lake(spark, arguments), service, runs, arguments.bronze, pages)
+    if failed_feeds := [run.feed_id for run in runs.join(failed_pages, "run_id", "left_semi").collect()]:
+        raise SystemExit(f"nothing was landed for the feeds {sorted(failed_feeds)}, as some of their pages failed")
 
 
 def _runs_starting_now(spark: SparkSession, feeds: Sequence[int]) -> DataFrame:
@@ -121,6 +131,12 @@ def _compact(spark: SparkSession, arguments: Arguments) -> None:
     compact(_lake(spark, arguments).table(arguments.table))
 
 
+def _unused(spark: SparkSession, arguments: Arguments) -> None:
+    """List the folders that a table no longer reads, for a clean-up to remove."""
+    for folder in _lake(spark, arguments).table(arguments.table).unused_folders():
+        print(folder)
+
+
 def _expire(spark: SparkSession, arguments: Arguments) -> None:
     """Take the versions that were superseded before a date out of silver."""
     expire_versions(_lake(spark, arguments).table(SILVER), arguments.cutoff)
@@ -136,3 +152,13 @@ def _check_urls(spark: SparkSession, arguments: Arguments) -> None:
 def _job(spark: SparkSession, arguments: Arguments) -> None:
     """Run a job that is declared as a JSON list of steps."""
     run_job(_lake(spark, arguments), arguments.name, dict(arguments.set))
+
+
+def _query(spark: SparkSession, arguments: Arguments) -> None:
+    """Run a report or a replayed load on an archive."""
+    package, _, name = arguments.name.partition(".")
+    result = pkgutil.resolve_name(f"lauter.{package}.queries:{name}")(spark, arguments.archive)
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show()

@@ -66,20 +66,22 @@ class Ledger:
 
 def land_feed(
     service: PageService, runs: DataFrame, root: str, pages: range = FEED_PAGES, zone: str = FEED_TIME_ZONE
-) -> None:
+) -> DataFrame:
     """Fetch the pages of ``runs`` and land, per feed and local day, the latest run in which no page failed.
 
-    Runs may be offered again and in any order: one that is not newer than the landed run writes nothing. Do not
-    follow the folder with a stream while a landing is under way.
+    Returns ``run_id`` and ``page`` of the pages that failed. Runs may be offered again and in any order: one that is
+    not newer than the landed run writes nothing. Do not follow the folder with a stream while a landing is under way.
     """
     ledger, landing = Ledger(runs.sparkSession, root).create(), unique_name("landing")
     fetched = materialize(fetch_pages(service, runs, pages).withColumn("failed", F.col(ITEMS).isNull()))
-    succeeded = runs.select("feed_id", "started_at", "run_id").join(fetched.where("failed"), "run_id", "left_anti")
+    failed = fetched.where("failed").select("run_id", "page")
+    succeeded = runs.select("feed_id", "started_at", "run_id").join(failed, "run_id", "left_anti")
     winners = materialize(_newer_than_landed(add_folder_date(succeeded, "started_at", zone), ledger.runs(), landing))
 
     records = explode_objects(cluster_by(fetched.join(winners, "run_id"), FOLDER_COLUMNS))
     records.select(_tagged_line(), *FOLDER_COLUMNS).write.mode("append").partitionBy(*FOLDER_COLUMNS).text(root)
     ledger.complete(landing, winners)
+    return failed
 
 
 def read_bronze(spark: SparkSession, root: str) -> DataFrame:

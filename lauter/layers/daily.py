@@ -14,11 +14,15 @@ from lauter.tables.lake import Lake
 
 def run_daily_load(
     lake: Lake, service: PageService, runs: DataFrame, bronze_root: str, pages: range = FEED_PAGES
-) -> None:
-    """Land ``runs`` in bronze, load silver and refresh gold. Repeating a day changes nothing."""
-    land_feed(service, runs, bronze_root, pages)
+) -> DataFrame:
+    """Land ``runs`` in bronze, load silver and refresh gold. Repeating a day changes nothing.
+
+    A run with a failed page lands nothing but does not hold up the other feeds. Those pages are returned.
+    """
+    failed_pages = land_feed(service, runs, bronze_root, pages)
     load_silver(lake, bronze_root)
     refresh_gold(lake)
+    return failed_pages
 
 
 def run_backlog(lake: Lake, records_path: str) -> None:

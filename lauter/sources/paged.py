@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from lauter.feed import FEED_PAGES
 from lauter.operators.dedup import latest_per_key
+from lauter.session import shuffle_partitions
 from lauter.sources.records import array_objects, to_columns, with_items
 
 
@@ -37,7 +38,9 @@ class RecordedService:
         latest = latest_per_key(wanted, ["run_id", "page"], "response_id").drop("response_id")
         # Unknown runs are sorted out among the page numbers alone, so that the bodies are shuffled only once.
         known = wanted.select("run_id", "page").distinct().join(runs, "run_id", "left_semi")
-        return latest.join(known, ["run_id", "page"])
+        # Bodies compress so well that sizing tasks by shuffled bytes would leave too few of them to do the parsing.
+        known = known.repartition(shuffle_partitions(runs.sparkSession), "run_id", "page")
+        return latest.join(known.hint("merge"), ["run_id", "page"])
 
 
 def fetch_pages(service: PageService, runs: DataFrame, pages: range = FEED_PAGES) -> DataFrame:

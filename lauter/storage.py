@@ -40,6 +40,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    file_system, hadoop_path = _locate(spark, folder)
+    return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     file_system, hadoop_path = _locate(spark, path)
     return file_system.getContentSummary(hadoop_path).getLength()

@@ -34,11 +34,14 @@ def register_table(spark: SparkSession, name: str, root: str, folder: str, layou
     statement = f"CREATE TABLE {name} {' '.join(clauses)}"
     comment = f"Stored in {root} ({hashlib.sha256(statement.encode()).hexdigest()[:12]})"
     found = check_owner(spark, name, root)
-    if found != comment:
-        make_folder(spark, f"{root}/{folder}")
-        if found:
-            spark.sql(f"DROP TABLE {name}")
-        spark.sql(f"{statement} COMMENT {sql_string(comment)}")
+    if found == comment:
+        # Another application may have appended files since this session listed them.
+        spark.catalog.refreshTable(name)
+        return
+    make_folder(spark, f"{root}/{folder}")
+    if found:
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"{statement} COMMENT {sql_string(comment)}")
 
 
 def register_partitions(spark: SparkSession, name: str, moved: Mapping[str, str]) -> None:

@@ -17,7 +17,8 @@ class Lake:
     """The tables that one set of jobs reads and writes. SQL users find them as ``<namespace>.<table>``.
 
     Opening a lake creates its namespace if that is absent. Everything else that a job needs in order to resume is
-    stored under ``root``, so a new application only has to open the same root.
+    stored under ``root``, so a new application only has to open the same root. Open it anew to see what other
+    applications have written since.
     """
 
     def __init__(self, spark: SparkSession, root: str, namespace: str = "breweries") -> None:

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructField
 
 from lauter.operators.skew import cluster_by
 from lauter.session import shuffle_partitions
-from lauter.storage import DocumentLog, own_commit_folder, unique_name
+from lauter.storage import DocumentLog, names_in, own_commit_folder, unique_name
 from lauter.tables import catalog
 from lauter.tables.layout import NOT_NULL_MESSAGE, Layout
 
@@ -134,6 +134,14 @@ class Table:
             .withColumnRenamed("file_size", "bytes")
         )
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that the table no longer reads. They may be cleared away while no job uses the table."""
+        current = self._definition
+        in_use = {current.folder, *current.moved.values()}
+        whole = [name for name in names_in(self.spark, self.root) if name.startswith("data_") and name not in in_use]
+        left_by_moves = [f"{current.folder}/{partition}" for partition in current.moved]
+        return [f"{self.root}/{folder}" for folder in whole + left_by_moves]
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, matching columns by name."""
         _insert(self.name, self.layout, _arrange(rows, self._definition))

@@ -1,12 +1,14 @@
 from __future__ import annotations
 
+import pytest
+
 from lauter.cli import main
 from lauter.storage import unique_name
 from tests.support.frames import assert_rows
 from tests.support.streams import land_file
 
 
-def test_a_day_in_the_life_of_a_lake(spark, tmp_path):
+def test_a_day_in_the_life_of_a_lake(spark, tmp_path, capsys):
     namespace = unique_name("cli")
     lake = ["--lake", str(tmp_path / "lake"), "--namespace", namespace]
     bronze = ["--bronze", str(tmp_path / "bronze")]
@@ -25,6 +27,27 @@ def test_a_day_in_the_life_of_a_lake(spark, tmp_path):
     main(["gold", *lake])
     assert_rows(spark.table(f"{namespace}.gold"), [("Alder", 1), ("Birch", 1)])
 
+    capsys.readouterr()
+    main(["unused", *lake, "silver"])
+    unused = tuple(capsys.readouterr().out.split())
+    in_use = [file.replace(":///", ":/") for file in spark.table(f"{namespace}.silver").inputFiles()]
+    assert unused
+    assert not any(file.startswith(unused) for file in in_use)
+
+
+def test_a_failed_feed_fails_the_command_after_the_others_are_loaded(spark, tmp_path):
+    namespace = unique_name("cli")
+    places = ["--lake", str(tmp_path / "lake"), "--namespace", namespace, "--bronze", str(tmp_path / "bronze")]
+    (tmp_path / "feed-1").write_text('[{"id": "a"}]')
+    with pytest.raises(SystemExit, match=r"feeds \[2\]"):
+        main(["daily", *places, "--url", tmp_path.as_uri() + "/feed-{feed_id}", "--last-page=1", "--feeds", "1", "2"])
+    assert_rows(spark.table(f"{namespace}.gold"), [(None, 1)])
+
+
+def test_a_query_is_written_whole(spark, tmp_path, awkward_archive):
+    main(["query", "quality.column_profile", awkward_archive, "--output", str(tmp_path / "profile")])
+    assert spark.read.parquet(str(tmp_path / "profile")).count() == 16
+
 
 def test_a_job_with_arguments(spark, tmp_path, awkward_archive):
     namespace = unique_name("cli")

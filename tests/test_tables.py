@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from lauter import Lake, Layout
-from lauter.storage import DocumentLog, unique_name
+from lauter.storage import unique_name
 from lauter.tables.merge import append_once, insert_unseen, merge_insert, sync_snapshot
 from lauter.tables.table import NotNullViolation, Table
 from lauter.tables.upkeep import compact, expire_versions, promote_rescued
@@ -39,14 +39,6 @@ def test_a_schema_file_may_be_bare_or_wrapped(spark, tmp_path):
         Layout(schema, ["country"])
 
 
-def test_the_last_document_is_in_force(spark, tmp_path):
-    log = DocumentLog(spark, str(tmp_path / "log"))
-    assert log.latest() is None
-    for number in range(1, 8):
-        assert log.add({"é": number}) == number
-        assert log.latest() == {"é": number}
-
-
 def test_columns_are_matched_by_name(lake):
     table = lake.table("pairs").create(layout())
     table.append(frame("extra int, VALUE long, key string", [(9, 1, "a")]))
@@ -104,6 +96,12 @@ def test_opening_a_table_leaves_its_current_catalog_entry_alone(lake):
     assert_rows(lake.spark.sql(f"SHOW TBLPROPERTIES {name} ('team')"), [("team", "ingest")])
 
 
+def test_a_lake_that_is_opened_anew_sees_what_another_application_appended(lake):
+    assert lake.table("pairs").create(layout()).read().isEmpty()
+    reopened(lake).table("pairs").append(frame(PAIRS, [("a", 1)]))
+    assert_rows(Lake(lake.spark, lake.root, lake.namespace).read("pairs"), [("a", 1)])
+
+
 def test_merge_inserts_repeated_new_keys_and_never_matches_null(lake):
     table = lake.table("pairs").replace(frame(PAIRS, [("old", 1), (None, 1)]), layout())
     offered = frame("value long, key string", [(1, "old"), (2, "old"), (1, "new"), (1, "new"), (1, None)])
@@ -179,6 +177,7 @@ def test_compaction_rewrites_only_fragmented_partitions_and_survives_a_stop(lake
 
     assert compact(table) == ["key_key=split"]
     assert compact(table) == []
+    assert f"{table.root}/{table.generation}/key_key=split" in table.unused_folders()
     table.append(frame(PAIRS, [("split", 2)]))
 
     table = reopened(lake).table("pairs")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lauter.feed import FOLDER_COLUMNS
 from lauter.operators.skew import cluster_by
-from lauter.sources.json_files import MULTIPART_FOLDER
+from lauter.sources.json_files import multipart_folders
 from lauter.sources.streams import read_stream
 from lauter.storage import full_uri, scratch_folder, size_in_bytes
 
@@ -99,8 +99,12 @@ def run_number(run_ends: Sequence[int | None]) -> Column:
 
 def restore_line_files(lines: DataFrame, root: str) -> str:
     """Write archived lines back as the dated files that they came from, each in as many parts as its size needs."""
-    folders = [*FOLDER_COLUMNS, MULTIPART_FOLDER]
-    files = lines.select("payload", *FOLDER_COLUMNS, F.col("source_file").alias(MULTIPART_FOLDER))
+    longest_name = lines.agg(F.max(F.length("source_file"))).first()[0] or 1
+    name_folders = multipart_folders("source_file", longest_name)
+    folders = [*FOLDER_COLUMNS, *name_folders]
+    # Readers drop a byte order mark at the start of a file, so a line that has one must never come first in a part.
+    line = F.concat(F.when(F.col("payload").startswith("\ufeff"), "\n").otherwise(""), "payload")
+    files = lines.withColumns(name_folders).select(line, *folders)
     cluster_by(files, folders).write.mode("append").partitionBy(*folders).text(root)
     return root
 

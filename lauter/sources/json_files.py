@@ -18,7 +18,8 @@ from lauter.sources.records import array_objects, line_objects, to_columns
 from lauter.sources.schemas import infer_schema, widen
 from lauter.storage import full_uri
 
-MULTIPART_FOLDER = "file"
+# A folder name may have 255 bytes, and a character may take four.
+_NAME_CHARACTERS_PER_FOLDER = 60
 
 _LINE_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
@@ -57,6 +58,17 @@ def read_json_arrays(
     return _with_schema(array_objects(bodies), schema, expected)
 
 
+def multipart_folders(name: str, longest_name: int) -> dict[str, Column]:
+    """The partition columns that write rows as parts of the file in the column ``name``.
+
+    A long name goes on in further folders: ``file=<start>/file_60=<more>``.
+    """
+    return {
+        f"file_{start}" if start else "file": F.substring(name, start + 1, _NAME_CHARACTERS_PER_FOLDER)
+        for start in range(0, longest_name, _NAME_CHARACTERS_PER_FOLDER)
+    }
+
+
 def _with_schema(objects: DataFrame, schema: StructType | None, expected: Iterable[str]) -> DataFrame:
     if schema is None:
         schema = infer_schema(objects, widen(StructType(), expected))
@@ -71,11 +83,16 @@ def _with_origin(files: DataFrame, root: str, content: Column) -> DataFrame:
         F.substr("_metadata.file_path", F.lit(root_length + 1)).alias("path"),
     )
     path = F.col("path")
-    source_file = F.coalesce(_folder_value(path, MULTIPART_FOLDER), _unescape(F.substr(path, F.lit(2))))
-    origin = {"source_file": source_file, **{name: _folder_value(path, name) for name in FOLDER_COLUMNS}}
+    origin = {"source_file": _file_name(path), **{name: _folder_value(path, name) for name in FOLDER_COLUMNS}}
     return located.withColumns(origin).drop("path")
 
 
+def _file_name(path: Column) -> Column:
+    folders = F.substring_index(path, "/file=", -1)
+    multipart_name = F.regexp_replace(folders, f"/file_[0-9]+=|/[^/]*$|{_EMPTY_FOLDER_VALUE}", "")
+    return _unescape(F.when(path.contains("/file="), _unescape(multipart_name)).otherwise(F.substr(path, F.lit(2))))
+
+
 def _folder_value(path: Column, name: str) -> Column:
     """The value of the folder ``name=<value>``, which is escaped once as a folder name and once more in the URI."""
     value = F.substring_index(F.substring_index(path, f"/{name}=", -1), "/", 1)

@@ -103,7 +103,7 @@ EXTRA_MEMBERS = [
 ]
 LATER_MEMBERS = ['"hours":{"open":"16:00"}', '"COUNTY":"Moor"', '"source_file":"own"', '"never":null']
 NOT_OBJECTS = ["", "   ", "\t", "null", "42", '"text"', "[]", '[{"id":"a1"}]', "<p>", "{'id':'a1'}", '{"id":NaN}']
-DAMAGE = ["{}x", "data: {}", ",{}", "{0}{0}", "{0},{0}", "junk {{ {}", " {}\r"]
+DAMAGE = ["{}x", "data: {}", ",{}", "{0}{0}", "{0},{0}", "junk {{ {}", "\ufeff{}", " {}\r"]
 BAD_BODIES = [None, "", "null", '{"message":"busy"}', '[{"id":"a1"}', '[{"id":"a1"}] []', '[{"id":"a1"},]', "<p>"]
 
 
@@ -206,7 +206,7 @@ def _origins(pick: random.Random, first_day: datetime, days: list[int]) -> list[
         day = first_day + timedelta(days=offset)
         folder = {"year": f"{day:%Y}", "month": f"{day:%m}", "day": f"{day:%d}"}
         folder |= {3: {"day": "31", "month": "02"}, 5: {"month": "2"}, 6: {"day": ""}}.get(number, {})
-        name = ["pull.json", "two words+50%.json", "_é=ü.json"][number % 3]
+        name = ["pull.json", "two words+50%.json", "_é=ü.json", "deep/" * 60 + "pull.json"][number % 4]
         delay = pick.choice([timedelta(minutes=5), timedelta(days=3), timedelta(days=4)]) if number else timedelta(0)
         origins.append((day, {"landed_at": day + delay, "source_file": f"api/day={number}/{name}", **folder}))
     return origins

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from lauter import Layout
 from lauter.sources import rest
+from lauter.sources.archive import restore_line_files
 from lauter.sources.json_files import read_json_arrays, read_json_lines, read_lines
 from lauter.sources.paged import RecordedService, read_feed
 from lauter.sources.records import line_objects, to_columns
@@ -37,6 +38,13 @@ def test_lines_know_their_file_and_folder(spark, tmp_path):
         assert_rows(read_lines(spark, spelling).drop("landed_at"), expected)
 
 
+def test_restored_lines_read_back_as_they_were(spark, tmp_path):
+    lines = [("\ufeff{}", "", "2026", "", "a/b"), ("{}\r", "é/" * 200, "007", " ", "%41+")]
+    archived = frame("payload string, source_file string, year string, month string, day string", lines)
+    restored = read_lines(spark, restore_line_files(archived, str(tmp_path)))
+    assert_rows(restored.where("payload != ''").select(*archived.columns), lines)
+
+
 def test_the_schema_is_inferred_from_all_files(spark, tmp_path):
     land_file(tmp_path, "2026-01-01", "1.json", {"zip": 10}, '{"broken": 1')
     land_file(tmp_path, "2026-01-02", "2.json", {"zip": "10", "late": True})

@@ -21,17 +21,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lauter.functions.columns import ColumnOrName, as_column
+from lauter.functions.flat_json import NUMBER, is_flat_object
 
-# What stands between the quotes of a string, and a number, in RFC 8259.
+# What stands between the quotes of a string.
 _CONTENT = r'[^"\\]*(?:\\.[^"\\]*)*+'
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 
 _PLAIN_STRING = r'"(?![#\[{tf\\])' + _CONTENT + '"[:, ]*'
 _KEY = rf'"{_CONTENT}"\s*:'
 _PUNCTUATION = '[^"0123456789-]+'
 # Matches run on from one another, so none starts inside a string. A number in the place of a key stays unquoted
 # and thereby invalid.
-_UP_TO_NEXT_MARK = rf'\G((?:{_PLAIN_STRING}|{_PUNCTUATION}|{_KEY})*+)(?:({_NUMBER})(?!\s*:)|"({_CONTENT})")'
+_UP_TO_NEXT_MARK = rf'\G((?:{_PLAIN_STRING}|{_PUNCTUATION}|{_KEY})*+)(?:({NUMBER})(?!\s*:)|"({_CONTENT})")'
 _MARKED_OR_PLAIN = rf'"#([^"#]+)#"(?!:)|(")(?:##(?!{_CONTENT}":))?({_CONTENT}")'
 
 # Cuts JSON text into escaped surrogate pairs, other escapes and the runs between them.
@@ -48,7 +48,7 @@ def object_members(text: ColumnOrName) -> Column:
 
 def is_json_object(text: ColumnOrName) -> Column:
     """Whether ``text`` is exactly one JSON object."""
-    return _parse_object(text).isNotNull()
+    return is_flat_object(as_column(text)) | _parse_object(text).isNotNull()
 
 
 def array_items(text: ColumnOrName) -> Column:

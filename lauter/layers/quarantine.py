@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lauter.feed import VERSION_KEY
-from lauter.functions.json_text import is_json_object, member_text
+from lauter.functions.json_text import is_json_object
 from lauter.functions.text import is_blank
-from lauter.layers.versions import to_versions
-from lauter.sources.records import MEMBERS, with_members
+from lauter.layers.versions import with_versions
+from lauter.sources.records import IS_OBJECT
 from lauter.storage import materialize
 from lauter.streaming.sinks import append_stream
 from lauter.tables.merge import insert_unseen
@@ -43,13 +43,9 @@ def replay_quarantine(quarantine: Table, silver: Table) -> DataFrame:
     payload = F.col("payload")
     held = quarantine.read().withColumn("line", F.struct("*"))
     repaired = held.withColumn("repaired", F.when(payload.contains("{"), F.substr(payload, F.instr(payload, "{"))))
-    outcome = (
-        F.when(F.col(MEMBERS).isNull(), "still_bad")
-        .when(member_text(MEMBERS, "id").isNull(), "missing_id")
-        .otherwise("recovered")
-    )
-    judged = with_members(repaired, "repaired").withColumn("outcome", outcome).drop("payload", "repaired")
-    judged = materialize(to_versions(judged))
+    outcome = F.when(~F.col(IS_OBJECT), "still_bad").when(F.isnull("id"), "missing_id").otherwise("recovered")
+    judged = with_versions(repaired, "repaired").withColumn("outcome", outcome)
+    judged = materialize(judged.drop("payload", "repaired", IS_OBJECT))
     is_recovered = F.col("outcome") == "recovered"
     if not judged.where(is_recovered).isEmpty():
         insert_unseen(silver, judged.where(is_recovered), VERSION_KEY)

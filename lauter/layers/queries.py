@@ -25,7 +25,7 @@ from lauter.layers.silver import (
 from lauter.operators.filters import before_day
 from lauter.sources.archive import Archive, load_ended, run_number, split
 from lauter.sources.paged import RecordedService
-from lauter.sources.records import line_objects, to_columns
+from lauter.sources.records import parse_lines
 from lauter.storage import scratch_folder
 from lauter.tables.lake import Lake
 from lauter.tables.layout import Layout
@@ -35,7 +35,7 @@ def land_daily_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bronze folders after landing the latest successful run of every feed and local day."""
     archive, root = Archive(spark, sf_dir), scratch_folder(spark)
     land_feed(RecordedService(archive.read("api_pages")), archive.read("api_runs"), root)
-    landed = to_columns(line_objects(read_bronze(spark, root)), Layout.load(spark, "feed").schema)
+    landed = parse_lines(read_bronze(spark, root), Layout.load(spark, "feed").schema)
     return landed.select(*FOLDER_COLUMNS, "feed_id", "id", "name", "state")
 
 

@@ -9,14 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.feed import FOLDER_COLUMNS, LATE_AFTER_DAYS, VERSION_KEY
-from lauter.functions.json_text import member_text
 from lauter.functions.text import is_blank
 from lauter.functions.times import folder_label, parse_date, utc_date
 from lauter.layers.bronze import read_bronze
 from lauter.layers.quarantine import as_quarantined
-from lauter.layers.versions import to_versions
+from lauter.layers.versions import with_versions
 from lauter.plans.job import run_job
-from lauter.sources.records import MEMBERS, with_members
+from lauter.sources.records import IS_OBJECT
 from lauter.storage import cached
 from lauter.streaming.metrics import count_rows
 from lauter.streaming.sinks import drain, log_layout
@@ -85,9 +84,9 @@ def load_silver_guarded(lake: Lake, lines: DataFrame, allowed_days: int = LATE_A
     three tables, and each of them ignores what a replayed batch has already written.
     """
     line_columns = lines.columns
-    judged = with_members(lines).withColumn("outcome", _outcome(allowed_days))
+    judged = with_versions(lines).withColumn("outcome", _outcome(allowed_days))
     # Only the quarantine needs the text, so the other lines do not carry it into the cache.
-    judged = to_versions(judged.withColumn("payload", F.when(F.col("outcome") == "quarantined", F.col("payload"))))
+    judged = judged.withColumn("payload", F.when(F.col("outcome") == "quarantined", F.col("payload")))
 
     def rejected(rows: DataFrame) -> DataFrame:
         return as_quarantined(rows.where("outcome = 'quarantined'").select(*line_columns, "ingestion_time"))
@@ -120,8 +119,8 @@ def _outcome(allowed_days: int) -> Column:
     days_late = F.datediff(utc_date("landed_at"), parse_date(folder_label()))
     return (
         F.when(is_blank("payload"), "blank")
-        .when(F.col(MEMBERS).isNull(), "quarantined")
-        .when(member_text(MEMBERS, "id").isNull(), "missing_id")
+        .when(~F.col(IS_OBJECT), "quarantined")
+        .when(F.isnull("id"), "missing_id")
         .when(days_late > allowed_days, "late")
         .otherwise("accepted")
     )

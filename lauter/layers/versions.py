@@ -1,4 +1,4 @@
-"""From parsed feed objects to the rows that silver stores."""
+"""From the lines of the feed to the rows that silver stores."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from lauter.feed import FEED_FIELDS, HASHED_FIELDS
 from lauter.operators.lineage import add_audit_columns, add_row_hash
-from lauter.sources.records import to_columns
+from lauter.sources.records import with_fields
 
 # Silver keeps every field as text, coordinates too, so that a value is hashed and stored as it was sent.
 _FEED_AS_TEXT = StructType([StructField(name, StringType()) for name in FEED_FIELDS])
@@ -18,6 +18,6 @@ def add_version_hash(rows: DataFrame) -> DataFrame:
     return add_row_hash(rows, HASHED_FIELDS)
 
 
-def to_versions(objects: DataFrame) -> DataFrame:
-    """Replace ``_members`` by the feed fields, ``_rescued_data``, ``row_hash`` and the audit columns."""
-    return add_audit_columns(add_version_hash(to_columns(objects, _FEED_AS_TEXT, rescue=True)))
+def with_versions(lines: DataFrame, column: str = "payload") -> DataFrame:
+    """Add silver's columns, read from the JSON text in ``column``, and ``_is_object``. All lines are kept."""
+    return add_audit_columns(add_version_hash(with_fields(lines, _FEED_AS_TEXT, column)))

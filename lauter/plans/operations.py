@@ -16,8 +16,7 @@ from pyspark.sql.types import StructType
 from lauter.functions.columns import Names, as_names
 from lauter.layers import bronze, quarantine, versions
 from lauter.operators import aggregation, cleaning, dedup, filters, lineage
-from lauter.sources import streams
-from lauter.sources.records import line_objects, to_columns
+from lauter.sources import records, streams
 from lauter.sources.schemas import widen
 from lauter.streaming import metrics, sinks
 from lauter.streaming.ingest import schema_of
@@ -65,7 +64,7 @@ def parse_lines(lake: Lake, rows: DataFrame, schema: str, stored_with: str) -> D
     """
     stored = schema_of(lake.table(stored_with))
     fields = stored.get_or_put(lambda: widen(StructType(), Layout.load(lake.spark, schema).schema.names))
-    return to_columns(line_objects(rows), fields, rescue=True)
+    return records.parse_lines(rows, fields)
 
 
 def select(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lauter.feed import FOLDER_COLUMNS
-from lauter.sources.records import array_objects, line_objects, to_columns
-from lauter.sources.schemas import infer_schema, widen
+from lauter.sources.records import array_objects, parse_lines, to_columns
+from lauter.sources.schemas import infer_line_schema, infer_schema, widen
 from lauter.storage import full_uri
 
 # A folder name may have 255 bytes, and a character may take four.
@@ -45,7 +45,10 @@ def read_json_lines(
 
     Without a schema, one is inferred from all files. The ``expected`` keys get a column even if no line has them.
     """
-    return _with_schema(line_objects(read_lines(spark, root)), schema, expected)
+    lines = read_lines(spark, root)
+    if schema is None:
+        schema = infer_line_schema(lines, widen(StructType(), expected))
+    return parse_lines(lines, schema)
 
 
 def read_json_arrays(
@@ -54,8 +57,10 @@ def read_json_arrays(
     """Like :func:`read_json_lines`, for files that each hold one JSON array. Other files give no rows."""
     # The binary source has a fraction of the text source's cost per file.
     files = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
-    bodies = _with_origin(files, root, F.col("content").cast("string").alias("body"))
-    return _with_schema(array_objects(bodies), schema, expected)
+    objects = array_objects(_with_origin(files, root, F.col("content").cast("string").alias("body")))
+    if schema is None:
+        schema = infer_schema(objects, widen(StructType(), expected))
+    return to_columns(objects, schema, rescue=True)
 
 
 def multipart_folders(name: str, longest_name: int) -> dict[str, Column]:
@@ -69,38 +74,33 @@ def multipart_folders(name: str, longest_name: int) -> dict[str, Column]:
     }
 
 
-def _with_schema(objects: DataFrame, schema: StructType | None, expected: Iterable[str]) -> DataFrame:
-    if schema is None:
-        schema = infer_schema(objects, widen(StructType(), expected))
-    return to_columns(objects, schema, rescue=True)
-
-
 def _with_origin(files: DataFrame, root: str, content: Column) -> DataFrame:
+    """Describe each row by its file's path. This runs for every line, so each piece is cut out only once."""
     root_length = len(full_uri(files.sparkSession, root))
     located = files.select(
         content,
         F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.substr("_metadata.file_path", F.lit(root_length + 1)).alias("path"),
+        F.substr("_metadata.file_path", F.lit(root_length + 1)).alias("source_file"),
     )
-    path = F.col("path")
-    origin = {"source_file": _file_name(path), **{name: _folder_value(path, name) for name in FOLDER_COLUMNS}}
-    return located.withColumns(origin).drop("path")
+    path = F.col("source_file")
+    escaped = located.withColumns({name: F.regexp_extract(path, f"/{name}=([^/]+)", 1) for name in FOLDER_COLUMNS})
+    folder_values = {name: _folder_value(F.col(name)) for name in FOLDER_COLUMNS}
+    return escaped.withColumns({"source_file": _file_name(path), **folder_values})
 
 
 def _file_name(path: Column) -> Column:
-    folders = F.substring_index(path, "/file=", -1)
-    multipart_name = F.regexp_replace(folders, f"/file_[0-9]+=|/[^/]*$|{_EMPTY_FOLDER_VALUE}", "")
+    folders = F.regexp_extract(path, "/file=(.*)/", 1)
+    multipart_name = F.replace(F.regexp_replace(folders, "/file_[0-9]+=", ""), F.lit(_EMPTY_FOLDER_VALUE))
     return _unescape(F.when(path.contains("/file="), _unescape(multipart_name)).otherwise(F.substr(path, F.lit(2))))
 
 
-def _folder_value(path: Column, name: str) -> Column:
-    """The value of the folder ``name=<value>``, which is escaped once as a folder name and once more in the URI."""
-    value = F.substring_index(F.substring_index(path, f"/{name}=", -1), "/", 1)
-    decoded = (
-        F.when(value.contains("%"), _unescape(_unescape(value))).when(value == _EMPTY_FOLDER_VALUE, "").otherwise(value)
+def _folder_value(escaped: Column) -> Column:
+    """A value that was escaped once as a folder name and once more in the URI; null if there was no such folder."""
+    return (
+        F.when(escaped.contains("%"), _unescape(_unescape(escaped)))
+        .when(escaped == _EMPTY_FOLDER_VALUE, "")
+        .when(escaped != "", escaped)
     )
-    # The path starts with a slash, so the value is empty exactly when there is no such folder.
-    return F.when(value != "", decoded)
 
 
 def _unescape(text: Column) -> Column:

@@ -13,7 +13,7 @@ from lauter.operators.lineage import add_audit_columns
 from lauter.sources.archive import Archive, restore_body_files
 from lauter.sources.json_files import read_json_arrays, read_json_lines
 from lauter.sources.paged import RecordedService, read_feed
-from lauter.sources.records import array_objects, line_objects, rescued_members, to_columns
+from lauter.sources.records import array_objects, parse_lines, rescued_members, to_columns
 from lauter.storage import scratch_folder
 from lauter.tables.lake import Lake
 from lauter.tables.layout import Layout
@@ -68,7 +68,7 @@ def url_check_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rescue_unfit_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the lines as typed rows with ``_rescued_data``, and list each member that was rescued and why."""
     lines = Archive(spark, sf_dir).read("bronze_lines", spread=True).select("line_id", "payload")
-    typed = to_columns(line_objects(lines), Layout.load(spark, "feed").schema, rescue=True, nested_as_text=False)
+    typed = parse_lines(lines, Layout.load(spark, "feed").schema, nested_as_text=False)
     stored = Lake.scratch(spark).table("typed_records").replace(typed, Layout.of(typed)).read()
     rescued = stored.select("line_id", F.explode(rescued_members()).alias("field_name", "field_value"))
     is_declared = F.col("field_name").isin(*FEED_FIELDS)

@@ -1,4 +1,8 @@
-"""From JSON text to typed rows, in two stages: text to members, and members to the columns of a schema."""
+"""From JSON text to typed rows.
+
+The general way has two stages: text to members, and members to the columns of a schema. Lines that hold nothing but
+the schema's own fields, as most do, skip the members.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lauter.feed import RESCUED
-from lauter.functions.columns import quoted
+from lauter.functions.columns import ColumnOrName, quoted
+from lauter.functions.flat_json import flat_object, is_plain_key
 from lauter.functions.json_text import (
     array_items,
     item_is_object,
@@ -24,14 +29,16 @@ from lauter.operators.barrier import with_computed_once
 
 MEMBERS = "_members"
 ITEMS = "_items"
+IS_OBJECT = "_is_object"
+_FLAT = "_flat"
 
 
-def with_members(rows: DataFrame, column: str = "payload") -> DataFrame:
+def with_members(rows: DataFrame, column: ColumnOrName = "payload") -> DataFrame:
     """Add ``_members``: the members of ``column``, or null where it is not one JSON object."""
     return with_computed_once(rows, MEMBERS, object_members(column))
 
 
-def with_items(rows: DataFrame, column: Column | str = "body") -> DataFrame:
+def with_items(rows: DataFrame, column: ColumnOrName = "body") -> DataFrame:
     """Add ``_items``: the elements of ``column``, or null where it is not one JSON array."""
     return with_computed_once(rows, ITEMS, array_items(column))
 
@@ -80,6 +87,33 @@ def to_columns(
     return objects.withColumns(found).withColumns(typed).drop(MEMBERS)
 
 
+def parse_lines(lines: DataFrame, schema: T.StructType, nested_as_text: bool = True) -> DataFrame:
+    """The lines whose ``payload`` is one JSON object, with the columns of :func:`with_fields` in its place."""
+    # The text gives way, because a feed may have a member that is itself called ``payload``.
+    parsed = with_fields(lines.withColumnRenamed("payload", "_line"), schema, "_line", nested_as_text)
+    return parsed.where(IS_OBJECT).drop("_line", IS_OBJECT)
+
+
+def with_fields(
+    lines: DataFrame, schema: T.StructType, column: str = "payload", nested_as_text: bool = True
+) -> DataFrame:
+    """Add the fields of ``schema`` and ``_rescued_data``, read from ``column`` by the rules of :func:`to_columns`.
+
+    All lines are kept. ``_is_object`` tells which were one JSON object; the fields of the others are null.
+    """
+    plain = [field for field in schema if field.name not in lines.columns and is_plain_key(member_key(field))]
+    texts, numbers = ([field for field in plain if field.dataType == kind] for kind in (T.StringType(), T.DoubleType()))
+    text, flat = F.col(column), F.col(_FLAT)
+    short_cut = flat_object(text, [member_key(field) for field in texts], [member_key(field) for field in numbers])
+    parsed = with_members(lines.withColumn(_FLAT, short_cut), F.when(flat.isNull(), text))
+    parsed = parsed.withColumn(IS_OBJECT, flat.isNotNull() | F.col(MEMBERS).isNotNull())
+    either = {
+        field.name: F.coalesce(flat[member_key(field)].cast(field.dataType), F.col(quoted(field.name)))
+        for field in (*texts, *numbers)
+    }
+    return to_columns(parsed, schema, rescue=True, nested_as_text=nested_as_text).withColumns(either).drop(_FLAT)
+
+
 def rescued_members(column: str = RESCUED) -> Column:
     """What :func:`to_columns` rescued, as a map from key to text."""
     return F.from_json(column, "map<string,string>")

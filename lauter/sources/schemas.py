@@ -9,10 +9,12 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from lauter.functions.flat_json import is_flat_object
+from lauter.functions.json_text import object_members
 from lauter.operators.lineage import DELIVERY_COLUMNS
 from lauter.sources.records import MEMBERS, member_key
 from lauter.storage import DocumentLog
@@ -45,16 +47,14 @@ def widen(schema: StructType, keys: Iterable[str]) -> StructType:
 
 def infer_schema(objects: DataFrame, known: StructType | None = None, max_columns: int = MAX_COLUMNS) -> StructType:
     """``known`` widened by the top-level keys of all ``objects``; the most frequent ones if there are too many."""
-    known = known or StructType()
-    keys = objects.select(F.explode(F.map_keys(MEMBERS)).alias("key"))
-    new_keys = (
-        keys.where(~F.col("key").isin([member_key(field) for field in known]))
-        .groupBy("key")
-        .count()
-        .orderBy(F.desc("count"), "key")
-        .limit(max(max_columns - len(known), 0))
-    )
-    return widen(known, [row.key for row in new_keys.collect()])
+    return _widen_by_keys(objects, F.map_keys(MEMBERS), known or StructType(), max_columns)
+
+
+def infer_line_schema(lines: DataFrame, known: StructType | None = None, max_columns: int = MAX_COLUMNS) -> StructType:
+    """:func:`infer_schema` for lines that are not parsed yet. Those that are no JSON object are passed over."""
+    text = F.col("payload")
+    keys = F.when(is_flat_object(text), F.json_object_keys(text))
+    return _widen_by_keys(lines, F.coalesce(keys, F.map_keys(object_members(text))), known or StructType(), max_columns)
 
 
 class StoredSchema:
@@ -78,5 +78,19 @@ class StoredSchema:
         return self.put(make()) if stored is None else stored
 
 
+def _widen_by_keys(rows: DataFrame, keys: Column, known: StructType, max_columns: int) -> StructType:
+    # Most rows have the same keys, so rows are counted per list of keys before the lists are taken apart.
+    shapes = rows.groupBy(keys.alias("keys")).count()
+    new_keys = (
+        shapes.select(F.explode(F.array_distinct("keys")).alias("key"), "count")
+        .where(~F.col("key").isin([member_key(field) for field in known]))
+        .groupBy("key")
+        .agg(F.sum("count").alias("rows"))
+        .orderBy(F.desc("rows"), "key")
+        .limit(max(max_columns - len(known), 0))
+    )
+    return widen(known, [row.key for row in new_keys.collect()])
+
+
 def _column_name(key: str) -> str:
     return re.sub("[^a-z0-9]+", "_", key.lower())[:100].strip("_") or "member"

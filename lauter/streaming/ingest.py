@@ -10,9 +10,8 @@ from pyspark.sql.types import StructType
 
 from lauter.operators.lineage import add_audit_columns
 from lauter.sources.json_files import follow_lines, read_lines
-from lauter.sources.records import line_objects, member_key, rescued_members, to_columns
-from lauter.sources.schemas import StoredSchema, infer_schema
-from lauter.storage import cached
+from lauter.sources.records import member_key, parse_lines, rescued_members
+from lauter.sources.schemas import StoredSchema, infer_line_schema
 from lauter.streaming.sinks import append_stream, drain, log_layout
 from lauter.tables.merge import append_once
 from lauter.tables.table import Table
@@ -28,9 +27,8 @@ def ingest_frozen(root: str, table: Table, options: Mapping[str, str] | None = N
 
     The table's columns never change; members that come up later go to ``_rescued_data``.
     """
-    schema = schema_of(table).get_or_put(lambda: infer_schema(line_objects(read_lines(table.spark, root))))
-    objects = line_objects(follow_lines(table.spark, root, options))
-    append_stream(add_audit_columns(to_columns(objects, schema, rescue=True)), table, "ingest")
+    schema = schema_of(table).get_or_put(lambda: infer_line_schema(read_lines(table.spark, root)))
+    append_stream(add_audit_columns(parse_lines(follow_lines(table.spark, root, options), schema)), table, "ingest")
 
 
 def ingest_evolving(root: str, table: Table, options: Mapping[str, str] | None = None) -> None:
@@ -39,17 +37,15 @@ def ingest_evolving(root: str, table: Table, options: Mapping[str, str] | None =
     Only the new files are looked at. Older rows are not rewritten and read null in the new columns.
     """
     stored = schema_of(table)
-    objects = add_audit_columns(line_objects(follow_lines(table.spark, root, options)))
-    known = stored.get_or_put(StructType)
-    table.create(log_layout(to_columns(objects, known, rescue=True)))
+    lines = add_audit_columns(follow_lines(table.spark, root, options))
+    table.create(log_layout(parse_lines(lines, stored.get_or_put(StructType))))
 
     def write(batch: DataFrame, load_id: str) -> None:
-        with cached(batch):
-            schema = stored.put(infer_schema(batch, stored.get()))
-            table.add_columns(schema.fields)
-            append_once(table, to_columns(batch, schema, rescue=True), load_id)
+        schema = stored.put(infer_line_schema(batch, stored.get()))
+        table.add_columns(schema.fields)
+        append_once(table, parse_lines(batch, schema), load_id)
 
-    drain(objects, table, "ingest", write)
+    drain(lines, table, "ingest", write)
 
 
 def member_columns(table: Table, keys: Iterable[str]) -> list[Column]:

@@ -9,9 +9,10 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lauter.functions import json_text
-from lauter.sources.records import explode_objects, with_items
+from lauter.functions import flat_json, json_text
+from lauter.sources.records import explode_objects, with_fields, with_items
 from tests.support import model
 from tests.support.frames import frame, tuples
 
@@ -75,6 +76,29 @@ def test_damaged_objects():
     assert [text for text in texts if found[text] != expected_members(text)] == []
 
 
+def test_flat_objects_are_read_like_all_others():
+    whole = ['{"a":"x\\":1","b":-1.50e3,"c":2.50,"d":null}', '{ "b": ":1", "a": true, "a": "\\u00e9\\\\", "c": -0 }\r']
+    texts = sorted({*TRICKY, *whole, *(text for line in whole for text in damaged(line, 2500))})
+    lines = frame("payload string", zip(texts))
+
+    def expected(text):
+        record = model.parse(text, dict)
+        members = record or {}
+        number = model.as_number(members.get("c"))
+        placed = ["a", "b", "d"] + ["c"] * (number is not None)
+        left_over = sorted(key for key, value in members.items() if key not in placed and value is not None)
+        rescued = model.compact({key: model.as_text(members[key]) for key in left_over}) if left_over else None
+        return text, record is not None, *model.texts(members, "a", "b", "d"), number, rescued
+
+    parsed = with_fields(lines, StructType.fromDDL("a string, b string, d string, c double"))
+    valid = lines.where(json_text.is_json_object("payload"))
+    short_cut = lines.where(flat_json.flat_object(F.col("payload"), ["a", "b", "d"], ["c"]).isNotNull())
+
+    assert sorted(tuples(parsed)) == [expected(text) for text in texts]
+    assert sorted(tuples(valid)) == [(text,) for text in texts if model.parse(text, dict) is not None]
+    assert set(zip(whole)) < set(tuples(short_cut))
+
+
 def test_damaged_arrays():
     texts = damaged('[{"id": "a\\"1", "n": 1.50}, 7, null, [{}], {"tags": ["x"]}]', 4000)
     arrays = with_items(frame("body string", [(text,) for text in texts]))

@@ -53,6 +53,11 @@ def test_the_schema_is_inferred_from_all_files(spark, tmp_path):
     assert_rows(records, [("01", None, "10"), ("02", "true", "10")])
 
 
+def test_members_may_be_named_like_the_columns_of_a_line(spark, tmp_path):
+    land_file(tmp_path, "2026-01-01", "1.json", {"payload": "own", "day": 7})
+    assert_rows(read_json_lines(spark, str(tmp_path)).select("payload", "day", "day_2"), [("own", "01", "7")])
+
+
 def test_array_files_on_many_lines(spark, tmp_path):
     (tmp_path / "good.json").write_text(json.dumps([{"id": "a"}, 5, {"id": 7}], indent=2))
     (tmp_path / "cut.json").write_text('[{"id": "lost"},')

@@ -60,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
 
     silver = command("silver", _silver)
     silver.add_argument("--bronze", required=True, help="the root folder of the landed files")
+    silver.add_argument("--batch-bytes", type=int, help="save progress after about so many bytes of files")
     mode = silver.add_mutually_exclusive_group()
     mode.add_argument("--guarded", action="store_true", help="with quarantine, late-data cutoff and load metrics")
     mode.add_argument("--reload", action="store_true", help="replace silver and read all files again")
@@ -107,12 +108,13 @@ def _runs_starting_now(spark: SparkSession, feeds: Sequence[int]) -> DataFrame:
 def _silver(spark: SparkSession, arguments: Arguments) -> None:
     """Load the new bronze files into silver."""
     lake = _lake(spark, arguments)
+    options = {"maxBytesPerTrigger": str(arguments.batch_bytes)} if arguments.batch_bytes else {}
     if arguments.guarded:
-        load_silver_guarded(lake, follow_bronze(spark, arguments.bronze))
+        load_silver_guarded(lake, follow_bronze(spark, arguments.bronze, options))
     elif arguments.reload:
-        reload_silver(lake, arguments.bronze)
+        reload_silver(lake, arguments.bronze, options)
     else:
-        load_silver(lake, arguments.bronze)
+        load_silver(lake, arguments.bronze, options)
 
 
 def _gold(spark: SparkSession, arguments: Arguments) -> None:

@@ -18,10 +18,10 @@ from lauter.tables.table import Table
 PARSE_ERROR = "json_parse_error"
 
 
-def as_quarantined(lines: DataFrame) -> DataFrame:
-    """``lines`` with the reason and, unless they have one, the time with which a quarantine stores them."""
-    stamp = {} if "ingestion_time" in lines.columns else {"ingestion_time": F.current_timestamp()}
-    return lines.withColumns({"error_reason": F.lit(PARSE_ERROR), **stamp})
+def as_quarantined(rows: DataFrame) -> DataFrame:
+    """``rows`` with the reason and, unless they have one, the time with which a quarantine stores them."""
+    stamp = {} if "ingestion_time" in rows.columns else {"ingestion_time": F.current_timestamp()}
+    return rows.withColumns({"error_reason": F.lit(PARSE_ERROR), **stamp})
 
 
 def unparsable(lines: DataFrame) -> DataFrame:

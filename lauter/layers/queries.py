@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,10 +44,11 @@ def bronze_to_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Silver after the landed files have been loaded on top of its history. ``inserted`` marks the new versions."""
     archive, lake = Archive(spark, sf_dir), Lake.scratch(spark)
     silver = restore_silver(lake, archive.read("silver_history"))
+    # The history lies in one file per bucket, and a load only ever adds files.
+    history_files = [posixpath.basename(path) for path in silver.read().inputFiles()]
     load_silver(lake, archive.restore_bronze())
-    earlier = archive.read("silver_history").select(*VERSION_KEY, F.lit(True).alias("was_stored"))
-    columns = [*FEED_FIELDS, RESCUED, "source_file", "row_hash", F.isnull("was_stored").alias("inserted")]
-    return silver.read().join(earlier, list(VERSION_KEY), "left").select(*columns)
+    inserted = ~F.col("_metadata.file_name").isin(history_files)
+    return silver.read().select(*FEED_FIELDS, RESCUED, "source_file", "row_hash", inserted.alias("inserted"))
 
 
 def silver_to_gold(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -52,9 +53,13 @@ def restore_silver(lake: Lake, history: DataFrame) -> Table:
     return lake.table(SILVER).replace(history, Layout.load(lake.spark, "silver"))
 
 
-def load_silver(lake: Lake, bronze_root: str) -> None:
-    """Insert the unseen versions from the bronze files that no earlier run has read."""
-    run_job(lake, "bronze_to_silver", {"bronze_root": bronze_root})
+def load_silver(lake: Lake, bronze_root: str, options: Mapping[str, str] | None = None) -> None:
+    """Insert the unseen versions from the bronze files that no earlier run has read.
+
+    ``options`` go to the reader. With ``maxBytesPerTrigger``, a large backlog is loaded in batches, oldest files
+    first, and a failure costs only the batch under way.
+    """
+    run_job(lake, "bronze_to_silver", {"bronze_root": bronze_root, "reader_options": options})
 
 
 def load_parsed_records(lake: Lake, records_path: str) -> None:
@@ -62,7 +67,7 @@ def load_parsed_records(lake: Lake, records_path: str) -> None:
     run_job(lake, "records_to_silver", {"records_path": records_path})
 
 
-def reload_silver(lake: Lake, bronze_root: str) -> ReloadCounts:
+def reload_silver(lake: Lake, bronze_root: str, options: Mapping[str, str] | None = None) -> ReloadCounts:
     """Replace silver by an empty table and load all bronze files again.
 
     If this stops midway, :func:`load_silver` goes on from there. Gold starts over by itself on its next run.
@@ -70,7 +75,7 @@ def reload_silver(lake: Lake, bronze_root: str) -> ReloadCounts:
     lines = read_bronze(lake.spark, bronze_root)
     lake.table(QUARANTINE).create(log_layout(as_quarantined(lines)))
     silver = lake.table(SILVER).replace(None, Layout.load(lake.spark, "silver"))
-    load_silver(lake, bronze_root)
+    load_silver(lake, bronze_root, options)
     counts = ReloadCounts(lines.where(~is_blank("payload")).count(), silver.read().count())
     _log.info("reloaded %s: %s", silver.name, counts)
     return counts

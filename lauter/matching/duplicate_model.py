@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lauter.functions.geo import has_place, position, straight_distance
 from lauter.functions.text import folded_or_null, phone_number, safe_url
+from lauter.operators.skew import join_lookup
 
 MATCH_THRESHOLD = 0.5
 
@@ -24,8 +25,7 @@ _NEARNESS_SCALES = (100, 1_000, 30_000)
 def compare_pairs(pairs: DataFrame, listings: DataFrame) -> DataFrame:
     """Add the features of each pair (``listing_a``, ``listing_b``) whose listings both exist.
 
-    No feature depends on which listing comes first. Both joins are between plain scans, where adaptive execution
-    splits the pairs of a listing that is checked very often.
+    No feature depends on which listing comes first.
     """
     longitude, latitude = F.col("longitude"), F.col("latitude")
     cleaned = F.struct(
@@ -35,7 +35,9 @@ def compare_pairs(pairs: DataFrame, listings: DataFrame) -> DataFrame:
         F.when(has_place(longitude, latitude), position(longitude, latitude)).alias("point"),
     )
     profiles = listings.select("listing_id", cleaned)
-    joined = pairs.join(profiles.toDF("listing_a", "a"), "listing_a").join(profiles.toDF("listing_b", "b"), "listing_b")
+    joined = pairs
+    for end in ("a", "b"):
+        joined = join_lookup(joined, profiles.toDF(f"listing_{end}", end), f"listing_{end}", sized_by=pairs)
     features = [
         F.coalesce(value.cast("double"), F.lit(0.0)).alias(_FEATURE_PREFIX + name)
         for name, value in _features(F.col("a"), F.col("b")).items()

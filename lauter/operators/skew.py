@@ -44,15 +44,17 @@ def join_lookup(
     how: str = "inner",
     size: str | None = None,
     hot_key_rows: int = HOT_KEY_ROWS,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` of any size that has one row per key, with keys of the same types.
 
     ``how`` is inner, left, left_semi or left_anti. The rows of a hot key are spread over all tasks, and its lookup
     row is repeated for each. If the lookup has a column with each key's number of ``rows``, naming it as ``size``
-    saves counting them again.
+    saves counting them again. Otherwise they are counted, in ``sized_by`` if that is cheaper to scan.
     """
     keys = as_names(keys)
-    is_hot = find_hot_keys(lookup if size else rows, keys, hot_key_rows, size)
+    counted = rows if sized_by is None else sized_by
+    is_hot = find_hot_keys(lookup if size else counted, keys, hot_key_rows, size)
     if is_hot is None:
         return rows.join(lookup, keys, how)
     salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)

@@ -1,14 +1,16 @@
 """Loading, checking and running a declared job.
 
-A job is ``{"steps": [...]}``. A step has
+A job is ``{"steps": [...]}``, optionally with the default values of its ``arguments``. A step has
 
-* ``operation``: a name from :mod:`lauter.plans.operations`, or any function as ``package.module:function``;
+* ``operation``: a name from :mod:`lauter.plans.operations`, or any function as ``package.module:function``, whose
+  two halves may also be given as ``module`` and ``function``;
 * ``params``: its literal arguments, where a string ``"${name}"`` stands for an argument of the run;
 * ``inputs``: its frame arguments, each the name of an earlier output; an input overrides a parameter of its name;
 * ``output``: a name for the frame that it returns.
 
-An operation with a parameter ``lake`` is given the lake of the run. Frames are lazy, so the steps between a read and
-a write become one Spark plan.
+An operation with a parameter ``lake`` is given the lake of the run, and the input ``spark`` is its session. If an
+operation starts a stream and returns the query, the job waits for it to end. Frames are lazy, so the steps between a
+read and a write become one Spark plan.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ import json
 import logging
 import pkgutil
 import re
+from collections import ChainMap
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -26,6 +29,7 @@ from importlib import resources
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from lauter.plans.operations import OPERATIONS
 from lauter.storage import read_json
@@ -33,6 +37,8 @@ from lauter.tables.lake import Lake
 
 _log = logging.getLogger(__name__)
 
+_SESSION_INPUT = "spark"
+
 
 class JobError(Exception):
     """A job stopped at the step with the number ``step``, from 1."""
@@ -57,11 +63,19 @@ class Step:
     inputs: Mapping[str, str] = field(default_factory=dict)
     output: str | None = None
 
+    @classmethod
+    def from_json(cls, document: Mapping) -> Step:
+        members = dict(document)
+        if "module" in members and "function" in members:
+            return cls(f"{members.pop('module')}:{members.pop('function')}", **members)
+        return cls(**members)
+
 
 @dataclass(frozen=True)
 class Job:
     name: str
     steps: tuple[Step, ...]
+    arguments: Mapping[str, Any] = field(default_factory=dict)
 
     @classmethod
     def load(cls, spark: SparkSession, name: str) -> Job:
@@ -75,8 +89,8 @@ class Job:
         steps = []
         for number, step in enumerate(document["steps"], 1):
             with _reported_as(InvalidJob, name, number):
-                steps.append(Step(**step))
-        return cls(name, tuple(steps))
+                steps.append(Step.from_json(step))
+        return cls(name, tuple(steps), document.get("arguments", {}))
 
 
 def run_job(
@@ -92,11 +106,14 @@ def run_job(
     """
     job = Job.load(lake.spark, job) if isinstance(job, str) else job
     frames = dict(frames or {})
-    calls = _check(job, lake, arguments or {}, set(frames), {**OPERATIONS, **(operations or {})})
+    inputs = ChainMap(frames, {_SESSION_INPUT: lake.spark})
+    calls = _check(job, lake, {**job.arguments, **(arguments or {})}, set(inputs), {**OPERATIONS, **(operations or {})})
     for number, (step, call) in enumerate(zip(job.steps, calls), 1):
         _log.info("job %s, step %d: %s", job.name, number, step.operation)
         with _reported_as(StepFailed, job.name, number):
-            result = call(**{parameter: frames[frame] for parameter, frame in step.inputs.items()})
+            result = call(**{parameter: inputs[name] for parameter, name in step.inputs.items()})
+            if isinstance(result, StreamingQuery):
+                result.awaitTermination()
             if step.output:
                 if not isinstance(result, DataFrame):
                     raise TypeError(f"{step.operation} returns no frame to call {step.output!r}")

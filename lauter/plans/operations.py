@@ -158,6 +158,7 @@ OPERATIONS: dict[str, Callable] = {
         dedup.deduplicate,
         dedup.latest_per_key,
         aggregation.aggregate,
+        quarantine.as_quarantined,
         create_table,
         append,
         replace_table,

@@ -10,16 +10,15 @@ from pyspark.sql import functions as F
 
 from lauter.feed import HASHED_FIELDS, VERSION_KEY, VERSION_ORDER
 from lauter.functions.hashing import strict_hash
-from lauter.functions.json_text import member_text, object_members
 from lauter.functions.text import is_blank
-from lauter.layers.versions import add_version_hash
+from lauter.layers.versions import add_version_hash, with_versions
 from lauter.operators.dedup import latest_per_key
 from lauter.operators.filters import require_columns
 
 
 def line_ids(lines: DataFrame) -> DataFrame:
     """The ``id`` of each line that is not blank; null if the line has none or is no JSON object."""
-    return lines.where(~is_blank("payload")).select(member_text(object_members("payload"), "id").alias("id"))
+    return with_versions(lines.where(~is_blank("payload"))).select("id")
 
 
 def count_layers(layers: Mapping[str, DataFrame]) -> DataFrame:

@@ -6,7 +6,8 @@ No result depends on these settings: every function takes whatever session it is
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,12 @@ _SINGLE_MACHINE_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # A local disk lists a folder faster than Spark can start a task to list it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # Without Hadoop's native library, the default manager starts several processes for each checkpoint file.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    # Loads need throughput from the garbage collector, not short pauses.
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=256m",
 }
 
 
@@ -44,3 +51,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle has in this session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for a block, and put back what was there."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

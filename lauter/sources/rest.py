@@ -11,7 +11,7 @@ from http import HTTPStatus
 from http.client import HTTPException
 from itertools import batched
 from urllib.error import HTTPError
-from urllib.request import urlopen
+from urllib.request import build_opener, install_opener, urlopen
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -80,6 +80,8 @@ class RestService:
         endpoint, connections = self.endpoint, self.connections
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # Otherwise every thread builds an opener of its own, and each of them loads all certificates.
+            install_opener(build_opener())
             waiting = (stretch for batch in batches for stretch in batch.to_pylist())
             with ThreadPoolExecutor(connections) as pool:
                 for group in batched(waiting, connections):

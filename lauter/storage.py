@@ -7,11 +7,13 @@ import secrets
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lauter.session import using_settings
+
 _COMMIT_FOLDER_SETTING = "mapreduce.job.application.attempt.id"
 
 
@@ -40,6 +42,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
+def leave_marker(spark: SparkSession, path: str) -> bool:
+    """Create an empty file. False if it was there already."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.createNewFile(hadoop_path)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     file_system, hadoop_path = _locate(spark, folder)
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
@@ -147,18 +155,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def own_commit_folder(spark: SparkSession) -> Iterator[None]:
+def own_commit_folder(spark: SparkSession) -> AbstractContextManager[None]:
     """Let the appends in a block gather their files in a folder that no earlier job has used.
 
     By default every job uses ``_temporary/0``, and would publish the files that a killed job left there as its own.
     """
-    before = spark.conf.get(_COMMIT_FOLDER_SETTING, None)
-    spark.conf.set(_COMMIT_FOLDER_SETTING, str(1 + secrets.randbelow(2**30)))
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(_COMMIT_FOLDER_SETTING)
-        else:
-            spark.conf.set(_COMMIT_FOLDER_SETTING, before)
+    return using_settings(spark, {_COMMIT_FOLDER_SETTING: str(1 + secrets.randbelow(2**30))})

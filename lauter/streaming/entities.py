@@ -11,8 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lauter.feed import FETCH_ORDER, VERSION_KEY
-from lauter.functions.hashing import strict_hash
+from lauter.feed import FETCH_ORDER
 from lauter.operators.dedup import latest_per_key
 from lauter.operators.filters import require_columns
 from lauter.storage import materialize
@@ -27,7 +26,9 @@ SPELL_GAP = timedelta(days=8)
 
 def emit_new_versions(versions: DataFrame, table: Table) -> None:
     """Append each (``id``, ``row_hash``) once, for ever. A null id equals a null id."""
-    insert_unseen_stream(versions.withColumn("version_key", strict_hash(VERSION_KEY)), table, "version_key")
+    # A hash holds no colon and a null id adds none, so this tells a null id from an empty one.
+    keyed = versions.withColumn("version_key", F.concat_ws(":", "row_hash", "id"))
+    insert_unseen_stream(keyed, table, "version_key")
 
 
 def keep_newest(rows: DataFrame, table: KeyedTable) -> None:

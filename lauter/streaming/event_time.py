@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lauter.feed import LATE_AFTER_DAYS
 from lauter.functions.columns import Names, as_names
 from lauter.functions.times import utc_date
+from lauter.session import using_settings
 from lauter.streaming.sinks import append_stream, drain, log_layout, upsert_stream
 from lauter.tables.keyed import KeyedTable
 from lauter.tables.merge import append_once
@@ -21,6 +22,15 @@ from lauter.tables.table import Table
 
 ALLOWED_DELAY = timedelta(days=LATE_AFTER_DAYS)
 
+# State with a row per brewery outgrows the executors' heaps, which is where Spark keeps it by default.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def count_per_day(
     records: DataFrame, by: Names, counts: KeyedTable, late: Table, allowed: timedelta = ALLOWED_DELAY
@@ -48,7 +58,8 @@ def first_per_day(records: DataFrame, keys: Names, table: Table, allowed: timede
     )
     new = sightings.where("is_new").select(*keys, utc_date("window.start").alias("fetch_date"), "record_id")
     table.create(log_layout(new))
-    drain(new, table, "first_per_day", lambda batch, load_id: append_once(table, batch, load_id), "update")
+    with using_settings(records.sparkSession, _STATE_ON_DISK):
+        drain(new, table, "first_per_day", lambda batch, load_id: append_once(table, batch, load_id), "update")
 
 
 def _fetch_day() -> Column:

@@ -23,7 +23,8 @@ def drain(
     """
     load = f"{name}/{table.epoch}"
     query = (
-        stream.writeStream.outputMode(output_mode)
+        stream.writeStream.queryName(f"{name} into {table.name}")
+        .outputMode(output_mode)
         .foreachBatch(lambda batch, number: write(batch, f"{load}/{number}"))
         .option("checkpointLocation", table.progress_folder(name))
         .trigger(availableNow=True)

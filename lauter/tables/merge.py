@@ -43,12 +43,16 @@ def insert_unseen(table: Table, rows: DataFrame, keys: Names, first_by: Names =
 
 
 def append_once(table: Table, rows: DataFrame, load_id: str) -> None:
-    """Append the rows of one load under its ``load_id``. A replay adds only what the earlier attempt did not store."""
+    """Append the rows of one load under its ``load_id``. A replay adds only what the earlier attempt did not store.
+
+    Only a replay reads the table, so an ordinary load costs the same however large the table has grown.
+    """
     table.add_columns([LOAD_ID])
     rows = rows.withColumn(LOAD_ID.name, F.lit(load_id))
-    stored = table.read().where(F.col(LOAD_ID.name) == load_id)
-    # Every file holds one load, so the files' statistics answer this without reading rows.
-    table.append(table.layout.conform(rows).exceptAll(stored) if stored.count() else rows)
+    if not table.begin_load(load_id):
+        stored = table.read().where(F.col(LOAD_ID.name) == load_id)
+        rows = rows if stored.isEmpty() else table.layout.conform(rows).exceptAll(stored)
+    table.append(rows)
 
 
 def sync_snapshot(table: KeyedTable, snapshot: DataFrame, compare: Sequence[str]) -> DataFrame:

@@ -12,6 +12,7 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -24,7 +25,7 @@ from pyspark.sql.types import StructField
 
 from lauter.operators.skew import cluster_by
 from lauter.session import shuffle_partitions
-from lauter.storage import DocumentLog, names_in, own_commit_folder, unique_name
+from lauter.storage import DocumentLog, leave_marker, names_in, own_commit_folder, unique_name
 from lauter.tables import catalog
 from lauter.tables.layout import NOT_NULL_MESSAGE, Layout
 
@@ -88,6 +89,11 @@ class Table:
         """Where the load ``name`` keeps its progress. Replacing the table leads to a new, empty folder."""
         return f"{self.root}/progress/{self.epoch}/{name}"
 
+    def begin_load(self, load_id: str) -> bool:
+        """Note that a load is about to write. False if it has begun before, and so may have stored rows."""
+        marker = hashlib.sha256(load_id.encode()).hexdigest()
+        return leave_marker(self.spark, f"{self.progress_folder('_begun')}/{marker}")
+
     def create(self, layout: Layout, follows: Table | None = None, properties: Mapping | None = None) -> Table:
         """Create the table if it is absent. An existing table keeps its columns and rows.
 

@@ -44,6 +44,17 @@ def test_a_failed_feed_fails_the_command_after_the_others_are_loaded(spark, tmp_
     assert_rows(spark.table(f"{namespace}.gold"), [(None, 1)])
 
 
+def test_a_backlog_is_loaded_in_batches(spark, tmp_path):
+    namespace = unique_name("cli")
+    places = ["--lake", str(tmp_path / "lake"), "--namespace", namespace, "--bronze", str(tmp_path / "bronze")]
+    for day in ("2026-01-01", "2026-01-02"):
+        land_file(tmp_path / "bronze", day, "pull.json", {"id": "always"}, {"id": day})
+    main(["silver", *places, "--batch-bytes", "1"])
+    silver = spark.table(f"{namespace}.silver")
+    assert_rows(silver.select("id"), [("always",), ("2026-01-01",), ("2026-01-02",)])
+    assert silver.select("ingestion_time").distinct().count() == 2
+
+
 def test_a_query_is_written_whole(spark, tmp_path, awkward_archive):
     main(["query", "quality.column_profile", awkward_archive, "--output", str(tmp_path / "profile")])
     assert spark.read.parquet(str(tmp_path / "profile")).count() == 16

@@ -14,6 +14,14 @@ PAIRS = "key string, value int"
 WRITE = {"operation": "append", "inputs": {"rows": "given"}, "params": {"table": "written"}}
 
 
+def follow_pairs(session, path):
+    return session.readStream.schema(PAIRS).parquet(path)
+
+
+def start_copy(pairs, folder):
+    return pairs.writeStream.trigger(availableNow=True).start(f"{folder}/rows", checkpointLocation=f"{folder}/progress")
+
+
 def run(lake, *steps, **options):
     return run_job(lake, Job.from_json("test", {"steps": steps}), frames={"given": frame(PAIRS, [("a", 1)])}, **options)
 
@@ -53,6 +61,29 @@ def test_own_operations_take_arguments_and_an_input_overrides_a_parameter(lake):
     assert_rows(run(lake, step, arguments={"factor": 3}, operations={"scale": scale})["scaled"], [("a", 3)])
 
 
+def test_functions_of_any_module_get_the_session_and_their_streams_are_awaited(lake, tmp_path):
+    inbox = Inbox(PAIRS)
+    inbox.deliver(("a", 1))
+    follow = {"function": "follow_pairs", "inputs": {"session": "spark"}, "params": {"path": inbox.path}}
+    copy = {"function": "start_copy", "inputs": {"pairs": "new"}, "params": {"folder": str(tmp_path)}}
+    run(lake, {"module": __name__, **follow, "output": "new"}, {"module": __name__, **copy})
+    assert not lake.spark.streams.active
+    assert_rows(lake.spark.read.parquet(f"{tmp_path}/rows"), [("a", 1)])
+
+
+def test_the_arguments_of_a_run_override_the_defaults_of_its_job(lake):
+    step = {"operation": "select", "inputs": {"rows": "given"}, "params": {"columns": ["${pick}"]}, "output": "picked"}
+    job = Job.from_json("test", {"arguments": {"pick": "key"}, "steps": [step]})
+    for arguments, column in [({}, "key"), ({"pick": "value"}, "value")]:
+        assert run_job(lake, job, arguments, {"given": frame(PAIRS, [])})["picked"].columns == [column]
+
+
+def test_any_frame_can_be_quarantined(lake):
+    run(lake, {"operation": "as_quarantined", "inputs": {"rows": "given"}, "output": "given"}, WRITE)
+    held = lake.read("written").where("ingestion_time IS NOT NULL").drop("ingestion_time")
+    assert_rows(held, [("a", 1, "json_parse_error")])
+
+
 def test_a_rerun_after_a_failure_in_the_second_branch_leaves_no_row_twice(lake, awkward_archive):
     def fail_in_second_branch(rows, keys):
         if "brewery_type" in keys:

@@ -143,6 +143,15 @@ def test_a_replayed_append_adds_only_what_is_missing(lake):
     assert_rows(table.read(), [*[(*row, "first") for row in rows], ("a", 1, "second")])
 
 
+def test_a_first_attempt_appends_without_reading_the_table(lake):
+    table = lake.table("pairs").create(layout())
+    with mock.patch.object(Table, "read", side_effect=AssertionError):
+        for load_id in ("first", "second"):
+            append_once(table, frame(PAIRS, [("a", 1)]), load_id)
+    append_once(reopened(lake).table("pairs"), frame(PAIRS, [("a", 1)]), "first")
+    assert_rows(reopened(lake).read("pairs"), [("a", 1, "first"), ("a", 1, "second")])
+
+
 def test_keyed_table(lake):
     table = lake.keyed_table("pairs").create(layout(), "key")
     table.upsert(frame(PAIRS, [("a", 1), (None, 1), ("", 1)]))

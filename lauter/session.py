@@ -11,6 +11,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -24,7 +26,7 @@ _SETTINGS = {
 }
 
 _SINGLE_MACHINE_SETTINGS = {
-    "spark.sql.shuffle.partitions": str(os.cpu_count() or 8),
+    SHUFFLE_PARTITIONS: str(os.cpu_count() or 8),
     "spark.ui.showConsoleProgress": "false",
     # A local disk lists a folder faster than Spark can start a task to list it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
@@ -48,9 +50,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return SparkSession.builder.appName("lauter").config(map=chosen).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that a shuffle has in this session."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Into how many parts to cut buckets, stream state and other things that Spark cannot merge when they are small.
+
+    This is the session's number of shuffle partitions. A single machine that sets none gets one per core.
+    """
+    if is_single_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager

@@ -12,7 +12,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lauter.session import using_settings
+from lauter.session import is_single_machine, using_settings
 
 _COMMIT_FOLDER_SETTING = "mapreduce.job.application.attempt.id"
 
@@ -124,7 +124,7 @@ def scratch_folder(spark: SparkSession) -> str:
     """
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         shared = tempfile.gettempdir()
     folder = f"{shared.rstrip('/')}/{unique_name('lauter')}"

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from lauter.functions.columns import Names, as_names
+from lauter.session import SHUFFLE_PARTITIONS, shuffle_partitions, using_settings
 from lauter.tables.keyed import KeyedTable
 from lauter.tables.layout import Layout
 from lauter.tables.merge import LOAD_ID, append_once, insert_unseen, merge_insert
@@ -22,14 +23,15 @@ def drain(
     unique to its batch and is the same when the batch is replayed.
     """
     load = f"{name}/{table.epoch}"
-    query = (
+    writer = (
         stream.writeStream.queryName(f"{name} into {table.name}")
         .outputMode(output_mode)
         .foreachBatch(lambda batch, number: write(batch, f"{load}/{number}"))
         .option("checkpointLocation", table.progress_folder(name))
         .trigger(availableNow=True)
-        .start()
     )
+    with using_settings(stream.sparkSession, {SHUFFLE_PARTITIONS: str(shuffle_partitions(stream.sparkSession))}):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

@@ -61,7 +61,8 @@ class Layout:
             return cls.from_json(read_json(spark, schema))
         if schema.isidentifier():
             return cls.from_json(json.loads((resources.files("lauter") / "schemas" / f"{schema}.json").read_bytes()))
-        return cls(StructType.fromDDL(schema))
+        columns = schema.strip()
+        return cls(StructType.fromDDL(columns[1:-1] if columns.startswith("(") else columns))
 
     @classmethod
     def from_json(cls, document: dict) -> Layout:

@@ -35,6 +35,7 @@ def test_a_schema_file_may_be_bare_or_wrapped(spark, tmp_path):
     assert Layout.load(spark, f"{tmp_path}/bare.json") == Layout(schema)
     assert Layout.load(spark, f"{tmp_path}/wrapped.json") == Layout(schema, ["state"])
     assert Layout.load(spark, "state string, total bigint not null") == Layout(schema)
+    assert Layout.load(spark, " (state string, total bigint not null)\n") == Layout(schema)
     with pytest.raises(ValueError, match="country"):
         Layout(schema, ["country"])
 

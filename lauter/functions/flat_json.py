@@ -26,27 +26,29 @@ _NUMBER_AFTER_KEY = rf'":(?<=\w":) *({NUMBER})'
 
 
 def is_plain_key(key: str) -> bool:
-    """Whether :func:`flat_object` can look for ``key``."""
+    """Whether ``key`` may be named in the functions below. No two plain keys differ only in case."""
     return re.fullmatch("[a-z][a-z0-9_]*", key) is not None
 
 
-def is_flat_object(text: Column) -> Column:
-    """Whether ``text`` is recognized as a flat JSON object. Where it is not, it may still be valid JSON."""
-    return _consists_of(text, [f"{_STRING}: *{_SCALAR}"])
+def is_flat_object(text: Column, only_keys: Sequence[str] | None = None, number_keys: Sequence[str] = ()) -> Column:
+    """Whether ``text`` is recognized as a flat JSON object. Where it is not, it may still be valid JSON.
 
+    It must have no keys but ``only_keys``, if those are given, and a number or null under each of ``number_keys``.
+    """
+    if only_keys is not None and not only_keys:
+        return F.lit(False)
+    key = r'"\w+"' if only_keys is None else _any_of(only_keys)
+    member = f"{key}: *{_SCALAR}"
+    if number_keys:
+        member = f"(?:{_any_of(number_keys)}: *(?:{NUMBER}|null)|(?!{_any_of(number_keys)}){member})"
+    return text.rlike(r"\A\{ *" + f"{member}(?:, *{member})*+" + r" *\}\r?\z")
 
-def flat_object(text: Column, scalar_keys: Sequence[str], number_keys: Sequence[str]) -> Column:
-    """A struct of the members' texts, numbers as written, if ``text`` is a flat object of only these plain keys.
 
-    It is null for any other text, and where one of the ``number_keys`` holds neither a number nor null.
-    """
-    kinds = [(scalar_keys, _SCALAR), (number_keys, f"(?:{NUMBER}|null)")]
-    members = [f'"(?:{"|".join(keys)})": *{value}' for keys, value in kinds if keys]
-    texts = StructType([StructField(key, StringType()) for key in (*scalar_keys, *number_keys)])
+def flat_members(text: Column, keys: Sequence[str]) -> Column:
+    """A struct of the texts under ``keys``, numbers as written. Use it only where :func:`is_flat_object` holds."""
     numbers_quoted = F.regexp_replace(text, _NUMBER_AFTER_KEY, '":"$1"')
-    return F.when(_consists_of(text, members), F.from_json(numbers_quoted, texts))
+    return F.from_json(numbers_quoted, StructType([StructField(key, StringType()) for key in keys]))
 
 
-def _consists_of(text: Column, members: Sequence[str]) -> Column:
-    comma_or_end = r' *(?:, *(?=")|(?=\}))'
-    return text.rlike(r"\A\{ *" + f"(?:(?:{'|'.join(members)}){comma_or_end})*+" + r"\}\r?\z")
+def _any_of(keys: Sequence[str]) -> str:
+    return '"(?:' + "|".join(keys) + ')"'

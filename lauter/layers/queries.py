@@ -36,7 +36,7 @@ def land_daily_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bronze folders after landing the latest successful run of every feed and local day."""
     archive, root = Archive(spark, sf_dir), scratch_folder(spark)
     land_feed(RecordedService(archive.read("api_pages")), archive.read("api_runs"), root)
-    landed = parse_lines(read_bronze(spark, root), Layout.load(spark, "feed").schema)
+    landed = parse_lines(read_bronze(spark, root), Layout.load(spark, "feed").schema, rescue=False)
     return landed.select(*FOLDER_COLUMNS, "feed_id", "id", "name", "state")
 
 

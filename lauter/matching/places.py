@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lauter.functions.geo import AXES, chord, has_place, length, position, straight_distance
 from lauter.operators.components import linked_groups
 from lauter.operators.skew import join_lookup
+from lauter.session import shuffle_partitions
 from lauter.storage import materialize
 
 SITE_REACH_METRES = 50.0
@@ -118,7 +119,9 @@ def _compare_points(pairs: DataFrame, points: DataFrame, reach: float) -> DataFr
     """Those pairs of cubes, each with only a few points, that have two points within reach."""
     contents = _points_of(pairs, points).groupBy("cube").agg(F.collect_list("point"))
     for end in ("a", "b"):
-        pairs = pairs.withColumn("cube", F.col(end).cube).join(contents.toDF("cube", f"{end}_points"), "cube")
+        # A pair takes few bytes and many comparisons, so the number of tasks must not be left to its size.
+        pairs = pairs.withColumn("cube", F.col(end).cube).repartition(shuffle_partitions(pairs.sparkSession), "cube")
+        pairs = pairs.join(contents.toDF("cube", f"{end}_points"), "cube")
     return pairs.where(
         F.exists("a_points", lambda one: F.exists("b_points", lambda other: straight_distance(one, other) <= reach))
     )

@@ -39,16 +39,16 @@ def follow_lines(spark: SparkSession, root: str, options: Mapping[str, str] | No
 
 
 def read_json_lines(
-    spark: SparkSession, root: str, schema: StructType | None = None, expected: Iterable[str] = ()
+    spark: SparkSession, root: str, schema: StructType | None = None, expected: Iterable[str] = (), rescue: bool = True
 ) -> DataFrame:
-    """One row per line that is a JSON object, with what does not fit the schema in ``_rescued_data``.
+    """One row per line that is a JSON object. With ``rescue``, what does not fit the schema is in ``_rescued_data``.
 
     Without a schema, one is inferred from all files. The ``expected`` keys get a column even if no line has them.
     """
     lines = read_lines(spark, root)
     if schema is None:
         schema = infer_line_schema(lines, widen(StructType(), expected))
-    return parse_lines(lines, schema)
+    return parse_lines(lines, schema, rescue)
 
 
 def read_json_arrays(

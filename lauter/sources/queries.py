@@ -40,7 +40,7 @@ def json_lines_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 def declared_schema_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All landed JSON lines, typed by the bronze schema file."""
     schema = Layout.load(spark, "bronze").schema
-    return read_json_lines(spark, Archive(spark, sf_dir).restore_bronze(), schema).select(*schema.names)
+    return read_json_lines(spark, Archive(spark, sf_dir).restore_bronze(), schema, rescue=False).select(*schema.names)
 
 
 def audit_columns(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from lauter.feed import RESCUED
 from lauter.functions.columns import ColumnOrName, quoted
-from lauter.functions.flat_json import flat_object, is_plain_key
+from lauter.functions.flat_json import flat_members, is_flat_object, is_plain_key
 from lauter.functions.json_text import (
     array_items,
     item_is_object,
@@ -87,31 +87,33 @@ def to_columns(
     return objects.withColumns(found).withColumns(typed).drop(MEMBERS)
 
 
-def parse_lines(lines: DataFrame, schema: T.StructType, nested_as_text: bool = True) -> DataFrame:
+def parse_lines(lines: DataFrame, schema: T.StructType, rescue: bool = True, nested_as_text: bool = True) -> DataFrame:
     """The lines whose ``payload`` is one JSON object, with the columns of :func:`with_fields` in its place."""
     # The text gives way, because a feed may have a member that is itself called ``payload``.
-    parsed = with_fields(lines.withColumnRenamed("payload", "_line"), schema, "_line", nested_as_text)
+    parsed = with_fields(lines.withColumnRenamed("payload", "_line"), schema, "_line", rescue, nested_as_text)
     return parsed.where(IS_OBJECT).drop("_line", IS_OBJECT)
 
 
 def with_fields(
-    lines: DataFrame, schema: T.StructType, column: str = "payload", nested_as_text: bool = True
+    lines: DataFrame, schema: T.StructType, column: str = "payload", rescue: bool = True, nested_as_text: bool = True
 ) -> DataFrame:
-    """Add the fields of ``schema`` and ``_rescued_data``, read from ``column`` by the rules of :func:`to_columns`.
+    """Add the fields of ``schema``, read from the JSON text in ``column`` by the rules of :func:`to_columns`.
 
     All lines are kept. ``_is_object`` tells which were one JSON object; the fields of the others are null.
     """
-    plain = [field for field in schema if field.name not in lines.columns and is_plain_key(member_key(field))]
-    texts, numbers = ([field for field in plain if field.dataType == kind] for kind in (T.StringType(), T.DoubleType()))
+    fields = [field for field in schema if field.name not in lines.columns]
+    direct = {member_key(field): field for field in fields if _is_direct(field)}
+    number_keys = [key for key, field in direct.items() if field.dataType == T.DoubleType()]
     text, flat = F.col(column), F.col(_FLAT)
-    short_cut = flat_object(text, [member_key(field) for field in texts], [member_key(field) for field in numbers])
-    parsed = with_members(lines.withColumn(_FLAT, short_cut), F.when(flat.isNull(), text))
+    other_keys_matter = rescue or len(direct) < len(fields)
+    is_flat = is_flat_object(text, list(direct) if other_keys_matter else None, number_keys)
+    parsed = lines.withColumn(_FLAT, F.when(is_flat, flat_members(text, list(direct))))
+    parsed = with_members(parsed, F.when(flat.isNull(), text))
     parsed = parsed.withColumn(IS_OBJECT, flat.isNotNull() | F.col(MEMBERS).isNotNull())
     either = {
-        field.name: F.coalesce(flat[member_key(field)].cast(field.dataType), F.col(quoted(field.name)))
-        for field in (*texts, *numbers)
+        field.name: F.coalesce(flat[key].cast(field.dataType), quoted(field.name)) for key, field in direct.items()
     }
-    return to_columns(parsed, schema, rescue=True, nested_as_text=nested_as_text).withColumns(either).drop(_FLAT)
+    return to_columns(parsed, schema, rescue, nested_as_text).withColumns(either).drop(_FLAT)
 
 
 def rescued_members(column: str = RESCUED) -> Column:
@@ -119,6 +121,11 @@ def rescued_members(column: str = RESCUED) -> Column:
     return F.from_json(column, "map<string,string>")
 
 
+def _is_direct(field: T.StructField) -> bool:
+    """Whether a flat object can fill the column: every scalar fits a string, and every number a double."""
+    return is_plain_key(member_key(field)) and field.dataType in (T.StringType(), T.DoubleType())
+
+
 def _typed(value: Column, data_type: T.DataType, nested_as_text: bool) -> Column:
     text = value_text(value)
     if isinstance(data_type, T.StringType):

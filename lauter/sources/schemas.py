@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from lauter.functions.flat_json import is_flat_object
+from lauter.functions.flat_json import is_flat_object, is_plain_key
 from lauter.functions.json_text import object_members
 from lauter.operators.lineage import DELIVERY_COLUMNS
 from lauter.sources.records import MEMBERS, member_key
@@ -52,9 +52,10 @@ def infer_schema(objects: DataFrame, known: StructType | None = None, max_column
 
 def infer_line_schema(lines: DataFrame, known: StructType | None = None, max_columns: int = MAX_COLUMNS) -> StructType:
     """:func:`infer_schema` for lines that are not parsed yet. Those that are no JSON object are passed over."""
-    text = F.col("payload")
-    keys = F.when(is_flat_object(text), F.json_object_keys(text))
-    return _widen_by_keys(lines, F.coalesce(keys, F.map_keys(object_members(text))), known or StructType(), max_columns)
+    known, text = known or StructType(), F.col("payload")
+    has_nothing_new = is_flat_object(text, [key for key in map(member_key, known) if is_plain_key(key)])
+    keys = F.when(is_flat_object(text), F.json_object_keys(text)).otherwise(F.map_keys(object_members(text)))
+    return _widen_by_keys(lines.where(~has_nothing_new), keys, known, max_columns)
 
 
 class StoredSchema:

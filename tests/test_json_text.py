@@ -90,11 +90,12 @@ def test_flat_objects_are_read_like_all_others():
         rescued = model.compact({key: model.as_text(members[key]) for key in left_over}) if left_over else None
         return text, record is not None, *model.texts(members, "a", "b", "d"), number, rescued
 
-    parsed = with_fields(lines, StructType.fromDDL("a string, b string, d string, c double"))
+    schema = StructType.fromDDL("a string, b string, d string, c double")
     valid = lines.where(json_text.is_json_object("payload"))
-    short_cut = lines.where(flat_json.flat_object(F.col("payload"), ["a", "b", "d"], ["c"]).isNotNull())
+    short_cut = lines.where(flat_json.is_flat_object(F.col("payload"), schema.names, number_keys=["c"]))
 
-    assert sorted(tuples(parsed)) == [expected(text) for text in texts]
+    assert sorted(tuples(with_fields(lines, schema))) == [expected(text) for text in texts]
+    assert sorted(tuples(with_fields(lines, schema, rescue=False))) == [expected(text)[:-1] for text in texts]
     assert sorted(tuples(valid)) == [(text,) for text in texts if model.parse(text, dict) is not None]
     assert set(zip(whole)) < set(tuples(short_cut))
 
@@ -125,6 +126,13 @@ def test_a_long_text_full_of_escapes_is_read_whole():
     assert read_members([text, text[:-2]]) == {text: expected_members(text), text[:-2]: None}
 
 
+def test_a_flat_object_of_any_length_is_read_whole():
+    record = {"notes": '"\\\n' * 100_000, **{f"k{number}": number for number in range(20_000)}}
+    lines = frame("payload string", [(json.dumps(record),)])
+    parsed = with_fields(lines, StructType.fromDDL("notes string, k19999 string"), rescue=False)
+    assert tuples(parsed.select("notes", "k19999")) == [(record["notes"], "19999")]
+
+
 def test_members_are_written_back_with_their_types_or_as_strings():
     members = json_text.object_members(F.lit('{"b": [1.0, "]"], "[a]": "[\\"x\\"]", "c": 2.50, "d": null}'))
     filled = F.map_filter(members, lambda _, value: value.isNotNull())

@@ -14,7 +14,7 @@ from lauter.sources import rest
 from lauter.sources.archive import restore_line_files
 from lauter.sources.json_files import read_json_arrays, read_json_lines, read_lines
 from lauter.sources.paged import RecordedService, read_feed
-from lauter.sources.records import line_objects, to_columns
+from lauter.sources.records import line_objects, parse_lines, to_columns
 from lauter.sources.schemas import infer_schema
 from lauter.sources.streams import read_stream
 from lauter.streaming.sinks import append_stream
@@ -75,6 +75,13 @@ def test_members_that_do_not_fit_are_rescued():
     )
 
 
+@pytest.mark.parametrize("rescue", [True, False])
+def test_flat_lines_fill_columns_of_any_type(rescue):
+    lines = frame("payload string", [('{"name":"a"}',), ('{"name":"b","n":1,"Ok":true}',)])
+    typed = parse_lines(lines, StructType.fromDDL("name string, n int, Ok boolean"), rescue)
+    assert_rows(typed.select("name", "n", "Ok"), [("a", None, None), ("b", 1, True)])
+
+
 def test_keys_beyond_the_widest_schema_are_rescued():
     records = objects({"id": 1, "k1": 1}, {"id": 2, "k2": 2})
     typed = to_columns(records, infer_schema(records, max_columns=2), rescue=True)

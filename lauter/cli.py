@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import argparse
 import logging
-import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lauter.discovery import find_queries
 from lauter.feed import FEED_PAGES
 from lauter.layers.bronze import follow_bronze
 from lauter.layers.daily import run_daily_load
@@ -33,6 +33,9 @@ Arguments = argparse.Namespace
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
+    if arguments.run is _queries:
+        _queries()
+        return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("lauter").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(arguments.master)
@@ -76,8 +79,9 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", help="a bundled job, or a path that ends in .json")
     job.add_argument("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="fills ${NAME}")
 
+    command("queries", _queries, uses_lake=False)
     query = command("query", _query, uses_lake=False)
-    query.add_argument("name", help="its package and name, such as quality.column_profile")
+    query.add_argument("name", choices=find_queries(), metavar="name", help="such as quality.column_profile")
     query.add_argument("archive", help="the folder of the archived tables")
     query.add_argument("--output", help="a new folder for the whole result as Parquet; without it, show the first rows")
     return parser
@@ -156,10 +160,15 @@ def _job(spark: SparkSession, arguments: Arguments) -> None:
     run_job(_lake(spark, arguments), arguments.name, dict(arguments.set))
 
 
+def _queries() -> None:
+    """List the queries that run on an archive, and what each returns."""
+    for name, query in find_queries().items():
+        print(f"{name}\n    {query.__doc__}")
+
+
 def _query(spark: SparkSession, arguments: Arguments) -> None:
     """Run a report or a replayed load on an archive."""
-    package, _, name = arguments.name.partition(".")
-    result = pkgutil.resolve_name(f"lauter.{package}.queries:{name}")(spark, arguments.archive)
+    result = find_queries()[arguments.name](spark, arguments.archive)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

@@ -13,7 +13,7 @@ from lauter.operators.lineage import add_audit_columns
 from lauter.sources.archive import Archive, restore_body_files
 from lauter.sources.json_files import read_json_arrays, read_json_lines
 from lauter.sources.paged import RecordedService, read_feed
-from lauter.sources.records import array_objects, parse_lines, rescued_members, to_columns
+from lauter.sources.records import explode_objects, item_objects, parse_lines, rescued_members, to_columns, with_items
 from lauter.storage import scratch_folder
 from lauter.tables.lake import Lake
 from lauter.tables.layout import Layout
@@ -60,9 +60,10 @@ def json_array_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def url_check_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first twenty records with their website address before and after cleaning, for a check by eye."""
-    records = to_columns(array_objects(_good_bodies(Archive(spark, sf_dir))), Layout.load(spark, "feed").schema)
     place = ["response_id", "item_no"]
-    return preview(add_clean_url(records.select(*place, "name", "website_url")), place)
+    items = explode_objects(with_items(_good_bodies(Archive(spark, sf_dir))).drop("body"))
+    records = to_columns(item_objects(preview(items, place)), Layout.load(spark, "feed").schema)
+    return add_clean_url(records.select(*place, "name", "website_url"))
 
 
 def rescue_unfit_fields(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -60,7 +60,11 @@ def explode_objects(arrays: DataFrame) -> DataFrame:
 
 def array_objects(documents: DataFrame) -> DataFrame:
     """One row, with ``item_no`` and ``_members``, per object in those values of ``body`` that are JSON arrays."""
-    items = explode_objects(with_items(documents).drop("body"))
+    return item_objects(explode_objects(with_items(documents).drop("body")))
+
+
+def item_objects(items: DataFrame) -> DataFrame:
+    """The rows of :func:`explode_objects` with ``_members`` in the place of ``item``."""
     return with_computed_once(items, MEMBERS, item_members("item")).drop("item")
 
 

@@ -7,10 +7,9 @@ from datetime import date
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from lauter.feed import RESCUED, VERSION_ORDER
-from lauter.functions.columns import Names
+from lauter.feed import RESCUED, VERSION_KEY
 from lauter.functions.json_text import member_text, members_as_json
-from lauter.operators.dedup import latest_per_key
+from lauter.history.versions import current_versions
 from lauter.operators.filters import before_day
 from lauter.sources.records import MEMBERS, with_members
 from lauter.tables.table import Table
@@ -29,14 +28,16 @@ def compact(table: Table, file_bytes: int = TARGET_FILE_BYTES) -> list[str]:
     return sorted(file_counts)
 
 
-def expire_versions(history: Table, cutoff: date, key: Names = "id", order_by: Names = VERSION_ORDER) -> None:
-    """Remove the versions that were superseded before ``cutoff`` (UTC). Every key keeps its last version.
+def expire_versions(history: Table, cutoff: date) -> None:
+    """Remove the versions that were superseded before ``cutoff`` (UTC). Every id keeps its last version.
 
-    What remains is everything loaded since the cutoff and the one version that was current at the cutoff.
+    What remains is everything loaded since the cutoff and the one version that was current at the cutoff. Only
+    keys are shuffled to find that version; the rows themselves stay in their buckets.
     """
     versions = history.read()
     is_old = before_day("ingestion_time", cutoff)
-    history.rewrite(versions.where(~is_old).unionByName(latest_per_key(versions.where(is_old), key, order_by)))
+    standing = current_versions(versions.where(is_old), ["row_hash"]).withColumn("_was_current", F.lit(True))
+    history.rewrite(versions.join(standing, list(VERSION_KEY), "left").where(~is_old | F.col("_was_current")))
 
 
 def promote_rescued(table: Table, column: StructField, pattern: str) -> None:

@@ -55,6 +55,14 @@ def test_a_backlog_is_loaded_in_batches(spark, tmp_path):
     assert silver.select("ingestion_time").distinct().count() == 2
 
 
+def test_every_query_is_listed_with_what_it_returns(capsys):
+    main(["queries"])
+    lines = capsys.readouterr().out.splitlines()
+    described = dict(zip(lines[::2], lines[1::2], strict=True))
+    assert "most frequent value" in described["quality.column_profile"]
+    assert all(description.endswith(".") for description in described.values())
+
+
 def test_a_query_is_written_whole(spark, tmp_path, awkward_archive):
     main(["query", "quality.column_profile", awkward_archive, "--output", str(tmp_path / "profile")])
     assert spark.read.parquet(str(tmp_path / "profile")).count() == 16

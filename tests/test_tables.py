@@ -213,6 +213,17 @@ def test_expiry_keeps_what_was_current_at_the_cutoff_and_can_be_repeated(lake):
         assert_rows(table.read(), rows[1:])
 
 
+def test_expiry_shuffles_only_keys(lake):
+    columns = "id string, row_hash string, ingestion_time timestamp, source_file string, name string"
+    table = lake.table("history").create(layout(columns, bucket_by=["id", "row_hash"]))
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}), mock.patch.object(table, "rewrite") as rewrite:
+        expire_versions(table, date(2025, 10, 1))
+        plan = physical_plan(rewrite.call_args.args[0].repartition(2, "id", "row_hash"))
+    above_the_rows, _, key_scan = plan.split("FileScan")
+    assert "Exchange" not in above_the_rows
+    assert "name" not in key_scan
+
+
 def test_promotion_keeps_the_other_members_and_can_be_repeated(lake):
     before = ['{"founded":"1990"}', '{"z":1.50,"founded":1875,"a":"x"}', '{"founded": "c. 1990"}', None]
     after = [(None, 1990), ('{"z":1.50,"a":"x"}', 1875), ('{"founded": "c. 1990"}', None), (None, None)]

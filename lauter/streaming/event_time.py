@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lauter.feed import LATE_AFTER_DAYS
 from lauter.functions.columns import Names, as_names
 from lauter.functions.times import utc_date
-from lauter.session import using_settings
+from lauter.session import using_defaults
 from lauter.streaming.sinks import append_stream, drain, log_layout, upsert_stream
 from lauter.tables.keyed import KeyedTable
 from lauter.tables.merge import append_once
@@ -58,7 +58,7 @@ def first_per_day(records: DataFrame, keys: Names, table: Table, allowed: timede
     )
     new = sightings.where("is_new").select(*keys, utc_date("window.start").alias("fetch_date"), "record_id")
     table.create(log_layout(new))
-    with using_settings(records.sparkSession, _STATE_ON_DISK):
+    with using_defaults(records.sparkSession, _STATE_ON_DISK):
         drain(new, table, "first_per_day", lambda batch, load_id: append_once(table, batch, load_id), "update")
 
 

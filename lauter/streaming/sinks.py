@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from lauter.functions.columns import Names, as_names
-from lauter.session import SHUFFLE_PARTITIONS, shuffle_partitions, using_settings
+from lauter.session import SHUFFLE_PARTITIONS, shuffle_partitions, using_defaults
 from lauter.tables.keyed import KeyedTable
 from lauter.tables.layout import Layout
 from lauter.tables.merge import LOAD_ID, append_once, insert_unseen, merge_insert
@@ -30,7 +30,7 @@ def drain(
         .option("checkpointLocation", table.progress_folder(name))
         .trigger(availableNow=True)
     )
-    with using_settings(stream.sparkSession, {SHUFFLE_PARTITIONS: str(shuffle_partitions(stream.sparkSession))}):
+    with using_defaults(stream.sparkSession, {SHUFFLE_PARTITIONS: str(shuffle_partitions(stream.sparkSession))}):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -112,6 +112,7 @@ def test_skew_proof_joins_equal_plain_joins(how):
     rows, lookup = skewed_rows(), frame("key string, label int", [("hot", 1), ("a", 2), (None, 3)])
     expected = tuples(rows.join(lookup, "key", how))
     assert_rows(join_lookup(rows, lookup, "key", how, hot_key_rows=80), expected)
+    assert_rows(join_lookup(rows, lookup, "key", how, hot_key_rows=1, sized_by=lookup), expected)
     assert_rows(join_dimension(rows, lookup, "key", how), expected)
 
 

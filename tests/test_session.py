@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-from lauter.session import SHUFFLE_PARTITIONS, shuffle_partitions, using_settings
+from lauter.session import SHUFFLE_PARTITIONS, shuffle_partitions, using_defaults, using_settings
 
 
 def test_a_single_machine_without_a_setting_gets_one_partition_per_core(spark):
@@ -19,3 +19,10 @@ def test_settings_are_put_back_after_a_failure(spark):
         assert shuffle_partitions(spark) == 77
         raise OSError
     assert spark.conf.getAll == before
+
+
+def test_defaults_give_way_to_what_the_session_has_chosen(spark):
+    chosen = shuffle_partitions(spark)
+    with using_defaults(spark, {SHUFFLE_PARTITIONS: "77", "lauter.unset": "now set"}):
+        assert shuffle_partitions(spark) == chosen
+        assert spark.conf.get("lauter.unset") == "now set"

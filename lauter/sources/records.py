@@ -115,7 +115,8 @@ def with_fields(
     parsed = with_members(parsed, F.when(flat.isNull(), text))
     parsed = parsed.withColumn(IS_OBJECT, flat.isNotNull() | F.col(MEMBERS).isNotNull())
     either = {
-        field.name: F.coalesce(flat[key].cast(field.dataType), quoted(field.name)) for key, field in direct.items()
+        field.name: F.expr(f"coalesce(CAST({_FLAT}.`{key}` AS {field.dataType.simpleString()}), {quoted(field.name)})")
+        for key, field in direct.items()
     }
     return to_columns(parsed, schema, rescue, nested_as_text).withColumns(either).drop(_FLAT)
 

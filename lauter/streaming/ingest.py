@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from lauter.feed import RESCUED
 from lauter.operators.lineage import add_audit_columns
 from lauter.sources.json_files import follow_lines, read_lines
 from lauter.sources.records import member_key, parse_lines, rescued_members
@@ -38,7 +39,8 @@ def ingest_evolving(root: str, table: Table, options: Mapping[str, str] | None =
     """
     stored = schema_of(table)
     lines = add_audit_columns(follow_lines(table.spark, root, options))
-    table.create(log_layout(parse_lines(lines, stored.get_or_put(StructType))))
+    known = stored.get_or_put(StructType)
+    table.create(log_layout(lines.drop("payload")).with_fields([StructField(RESCUED, StringType()), *known]))
 
     def write(batch: DataFrame, load_id: str) -> None:
         schema = stored.put(infer_line_schema(batch, stored.get()))

@@ -24,7 +24,8 @@ class WordMemo:
         """A table of values, and the place in it of each of ``words``."""
         if len(self._words) > self._capacity:
             kept = np.argsort(-self._uses, kind="stable")[: self._capacity // 2]
-            self._words, self._values, self._uses = self._words.take(kept), self._values.take(kept), self._uses[kept] // 2
+            self._words, self._values = self._words.take(kept), self._values.take(kept)
+            self._uses = self._uses[kept] // 2
         n_known = len(self._words)
         # A dictionary lists words in the order of their first occurrence, so the known ones keep their places.
         encoded = pa.concat_arrays([self._words, words]).dictionary_encode()

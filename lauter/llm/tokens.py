@@ -29,7 +29,11 @@ ENCODER_SLAB_BYTES = 4 * 2**20
 # How a binary column holds token ids.
 ID_TYPE = np.dtype("<u4")
 
-_CHUNKS_PER_STRING = 128
+_CHUNKS_PER_STRING = 64
+
+_WORD_ENDS = " \n.,;:!?"
+_MAY_END_WORD = np.array([chr(byte) in _WORD_ENDS for byte in range(256)])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 def vocabulary_path(name: str) -> str:
@@ -40,13 +44,13 @@ def vocabulary_path(name: str) -> str:
 class TextEncoder:
     """Gives the ids that the ``tokenizers`` library gives for whole texts, without adding special tokens.
 
-    A byte-level tokenizer never merges a space with a visible character before it, so for such a tokenizer the texts
-    are cut there and only the distinct chunks are encoded. Any other is given the whole texts.
+    A byte-level tokenizer never merges across the end of a word, so for such a tokenizer the texts are cut there and
+    only the distinct chunks are encoded. Any other is given the whole texts.
     """
 
     def __init__(self, path: str) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._can_cut = _splits_before_spaces(json.loads(self._definition))
+        self._can_cut = _splits_after_words(json.loads(self._definition))
 
     def encode(self, column: pa.Array | pa.ChunkedArray, end_id: int | None = None) -> Ragged:
         """A row of ids per text, closed by ``end_id`` if there is one."""
@@ -134,21 +138,26 @@ def _ids_by_text(memo: WordMemo, chunks: pa.LargeBinaryArray, chunk_bounds: np.n
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """For each position of UTF-8 ``data`` and its end: is this a space after something that is surely no white space?"""
-    spaces = np.flatnonzero(data == SPACE)
+    """For each position of UTF-8 ``data`` and for its end, whether a word surely ends there.
+
+    It does where a space or line break follows a visible character, and where a stop follows an ASCII letter.
+    """
+    places = np.flatnonzero(_MAY_END_WORD[data])
     padded = np.concatenate([np.zeros(3, np.uint8), data])
-    third_last, second_last, last = (padded[spaces + offset] for offset in range(3))
+    third_last, second_last, last = (padded[places + offset] for offset in range(3))
     # White space beyond ASCII starts with the byte C2, or with one of E1 to E3.
     may_be_blank = (last >= 0x80) & ((second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3)))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = (last > SPACE) & ~may_be_blank
+    is_cut[places] = np.where(data[places] <= SPACE, (last > SPACE) & ~may_be_blank, _IS_LETTER[last])
     return is_cut
 
 
-def _splits_before_spaces(definition: dict) -> bool:
+def _splits_after_words(definition: dict) -> bool:
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     plain_added_tokens = all(
-        token["content"].isascii() and " " not in token["content"] and not (token["lstrip"] or token["rstrip"])
+        token["content"].isascii()
+        and set(token["content"]).isdisjoint(_WORD_ENDS)
+        and not (token["lstrip"] or token["rstrip"] or token["single_word"])
         for token in definition.get("added_tokens", [])
     )
     return (

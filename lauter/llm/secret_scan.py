@@ -13,8 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lauter.llm.joins import join_by_group
 from lauter.llm.texts import text_or_empty
-from lauter.operators.skew import join_lookup
 from lauter.storage import materialize
 
 
@@ -168,7 +168,7 @@ def _reported_spans(scanned: DataFrame, ownership: Ownership) -> DataFrame:
     widely_copied = (F.col("n_owners") >= ownership.example_owners) & (
         F.col("n_repositories") >= ownership.example_repositories
     )
-    judged = join_lookup(placed, holders, "digest", size="count").withColumns(
+    judged = join_by_group(placed, holders, "digest", size="count").withColumns(
         {
             "kind": F.lit([kind.name for kind in KINDS])[F.col("rank")],
             "base": F.lit([kind.base for kind in KINDS])[F.col("rank")],

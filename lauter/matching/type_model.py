@@ -4,19 +4,14 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.functions.text import folded_or_null
-from lauter.storage import cached
 
-# The model holds one weight per type and clue. It knows the most frequent of each, which bounds its size.
-_MAX_TYPES = 250
-_MAX_CLUES = 20_000
-
-# Rarer clues are proper names, which say nothing about other listings.
-_LEAST_CLUE_LISTINGS = 5
+# Clues are hashed, so every word counts and the model has this many weights per type whatever the data.
+_HASHED_CLUES = 2**14
 
 _OPTIONAL_FIELDS = ("address_1", "latitude", "phone", "website_url")
 
@@ -27,20 +22,20 @@ def known_type() -> Column:
 
 
 def train_type_model(listings: DataFrame) -> PipelineModel | None:
-    """Fit naive Bayes, which needs no iterations, to the listings of known type. None if there are none."""
+    """Fit naive Bayes, which needs no iterations, to the listings of known type. None if there are none.
+
+    The complement form weighs a clue by how rare it is in all other types, so a type with few listings can win too.
+    """
     examples = listings.select(known_type().alias("type"), _clues().alias("clues")).where("type IS NOT NULL")
-    counts = dict(examples.groupBy("type").count().orderBy(F.desc("count"), "type").limit(_MAX_TYPES).collect())
-    if not counts:
+    if examples.isEmpty():
         return None
-    types = sorted(counts)
-    least_listings = min(_LEAST_CLUE_LISTINGS, sum(counts.values()))
-    with cached(examples.where(F.col("type").isin(types))) as examples:
-        stages = [
-            CountVectorizer(inputCol="clues", outputCol="features", vocabSize=_MAX_CLUES, minDF=least_listings),
-            NaiveBayes(),
-            IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types),
-        ]
-        return Pipeline(stages=stages).fit(StringIndexerModel.from_labels(types, "type", "label").transform(examples))
+    numbering = StringIndexer(inputCol="type", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
+    stages = [
+        HashingTF(inputCol="clues", outputCol="features", numFeatures=_HASHED_CLUES),
+        NaiveBayes(modelType="complement", smoothing=0.5),
+        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=numbering.labels),
+    ]
+    return Pipeline(stages=stages).fit(numbering.transform(examples))
 
 
 def predict_types(listings: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -53,5 +48,4 @@ def predict_types(listings: DataFrame, model: PipelineModel | None) -> DataFrame
 def _clues() -> Column:
     words = F.regexp_extract_all(F.lower(F.coalesce("name", F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     filled = [F.when(F.isnull(name), f"no {name}").otherwise(f"has {name}") for name in _OPTIONAL_FIELDS]
-    # One clue that all listings have keeps the vocabulary from ever being empty.
-    return F.array_union(words, F.array(F.lit("any listing"), *filled))
+    return F.array_union(words, F.array(*filled))

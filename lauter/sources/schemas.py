@@ -19,9 +19,6 @@ from lauter.operators.lineage import DELIVERY_COLUMNS
 from lauter.sources.records import MEMBERS, member_key
 from lauter.storage import DocumentLog
 
-# A feed that uses data as keys would add columns without end. Keys beyond this many go to ``_rescued_data``.
-MAX_COLUMNS = 2_000
-
 _RESERVED_NAMES = (*DELIVERY_COLUMNS, "line_id", "load_id", "row_hash")
 
 
@@ -45,17 +42,17 @@ def widen(schema: StructType, keys: Iterable[str]) -> StructType:
     return StructType(fields)
 
 
-def infer_schema(objects: DataFrame, known: StructType | None = None, max_columns: int = MAX_COLUMNS) -> StructType:
-    """``known`` widened by the top-level keys of all ``objects``; the most frequent ones if there are too many."""
-    return _widen_by_keys(objects, F.map_keys(MEMBERS), known or StructType(), max_columns)
+def infer_schema(objects: DataFrame, known: StructType | None = None) -> StructType:
+    """``known`` widened by the top-level keys of all ``objects``, however rare or many they are."""
+    return _widen_by_keys(objects, F.map_keys(MEMBERS), known or StructType())
 
 
-def infer_line_schema(lines: DataFrame, known: StructType | None = None, max_columns: int = MAX_COLUMNS) -> StructType:
+def infer_line_schema(lines: DataFrame, known: StructType | None = None) -> StructType:
     """:func:`infer_schema` for lines that are not parsed yet. Those that are no JSON object are passed over."""
     known, text = known or StructType(), F.col("payload")
     has_nothing_new = is_flat_object(text, [key for key in map(member_key, known) if is_plain_key(key)])
     keys = F.when(is_flat_object(text), F.json_object_keys(text)).otherwise(F.map_keys(object_members(text)))
-    return _widen_by_keys(lines.where(~has_nothing_new), keys, known, max_columns)
+    return _widen_by_keys(lines.where(~has_nothing_new), keys, known)
 
 
 class StoredSchema:
@@ -79,18 +76,10 @@ class StoredSchema:
         return self.put(make()) if stored is None else stored
 
 
-def _widen_by_keys(rows: DataFrame, keys: Column, known: StructType, max_columns: int) -> StructType:
-    # Most rows have the same keys, so rows are counted per list of keys before the lists are taken apart.
-    shapes = rows.groupBy(keys.alias("keys")).count()
-    new_keys = (
-        shapes.select(F.explode(F.array_distinct("keys")).alias("key"), "count")
-        .where(~F.col("key").isin([member_key(field) for field in known]))
-        .groupBy("key")
-        .agg(F.sum("count").alias("rows"))
-        .orderBy(F.desc("rows"), "key")
-        .limit(max(max_columns - len(known), 0))
-    )
-    return widen(known, [row.key for row in new_keys.collect()])
+def _widen_by_keys(rows: DataFrame, keys: Column, known: StructType) -> StructType:
+    # Most rows have the same keys, so the lists of keys are made distinct before they are taken apart.
+    shapes = rows.select(keys.alias("keys")).distinct()
+    return widen(known, [key for (key,) in shapes.select(F.explode("keys")).distinct().collect()])
 
 
 def _column_name(key: str) -> str:

@@ -4,32 +4,48 @@ from __future__ import annotations
 
 import sys
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from http import HTTPStatus
 from http.client import HTTPException
 from itertools import batched
 from urllib.error import HTTPError
+from urllib.parse import urlsplit
 from urllib.request import build_opener, install_opener, urlopen
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lauter.storage import materialize
 
 # Tasks get this module's code along with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Takes a URL and a timeout in seconds. Gives the status and the body, or None for both if no answer came.
+Transport = Callable[[str, float], tuple[int | None, bytes | None]]
+
+_SCHEMES = ("http", "https", "file")
 _RESPONSES = "run_id bigint, page int, http_status int, body string"
 _ARROW_RESPONSES = pa.schema({"run_id": pa.int64(), "page": pa.int32(), "http_status": pa.int32(), "body": pa.string()})
 
 
+def anonymous_get(url: str, timeout_seconds: float) -> tuple[int | None, bytes | None]:
+    """The usual transport. The body of an error is not kept."""
+    try:
+        with urlopen(url, timeout=timeout_seconds) as response:
+            return response.status or HTTPStatus.OK.value, response.read()
+    except HTTPError as error:
+        return error.code, None
+    except (OSError, HTTPException):
+        return None, None
+
+
 @dataclass(frozen=True)
 class Endpoint:
-    """Where and how to ask for pages: anonymous GET requests that are never retried.
+    """Where and how to ask for pages. Requests are never retried.
 
     ``url`` may hold ``{page}``, ``{feed_id}`` and ``{run_id}``.
     """
@@ -37,55 +53,52 @@ class Endpoint:
     url: str
     timeout_seconds: float = 100.0
     pause_seconds: float = 0.010
+    transport: Transport = anonymous_get
+
+    def __post_init__(self) -> None:
+        if urlsplit(self.url).scheme not in _SCHEMES:
+            raise ValueError(f"cannot fetch {self.url}; the scheme must be one of {', '.join(_SCHEMES)}")
 
-    def fetch(self, stretch: dict) -> pa.RecordBatch:
-        """Ask for the ``pages`` of one run in order, with a pause after each request."""
+    def fetch(self, run: dict, pages: range) -> pa.RecordBatch:
+        """Ask for the pages of one run in order, with a pause after each request."""
         responses = []
-        for page in stretch["pages"]:
-            status, body = self._request(self.url.format(page=page, **stretch))
-            responses.append({"run_id": stretch["run_id"], "page": page, "http_status": status, "body": body})
+        for page in pages:
+            status, body = self.transport(self.url.format(page=page, **run), self.timeout_seconds)
+            responses.append({"run_id": run["run_id"], "page": page, "http_status": status, "body": _as_text(body)})
             time.sleep(self.pause_seconds)
         return pa.RecordBatch.from_pylist(responses, _ARROW_RESPONSES)
 
-    def _request(self, url: str) -> tuple[int | None, str | None]:
-        """The status and body; both None if no answer came. The body of an error is not kept."""
-        try:
-            with urlopen(url, timeout=self.timeout_seconds) as response:
-                return response.status or HTTPStatus.OK.value, response.read().decode("utf-8-sig", errors="replace")
-        except HTTPError as error:
-            return error.code, None
-        except (OSError, HTTPException):
-            return None, None
-
 
 @dataclass(frozen=True)
 class RestService:
-    """A page service that cuts each run into stretches of pages and fetches the stretches in parallel.
+    """A page service that fetches different runs in parallel, and the pages of each run one after the other.
 
     At most ``tasks * connections`` requests are open at a time, so set these by what the endpoint tolerates and
     not by the size of the cluster.
     """
 
     endpoint: Endpoint
-    stretch_pages: int = 25
     tasks: int = 8
     connections: int = 4
 
     def responses(self, runs: DataFrame, pages: range) -> DataFrame:
-        stretches = [
-            F.sequence(F.lit(stretch[0]), F.lit(stretch[-1]), F.lit(pages.step))
-            for stretch in batched(pages, self.stretch_pages)
-        ]
-        work = runs.select("run_id", "feed_id", F.explode(F.array(*stretches)).alias("pages"))
-        endpoint, connections = self.endpoint, self.connections
+        fetch_run, connections = partial(self.endpoint.fetch, pages=pages), self.connections
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # Otherwise every thread builds an opener of its own, and each of them loads all certificates.
             install_opener(build_opener())
-            waiting = (stretch for batch in batches for stretch in batch.to_pylist())
+            waiting = (run for batch in batches for run in batch.to_pylist())
             with ThreadPoolExecutor(connections) as pool:
                 for group in batched(waiting, connections):
-                    yield from pool.map(endpoint.fetch, group)
+                    yield from pool.map(fetch_run, group)
 
         # A live feed answers differently every time, so later steps must all see this one set of answers.
-        return materialize(work.repartition(self.tasks, "run_id", "pages").mapInArrow(fetch, _RESPONSES))
+        return materialize(runs.select("run_id", "feed_id").repartition(self.tasks).mapInArrow(fetch, _RESPONSES))
+
+
+def _as_text(body: bytes | None) -> str | None:
+    """A body that is no UTF-8 is dropped whole, which fails its page, so that no altered record is ever landed."""
+    try:
+        return None if body is None else body.decode("utf-8-sig")
+    except UnicodeDecodeError:
+        return None

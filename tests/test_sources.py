@@ -3,6 +3,7 @@ from __future__ import annotations
 import json
 import time
 from datetime import date
+from itertools import pairwise
 from unittest import mock
 from urllib.error import HTTPError
 
@@ -13,9 +14,9 @@ from lauter import Layout
 from lauter.sources import rest
 from lauter.sources.archive import restore_line_files
 from lauter.sources.json_files import read_json_arrays, read_json_lines, read_lines
-from lauter.sources.paged import RecordedService, read_feed
+from lauter.sources.paged import RecordedService, fetch_pages, read_feed
 from lauter.sources.records import line_objects, parse_lines, to_columns
-from lauter.sources.schemas import infer_schema
+from lauter.sources.schemas import infer_line_schema, infer_schema
 from lauter.sources.streams import read_stream
 from lauter.streaming.sinks import append_stream
 from tests.support.frames import assert_rows, frame, physical_plan
@@ -82,10 +83,10 @@ def test_flat_lines_fill_columns_of_any_type(rescue):
     assert_rows(typed.select("name", "n", "Ok"), [("a", None, None), ("b", 1, True)])
 
 
-def test_keys_beyond_the_widest_schema_are_rescued():
-    records = objects({"id": 1, "k1": 1}, {"id": 2, "k2": 2})
-    typed = to_columns(records, infer_schema(records, max_columns=2), rescue=True)
-    assert_rows(typed, [("1", "1", None), ("2", None, '{"k2":"2"}')])
+def test_every_key_gets_a_column_however_many_and_rare_they_are():
+    wide = {f"k{number}": 1 for number in range(2_100)}
+    lines = frame("payload string", [(json.dumps(record),) for record in (wide, wide, {"county": "Fen"})])
+    assert {*infer_schema(line_objects(lines)).names} == {*infer_line_schema(lines).names} == {*wide, "county"}
 
 
 def test_a_line_is_parsed_once_however_its_fields_are_filtered(spark, tmp_path):
@@ -115,7 +116,7 @@ def test_the_page_range_is_a_parameter():
 def test_a_live_service_takes_the_place_of_the_recorded_one(tmp_path):
     for name, body in {"7-1": '[{"id":"a"}]', "7-2": "[]", "7-4": '[{"id":"b"}]', "8-1": "busy"}.items():
         (tmp_path / name).write_text(body)
-    service = rest.RestService(rest.Endpoint(tmp_path.as_uri() + "/{feed_id}-{page}"), stretch_pages=3, tasks=2)
+    service = rest.RestService(rest.Endpoint(tmp_path.as_uri() + "/{feed_id}-{page}"), tasks=2)
     runs = frame("run_id long, feed_id long", [(1, 7), (2, 8)])
     records = read_feed(service, runs, StructType.fromDDL("id string"), range(1, 6))
     assert_rows(records, [(1, 1, 1, "a"), (1, 4, 1, "b")])
@@ -125,7 +126,27 @@ def test_requests_are_paced_have_a_timeout_and_are_not_retried():
     failures = [HTTPError("", 503, "busy", None, None), TimeoutError()]
     endpoint = rest.Endpoint("https://feed.invalid/?page={page}")
     with mock.patch.object(rest, "urlopen", side_effect=failures) as urlopen, mock.patch.object(time, "sleep") as sleep:
-        answers = endpoint.fetch({"run_id": 1, "feed_id": 1, "pages": [1, 2]})
+        answers = endpoint.fetch({"run_id": 1, "feed_id": 1}, range(1, 3))
     assert answers["http_status"].to_pylist() == [503, None]
     assert urlopen.call_args_list == [mock.call(f"https://feed.invalid/?page={page}", timeout=100) for page in (1, 2)]
     assert sleep.call_args_list == [mock.call(0.010)] * 2
+
+
+def test_all_requests_of_a_run_are_at_least_ten_milliseconds_apart():
+    endpoint = rest.Endpoint("https://feed.invalid/{page}", transport=lambda *_: (200, b"%d" % time.monotonic_ns()))
+    answers = rest.RestService(endpoint).responses(frame("run_id long, feed_id long", [(1, 1), (2, 1)]), range(1, 61))
+    for run_id in (1, 2):
+        times = [int(row.body) for row in answers.where(f"run_id = {run_id}").sort("page").collect()]
+        assert len(times) == 60
+        assert min(later - earlier for earlier, later in pairwise(times)) >= 10_000_000
+
+
+def test_a_scheme_that_cannot_be_fetched_is_refused():
+    with pytest.raises(ValueError, match="scheme"):
+        rest.Endpoint("hdfs://mirror/{page}.json")
+
+
+def test_a_page_that_is_no_utf8_fails():
+    endpoint = rest.Endpoint("https://feed.invalid/{page}", transport=lambda *_: (200, b'[{"id":"\xff"}]'))
+    pages = fetch_pages(rest.RestService(endpoint), frame("run_id long, feed_id long", [(1, 1)]), range(1, 2))
+    assert_rows(pages, [(1, 1, None)])

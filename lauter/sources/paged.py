@@ -36,11 +36,11 @@ class RecordedService:
         is_wanted = (page >= pages.start) & (page < pages.stop) & ((page - pages.start) % pages.step == 0)
         wanted = self.recorded.where(is_wanted).select("run_id", "page", "http_status", "body", "response_id")
         latest = latest_per_key(wanted, ["run_id", "page"], "response_id").drop("response_id")
-        # Unknown runs are sorted out among the page numbers alone, so that the bodies are shuffled only once.
-        known = wanted.select("run_id", "page").distinct().join(runs, "run_id", "left_semi")
+        # Listing the pages of each run gives the join the key that the bodies were just shuffled by.
+        asked = runs.select("run_id", F.explode(F.expr(f"array({', '.join(map(str, pages))})")).alias("page"))
         # Bodies compress so well that sizing tasks by shuffled bytes would leave too few of them to do the parsing.
-        known = known.repartition(shuffle_partitions(runs.sparkSession), "run_id", "page")
-        return latest.join(known.hint("merge"), ["run_id", "page"])
+        asked = asked.repartition(shuffle_partitions(runs.sparkSession), "run_id", "page")
+        return latest.join(asked.hint("merge"), ["run_id", "page"], "left_semi")
 
 
 def fetch_pages(service: PageService, runs: DataFrame, pages: range = FEED_PAGES) -> DataFrame:

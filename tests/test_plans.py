@@ -55,9 +55,10 @@ def test_a_preview_does_not_sort_the_table(plan_of):
     assert "TakeOrderedAndProject" in plan_of(sources.url_check_preview)
 
 
-def test_response_bodies_are_shuffled_once(plan_of):
-    bodies, _ = plan_of(sources.paged_source_read).split("FileScan", 1)
-    assert bodies.count("Exchange") == 1
+def test_responses_are_scanned_once_and_shuffled_once(plan_of):
+    above_the_responses, _, scan_of_the_runs = plan_of(sources.paged_source_read).split("FileScan")
+    assert above_the_responses.count("Exchange") == 1
+    assert "ReadSchema: struct<run_id:bigint>" in scan_of_the_runs
 
 
 def test_reading_bronze_shuffles_nothing(plan_of):

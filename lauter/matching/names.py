@@ -1,12 +1,7 @@
 """Listings in one town whose names are at most two edits apart, found exactly without comparing all pairs.
 
-Two names that close become equal once at most two characters are deleted from each (Bocek et al., "Fast Similarity
-Search in Large Dictionaries", 2007). What is left is a *signature*, and only names that share one are compared.
-
-Trying every two positions would give a long name millions of signatures. But the characters to delete are the first
-and the last in which the two names differ, and those stand at *forks*: places up to which a name, read from its
-start or from its end, agrees with another name of its town and then parts from it. A name has only a handful of
-forks, however long it is and however many words it shares with others.
+Cut a name into three segments, and two edits leave at least one of them intact, close to where it was (Li, Deng, Wang
+and Feng, "Pass-Join", 2011). So a name is compared only with those in which one of its segments stands at such a place.
 """
 
 from __future__ import annotations
@@ -16,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lauter.functions.text import folded_or_null
 from lauter.operators.filters import require_columns
-from lauter.operators.skew import join_lookup
+from lauter.operators.skew import join_dimension, join_lookup
 from lauter.session import shuffle_partitions
 from lauter.storage import materialize
 
@@ -24,8 +19,17 @@ MAX_EDITS = 2
 
 _NAME_KEY = ("state", "city", "name")
 
-# Listings with one name are paired in tiles of this many, so that a very common name keeps many tasks busy.
-_TILE_LISTINGS = 256
+# Where a name looks for the segments of one that is shorter by 0, 1 or 2: (shorter by, segment, shift). If only the
+# middle segment is intact, there is one edit on either side of it.
+_PROBES = [
+    (shorter_by, segment, shift)
+    for shorter_by in range(MAX_EDITS + 1)
+    for segment, shifts in enumerate([[0], range(shorter_by - 1, 2), [shorter_by]])
+    for shift in shifts
+]
+
+# A common segment, like a common name, is paired in tiles of this many rows, so that it keeps many tasks busy.
+_TILE_ROWS = 256
 
 
 def similar_names(listings: DataFrame) -> DataFrame:
@@ -42,77 +46,52 @@ def similar_names(listings: DataFrame) -> DataFrame:
 
 def _close_names(names: DataFrame) -> DataFrame:
     """The pairs of different names that are close: ``a`` and ``b``, each an id and a size, and ``edit_distance``."""
-    # A name turns into many rows, so the size of the names says little about the tasks that they need.
-    spread = names.repartition(shuffle_partitions(names.sparkSession), "id")
-    signatures = _signatures(spread.join(_forks(spread).hint("merge"), "id"))
-    pairs = (
-        signatures.toDF("a_id", "signature")
-        .join(signatures.toDF("b_id", "signature").hint("merge"), "signature")
-        .where("a_id < b_id")
-        .select("a_id", "b_id")
-        .distinct()
-    )
-    for end in ("a", "b"):
-        pairs = pairs.join(names.select(F.col("id").alias(f"{end}_id"), F.struct("*").alias(end)), f"{end}_id")
-    compared = pairs.where("a.state = b.state AND a.city = b.city").select(
-        *[F.struct(f"{end}.id", f"{end}.size").alias(end) for end in ("a", "b")],
-        F.levenshtein("a.name", "b.name", MAX_EDITS).alias("edit_distance"),
+    sides = {"a": _segments(names, [(0, segment, 0) for segment in range(3)]), "b": _segments(names, _PROBES)}
+    both = sides["a"].withColumn("is_a", F.lit(True)).union(sides["b"].withColumn("is_a", F.lit(False)))
+    tiles = both.groupBy("segment").agg(
+        _tiles(F.count_if("is_a")).alias("a_tiles"), _tiles(F.count_if(~F.col("is_a"))).alias("b_tiles")
     )
-    return compared.where("edit_distance > 0")
-
-
-def _forks(names: DataFrame) -> DataFrame:
-    """Per ``id``: the positions, from 1, of the characters at its forks from the start and from the end."""
-    from_end, depth = F.col("from_end"), F.col("depth")
-    steps = (
-        names.withColumn("from_end", F.explode(F.lit([False, True])))
-        .withColumns({"text": F.when(from_end, F.reverse("name")).otherwise(F.col("name")), "length": F.length("name")})
-        .withColumn("depth", F.explode(F.sequence(F.lit(0), "length")))
-        .select(
-            "id",
-            "from_end",
-            F.when(from_end, F.col("length") - depth).otherwise(depth + 1).alias("position"),
-            F.xxhash64("state", "city", from_end, F.left("text", depth)).alias("stem"),
-            F.xxhash64(F.substr("text", depth + 1, F.lit(1))).alias("sequel"),
+    crowded = materialize(tiles.where("a_tiles * b_tiles > 1"))
+
+    def tiled(end: str, other: str) -> DataFrame:
+        """Each row lies in one tile of its own side, and is repeated for every tile of the other."""
+        sized = join_dimension(sides[end], crowded, "segment", "left").fillna(1, ["a_tiles", "b_tiles"])
+        return sized.select(
+            "segment",
+            F.pmod(F.xxhash64("id"), f"{end}_tiles").alias(f"{end}_tile"),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1)).alias(f"{other}_tile"),
+            F.struct("id", "size", *_NAME_KEY, F.length("name").alias("length")).alias(end),
         )
-    )
-    stems = steps.groupBy("stem").agg(F.count("*").alias("size"), (F.min("sequel") < F.max("sequel")).alias("is_fork"))
-    return (
-        join_lookup(steps, materialize(stems.where("is_fork")), "stem", "left_semi", size="size")
-        .groupBy("id")
-        .agg(
-            F.collect_list(F.when(~from_end, F.col("position"))).alias("start_forks"),
-            F.collect_list(F.when(from_end, F.col("position"))).alias("end_forks"),
-        )
-    )
 
+    pairs = tiled("a", "b").join(tiled("b", "a").hint("merge"), ["segment", "a_tile", "b_tile"])
+    distance = F.levenshtein("a.name", "b.name", MAX_EDITS)
+    in_order = F.expr("a.state = b.state AND a.city = b.city AND (a.length < b.length OR a.id < b.id)")
+    ends = [F.struct(f"{end}.id", f"{end}.size").alias(end) for end in ("a", "b")]
+    return pairs.where(in_order & (distance > 0)).select(*ends, distance.alias("edit_distance")).distinct()
 
-def _signatures(forked: DataFrame) -> DataFrame:
-    """``id`` and the hash of each way to delete up to two characters. A position outside the name deletes nothing."""
-    first, second = F.col("first"), F.col("second")
-    # Two characters that were inserted side by side may repeat what follows them, and then end at no fork.
-    second_choices = F.array_union("end_forks", F.array(F.length("name") + 1, F.when(first > 0, first + 1)))
-    between = F.substr("name", first + 1, second - first - 1)
-    rest = F.concat(F.left("name", first - 1), between, F.substr("name", second + 1))
-    return (
-        forked.withColumn("first", F.explode(F.array_append("start_forks", 0)))
-        .withColumn("second", F.explode(second_choices))
-        .where(first < second)
-        .select("id", F.xxhash64("state", "city", rest))
-    )
 
+def _segments(names: DataFrame, places: list[tuple[int, int, int]]) -> DataFrame:
+    """Each name once for each of ``places``, with a hash of the ``segment`` that it has there."""
+    listed = ", ".join(f"struct{place}" for place in places)
+    placed = names.selectExpr("*", f"inline(array({listed})) AS (shorter_by, number, shift)")
+    length, number = F.length("name") - F.col("shorter_by"), F.col("number")
+    start, end = (F.floor(length * edge / 3).cast("int") for edge in (number, number + 1))
+    text = F.substr("name", start + F.col("shift") + 1, end - start)
+    segment = F.xxhash64("state", "city", length, number, text)
+    return placed.where(length > 0).select(*names.columns, segment.alias("segment"))
 
-def _listing_pairs(name_pairs: DataFrame, namesakes: DataFrame) -> DataFrame:
-    """Turn pairs of names into pairs of listings. A name that is not among ``namesakes`` has one listing, its id."""
 
-    def tiles(size: str) -> Column:
-        return F.ceil(F.col(size) / _TILE_LISTINGS)
+def _tiles(rows: Column) -> Column:
+    return F.ceil(rows / _TILE_ROWS)
 
-    tiled = namesakes.select("id", F.pmod(F.xxhash64("listing_id"), tiles("size")), "listing_id")
+
+def _listing_pairs(name_pairs: DataFrame, namesakes: DataFrame) -> DataFrame:
+    """Turn pairs of names into pairs of listings. A name that is not among ``namesakes`` has one listing, its id."""
+    tiled = namesakes.select("id", F.pmod(F.xxhash64("listing_id"), _tiles(F.col("size"))), "listing_id")
     pairs = name_pairs
     for end in ("a", "b"):
         pairs = (
-            pairs.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles(f"{end}.size") - 1)))
+            pairs.withColumn("tile", F.explode(F.sequence(F.lit(0), _tiles(F.col(f"{end}.size")) - 1)))
             .withColumn("name_id", F.col(f"{end}.id"))
             .repartition(shuffle_partitions(pairs.sparkSession), "name_id", "tile")
             .join(tiled.toDF("name_id", "tile", f"{end}_id"), ["name_id", "tile"], "left")

@@ -1,67 +1,32 @@
-"""Bronze: the records of the feed as they came, one JSON object per line, in one folder per local day.
+"""Bronze: the records of the feed exactly as they came, one JSON object per line.
 
-All feeds of a day share that day's files, as a folder per feed would mean millions of tiny files. Each line starts
-with a *tag*, a ``_run`` member that names its landing, feed and run, followed by the record's own members.
+    year=/month=/day=/feed_id=/   the latest successful run of that feed on that local day
+    _runs/                        a table of the runs that were landed, so that an older one never wins
+    _incoming/                    where a landing writes before its folders are moved into place
+    _replaced/                    the folders that a rerun took the place of, kept for audits
 
-A landing writes its lines, notes in a ledger which earlier runs they replace, and then records that it is complete.
-Readers keep the lines of complete landings that were not replaced. So a rerun replaces its own feed and day in one
-step without touching any file, and the lines of a landing that broke off are never seen.
+Spark's readers skip the folders that start with an underscore, so ``spark.read.json(root)`` reads what is in force.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.feed import FEED_PAGES, FEED_TIME_ZONE, FOLDER_COLUMNS
 from lauter.functions.json_text import item_json
 from lauter.operators.cleaning import add_folder_date
 from lauter.operators.dedup import latest_per_key
-from lauter.operators.skew import cluster_by, join_dimension
+from lauter.session import shuffle_partitions
 from lauter.sources.json_files import follow_lines, read_lines
 from lauter.sources.paged import PageService, fetch_pages
 from lauter.sources.records import ITEMS, explode_objects
-from lauter.storage import DocumentLog, is_folder, make_folder, materialize, unique_name
+from lauter.storage import Folder, materialize, own_commit_folder, unique_name
 
-_FEED_DAY = ("feed_id", *FOLDER_COLUMNS)
-_TAG = r'^\{"_run":"(landing_[0-9a-f]+/-?[0-9]+/-?[0-9]+)",?'
-
-
-class Ledger:
-    """The runs that were landed under a bronze root. Spark's readers skip its folder, as it starts with ``_``."""
-
-    _SCHEMA = """
-        feed_id long, year string, month string, day string, started_at timestamp, run_id long,
-        landing string, tag string, replaces string
-    """
-
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self._spark = spark
-        self._folder = f"{root}/_ledger/runs"
-        self._complete = DocumentLog(spark, f"{root}/_ledger/complete")
-
-    @property
-    def exists(self) -> bool:
-        return is_folder(self._spark, self._folder)
-
-    def create(self) -> Ledger:
-        make_folder(self._spark, self._folder)
-        return self
-
-    def landings(self) -> list[str]:
-        """The names of the complete landings."""
-        return (self._complete.latest() or {}).get("landings", [])
-
-    def runs(self) -> DataFrame:
-        """Each landed run with its ``tag``, and the tag of the run that it ``replaces``, if any."""
-        runs = self._spark.read.schema(self._SCHEMA).parquet(self._folder)
-        return runs.where(F.col("landing").isin(self.landings()))
-
-    def complete(self, landing: str, runs: DataFrame) -> None:
-        runs.write.mode("append").parquet(self._folder)
-        self._complete.add({"landings": [*self.landings(), landing]})
+_FEED_DAY = (*FOLDER_COLUMNS, "feed_id")
+_RUNS = "year string, month string, day string, feed_id bigint, started_at timestamp, run_id bigint"
 
 
 def land_feed(
@@ -70,58 +35,62 @@ def land_feed(
     """Fetch the pages of ``runs`` and land, per feed and local day, the latest run in which no page failed.
 
     Returns ``run_id`` and ``page`` of the pages that failed. Runs may be offered again and in any order: one that is
-    not newer than the landed run writes nothing. Do not follow the folder with a stream while a landing is under way.
+    not newer than the landed run writes nothing, and a newer one replaces it even if it has no records. A landing
+    that broke off never shows part of a run, and is completed by repeating it.
     """
-    ledger, landing = Ledger(runs.sparkSession, root).create(), unique_name("landing")
+    spark, landing = runs.sparkSession, unique_name("landing")
+    bronze = Folder(spark, root)
+    bronze.make("_runs")
     fetched = materialize(fetch_pages(service, runs, pages).withColumn("failed", F.col(ITEMS).isNull()))
     failed = fetched.where("failed").select("run_id", "page")
     succeeded = runs.select("feed_id", "started_at", "run_id").join(failed, "run_id", "left_anti")
-    winners = materialize(_newer_than_landed(add_folder_date(succeeded, "started_at", zone), ledger.runs(), landing))
-
-    records = explode_objects(cluster_by(fetched.join(winners, "run_id"), FOLDER_COLUMNS))
-    records.select(_tagged_line(), *FOLDER_COLUMNS).write.mode("append").partitionBy(*FOLDER_COLUMNS).text(root)
-    ledger.complete(landing, winners)
+    landed = spark.read.schema(_RUNS).parquet(f"{root}/_runs")
+    winners = materialize(_newer_than_landed(add_folder_date(succeeded, "started_at", zone), landed))
+
+    # A run has a bounded number of pages, so it is written by one task, as one file.
+    by_run = fetched.repartition(shuffle_partitions(spark), "run_id").join(winners, "run_id")
+    lines = explode_objects(by_run).select(item_json("item"), *_FEED_DAY)
+    lines.write.partitionBy(*_FEED_DAY).text(f"{root}/_incoming/{landing}")
+    _move_into_place(bronze, landing, winners)
+    with own_commit_folder(spark):
+        winners.write.mode("append").parquet(f"{root}/_runs")
     return failed
 
 
 def read_bronze(spark: SparkSession, root: str) -> DataFrame:
-    """The lines in force. Those that :func:`land_feed` wrote come without their tag, with ``feed_id`` and ``run_id``.
+    """The landed lines with their ``feed_id``, which is null for files that were landed by other means."""
+    return _with_feed(read_lines(spark, root))
+
 
-    Lines that were landed by other means have no tag, and all of them count.
+def follow_bronze(spark: SparkSession, root: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """:func:`read_bronze` as a stream of the files that it has not seen.
+
+    It may run during a landing. A file that is replaced between being listed and being read is passed over, and its
+    successor comes with the next load.
     """
-    return _in_force(read_lines(spark, root), Ledger(spark, root))
+    return _with_feed(follow_lines(spark, root, {"ignoreMissingFiles": "true", **(options or {})}))
 
 
-def follow_bronze(spark: SparkSession, root: str, options: Mapping[str, str] | None = None) -> DataFrame:
-    """:func:`read_bronze` as a stream of the files that it has not seen."""
-    return _in_force(follow_lines(spark, root, options), Ledger(spark, root))
-
-
-def _newer_than_landed(offered: DataFrame, landed: DataFrame, landing: str) -> DataFrame:
-    """The ledger entries of the offered runs that are the latest of their feed and day."""
-    order = ("started_at", "run_id", "tag")
-    contenders = landed.drop("replaces").unionByName(offered, allowMissingColumns=True)
-    standing_tag = F.max(F.when(F.isnotnull("tag"), F.struct(*order)))["tag"]
-    # An offered run has no tag yet, so it loses against itself if it is landed already.
-    latest = latest_per_key(contenders, _FEED_DAY, order, [standing_tag.alias("replaces")]).where(F.isnull("tag"))
-    return latest.withColumns({"landing": F.lit(landing), "tag": F.concat_ws("/", F.lit(landing), "feed_id", "run_id")})
-
-
-def _tagged_line() -> Column:
-    """The object ``item`` on one line, with ``tag`` put in as its first member."""
-    own_members = F.when(F.col("item") == "{}", "}").otherwise(F.overlay(item_json("item"), F.lit(","), 1))
-    return F.concat(F.lit('{"_run":"'), "tag", F.lit('"'), own_members)
-
-
-def _in_force(lines: DataFrame, ledger: Ledger) -> DataFrame:
-    if not ledger.exists:
-        return lines
-    landing, feed_id, run_id = (F.get(F.split("tag", "/"), index) for index in range(3))
-    replaced = ledger.runs().select(F.col("replaces").alias("tag")).where(F.isnotnull("tag"))
-    complete = lines.withColumn("tag", F.regexp_extract("payload", _TAG, 1)).where(landing.isin("", *ledger.landings()))
-    return (
-        join_dimension(complete, replaced, "tag", "left_anti")
-        .withColumn("payload", F.regexp_replace("payload", _TAG, "{"))
-        .withColumns({"feed_id": feed_id.cast("bigint"), "run_id": run_id.cast("bigint")})
-        .drop("tag")
-    )
+def _with_feed(lines: DataFrame) -> DataFrame:
+    feed_id = F.regexp_extract("source_file", "/feed_id=(-?[0-9]+)/", 1)
+    return lines.withColumn("feed_id", F.nullif(feed_id, F.lit("")).try_cast("bigint"))
+
+
+def _newer_than_landed(offered: DataFrame, landed: DataFrame) -> DataFrame:
+    """The offered runs that are the latest of their feed and day. One that is landed already loses against itself."""
+    contenders = landed.withColumn("is_landed", F.lit(True)).unionByName(offered.withColumn("is_landed", F.lit(False)))
+    latest = latest_per_key(contenders, _FEED_DAY, ["started_at", "run_id", "is_landed"])
+    return latest.where("NOT is_landed").drop("is_landed")
+
+
+def _move_into_place(bronze: Folder, landing: str, winners: DataFrame) -> None:
+    """A new day, the usual case, takes one rename. In a day that exists, each feed's folder is exchanged."""
+    folders = winners.select(F.format_string("year=%s/month=%s/day=%s", *FOLDER_COLUMNS).alias("folder"), "feed_id")
+    for (day,) in folders.select("folder").distinct().toLocalIterator():
+        if not bronze.has(day):
+            bronze.move_if_present(f"_incoming/{landing}/{day}", day)
+            continue
+        for _, feed_id in folders.where(F.col("folder") == day).toLocalIterator():
+            folder = f"{day}/feed_id={feed_id}"
+            bronze.move_if_present(folder, f"_replaced/{landing}/{folder}")
+            bronze.move_if_present(f"_incoming/{landing}/{folder}", folder)

@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
+from importlib import resources
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,6 +76,38 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def load_document(spark: SparkSession, name: str, bundled_in: str) -> Any:
+    """The JSON at a path that ends in ``.json``, or else the file of that name in a folder of this package."""
+    if name.endswith(".json"):
+        return read_json(spark, name)
+    return json.loads(resources.files("lauter").joinpath(bundled_in, f"{name}.json").read_bytes())
+
+
+class Folder:
+    """A folder and the paths under it."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._file_system, self._root = _locate(spark, root)
+
+    def has(self, name: str) -> bool:
+        return self._file_system.exists(self._path(name))
+
+    def make(self, name: str) -> None:
+        self._file_system.mkdirs(self._path(name))
+
+    def move_if_present(self, name: str, new_name: str) -> None:
+        """Rename a file or folder. The new name must be free, as nothing is ever overwritten."""
+        source = self._path(name)
+        if self._file_system.exists(source):
+            target = self._path(new_name)
+            self._file_system.mkdirs(target.getParent())
+            if self._file_system.exists(target) or not self._file_system.rename(source, target):
+                raise OSError(f"could not move {source} to {target}; is another job writing there?")
+
+    def _path(self, name: str) -> Any:
+        return self._root.suffix(f"/{name}")
+
+
 class DocumentLog:
     """Numbered JSON documents in one folder, of which the highest number is in force.
 
@@ -134,14 +167,15 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into shared storage and go on from there.
 
     This cuts the lineage in a way that survives lost executors, and it gives the planner the real size of the rows.
+    A stronger ``compression`` than the session's pays where the rows are as large as the job's input.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -15,8 +15,10 @@ from lauter.feed import LATE_AFTER_DAYS
 from lauter.functions.columns import Names, as_names
 from lauter.functions.times import utc_date
 from lauter.session import using_defaults
-from lauter.streaming.sinks import append_stream, drain, log_layout, upsert_stream
+from lauter.storage import cached
+from lauter.streaming.sinks import drain, log_layout
 from lauter.tables.keyed import KeyedTable
+from lauter.tables.layout import Layout
 from lauter.tables.merge import append_once
 from lauter.tables.table import Table
 
@@ -35,12 +37,25 @@ _STATE_ON_DISK = {
 def count_per_day(
     records: DataFrame, by: Names, counts: KeyedTable, late: Table, allowed: timedelta = ALLOWED_DELAY
 ) -> None:
-    """Keep a ``record_count`` per UTC day of the fetch and value of ``by``, and set too-late records aside."""
+    """Keep a ``record_count`` per UTC day of the fetch and value of ``by``, and set too-late records aside.
+
+    One stream does both. A too-late record passes through the aggregate as a group of its own, on the day it landed.
+    """
     by = as_names(by)
-    windows = _on_time(records, allowed).groupBy(_fetch_day(), *by).agg(F.count("*").alias("record_count"))
-    windows = windows.select(F.col("window.start").alias("window_start"), *by, "record_count")
-    upsert_stream(windows, counts, ["window_start", *by])
-    append_stream(records.where(_is_late(allowed)), late, "too_late")
+    key = ["window_start", *by]
+    groups = _watermarked(records, allowed, keep_late=True).groupBy(_fetch_day(), *by, "late")
+    groups = groups.agg(F.count("*").alias("record_count")).withColumn("window_start", F.col("window.start"))
+    counts.create(Layout.of(groups.select(*key, "record_count")), key)
+    late.create(log_layout(records))
+
+    def write(batch: DataFrame, load_id: str) -> None:
+        with cached(batch):
+            counts.upsert(batch.where("late IS NULL"), counts.begin_revision(load_id))
+            copies = batch.where("late IS NOT NULL").withColumn("copy", F.expr("explode(sequence(1, record_count))"))
+            append_once(late, copies.select("late.record.*"), load_id)
+
+    drain(groups, counts.changes, "count_per_day", write, "update")
+    counts.compact()
 
 
 def first_per_day(records: DataFrame, keys: Names, table: Table, allowed: timedelta = ALLOWED_DELAY) -> None:
@@ -51,7 +66,7 @@ def first_per_day(records: DataFrame, keys: Names, table: Table, allowed: timede
     """
     keys = as_names(keys)
     sightings = (
-        _on_time(records, allowed)
+        _watermarked(records, allowed)
         .withColumn("batch_time", F.current_timestamp())
         .groupBy(_fetch_day(), *keys)
         .agg(F.min("record_id").alias("record_id"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
@@ -70,13 +85,17 @@ def _is_late(allowed: timedelta) -> Column:
     return F.unix_micros("landed_at") - F.unix_micros("fetched_at") > allowed // timedelta(microseconds=1)
 
 
-def _on_time(records: DataFrame, allowed: timedelta) -> DataFrame:
+def _watermarked(records: DataFrame, allowed: timedelta, keep_late: bool = False) -> DataFrame:
     """The records that are not too late, under a watermark that never passes one of them.
 
     One record fetched "in the future" would push a plain watermark past records that are still on time. Spark
-    takes the least of a query's watermarks, so a second branch, which passes on no rows, holds it to the arrivals.
+    takes the least of a query's watermarks, so a second branch holds it to the arrivals. With ``keep_late``, that
+    branch also passes on each too-late record, in the column ``late`` together with the time of its batch.
     """
     delay = f"{int(allowed.total_seconds()) + 1} seconds"
     on_time = records.where(~_is_late(allowed)).withWatermark("fetched_at", delay)
-    arrivals = records.select(F.col("landed_at").alias("fetched_at")).withWatermark("fetched_at", delay)
-    return on_time.unionByName(arrivals.where(F.col("fetched_at").isNull()), allowMissingColumns=True)
+    set_aside = F.struct(F.struct(*records.columns).alias("record"), F.current_timestamp().alias("batch_time"))
+    late = F.when(F.lit(keep_late) & _is_late(allowed), set_aside).alias("late")
+    arrivals = records.select(F.col("landed_at").alias("fetched_at"), late).withWatermark("fetched_at", delay)
+    # A filter that names the event time is not pushed below the watermark, which thus sees every arrival.
+    return on_time.unionByName(arrivals.where("late IS NOT NULL OR fetched_at IS NULL"), allowMissingColumns=True)

@@ -130,6 +130,18 @@ def test_too_late_records_are_set_aside(lake):
     assert_rows(late.read().select("record_id"), [(3,)])
 
 
+def test_one_stream_counts_and_sets_aside_and_keeps_copies_apart_from_replays(lake):
+    inbox, counts, late = Inbox(RECORDS), lake.keyed_table("counts"), lake.table("late")
+    too_late, ahead = (1, "a", "A", day(1), day(9)), (2, "b", "A", day(25), day(9))
+    with crash_after_writing("late"):
+        count_per_day(inbox.deliver(too_late, too_late, ahead), "state", counts, late)
+    for rows in ([too_late], [(3, "c", "A", day(7), day(9))]):
+        count_per_day(inbox.deliver(*rows), "state", counts, late)
+    assert_rows(counts.read(), [(day(7), "A", 1), (day(25), "A", 1)])
+    assert_rows(late.read().drop("load_id"), [too_late] * 3)
+    assert {row.load_id.split("/")[0] for row in late.read().collect()} == {"count_per_day"}
+
+
 def test_a_frozen_schema_rescues_later_members(lake, tmp_path):
     table = lake.table("records")
     for name, record in [("1.json", {"id": "a", "phone": None}), ("2.json", {"id": "b", "Phone": 1, "county": None})]:

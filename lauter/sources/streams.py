@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lauter.storage import is_file
+from lauter.tables.catalog import followed_folders
+
+# Reader options with which a backlog is drained in batches, so that a failure costs only the batch under way.
+BOUNDED_BATCHES = {"maxBytesPerTrigger": str(64 * 2**30)}
 
 
 def read_stream(
@@ -20,12 +24,15 @@ def read_stream(
 ) -> DataFrame:
     """Follow the files at ``path``, a folder or a single file, or else the appends to the catalog's ``table``.
 
-    ``options`` go to Spark's reader. Without a ``schema``, that of the files which are there now is taken.
+    ``options`` go to Spark's reader. Without a ``schema``, that of the files which are there now is taken. A stream
+    over a table of a lake keeps its place when the table is compacted.
     """
     if not path and not table:
         raise ValueError("a stream needs a path or a table")
     options = dict(options or {})
     if not path:
+        if pattern := followed_folders(spark, table):
+            return follow_appends(spark, pattern, spark.table(table).schema, options)
         return spark.readStream.options(**options).table(table)
     schema = schema or spark.read.load(path, file_format, **options).schema
     if is_file(spark, path):
@@ -33,3 +40,9 @@ def read_stream(
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
     return spark.readStream.load(path, file_format, schema, **options)
+
+
+def follow_appends(spark: SparkSession, pattern: str, schema: StructType, options: Mapping[str, str]) -> DataFrame:
+    """The Parquet files that appends have written under the folders that match ``pattern``."""
+    only_appended = {"recursiveFileLookup": "true", "pathGlobFilter": "part-*"}
+    return spark.readStream.load(pattern, "parquet", schema, **{**options, **only_appended})

@@ -19,8 +19,8 @@ def drain(
 ) -> None:
     """Pass all available input to ``write(batch, load_id)``, wait for the end, and raise if a batch failed.
 
-    Progress is kept with ``table`` under ``name``; two streams into one table need two names. A ``load_id`` is
-    unique to its batch and is the same when the batch is replayed.
+    Progress is kept with ``table`` under ``name``, or at ``name`` if that is a path; two streams into one table need
+    two names. A ``load_id`` is unique to its batch and is the same when the batch is replayed.
     """
     load = f"{name}/{table.epoch}"
     writer = (
@@ -43,9 +43,12 @@ def log_layout(rows: DataFrame, not_null: Names = ()) -> Layout:
     return Layout.of(rows, not_null=as_names(not_null)).with_fields([LOAD_ID])
 
 
-def append_stream(stream: DataFrame, table: Table, name: str = "append") -> None:
-    """Append every row exactly once. The table is created if it is absent."""
-    table.create(log_layout(stream))
+def append_stream(stream: DataFrame, table: Table, name: str = "append", follows: Table | None = None) -> None:
+    """Append every row exactly once. The table is created if it is absent.
+
+    If the stream ``follows`` a table whose stored rows have been changed since, this table is filled anew.
+    """
+    table.create(log_layout(stream), follows)
     drain(stream, table, name, lambda batch, load_id: append_once(table, batch, load_id))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -11,6 +12,8 @@ from lauter.functions.columns import quoted, sql_string
 from lauter.storage import make_folder
 from lauter.tables.layout import Layout
 
+_FOLLOWED_FOLDERS = "lauter.followed_folders"
+
 
 def check_owner(spark: SparkSession, name: str, root: str) -> str | None:
     """The comment of the entry ``name``, or None if there is no entry. An error if it is somebody else's table."""
@@ -31,6 +34,7 @@ def register_table(spark: SparkSession, name: str, root: str, folder: str, layou
         clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, layout.partition_keys))})")
     if layout.bucket_by:
         clauses.append(f"CLUSTERED BY ({', '.join(map(quoted, layout.bucket_by))}) INTO {bucket_count} BUCKETS")
+    clauses.append(f"TBLPROPERTIES ('{_FOLLOWED_FOLDERS}' = {sql_string(generation_pattern(root, folder))})")
     statement = f"CREATE TABLE {name} {' '.join(clauses)}"
     comment = f"Stored in {root} ({hashlib.sha256(statement.encode()).hexdigest()[:12]})"
     found = check_owner(spark, name, root)
@@ -44,6 +48,21 @@ def register_table(spark: SparkSession, name: str, root: str, folder: str, layou
     spark.sql(f"{statement} COMMENT {sql_string(comment)}")
 
 
+def generation_of(folder: str) -> str:
+    """Compaction names its folders ``<generation>.<suffix>``, after the folder that the rows were first written to."""
+    return folder.partition(".")[0]
+
+
+def generation_pattern(root: str, folder: str) -> str:
+    """A pattern for all data folders of the same generation as ``folder``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", root) + f"/{generation_of(folder)}*"
+
+
+def followed_folders(spark: SparkSession, name: str) -> str | None:
+    """The :func:`generation_pattern` of the entry ``name``, or None if it is not a table of a lake."""
+    return dict(spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", {"name": name}).collect()).get(_FOLLOWED_FOLDERS)
+
+
 def register_partitions(spark: SparkSession, name: str, moved: Mapping[str, str]) -> None:
     """Make the entry know all partitions in the table's folder, and the locations of those that have ``moved``."""
     spark.catalog.recoverPartitions(name)

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from lauter.functions.columns import quoted, sql_string
-from lauter.storage import read_json
+from lauter.storage import load_document
 
 NOT_NULL_MESSAGE = "null in the not-null column"
 
@@ -28,8 +26,8 @@ class Layout:
     ``state`` itself stays in the files. Folder names cannot carry arbitrary text: they would turn an empty string
     into null and fail on long values.
 
-    A table that is bucketed by its merge key is joined on that key without being shuffled. ``buckets`` defaults to
-    the session's shuffle partitions at the time when the table is created or rewritten.
+    A table that is bucketed by its merge key is joined on that key without being shuffled. Unless ``buckets`` fixes
+    their number, it starts as the session's shuffle partitions and grows with the table when that is compacted.
     """
 
     schema: StructType
@@ -57,10 +55,8 @@ class Layout:
     @classmethod
     def load(cls, spark: SparkSession, schema: str) -> Layout:
         """Take a path that ends in ``.json``, the name of a file in ``lauter/schemas``, or columns in SQL."""
-        if schema.endswith(".json"):
-            return cls.from_json(read_json(spark, schema))
-        if schema.isidentifier():
-            return cls.from_json(json.loads((resources.files("lauter") / "schemas" / f"{schema}.json").read_bytes()))
+        if schema.endswith(".json") or schema.isidentifier():
+            return cls.from_json(load_document(spark, schema, "schemas"))
         columns = schema.strip()
         return cls(StructType.fromDDL(columns[1:-1] if columns.startswith("(") else columns))
 

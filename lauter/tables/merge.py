@@ -18,6 +18,12 @@ from lauter.tables.table import Table
 
 LOAD_ID = StructField("load_id", StringType())
 
+# The keys of a smaller table are sorted faster than a batch is cached and counted.
+_SORT_UP_TO_BYTES = 2**30
+
+# So many offered keys fit in the hash table of one task.
+_KEYS_PER_TASK = 1_000_000
+
 
 def merge_insert(table: Table, rows: DataFrame, keys: Names) -> None:
     """Insert every row whose key the table lacks, like a SQL ``MERGE`` with only ``WHEN NOT MATCHED``.
@@ -30,16 +36,25 @@ def merge_insert(table: Table, rows: DataFrame, keys: Names) -> None:
 
 
 def insert_unseen(table: Table, rows: DataFrame, keys: Names, first_by: Names = ()) -> None:
-    """Insert one row for each non-null key that a table of unique keys lacks: the first in ``first_by``, or any.
+    """Insert one row for each non-null key that the table lacks: the first in ``first_by``, or any.
 
-    If the table is bucketed by ``keys``, the offered rows are shuffled once and the table is not shuffled at all.
+    If the table is bucketed by ``keys``, the offered rows are shuffled once and the table is not shuffled at all. Nor
+    is a large one sorted: its keys pass a hash table of the offered ones, and only those that match go on.
     """
     keys = as_names(keys)
     needed = {name.lower() for name in [*table.layout.schema.names, *as_names(first_by)]}
     rows = _typed_keys(table, rows, keys).drop(*[name for name in rows.columns if name.lower() not in needed])
     rows = earliest_per_key(rows, keys, first_by) if first_by else deduplicate(rows, keys)
     with _stored_keys(table, rows, keys) as (rows, stored):
-        table.append(rows.join(stored, keys, "left_anti"))
+        if set(table.layout.bucket_by) != set(keys):
+            table.append(rows.join(stored.distinct(), keys, "left_anti"))
+        elif table.size_in_bytes() <= _SORT_UP_TO_BYTES:
+            table.append(rows.join(stored, keys, "left_anti"))
+        else:
+            with cached(rows.repartition(table.bucket_count, *table.layout.bucket_by)) as offered:
+                if offered.count() <= _KEYS_PER_TASK * table.bucket_count:
+                    stored = stored.join(offered.select(*keys).hint("shuffle_hash"), keys, "left_semi")
+                table.append(offered.join(stored, keys, "left_anti"))
 
 
 def append_once(table: Table, rows: DataFrame, load_id: str) -> None:
@@ -93,6 +108,7 @@ def _stored_keys(table: Table, rows: DataFrame, keys: Sequence[str]) -> Iterator
     partition_by = table.layout.partition_by
     if partition_by and set(partition_by) <= set(keys):
         with cached(rows):
-            yield rows, table.read_partitions(table.partitions_of(rows)).select(*keys)
+            partitions = table.partitions_of(rows)
+            yield rows, (table.read() if partitions is None else table.read_partitions(partitions)).select(*keys)
     else:
         yield rows, table.read().select(*keys)

@@ -5,8 +5,12 @@ at it only once that write has succeeded, so a job that fails or stops leaves th
 
     <table>/definition/   the layout and the current folder; restores the catalog entry in a new session
     <table>/data_<id>/    Parquet files
+    <table>/data_<id>.*/  the same rows after a compaction, and those appended since
     <table>/progress/     checkpoints of the streams that load the table
 
+Appended files are named ``part-*`` and compacted ones ``compacted-*``. A stream follows the appended files of all
+those folders, so compaction neither hides a row from it nor shows it one twice.
+
 A table has one writer at a time.
 """
 
@@ -24,11 +28,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from lauter.operators.skew import cluster_by
-from lauter.session import shuffle_partitions
-from lauter.storage import DocumentLog, leave_marker, names_in, own_commit_folder, unique_name
+from lauter.session import shuffle_partitions, using_settings
+from lauter.sources.streams import follow_appends
+from lauter.storage import DocumentLog, leave_marker, names_in, own_commit_folder, size_in_bytes, unique_name
 from lauter.tables import catalog
 from lauter.tables.layout import NOT_NULL_MESSAGE, Layout
 
+# Spark drops the shuffle of rows that lie in the right buckets already, and must then read them bucket by bucket.
+_KEEP_BUCKETS = {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}
+
 
 class NotNullViolation(ValueError):
     """A write offered a null for a not-null column and was refused whole."""
@@ -77,8 +85,8 @@ class Table:
 
     @property
     def generation(self) -> str:
-        """The name of the current data folder. It changes whenever the table is replaced or rewritten."""
-        return self._definition.folder
+        """Changes when stored rows may have changed: when the table is replaced or rewritten, but not compacted."""
+        return catalog.generation_of(self._definition.folder)
 
     @property
     def epoch(self) -> str:
@@ -86,8 +94,11 @@ class Table:
         return self._definition.epoch
 
     def progress_folder(self, name: str) -> str:
-        """Where the load ``name`` keeps its progress. Replacing the table leads to a new, empty folder."""
-        return f"{self.root}/progress/{self.epoch}/{name}"
+        """Where the load ``name`` keeps its progress: with the table, or under ``name`` if that is a path.
+
+        Replacing the table leads to a new, empty folder.
+        """
+        return f"{name.rstrip('/')}/{self.epoch}" if "/" in name else f"{self.root}/progress/{self.epoch}/{name}"
 
     def begin_load(self, load_id: str) -> bool:
         """Note that a load is about to write. False if it has begun before, and so may have stored rows."""
@@ -111,14 +122,14 @@ class Table:
 
     def read_stream(self, options: Mapping[str, str] | None = None) -> DataFrame:
         """The rows that the table holds, and those appended later, as a stream."""
-        if self._definition.moved:
-            raise ValueError(f"{self.name} has partitions in other folders; rewrite it before following it")
-        return self.spark.readStream.options(**(options or {})).table(self.name).drop(*self.layout.partition_keys)
+        pattern = catalog.generation_pattern(self.root, self.generation)
+        return follow_appends(self.spark, pattern, self.layout.schema, options or {})
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` belong in, as paths such as ``year_key=2026/month_key=01``."""
+    def partitions_of(self, rows: DataFrame, most: int = 1_000) -> list[str] | None:
+        """The partitions that ``rows`` belong in, such as ``year_key=2026/month_key=01``; None if over ``most``."""
         keyed = rows.withColumns(self.layout.partition_key_values())
-        return [row[0] for row in keyed.select(self._partition_path()).distinct().collect()]
+        partitions = [path for (path,) in keyed.select(self._partition_path()).distinct().take(most + 1)]
+        return partitions if len(partitions) <= most else None
 
     def read_partitions(self, partitions: Sequence[str]) -> DataFrame:
         """The rows of some partitions. The others are neither listed nor opened."""
@@ -140,8 +151,15 @@ class Table:
             .withColumnRenamed("file_size", "bytes")
         )
 
+    def size_in_bytes(self) -> int:
+        folders = {self._definition.folder, *self._definition.moved.values()}
+        return sum(size_in_bytes(self.spark, f"{self.root}/{folder}") for folder in folders)
+
     def unused_folders(self) -> list[str]:
-        """The data folders that the table no longer reads. They may be cleared away while no job uses the table."""
+        """The data folders that the table no longer reads.
+
+        They may be cleared away once every stream that follows the table has caught up, while no job uses it.
+        """
         current = self._definition
         in_use = {current.folder, *current.moved.values()}
         whole = [name for name in names_in(self.spark, self.root) if name.startswith("data_") and name not in in_use]
@@ -170,26 +188,34 @@ class Table:
     def rewrite(self, rows: DataFrame, layout: Layout | None = None, properties: Mapping | None = None) -> None:
         """Swap in ``rows`` that were derived from the table itself. Its loads go on where they stopped."""
         definition = self._draft(layout or self.layout, self.epoch, {**self.properties, **(properties or {})})
+        definition = replace(definition, bucket_count=definition.layout.buckets or self.bucket_count)
         self._stage(definition, rows)
         self._publish(definition)
 
-    def rewrite_files(self, file_counts: Mapping[str, int]) -> None:
-        """Write each of some partitions anew as so many files, or one per bucket. The others stay where they are.
+    def rewrite_files(self, file_counts: Mapping[str, int], bucket_count: int | None = None) -> None:
+        """Write each of some partitions anew as about so many files. The others stay where they are.
 
-        A table without partitions counts as one partition with an empty name.
+        A table without partitions counts as one partition with an empty name, and only such a table can be given a
+        new ``bucket_count``. The table's loads and the streams that follow it go on where they stopped.
         """
-        current = self._definition
+        current, settings = self._definition, {"mapreduce.output.basename": "compacted"}
+        draft = replace(current, folder=f"{self.generation}.{unique_name('compacted')}", moved={})
         rows = self.spark.table(self.name).withColumns(
             {"_partition": self._partition_path(), "_row": F.xxhash64("_metadata.file_path", "_metadata.row_index")}
         )
         rows = rows.where(F.col("_partition").isin(list(file_counts)))
-        if not current.layout.bucket_by:
+        if current.layout.bucket_by:
+            draft = replace(draft, bucket_count=bucket_count or current.bucket_count)
+            if large := {name: files for name, files in file_counts.items() if files > draft.bucket_count}:
+                n_rows = rows.where(F.col("_partition").isin(list(large))).count()
+                settings["spark.sql.files.maxRecordsPerFile"] = str(n_rows // sum(large.values()) + 1)
+        else:
             # One row per partition, and no larger than the argument that it comes from.
             counts = pa.table({"_partition": list(file_counts), "_files": list(file_counts.values())})
             rows = rows.join(F.broadcast(self.spark.createDataFrame(counts)), "_partition")
             rows = rows.repartition(sum(file_counts.values()), "_partition", F.pmod("_row", "_files"))
-        draft = replace(current, folder=unique_name("data"), moved={})
-        self._stage(draft, rows, is_arranged=not current.layout.bucket_by)
+        with using_settings(self.spark, settings):
+            self._stage(draft, rows, is_arranged=not current.layout.bucket_by)
         moved = {**current.moved, **dict.fromkeys(file_counts, draft.folder)}
         self._publish(replace(current, moved=moved) if current.layout.partition_by else draft)
 
@@ -240,7 +266,7 @@ def _arrange(rows: DataFrame, definition: _Definition) -> DataFrame:
 
 def _insert(name: str, layout: Layout, rows: DataFrame) -> None:
     try:
-        with own_commit_folder(rows.sparkSession):
+        with own_commit_folder(rows.sparkSession), using_settings(rows.sparkSession, _KEEP_BUCKETS):
             layout.conform(rows).withColumns(layout.partition_key_values()).write.insertInto(name)
     except PySparkException as error:
         if refused := re.search(f"{NOT_NULL_MESSAGE} <(.*?)>", str(error)):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
@@ -12,20 +13,41 @@ from lauter.functions.json_text import member_text, members_as_json
 from lauter.history.versions import current_versions
 from lauter.operators.filters import before_day
 from lauter.sources.records import MEMBERS, with_members
+from lauter.storage import materialize
 from lauter.tables.table import Table
 
 TARGET_FILE_BYTES = 128 * 2**20
 
+# The most buckets that Spark allows a table by default.
+_MAX_BUCKETS = 100_000
+
+# Compaction lists and rewrites so many partitions at a time.
+_PARTITIONS_PER_PASS = 10_000
+
 
 def compact(table: Table, file_bytes: int = TARGET_FILE_BYTES) -> list[str]:
-    """Rewrite the partitions that would fit in half as many files of ``file_bytes``, and return which those were."""
-    least_files = table.bucket_count if table.layout.bucket_by else 1
+    """Rewrite the partitions that would fit in half as many files of ``file_bytes``, and return which those were.
+
+    A bucketed table without partitions is also rewritten when it has outgrown its buckets, into about one for each
+    such file, so that merges into it get more tasks as it grows. Compaction never leaves more files than it found.
+    """
+    layout = table.layout
+    least_files = table.bucket_count if layout.bucket_by else 1
     needed = F.greatest(F.ceil(F.sum("bytes") / file_bytes), F.lit(least_files))
-    sizes = table.files().groupBy("partition").agg(F.count("*").alias("files"), needed.alias("needed"))
-    file_counts = dict(sizes.where("files >= 2 * needed").select("partition", "needed").collect())
-    if file_counts:
+    sizes = materialize(table.files().groupBy("partition").agg(F.count("*").alias("files"), needed.alias("needed")))
+
+    if layout.bucket_by and not layout.buckets and not layout.partition_by and (whole := sizes.first()):
+        bucket_count = min(whole.needed, whole.files, _MAX_BUCKETS)
+        if bucket_count >= 2 * table.bucket_count or whole.files >= 2 * whole.needed:
+            table.rewrite_files({"": min(whole.needed, whole.files)}, bucket_count)
+            return [""]
+
+    rewritten = []
+    fragmented = sizes.where("files >= 2 * needed").select("partition", "needed")
+    for file_counts in map(dict, batched(fragmented.toLocalIterator(), _PARTITIONS_PER_PASS)):
         table.rewrite_files(file_counts)
-    return sorted(file_counts)
+        rewritten += file_counts
+    return sorted(rewritten)
 
 
 def expire_versions(history: Table, cutoff: date) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from lauter import Lake, Layout
 from lauter.storage import unique_name
+from lauter.tables import merge
 from lauter.tables.merge import append_once, insert_unseen, merge_insert, sync_snapshot
 from lauter.tables.table import NotNullViolation, Table
 from lauter.tables.upkeep import compact, expire_versions, promote_rescued
@@ -136,6 +137,33 @@ def test_a_merge_into_a_bucketed_table_shuffles_only_the_new_rows_and_reads_only
     assert "ReadSchema: struct<key:string>" in plan
 
 
+def test_stored_keys_that_may_repeat_are_reduced_before_their_shuffle(lake):
+    table = lake.table("pairs").replace(frame(PAIRS, [("a", 1), ("a", 2)]), layout(partition_by=["value"]))
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}), mock.patch.object(table, "append") as append:
+        insert_unseen(table, frame(PAIRS, [("a", 3)]), "key")
+        *_, below_the_last_shuffle = physical_plan(append.call_args.args[0]).split("Exchange")
+    assert "HashAggregate" in below_the_last_shuffle
+    assert "FileScan" in below_the_last_shuffle
+
+
+def test_the_keys_of_a_large_table_are_narrowed_to_the_offered_ones_before_any_sort(lake, monkeypatch):
+    monkeypatch.setattr(merge, "_SORT_UP_TO_BYTES", 0)
+    table = lake.table("pairs").replace(frame(PAIRS, [("a", 1), ("c", 1)]), layout(bucket_by=["key"]))
+    plans, append = [], table.append
+    monkeypatch.setattr(table, "append", lambda rows: (plans.append(physical_plan(rows)), append(rows)))
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        insert_unseen(table, frame(PAIRS, [("a", 2), ("b", 3)]), "key")
+    above_the_stored_keys = plans[0].split("ShuffledHashJoin")[1].split("FileScan")[0]
+    assert "Sort" not in above_the_stored_keys
+    assert "Exchange" not in above_the_stored_keys
+    assert_rows(table.read(), [("a", 1), ("b", 3), ("c", 1)])
+
+
+def test_too_many_partitions_are_not_listed(lake):
+    table = lake.table("pairs").create(layout(partition_by=["key"]))
+    assert table.partitions_of(frame(PAIRS, [("a", 1), ("b", 1), ("c", 1)]), most=2) is None
+
+
 def test_a_replayed_append_adds_only_what_is_missing(lake):
     table = lake.table("pairs").create(layout())
     rows = [("a", 1), ("a", 1), (None, 2)]
@@ -203,6 +231,39 @@ def test_compaction_of_an_unpartitioned_table(lake):
     assert_rows(table.read(), zip(range(40)))
 
 
+def fragmented(lake, **placement):
+    table = lake.table("numbers").create(layout("id long, noise string", bucket_by=["id"], **placement))
+    for first in range(0, 8_000, 1_000):
+        table.append(lake.spark.range(first, first + 1_000).withColumn("noise", F.sha2(F.hex("id"), 512)))
+    return table
+
+
+@pytest.mark.parametrize("buckets", [None, 7])
+def test_one_compaction_leaves_a_file_per_bucket_and_a_second_does_nothing(lake, buckets):
+    table = fragmented(lake, buckets=buckets)
+    assert compact(table) == [""]
+    assert table.files().count() == table.bucket_count == (buckets or 2)
+    assert compact(table) == []
+    assert_rows(table.read().select("id"), zip(range(8_000)))
+
+
+@pytest.mark.parametrize("buckets", [None, 2])
+def test_compaction_keeps_to_the_file_size_and_adds_buckets_unless_they_are_fixed(lake, buckets):
+    table = fragmented(lake, buckets=buckets)
+    assert compact(table, file_bytes=200_000) == [""]
+    assert compact(table, file_bytes=200_000) == []
+    assert table.files().agg(F.max("bytes")).first()[0] < 220_000
+    assert reopened(lake).table("numbers").bucket_count == (buckets or 6)
+    insert_unseen(table, lake.spark.range(7_990, 8_010), "id")
+    assert_rows(table.read().select("id"), zip(range(8_010)))
+
+
+def test_a_rewrite_leaves_a_file_per_bucket(lake):
+    table = fragmented(lake)
+    table.rewrite(table.read().where("id > 5"))
+    assert table.files().count() == 2
+
+
 def test_expiry_keeps_what_was_current_at_the_cutoff_and_can_be_repeated(lake):
     versions = [("a", 1), ("a", 2), ("a", 10), ("b", 1)]
     rows = [(key, datetime(2025, month, 1, tzinfo=UTC), "file", f"hash {month}") for key, month in versions]

@@ -29,9 +29,9 @@ def unparsable(lines: DataFrame) -> DataFrame:
     return lines.where(~is_blank("payload") & ~is_json_object("payload"))
 
 
-def quarantine_stream(lines: DataFrame, quarantine: Table) -> None:
+def quarantine_stream(lines: DataFrame, quarantine: Table, progress: str = "quarantine") -> None:
     """Append the unparsable lines of a stream, whole and exactly once."""
-    append_stream(as_quarantined(unparsable(lines)), quarantine, "quarantine")
+    append_stream(as_quarantined(unparsable(lines)), quarantine, progress)
 
 
 def replay_quarantine(quarantine: Table, silver: Table) -> DataFrame:

@@ -16,7 +16,6 @@ read and a write become one Spark plan.
 from __future__ import annotations
 
 import inspect
-import json
 import logging
 import pkgutil
 import re
@@ -25,14 +24,13 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
-from importlib import resources
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lauter.plans.operations import OPERATIONS
-from lauter.storage import read_json
+from lauter.storage import load_document
 from lauter.tables.lake import Lake
 
 _log = logging.getLogger(__name__)
@@ -80,9 +78,7 @@ class Job:
     @classmethod
     def load(cls, spark: SparkSession, name: str) -> Job:
         """Read a job: a path that ends in ``.json``, or the name of one in ``lauter/plans/jobs``."""
-        if name.endswith(".json"):
-            return cls.from_json(name, read_json(spark, name))
-        return cls.from_json(name, json.loads((resources.files(__package__) / "jobs" / f"{name}.json").read_bytes()))
+        return cls.from_json(name, load_document(spark, name, "plans/jobs"))
 
     @classmethod
     def from_json(cls, name: str, document: Mapping) -> Job:

@@ -1,8 +1,8 @@
 """The operations that a declared job can name.
 
 Transforms are the library's own frame-to-frame functions. Reads and writes are thin adapters that take the name
-of a table in the job's lake. Writes take batches and streams alike; a stream keeps its place under the name
-``progress``, so two streams into one table need two names.
+of a table in the job's lake, with or without a namespace. Writes take batches and streams alike. A stream keeps its
+place at ``progress``, which is a path, or a name under the table; two streams into one table need two of them.
 """
 
 from __future__ import annotations
@@ -17,9 +17,9 @@ from lauter.functions.columns import Names, as_names
 from lauter.layers import bronze, quarantine, versions
 from lauter.operators import aggregation, cleaning, dedup, filters, lineage
 from lauter.sources import records, streams
-from lauter.sources.schemas import widen
-from lauter.streaming import metrics, sinks
-from lauter.streaming.ingest import schema_of
+from lauter.sources.schemas import StoredSchema, widen
+from lauter.sources.streams import BOUNDED_BATCHES
+from lauter.streaming import ingest, metrics, sinks
 from lauter.tables import merge
 from lauter.tables.lake import Lake
 from lauter.tables.layout import Layout
@@ -34,7 +34,7 @@ def read_files(lake: Lake, path: str, file_format: str = "parquet", options: Opt
 
 def read_table(lake: Lake, table: str) -> DataFrame:
     """A table of the lake, or ``namespace.table`` of the catalog, as a batch."""
-    return lake.spark.table(table) if "." in table else lake.read(table)
+    return lake.read(table) if lake.holds(table) else lake.spark.table(table)
 
 
 def read_stream(
@@ -46,7 +46,7 @@ def read_stream(
     options: Options = None,
 ) -> DataFrame:
     """The new files at a path or, without a path, the rows appended to a table of the lake or the catalog."""
-    if table and not path and "." not in table:
+    if table and not path and lake.holds(table):
         return lake.table(table).read_stream(options)
     return streams.read_stream(lake.spark, path, table, file_format, schema, options)
 
@@ -56,13 +56,20 @@ def follow_bronze(lake: Lake, root: str, options: Options = None) -> DataFrame:
     return bronze.follow_bronze(lake.spark, root, options)
 
 
+def follow_json(
+    lake: Lake, root: str, schema_location: str, expected: Sequence[str] = (), options: Options = BOUNDED_BATCHES
+) -> DataFrame:
+    """The objects in new files of JSON lines. The first run infers their schema and stores it at a path."""
+    return ingest.follow_inferred(lake.spark, root, StoredSchema(lake.spark, schema_location), expected, options)
+
+
 def parse_lines(lake: Lake, rows: DataFrame, schema: str, stored_with: str) -> DataFrame:
     """The JSON objects among some lines, as text columns and ``_rescued_data``.
 
     The first run stores the fields of ``schema`` with the table ``stored_with``. Later runs keep to those, because
     reading the same record with other fields would change its hash.
     """
-    stored = schema_of(lake.table(stored_with))
+    stored = ingest.schema_of(lake.table(stored_with))
     fields = stored.get_or_put(lambda: widen(StructType(), Layout.load(lake.spark, schema).schema.names))
     return records.parse_lines(rows, fields)
 
@@ -126,14 +133,23 @@ def upsert(lake: Lake, rows: DataFrame, table: str, keys: Names, progress: str =
         target.compact()
 
 
-def quarantine_unparsable(lake: Lake, rows: DataFrame, table: str) -> None:
+def ingest_json(
+    lake: Lake, root: str, table: str, evolve: bool = False, options: Options = None, progress: str = "ingest"
+) -> None:
+    """Append new files of JSON lines with an inferred schema. Later members are rescued, or with ``evolve`` added."""
+    (ingest.ingest_evolving if evolve else ingest.ingest_frozen)(root, lake.table(table), options, progress)
+
+
+def quarantine_unparsable(lake: Lake, rows: DataFrame, table: str, progress: str = "quarantine") -> None:
     """Append the lines of a stream that cannot be parsed to a quarantine table."""
-    quarantine.quarantine_stream(rows, lake.table(table))
+    quarantine.quarantine_stream(rows, lake.table(table), progress)
 
 
-def record_load_metrics(lake: Lake, rows: DataFrame, table: str, by: Names, table_name: str) -> None:
+def record_load_metrics(
+    lake: Lake, rows: DataFrame, table: str, by: Names, table_name: str, progress: str | None = None
+) -> None:
     """Append the row counts of each batch of a stream to a control table."""
-    metrics.record_load_metrics(rows, lake.table(table), by, table_name)
+    metrics.record_load_metrics(rows, lake.table(table), by, table_name, progress)
 
 
 OPERATIONS: dict[str, Callable] = {
@@ -143,6 +159,7 @@ OPERATIONS: dict[str, Callable] = {
         read_table,
         read_stream,
         follow_bronze,
+        follow_json,
         parse_lines,
         select,
         lineage.add_audit_columns,
@@ -165,6 +182,7 @@ OPERATIONS: dict[str, Callable] = {
         merge_insert,
         insert_unseen,
         upsert,
+        ingest_json,
         quarantine_unparsable,
         record_load_metrics,
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -12,7 +12,7 @@ from lauter.feed import RESCUED
 from lauter.operators.lineage import add_audit_columns
 from lauter.sources.json_files import follow_lines, read_lines
 from lauter.sources.records import member_key, parse_lines, rescued_members
-from lauter.sources.schemas import StoredSchema, infer_line_schema
+from lauter.sources.schemas import StoredSchema, infer_line_schema, widen
 from lauter.streaming.sinks import append_stream, drain, log_layout
 from lauter.tables.merge import append_once
 from lauter.tables.table import Table
@@ -23,16 +23,34 @@ def schema_of(table: Table) -> StoredSchema:
     return StoredSchema(table.spark, f"{table.root}/feed_schema")
 
 
-def ingest_frozen(root: str, table: Table, options: Mapping[str, str] | None = None) -> None:
+def follow_inferred(
+    spark: SparkSession,
+    root: str,
+    stored: StoredSchema,
+    expected: Iterable[str] = (),
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The objects in the new files under ``root``, with a schema that is inferred once and then ``stored``.
+
+    The ``expected`` keys get a column even if no line has them. The columns stand in the order of their keys and are
+    followed by ``_rescued_data``, so a hash over them does not depend on what was expected.
+    """
+    schema = stored.get_or_put(lambda: infer_line_schema(read_lines(spark, root), widen(StructType(), expected)))
+    return parse_lines(follow_lines(spark, root, options), StructType(sorted(schema, key=member_key)))
+
+
+def ingest_frozen(root: str, table: Table, options: Mapping[str, str] | None = None, progress: str = "ingest") -> None:
     """Append the new files under ``root``, with the schema that the first run inferred.
 
     The table's columns never change; members that come up later go to ``_rescued_data``.
     """
-    schema = schema_of(table).get_or_put(lambda: infer_line_schema(read_lines(table.spark, root)))
-    append_stream(add_audit_columns(parse_lines(follow_lines(table.spark, root, options), schema)), table, "ingest")
+    records = follow_inferred(table.spark, root, schema_of(table), options=options)
+    append_stream(add_audit_columns(records), table, progress)
 
 
-def ingest_evolving(root: str, table: Table, options: Mapping[str, str] | None = None) -> None:
+def ingest_evolving(
+    root: str, table: Table, options: Mapping[str, str] | None = None, progress: str = "ingest"
+) -> None:
     """Append the new files under ``root``, adding a string column for each new member.
 
     Only the new files are looked at. Older rows are not rewritten and read null in the new columns.
@@ -47,7 +65,7 @@ def ingest_evolving(root: str, table: Table, options: Mapping[str, str] | None =
         table.add_columns(schema.fields)
         append_once(table, parse_lines(batch, schema), load_id)
 
-    drain(lines, table, "ingest", write)
+    drain(lines, table, progress, write)
 
 
 def member_columns(table: Table, keys: Iterable[str]) -> list[Column]:

@@ -20,7 +20,9 @@ def count_rows(rows: DataFrame, by: Names, table_name: str) -> DataFrame:
     )
 
 
-def record_load_metrics(stream: DataFrame, metrics: Table, by: Names, table_name: str) -> None:
+def record_load_metrics(
+    stream: DataFrame, metrics: Table, by: Names, table_name: str, progress: str | None = None
+) -> None:
     """Append the counts of each batch of ``stream``, which loads ``table_name``. Many loads can share ``metrics``."""
     stream = stream.select(*as_names(by), F.current_timestamp().alias("ingestion_time"))
     metrics.create(log_layout(count_rows(stream, by, table_name)))
@@ -28,4 +30,4 @@ def record_load_metrics(stream: DataFrame, metrics: Table, by: Names, table_name
     def write(batch: DataFrame, load_id: str) -> None:
         append_once(metrics, count_rows(batch, by, table_name), load_id)
 
-    drain(stream, metrics, f"metrics_of_{table_name}", write)
+    drain(stream, metrics, progress or f"metrics_of_{table_name}", write)

@@ -1,4 +1,4 @@
-"""A namespace of tables under one root folder."""
+"""The tables under one root folder."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from lauter.functions.columns import sql_string
-from lauter.storage import full_uri, scratch_folder, unique_name
+from lauter.storage import full_uri, is_folder, scratch_folder, unique_name
 from lauter.tables.keyed import KeyedTable
 from lauter.tables.table import Table
 
@@ -16,6 +16,8 @@ from lauter.tables.table import Table
 class Lake:
     """The tables that one set of jobs reads and writes. SQL users find them as ``<namespace>.<table>``.
 
+    A table is in the lake's own namespace unless its name is qualified with another, as in ``gold.breweries``.
+
     Opening a lake creates its namespace if that is absent. Everything else that a job needs in order to resume is
     stored under ``root``, so a new application only has to open the same root. Open it anew to see what other
     applications have written since.
@@ -26,8 +28,7 @@ class Lake:
         self.root = unquote(full_uri(spark, root))
         self.namespace = _checked(namespace)
         self._tables: dict[str, Table] = {}
-        # Dropping a namespace removes its location, so that is an empty folder and not the root.
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {sql_string(f'{self.root}/_{namespace}')}")
+        self._create_namespace(namespace)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
@@ -35,17 +36,34 @@ class Lake:
         return cls(spark, scratch_folder(spark), unique_name("lauter_scratch"))
 
     def table(self, name: str) -> Table:
-        if name not in self._tables:
-            self._tables[name] = Table(self.spark, f"{self.namespace}.{_checked(name)}", f"{self.root}/{name}")
-        return self._tables[name]
+        qualified = self._qualified(name)
+        if qualified not in self._tables:
+            folder = qualified.removeprefix(f"{self.namespace}.")
+            if "." in folder:
+                self._create_namespace(folder.partition(".")[0])
+            self._tables[qualified] = Table(self.spark, qualified, f"{self.root}/{folder}")
+        return self._tables[qualified]
 
     def keyed_table(self, name: str) -> KeyedTable:
-        return KeyedTable(f"{self.namespace}.{name}", self.table(f"{name}_changes"))
+        return KeyedTable(self._qualified(name), self.table(f"{name}_changes"))
+
+    def holds(self, name: str) -> bool:
+        """Whether ``name`` stands for a table of this lake, as opposed to some other table of the catalog."""
+        folder = f"{self.root}/{name.removeprefix(f'{self.namespace}.')}"
+        return "." not in name or is_folder(self.spark, folder) or is_folder(self.spark, f"{folder}_changes")
 
     def read(self, name: str) -> DataFrame:
         """The rows of the plain or keyed table ``name``."""
         return (self.table(name) if self.table(name).exists else self.keyed_table(name)).read()
 
+    def _qualified(self, name: str) -> str:
+        namespace, _, table = name.rpartition(".")
+        return f"{_checked(namespace or self.namespace)}.{_checked(table)}"
+
+    def _create_namespace(self, namespace: str) -> None:
+        # Dropping a namespace removes its location, so that is an empty folder and not the root.
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {sql_string(f'{self.root}/_{namespace}')}")
+
 
 def _checked(name: str) -> str:
     if not re.fullmatch("[a-z][a-z0-9_]*", name):

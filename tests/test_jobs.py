@@ -5,10 +5,11 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from lauter import Lake
 from lauter.plans.job import InvalidJob, Job, StepFailed, run_job
 from lauter.plans.operations import OPERATIONS
 from tests.support.frames import assert_rows, frame, tuples
-from tests.support.streams import Inbox
+from tests.support.streams import Inbox, land_file
 
 PAIRS = "key string, value int"
 WRITE = {"operation": "append", "inputs": {"rows": "given"}, "params": {"table": "written"}}
@@ -112,3 +113,28 @@ def test_a_job_file_merges_batches_and_streams_alike(lake, tmp_path, reader, wri
     (tmp_path / "job.json").write_text(json.dumps({"steps": steps}))
     for _ in range(2):
         assert_rows(run_job(lake, str(tmp_path / "job.json"))["merged"], [("a", 1), ("b", 2)])
+
+
+def test_a_job_infers_a_schema_writes_two_namespaces_and_resumes_from_chosen_places(lake, tmp_path):
+    folders = ("bronze_root", "schema_location", "silver_progress", "gold_progress")
+    places = {name: str(tmp_path / name) for name in folders}
+    names = {layer: f"{lake.namespace}_{layer}.breweries" for layer in ("silver", "gold")}
+    first = land_file(tmp_path / "bronze_root", "2026-01-01", "1.json", {"id": "a", "Zip": 1}, {"state": "no id"})
+    run_job(lake, "ingest_to_gold", places | names)
+    first.write_text('{"id": "read twice"}')
+    land_file(tmp_path / "bronze_root", "2026-01-02", "2.json", {"id": "b", "state": "B", "county": "Fen"})
+    for _ in range(2):
+        run_job(Lake(lake.spark, lake.root, lake.namespace), "ingest_to_gold", places | names)
+
+    silver = lake.spark.table(names["silver"]).select("id", "zip", "_rescued_data")
+    assert_rows(silver, [("a", "1", None), ("b", None, '{"county":"Fen"}')])
+    assert_rows(lake.spark.table(names["gold"]), [(None, 1), ("B", 1)])
+    assert len(list(tmp_path.glob("schema_location/*.json"))) == 1
+    assert len(list(tmp_path.glob("*_progress/*/commits/[0-9]"))) == 4
+
+
+def test_an_evolving_ingest_is_a_step(lake, tmp_path):
+    for day, record in [("2026-01-01", {"id": "a"}), ("2026-01-02", {"county": "Fen"})]:
+        land_file(tmp_path, day, "pull.json", record)
+        run(lake, {"operation": "ingest_json", "params": {"root": str(tmp_path), "table": "records", "evolve": True}})
+    assert_rows(lake.read("records").select("id", "county"), [("a", None), (None, "Fen")])

@@ -20,7 +20,8 @@ def run_daily_load(
     A run with a failed page lands nothing but does not hold up the other feeds. Those pages are returned.
     """
     failed_pages = land_feed(service, runs, bronze_root, pages)
-    load_silver(lake, bronze_root)
+    # One landing is one batch, so which of several records with one hash is kept does not depend on file times.
+    load_silver(lake, bronze_root, options={})
     refresh_gold(lake)
     return failed_pages
 

@@ -17,6 +17,7 @@ from lauter.layers.quarantine import as_quarantined
 from lauter.layers.versions import with_versions
 from lauter.plans.job import run_job
 from lauter.sources.records import IS_OBJECT
+from lauter.sources.streams import BOUNDED_BATCHES
 from lauter.storage import cached
 from lauter.streaming.metrics import count_rows
 from lauter.streaming.sinks import drain, log_layout
@@ -53,11 +54,11 @@ def restore_silver(lake: Lake, history: DataFrame) -> Table:
     return lake.table(SILVER).replace(history, Layout.load(lake.spark, "silver"))
 
 
-def load_silver(lake: Lake, bronze_root: str, options: Mapping[str, str] | None = None) -> None:
+def load_silver(lake: Lake, bronze_root: str, options: Mapping[str, str] = BOUNDED_BATCHES) -> None:
     """Insert the unseen versions from the bronze files that no earlier run has read.
 
-    ``options`` go to the reader. With ``maxBytesPerTrigger``, a large backlog is loaded in batches, oldest files
-    first, and a failure costs only the batch under way.
+    ``options`` go to the reader. By default, a large backlog is loaded in batches of bounded size, oldest files
+    first, so that a failure costs only the batch under way.
     """
     run_job(lake, "bronze_to_silver", {"bronze_root": bronze_root, "reader_options": options})
 
@@ -67,7 +68,7 @@ def load_parsed_records(lake: Lake, records_path: str) -> None:
     run_job(lake, "records_to_silver", {"records_path": records_path})
 
 
-def reload_silver(lake: Lake, bronze_root: str, options: Mapping[str, str] | None = None) -> ReloadCounts:
+def reload_silver(lake: Lake, bronze_root: str, options: Mapping[str, str] = BOUNDED_BATCHES) -> ReloadCounts:
     """Replace silver by an empty table and load all bronze files again.
 
     If this stops midway, :func:`load_silver` goes on from there. Gold starts over by itself on its next run.

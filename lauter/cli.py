@@ -13,16 +13,19 @@ from pyspark.sql import functions as F
 from lauter.discovery import find_queries
 from lauter.feed import FEED_PAGES
 from lauter.layers.bronze import follow_bronze
+from lauter.layers.configured import load_configured_table
 from lauter.layers.daily import run_daily_load
 from lauter.layers.gold import refresh_gold
 from lauter.layers.quarantine import replay_quarantine
 from lauter.layers.silver import QUARANTINE, SILVER, load_silver, load_silver_guarded, reload_silver, silver_table
+from lauter.layers.withdrawal import withdraw_files
 from lauter.operators.cleaning import add_clean_url
 from lauter.operators.filters import preview
 from lauter.plans.job import run_job
 from lauter.session import build_session
 from lauter.sources.json_files import read_json_arrays
 from lauter.sources.rest import Endpoint, RestService
+from lauter.sources.streams import BOUNDED_BATCHES
 from lauter.storage import materialize
 from lauter.tables.lake import Lake
 from lauter.tables.layout import Layout
@@ -68,6 +71,14 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument("--guarded", action="store_true", help="with quarantine, late-data cutoff and load metrics")
     mode.add_argument("--reload", action="store_true", help="replace silver and read all files again")
 
+    table = command("table", _table)
+    table.add_argument("name", help="a table with bundled settings, or a path that ends in .json")
+    table.add_argument("--sources", required=True, help="the folder that the source in the settings is under")
+
+    withdraw = command("withdraw", _withdraw)
+    withdraw.add_argument("path_parts", nargs="+", help="a file is withdrawn if its path contains one of these")
+    withdraw.add_argument("--records", required=True, help="the parsed records, to reload what good files brought too")
+
     command("gold", _gold)
     command("replay-quarantine", _replay_quarantine)
     command("compact", _compact).add_argument("table")
@@ -112,7 +123,7 @@ def _runs_starting_now(spark: SparkSession, feeds: Sequence[int]) -> DataFrame:
 def _silver(spark: SparkSession, arguments: Arguments) -> None:
     """Load the new bronze files into silver."""
     lake = _lake(spark, arguments)
-    options = {"maxBytesPerTrigger": str(arguments.batch_bytes)} if arguments.batch_bytes else {}
+    options = {"maxBytesPerTrigger": str(arguments.batch_bytes)} if arguments.batch_bytes else BOUNDED_BATCHES
     if arguments.guarded:
         load_silver_guarded(lake, follow_bronze(spark, arguments.bronze, options))
     elif arguments.reload:
@@ -121,6 +132,16 @@ def _silver(spark: SparkSession, arguments: Arguments) -> None:
         load_silver(lake, arguments.bronze, options)
 
 
+def _table(spark: SparkSession, arguments: Arguments) -> None:
+    """Load the new files of any table by its settings."""
+    load_configured_table(_lake(spark, arguments), arguments.name, arguments.sources)
+
+
+def _withdraw(spark: SparkSession, arguments: Arguments) -> None:
+    """Take the versions that came from bad files out of silver and gold."""
+    withdraw_files(_lake(spark, arguments), spark.read.parquet(arguments.records), arguments.path_parts)
+
+
 def _gold(spark: SparkSession, arguments: Arguments) -> None:
     """Bring the counts per state up to date."""
     refresh_gold(_lake(spark, arguments))

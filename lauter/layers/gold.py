@@ -23,6 +23,13 @@ def refresh_gold(lake: Lake) -> None:
     run_job(lake, "silver_to_gold")
 
 
+def with_state_total(rows: DataFrame, gold: DataFrame) -> DataFrame:
+    """Add ``state_total``, gold's count for the ``state`` of each row. Null is a state like any other."""
+    state = F.struct("state").alias("_state")
+    totals = gold.select(state, F.col("total_number_of_breweries").alias("state_total"))
+    return join_dimension(rows.select("*", state), totals, "_state", "left").drop("_state")
+
+
 def publish_location_rollup(lake: Lake, history: DataFrame) -> None:
     """Replace the table of current breweries by country, state and type, with subtotals.
 

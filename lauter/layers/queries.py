@@ -7,11 +7,20 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lauter.feed import FEED_FIELDS, FOLDER_COLUMNS, RESCUED, VERSION_KEY
 from lauter.layers.bronze import land_feed, read_bronze
+from lauter.layers.configured import load_configured_table, load_totals
 from lauter.layers.daily import run_backlog, run_daily_load
-from lauter.layers.gold import GOLD, LOCATION_ROLLUP, count_by_official_state, publish_location_rollup, refresh_gold
+from lauter.layers.gold import (
+    GOLD,
+    LOCATION_ROLLUP,
+    count_by_official_state,
+    publish_location_rollup,
+    refresh_gold,
+    with_state_total,
+)
 from lauter.layers.quarantine import quarantine_stream, replay_quarantine
 from lauter.layers.silver import (
     QUARANTINE,
@@ -23,13 +32,16 @@ from lauter.layers.silver import (
     restore_silver,
     silver_table,
 )
+from lauter.layers.withdrawal import comes_from, withdraw_files
 from lauter.operators.filters import before_day
-from lauter.sources.archive import Archive, load_ended, run_number, split
+from lauter.sources.archive import Archive, number_runs, split
 from lauter.sources.paged import RecordedService
-from lauter.sources.records import parse_lines
-from lauter.storage import scratch_folder
+from lauter.sources.records import MEMBERS, line_objects, parse_lines, to_columns
+from lauter.storage import materialize, scratch_folder
+from lauter.streaming.sinks import append_stream
 from lauter.tables.lake import Lake
 from lauter.tables.layout import Layout
+from lauter.tables.upkeep import compact
 
 
 def land_daily_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -40,6 +52,21 @@ def land_daily_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return landed.select(*FOLDER_COLUMNS, "feed_id", "id", "name", "state")
 
 
+def land_feed_rerun(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What bronze holds after landing the scheduled runs, and after landing the others on top of them."""
+    archive, root = Archive(spark, sf_dir), scratch_folder(spark)
+    fields = StructType.fromDDL("id string, name string, state string")
+
+    def land(call_no: int, runs: DataFrame) -> DataFrame:
+        land_feed(RecordedService(archive.read("api_pages")), runs, root)
+        objects = line_objects(read_bronze(spark, root)).withColumn("member_count", F.size(MEMBERS))
+        columns = [F.lit(call_no).alias("call_no"), *FOLDER_COLUMNS, "feed_id", *fields.names, "member_count"]
+        return to_columns(objects, fields).select(*columns)
+
+    scheduled, others = split(archive.read("api_runs"), F.col("trigger_kind") == "schedule")
+    return materialize(land(1, scheduled)).union(land(2, others))
+
+
 def bronze_to_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Silver after the landed files have been loaded on top of its history. ``inserted`` marks the new versions."""
     archive, lake = Archive(spark, sf_dir), Lake.scratch(spark)
@@ -92,11 +119,13 @@ def guarded_silver_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 def silver_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Silver after a load that stopped on 2 February 2026 and resumed, with the run that stored each version."""
     lake = Lake.scratch(spark)
-    run_ends = []
-    for root in Archive(spark, sf_dir).bronze_deliveries(before_day("landed_at", date(2026, 2, 2))):
+
+    def load(root: str) -> DataFrame:
         load_silver(lake, root)
-        run_ends.append(load_ended(lake.read(SILVER)))
-    return lake.read(SILVER).select(*VERSION_KEY, run_number(run_ends).alias("run_no"))
+        return lake.read(SILVER)
+
+    roots = Archive(spark, sf_dir).bronze_deliveries(before_day("landed_at", date(2026, 2, 2)))
+    return number_runs(map(load, roots)).select(*VERSION_KEY, "run_no")
 
 
 def gold_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -114,6 +143,67 @@ def gold_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     return compared.select("state", "first_total", "total_number_of_breweries")
 
 
+def compact_followed_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per state: what two followers of silver got before and after it was compacted, and its files around that."""
+    lake, history = Lake.scratch(spark), Archive(spark, sf_dir).read("silver_history")
+    silver, delivered = silver_table(lake), lake.table("delivered")
+    first_half, second_half = split(history, before_day("ingestion_time", date(2025, 7, 1)))
+    third_quarter, fourth_quarter = split(second_half, before_day("ingestion_time", date(2025, 10, 1)))
+
+    def follow(run_no: int) -> None:
+        refresh_gold(lake)
+        append_stream(silver.read_stream().withColumn("run_no", F.lit(run_no)), delivered, follows=silver)
+
+    for quarter in split(first_half, before_day("ingestion_time", date(2025, 4, 1))):
+        silver.append(quarter)
+    follow(1)
+    silver.append(third_quarter)
+    files_before = silver.files().count()
+    compact(silver)
+    files_after = silver.files().count()
+    silver.append(fourth_quarter)
+    follow(2)
+
+    all_three = (
+        silver.read()
+        .select("state", "row_hash")
+        .unionByName(lake.read(GOLD), allowMissingColumns=True)
+        .unionByName(delivered.read().select("state", "run_no"), allowMissingColumns=True)
+    )
+    return all_three.groupBy("state").agg(
+        F.count("row_hash").alias("silver_rows"),
+        F.sum("total_number_of_breweries").alias("total_number_of_breweries"),
+        F.count_if(F.col("run_no") == 1).alias("first_delivered"),
+        F.count_if(F.col("run_no") == 2).alias("later_delivered"),
+        F.lit(files_before).cast("bigint").alias("files_before"),
+        F.lit(files_after).cast("bigint").alias("files_after"),
+    )
+
+
+def withdraw_bad_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What became of each version in silver when the files of 10 to 19 January 2026 were withdrawn."""
+    archive, lake, bad_files = Archive(spark, sf_dir), Lake.scratch(spark), "year=2026/month=01/day=1"
+    silver = restore_silver(lake, archive.read("silver_history"))
+    run_backlog(lake, archive.path("bronze_records"))
+    # A frame goes on reading the folder that it was made from, which a rewrite leaves as it is.
+    before = silver.read().select(*VERSION_KEY, comes_from(bad_files).alias("was_withdrawn"))
+    withdraw_files(lake, archive.read("bronze_records"), bad_files)
+
+    compared = with_state_total(before.join(silver.read(), list(VERSION_KEY), "left"), lake.read(GOLD))
+    stays = F.col("source_file").isNotNull()
+    outcome = F.when(~F.col("was_withdrawn"), "kept").when(stays, "reloaded").otherwise("removed")
+    state_total = F.when(stays, F.col("state_total")).alias("state_total")
+    return compared.select(*VERSION_KEY, outcome.alias("outcome"), "state", "source_file", state_total)
+
+
+def configured_tables_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows read, rejected and stored per partition, after one job has loaded three tables by their settings."""
+    lake, names = Lake.scratch(spark), ["bronze_records", "events", "orders"]
+    for name in names:
+        load_configured_table(lake, name, sf_dir)
+    return load_totals(lake, names)
+
+
 def quarantine_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What became of each quarantined line when the junk before its record was cut off."""
     lake = Lake.scratch(spark)

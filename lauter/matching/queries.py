@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from lauter.matching.contacts import contact_groups
 from lauter.matching.duplicate_model import compare_pairs, score_pairs, train_duplicate_model
+from lauter.matching.masters import MASTER_RECORDS, publish_masters
 from lauter.matching.names import similar_names
 from lauter.matching.places import site_groups
 from lauter.matching.type_model import known_type, predict_types, train_type_model
 from lauter.sources.archive import Archive
 from lauter.storage import materialize
+from lauter.tables.lake import Lake
 
 # One example in this many is scored but not trained on, so that a model's accuracy can be measured.
 _HOLD_OUT_EVERY = 5
@@ -48,3 +50,10 @@ def learned_duplicate_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     compared = materialize(compare_pairs(pairs, archive.read("brewery_listings")))
     scored = score_pairs(compared, train_duplicate_model(compared.where("NOT held_out")))
     return scored.select("review_id", "held_out", "match_score", "predicted_duplicate")
+
+
+def merge_confirmed_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One master record for all listings that hand checks tie together, with the verdicts that speak against it."""
+    archive, lake = Archive(spark, sf_dir), Lake.scratch(spark)
+    publish_masters(lake, archive.read("brewery_listings"), archive.read("duplicate_reviews"))
+    return lake.read(MASTER_RECORDS)

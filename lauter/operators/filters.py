@@ -12,10 +12,14 @@ from lauter.functions.columns import Names, as_names, quoted
 from lauter.functions.times import days_between
 
 
+def has_values(columns: Names) -> Column:
+    """Whether none of ``columns`` is null. Empty strings and NaN are values."""
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in as_names(columns)) or "true")
+
+
 def require_columns(rows: DataFrame, columns: Names) -> DataFrame:
     """Keep the rows in which none of ``columns`` is null. Empty strings and NaN are values and pass."""
-    conditions = [f"{quoted(name)} IS NOT NULL" for name in as_names(columns)]
-    return rows.where(" AND ".join(conditions)) if conditions else rows
+    return rows.where(has_values(columns)) if as_names(columns) else rows
 
 
 def drop_late(

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lauter.feed import RESCUED, VERSION_KEY
+from lauter.layers.gold import with_state_total
+from lauter.operators.filters import before_day
 from lauter.plans.job import run_job
-from lauter.sources.archive import Archive
+from lauter.sources.archive import Archive, number_runs
+from lauter.storage import scratch_folder
 from lauter.tables.lake import Lake
 
 
@@ -34,3 +40,18 @@ def declared_custom_steps(spark: SparkSession, sf_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     run_job(lake, "contact_channels", {"records_path": Archive(spark, sf_dir).path("bronze_records")})
     return lake.read("contact_channels")
+
+
+def declared_ingest_to_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Silver with gold's counts, after a declared job with an inferred schema and two namespaces has run twice."""
+    lake, job_state = Lake.scratch(spark), scratch_folder(spark)
+    silver, gold = (f"{lake.namespace}_{layer}.breweries" for layer in ("silver", "gold"))
+    locations = {name: f"{job_state}/{name}" for name in ("schema_location", "silver_progress", "gold_progress")}
+
+    def run(root: str) -> DataFrame:
+        run_job(lake, "ingest_to_gold", {"bronze_root": root, "silver": silver, "gold": gold, **locations})
+        return lake.read(silver)
+
+    roots = Archive(spark, sf_dir).bronze_deliveries(before_day("landed_at", date(2026, 1, 29)))
+    versions = number_runs(map(run, roots)).select(*VERSION_KEY, "run_no", "state", RESCUED)
+    return with_state_total(versions, lake.read(gold))

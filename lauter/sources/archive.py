@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import posixpath
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -17,10 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.feed import FOLDER_COLUMNS
-from lauter.operators.skew import cluster_by
+from lauter.operators.skew import cluster_by, join_dimension
 from lauter.sources.json_files import multipart_folders
 from lauter.sources.streams import read_stream
-from lauter.storage import full_uri, scratch_folder, size_in_bytes
+from lauter.storage import full_uri, materialize, scratch_folder, size_in_bytes
 
 # Tasks get this module's code along with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -86,15 +87,17 @@ def first_half(rows: DataFrame, order_by: str) -> Column:
     return position <= rows.agg(F.percentile_approx(position, 0.5, 100)).first()[0]
 
 
-def load_ended(loaded: DataFrame) -> int | None:
-    """The latest ``ingestion_time`` among the rows loaded so far, in microseconds."""
-    return loaded.agg(F.max(F.unix_micros("ingestion_time"))).first()[0]
+def number_runs(tables_after_runs: Iterable[DataFrame]) -> DataFrame:
+    """The rows of an append-only table with ``run_no``, from 1, given the table as each run leaves it.
 
-
-def run_number(run_ends: Sequence[int | None]) -> Column:
-    """Which run, from 1, loaded a row, given :func:`load_ended` after each run."""
-    loaded_by = [F.unix_micros("ingestion_time") <= F.lit(end) for end in run_ends]
-    return F.array_position(F.array(*loaded_by), True).cast("int")
+    A row belongs to the first run after which its file was there.
+    """
+    files = []
+    for run_no, rows in enumerate(tables_after_runs, 1):
+        stored = rows.withColumn("_file", F.col("_metadata.file_path"))
+        files.append(materialize(stored.select("_file", F.lit(run_no).alias("run_no")).distinct()))
+    first_seen = reduce(DataFrame.union, files).groupBy("_file").agg(F.min("run_no").alias("_run_no"))
+    return join_dimension(stored, first_seen, "_file").withColumn("run_no", F.col("_run_no")).drop("_file", "_run_no")
 
 
 def restore_line_files(lines: DataFrame, root: str) -> str:

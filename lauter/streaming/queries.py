@@ -21,7 +21,7 @@ from lauter.layers.versions import add_version_hash
 from lauter.operators.aggregation import aggregate
 from lauter.operators.cleaning import add_clean_phone, add_clean_url
 from lauter.operators.filters import before_day, require_columns
-from lauter.sources.archive import Archive, deliveries, first_half, load_ended, run_number, split
+from lauter.sources.archive import Archive, deliveries, first_half, number_runs, split
 from lauter.sources.streams import read_stream
 from lauter.streaming.entities import count_current, emit_new_versions, keep_newest, track_spells
 from lauter.streaming.event_time import count_per_day, first_per_day
@@ -47,11 +47,13 @@ def evolving_schema_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A table that gained a column for each new member over two runs, with the run that loaded each row."""
     table = Lake.scratch(spark).table("records")
     fields = ["id", "county", "founded", "taproom", "rating", "tags"]
-    run_ends = []
-    for root in Archive(spark, sf_dir).bronze_deliveries(before_day("landed_at", _SECOND_INGEST_DAY)):
+
+    def ingest(root: str) -> DataFrame:
         ingest_evolving(root, table)
-        run_ends.append(load_ended(table.read()))
-    return table.read().select(run_number(run_ends).alias("run_no"), *member_columns(table, fields))
+        return table.read()
+
+    roots = Archive(spark, sf_dir).bronze_deliveries(before_day("landed_at", _SECOND_INGEST_DAY))
+    return number_runs(map(ingest, roots)).select("run_no", *member_columns(table, fields))
 
 
 def stream_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -128,7 +130,7 @@ def stream_clean_contacts(spark: SparkSession, sf_dir: str) -> DataFrame:
     for appended in split(history, first_half(history, "ingestion_time")):
         silver.append(appended)
         named = require_columns(read_stream(spark, table=silver.name), "name")
-        append_stream(add_clean_url(add_clean_phone(named)).select(*columns), contacts)
+        append_stream(add_clean_url(add_clean_phone(named)).select(*columns), contacts, follows=silver)
     return contacts.read().select(*columns)
 
 

@@ -55,6 +55,8 @@ SCHEMAS = {
         **dict.fromkeys(["state_code", "state_name", "country"], pa.string()),
         **dict.fromkeys(["min_longitude", "max_longitude", "min_latitude", "max_latitude"], pa.float64()),
     },
+    "events": {"event_id": pa.int64(), "ts": pa.timestamp("us")},
+    "orders": {"o_orderkey": pa.int64(), "o_orderpriority": pa.string()},
 }
 
 IDS = [None, "", " ", "A1", " a1", *(f"a{number}" for number in range(24)), *["hot"] * 14]
@@ -125,6 +127,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "bronze_records": _records(pick, contents),
         "silver_history": _history(pick, contents),
         "brewery_listings": _listings(pick),
+        "events": [
+            {"event_id": number % 4, "ts": [datetime(2026, 1, 1, 23, 59), datetime(2026, 1, 2), None][number % 3]}
+            for number in range(20)
+        ],
+        "orders": [{"o_orderkey": key, "o_orderpriority": [None, "", "A/b", "a/b"][key % 4]} for key in range(10)],
         "duplicate_reviews": [
             {
                 "review_id": number,
@@ -174,7 +181,7 @@ def _runs(pick: random.Random) -> list[dict]:
             "run_id": number,
             "feed_id": pick.randrange(-1, 3),
             "started_at": first + timedelta(days=pick.randrange(3)) + pick.choice(offsets),
-            "trigger_kind": None,
+            "trigger_kind": ["schedule", "manual", "schedule", None, "Schedule"][number % 5],
         }
         for number in range(40)
     ]
@@ -208,7 +215,8 @@ def _origins(pick: random.Random, first_day: datetime, days: list[int]) -> list[
         folder |= {3: {"day": "31", "month": "02"}, 5: {"month": "2"}, 6: {"day": ""}}.get(number, {})
         name = ["pull.json", "two words+50%.json", "_é=ü.json", "deep/" * 60 + "pull.json"][number % 4]
         delay = pick.choice([timedelta(minutes=5), timedelta(days=3), timedelta(days=4)]) if number else timedelta(0)
-        origins.append((day, {"landed_at": day + delay, "source_file": f"api/day={number}/{name}", **folder}))
+        source_file = f"api/year=2026/month=01/day={number}/{name}"
+        origins.append((day, {"landed_at": day + delay, "source_file": source_file, **folder}))
     return origins
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
 from typing import Any
 from zoneinfo import ZoneInfo
@@ -59,16 +59,16 @@ def typed(record: dict, *keys: str) -> tuple:
     return tuple((as_number if key in ("longitude", "latitude") else as_text)(record.get(key)) for key in keys)
 
 
-def row_hash(row: dict) -> str:
-    values = [row[name] for name in (*sorted(FEED_FIELDS), "_rescued_data")]
+def row_hash(row: dict, fields: Sequence[str] = FEED_FIELDS) -> str:
+    values = [row[name] for name in (*sorted(fields), "_rescued_data")]
     return hashlib.md5("||".join(value for value in values if value is not None).encode()).hexdigest()
 
 
-def version(record: dict) -> dict:
+def version(record: dict, fields: Sequence[str] = FEED_FIELDS) -> dict:
     """The silver columns of a feed object."""
-    others = {key: as_text(record[key]) for key in sorted(record) if key not in FEED_FIELDS and record[key] is not None}
-    row = dict(zip(FEED_FIELDS, texts(record, *FEED_FIELDS))) | {"_rescued_data": compact(others) if others else None}
-    return row | {"row_hash": row_hash(row)}
+    others = {key: as_text(record[key]) for key in sorted(record) if key not in fields and record[key] is not None}
+    row = dict(zip(fields, texts(record, *fields))) | {"_rescued_data": compact(others) if others else None}
+    return row | {"row_hash": row_hash(row, fields)}
 
 
 def objects(lines: Iterable[dict]) -> Iterator[tuple[dict, dict]]:

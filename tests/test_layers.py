@@ -3,12 +3,14 @@ from __future__ import annotations
 import json
 import os
 from datetime import UTC, datetime
+from pathlib import Path
 from unittest import mock
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
+from lauter.layers import bronze
 from lauter.layers.bronze import follow_bronze, land_feed, read_bronze
+from lauter.layers.configured import LOAD_METRICS, load_configured_table
 from lauter.layers.daily import run_backlog, run_daily_load
 from lauter.layers.gold import GOLD, refresh_gold
 from lauter.layers.quarantine import quarantine_stream, replay_quarantine
@@ -22,8 +24,14 @@ from lauter.layers.silver import (
     reload_silver,
     silver_table,
 )
+from lauter.layers.withdrawal import withdraw_files
+from lauter.operators.lineage import add_audit_columns
 from lauter.plans.job import StepFailed
 from lauter.sources.paged import RecordedService
+from lauter.sources.streams import read_stream
+from lauter.streaming.sinks import append_stream
+from lauter.tables.upkeep import compact
+from tests.support.awkward import write_archive
 from tests.support.frames import assert_rows, frame
 from tests.support.streams import crash_after_writing, land_file
 
@@ -38,38 +46,116 @@ def feed(*runs):
     return service, frame("run_id long, feed_id long, started_at timestamp", started)
 
 
-def test_a_rerun_replaces_only_its_own_feed_and_day(spark, tmp_path):
+def test_a_rerun_replaces_only_its_own_feed_and_day_for_any_reader(spark, tmp_path):
     def land(*runs):
         land_feed(*feed(*runs), str(tmp_path))
-        return read_bronze(spark, str(tmp_path)).select("day", "feed_id", "payload")
+        files = tmp_path.glob("year=2026/month=02/day=*/feed_id=*/part-*")
+        on_disk = [
+            (file.parts[-3][-2:], int(file.parts[-2][-1]), line) for file in files for line in file.read_text().split()
+        ]
+        assert_rows(read_bronze(spark, str(tmp_path)).select("day", "feed_id", "payload"), on_disk)
+        return on_disk
 
     untouched = [("08", 1, '{"id":"eve"}'), ("09", 2, "{}")]
     first = [(1, 1, 2, '[{"id":"eve"}]'), (2, 1, 4, '[{"id":"old"}]'), (3, 2, 4, "[{}]")]
     assert_rows(land(*first), [*untouched, ("09", 1, '{"id":"old"}')])
     rerun, failed = (4, 1, 9, '[{"id": "new",\n "n": 1.50}]'), (5, 2, 9, '[{"id":"lost"}]', "[")
     assert_rows(land(rerun, failed, *first), [*untouched, ("09", 1, '{"id":"new","n":1.50}')])
-    assert_rows(land((6, 1, 12, "[]"), (7, 1, 5, '[{"id":"overtaken"}]')), untouched)
+    as_json = spark.read.json(str(tmp_path)).drop("year", "month")
+    assert_rows(as_json, [("eve", None, 8, 1), (None, None, 9, 2), ("new", 1.5, 9, 1)])
+    assert_rows(land((6, 1, 12, "[]")), untouched)
+    assert_rows(land((7, 1, 11, '[{"id":"overtaken"}]'), (8, 2, 5)), untouched[:1])
 
-    files = tmp_path.glob("year=2026/month=02/day=0?/part-*")
-    lines = [line for file in files for line in file.read_text().splitlines()]
-    assert sorted(json.loads(line).get("id", "") for line in lines) == ["", "eve", "new", "old"]
+    kept_aside = [json.loads(file.read_text()).get("id", "") for file in (tmp_path / "_replaced").rglob("part-*")]
+    assert sorted(kept_aside) == ["", "new", "old"]
 
 
-def test_a_landing_that_broke_off_is_not_seen_and_can_be_repeated(spark, tmp_path):
-    write_parquet, run = DataFrameWriter.parquet, (1, 1, 4, '[{"id":"a"}]')
-
-    def fail_at_the_ledger(writer, path):
-        if path.startswith(str(tmp_path)):
-            raise OSError
-        write_parquet(writer, path)
-
-    with mock.patch.object(DataFrameWriter, "parquet", fail_at_the_ledger), pytest.raises(OSError):
+@pytest.mark.parametrize("failing_step", ["_move_into_place", "own_commit_folder"])
+def test_a_landing_that_broke_off_can_be_repeated(spark, tmp_path, failing_step):
+    run = (1, 1, 4, '[{"id":"a"}]')
+    with mock.patch.object(bronze, failing_step, side_effect=OSError), pytest.raises(OSError):
         land_feed(*feed(run), str(tmp_path))
-    assert read_bronze(spark, str(tmp_path)).isEmpty()
+    assert read_bronze(spark, str(tmp_path)).isEmpty() == (failing_step == "_move_into_place")
     land_feed(*feed(run), str(tmp_path))
     assert_rows(read_bronze(spark, str(tmp_path)).select("payload"), [('{"id":"a"}',)])
 
 
+def test_a_silver_load_during_a_landing_loses_nothing(lake, tmp_path):
+    move_into_place = bronze._move_into_place
+
+    def with_loads_around(*arguments):
+        load_silver(lake, str(tmp_path))
+        move_into_place(*arguments)
+        load_silver(lake, str(tmp_path))
+
+    with mock.patch.object(bronze, "_move_into_place", with_loads_around):
+        land_feed(*feed((1, 1, 4, '[{"id":"a"}]')), str(tmp_path))
+    load_silver(lake, str(tmp_path))
+    assert_rows(lake.read(SILVER).select("id"), [("a",)])
+
+
+def test_followers_of_silver_keep_their_place_across_a_compaction(lake):
+    silver, copy = silver_table(lake), lake.table("copy")
+
+    def append(*ids):
+        rows = frame("id string", zip(ids)).selectExpr("id", "id AS row_hash", "'A' AS state", "'f' AS source_file")
+        silver.append(add_audit_columns(rows))
+
+    def follow():
+        refresh_gold(lake)
+        append_stream(read_stream(lake.spark, table=silver.name).select("id"), copy)
+
+    append(*"abcdef")
+    follow()
+    delivered, gold_epoch = silver.read().inputFiles(), lake.keyed_table(GOLD).changes.epoch
+    append(*"ghijkl")
+    assert compact(silver) == [""]
+    append("m")
+    # Made up for the test: files that would fail a follower which read them again.
+    for file in {*delivered, *(name for name in silver.read().inputFiles() if "/compacted-" in name)}:
+        Path(file.removeprefix("file:")).write_text("broken")
+    follow()
+
+    assert_rows(copy.read().select("id"), zip("abcdefghijklm"))
+    assert_rows(lake.read(GOLD), [("A", 13)])
+    assert lake.keyed_table(GOLD).changes.epoch == gold_epoch
+
+
+def test_withdrawing_drops_emptied_states_and_can_be_repeated(lake, tmp_path):
+    fields = ("record_id", "id", "state", "source_file")
+    records = [(1, "a", "A", "bad/1"), (2, "b", "B", "bad/1"), (3, "a", "A", "good/3"), (4, "a", "A", "good/4")]
+    path = write_archive(tmp_path, {"bronze_records": [dict(zip(fields, row)) for row in records]})
+    path += "/bronze_records.parquet"
+    run_backlog(lake, path)
+    generations = set()
+    for _ in range(2):
+        withdraw_files(lake, lake.spark.read.parquet(path), ["bad/"])
+        generations.add(lake.table(SILVER).generation)
+    run_backlog(lake, path)
+    assert_rows(lake.read(SILVER).select("id", "source_file"), [("a", "good/3")])
+    assert_rows(lake.read(GOLD), [("A", 1)])
+    assert len(generations) == 1
+
+
+def test_a_further_table_needs_only_settings_and_a_replay_counts_nothing_twice(lake, tmp_path):
+    columns = "cask string, filled_at timestamp, litres double"
+    settings = {"source": "casks", "schema": columns, "target": "casks", "keys": ["cask"], "file_format": "json"}
+    placement = {"event_time": "filled_at", "partition_column": "filled_on", "progress": f"{tmp_path}/progress"}
+    (tmp_path / "casks.json").write_text(json.dumps(settings | placement))
+    casks = [{"cask": cask, "filled_at": "2026-01-01T23:30:00Z", "litres": 40.5} for cask in ("", "", None)]
+    land_file(tmp_path / "casks", "2026-01-01", "1.json", *casks, {"cask": "undated"})
+
+    with crash_after_writing(LOAD_METRICS):
+        load_configured_table(lake, f"{tmp_path}/casks.json", str(tmp_path))
+    for _ in range(2):
+        load_configured_table(lake, f"{tmp_path}/casks.json", str(tmp_path))
+
+    assert_rows(lake.read("casks").select("cask", "litres"), [("", 40.5), ("undated", None)])
+    counts = lake.read(LOAD_METRICS).drop("ingestion_time", "load_id")
+    assert_rows(counts, [("2026-01-01", 3, 1, "casks"), (None, 1, 0, "casks")])
+    assert list((tmp_path / "progress").glob("*/commits/0"))
+
+
 def test_the_daily_load_adds_changed_and_new_breweries_and_can_be_repeated(lake, tmp_path):
     day_one = (1, 1, 2, '[{"id":"same","state":"A"},{"id":"moves","state":"A"},{"id":null}]')
     day_two = (2, 1, 4, '[{"state":"A","id":"same","phone":null},{"id":"moves","state":""},{"id":"new","state":"A"}]')

@@ -11,7 +11,9 @@ import pytest
 
 from lauter.feed import FEED_FIELDS
 from lauter.layers import queries as layers
+from lauter.matching import queries as matching
 from lauter.operators import queries as operators
+from lauter.plans import queries as plans
 from lauter.quality import queries as quality
 from lauter.sources import queries as sources
 from lauter.streaming import queries as streaming
@@ -55,6 +57,103 @@ def test_land_daily_feed(spark, archive):
     assert_rows(layers.land_daily_feed(spark, archive), expected)
 
 
+def test_land_feed_rerun(spark, archive):
+    runs = stored(archive, "api_runs")
+    expected = [
+        (call_no, *day.isoformat().split("-"), feed_id, *model.texts(record, "id", "name", "state"), len(record))
+        for call_no, offered in enumerate([[run for run in runs if run["trigger_kind"] == "schedule"], runs], 1)
+        for feed_id, day, record in model.landed(offered, stored(archive, "api_pages"))
+    ]
+    assert_rows(layers.land_feed_rerun(spark, archive), expected)
+
+
+def test_declared_ingest_to_gold(spark, archive):
+    second_run = datetime(2026, 1, 29, tzinfo=UTC)
+    records = [(1 + (line["landed_at"] >= second_run), record) for line, record in line_objects(archive)]
+    records.sort(key=itemgetter(0))
+    keys = sorted({"id", "state"}.union(*(record for run_no, record in records if run_no == 1)))
+    versions = [{**model.version(record, keys), "run_no": run_no} for run_no, record in records]
+    first_run = {version_key(version): version["run_no"] for version in reversed(versions)}
+    candidates = [row for row in versions if row["id"] is not None and row["run_no"] == first_run[version_key(row)]]
+
+    result = plans.declared_ingest_to_gold(spark, archive)
+
+    assert_one_whole_row_per_key(result.drop("state_total"), candidates, ["id", "row_hash"])
+    assert all(total == rows for (_, total), rows in Counter(tuples(result.select("state", "state_total"))).items())
+
+
+def test_compact_followed_silver(spark, archive):
+    history = stored(archive, "silver_history")
+    totals = Counter(row["state"] for row in history)
+    first = Counter(row["state"] for row in history if row["ingestion_time"] < datetime(2025, 7, 1, tzinfo=UTC))
+    rows = tuples(layers.compact_followed_silver(spark, archive))
+    expected = [(state, total, total, first[state], total - first[state]) for state, total in totals.items()]
+    assert_rows([row[:5] for row in rows], expected)
+    assert all(files_after < files_before for *_, files_before, files_after in rows)
+
+
+def test_withdraw_bad_files(spark, archive):
+    def is_bad(row):
+        return "year=2026/month=01/day=1" in row["source_file"]
+
+    records = sorted(stored(archive, "bronze_records"), key=itemgetter("record_id"), reverse=True)
+    keyed = [((row["id"], model.row_hash(row)), row) for row in records if row["id"] is not None]
+    before = dict(keyed) | {version_key(row): row for row in stored(archive, "silver_history")}
+    good = {key: row for key, row in keyed if not is_bad(row)}
+    after = {key: good.get(key) if is_bad(row) else row for key, row in before.items()}
+    totals = Counter(row["state"] for row in after.values() if row)
+    expected = [(*key, "removed", None, None, None) for key, row in after.items() if not row] + [
+        (*key, "reloaded" if is_bad(before[key]) else "kept", row["state"], row["source_file"], totals[row["state"]])
+        for key, row in after.items()
+        if row
+    ]
+    assert_rows(layers.withdraw_bad_files(spark, archive), expected)
+
+
+def test_configured_tables_load(spark, archive):
+    placements = {
+        "bronze_records": (["id", "fetched_at"], "fetched_at"),
+        "events": (["event_id", "ts"], "ts"),
+        "orders": (["o_orderkey"], "o_orderpriority"),
+    }
+    partitions = defaultdict(list)
+    for table, (keys, column) in placements.items():
+        for row in stored(archive, table):
+            value = row[column].date().isoformat() if isinstance(row[column], datetime) else row[column]
+            partitions[table, value].append(tuple(row[key] for key in keys))
+    expected = [
+        (*partition, len(keys), sum(None in key for key in keys), len({key for key in keys if None not in key}))
+        for partition, keys in partitions.items()
+    ]
+    assert_rows(layers.configured_tables_load(spark, archive), expected)
+
+
+def test_merge_confirmed_duplicates(spark, archive):
+    listings = {row["listing_id"]: row for row in stored(archive, "brewery_listings")}
+    verdicts = {}
+    for check in sorted(stored(archive, "duplicate_reviews"), key=itemgetter("review_id")):
+        pair = frozenset({check["listing_a"], check["listing_b"]} & listings.keys())
+        if len(pair) == 2 and check["is_duplicate"] is not None:
+            verdicts[pair] = check["is_duplicate"]
+    members = defaultdict(set)
+    for listing, master, _ in model.groups(listings, [pair for pair, same in verdicts.items() if same]):
+        members[master].add(listing)
+
+    def first_filled(group, field):
+        return next((value for key in sorted(group) if ((value := listings[key][field]) or "").strip(" ")), None)
+
+    expected = [
+        (
+            master,
+            len(group),
+            *(first_filled(group, field) for field in ("name", "brewery_type", "state", "phone", "website_url")),
+            sum(pair <= group for pair, same in verdicts.items() if not same),
+        )
+        for master, group in members.items()
+    ]
+    assert_rows(matching.merge_confirmed_duplicates(spark, archive), expected)
+
+
 def test_daily_load_end_to_end(spark, archive):
     sightings = defaultdict(list)
     for _, day, record in model.landed(stored(archive, "api_runs"), stored(archive, "api_pages")):

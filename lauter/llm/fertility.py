@@ -40,20 +40,20 @@ class QualityRules:
     """A text fails the base rules if it has under ``least_words``, or over ``most_repeat_percent`` repeated words.
 
     Each band reaches ``spread`` times the peers' interquartile range from their median, and at least as far as its
-    :class:`Band` says, so a flood of copies cannot close it. Peers are the documents that pass the base rules and have
+    :class:`Band` says, so many near copies cannot close it. Peers are the documents that pass the base rules and have
     the same language, script and size class (a factor of four in words). If they are fewer than ``least_peers``, the
     language is ignored, and if they are still too few, no band applies.
     """
 
     least_words: int = 50
     most_repeat_percent: int = 50
-    spread: float = 4.0
+    spread: float = 2.5
     least_peers: int = 20
     bands: tuple[Band, ...] = (
-        Band("chars_per_piece", 0.15, 0.3),
-        Band("chars_per_token", 0.15, 0.3),
+        Band("chars_per_piece", 0.06, 0.3),
+        Band("chars_per_token", 0.06, 0.3),
         Band("fallback_share", None, 0.5, margin=0.05),
-        Band("token_entropy", 0.15, 0.25),
+        Band("token_entropy", 0.06, 0.25),
     )
 
 
@@ -68,8 +68,8 @@ def judge_quality(
 
     The measures are those of :class:`~lauter.llm.text_measures.TextMeter`. A row is kept if it passes the base rules
     and lies within all bands, edges included. A null or empty text measures 0 throughout and fails. A row whose
-    ``language`` is null is judged by its script, as are all if no such column is named. Repeated rows each count as a
-    peer. The texts are read once, and only their measures are stored and shuffled.
+    ``language`` is null is judged by its script, as are all if no such column is named. Copies are each judged, but
+    count as one peer. The texts are read once, and only their measures are stored and shuffled.
     """
     meter = share(docs.sparkSession, TextMeter(piece_model_path, tokenizer_path))
     measures = per_text(lambda texts: meter.value.measure(texts), MEASURES)
@@ -101,7 +101,8 @@ def _quartiles(measured: DataFrame, peers: list[str], rules: QualityRules) -> Da
         F.percentile(F.round(band.measure, _DECIMAL_PLACES), [0.25, 0.5, 0.75]).alias(band.measure)
         for band in rules.bands
     ]
-    groups = measured.where("NOT base_failed").groupBy(*peers)
+    measures = [band.measure for band in rules.bands]
+    groups = measured.where("NOT base_failed").select(*peers, "word_chars", *measures).distinct().groupBy(*peers)
     summary = groups.agg(F.count("*").alias("n_peers"), F.struct(*quartiles).alias("quartiles"))
     return materialize(summary.where(F.col("n_peers") >= rules.least_peers).drop("n_peers"))
 

@@ -55,7 +55,7 @@ def test_the_script_is_that_of_most_letters(paths):
 
 
 def test_bands_follow_language_and_script(spark, paths):
-    clean = [(seed, prose(seed, 100), "aa") for seed in range(90)]
+    clean = [(seed, prose(seed, 100), "aa") for seed in range(1_000, 1_200)]
     clean += [(seed, prose(0, 100), "aa") for seed in range(100, 300)]
     clean += [(seed, prose(seed, 100, CONSONANTS), "bb") for seed in range(300, 330)]
     clean += [(seed, prose(seed, 100, GREEK), None) for seed in range(400, 430)]

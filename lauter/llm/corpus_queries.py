@@ -76,7 +76,7 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The group of each document, where word pairs with a similarity of 0.8 link two, and whether it is the one kept."""
+    """The group of each document, where word pairs with a similarity of 0.8 link two, and whether it is kept."""
     groups = group_near_duplicates(_documents(spark, sf_dir), Similarity(shingle_words=2, percent=80))
     return groups.select("doc_id", "n_shingles", "component_id", "kept", "component_size")
 

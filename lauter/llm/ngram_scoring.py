@@ -76,8 +76,8 @@ def train_ngram_model(docs: DataFrame, order: int = 2, code: LogFrequencyCode =
         for n in range(1, order + 1):
             keys, counts = np.unique(_ngrams(tokens, n)[1], return_counts=True)
             shards, parcels = make_parcels(keys, n_shards, _key_type(n))
-            counts = Ragged(counts.astype(np.uint32), parcels.bounds)
-            yield {"n": np.full(len(shards), n), "shard": shards, "keys": parcels.to_arrow(), "counts": counts.to_arrow()}
+            counts = Ragged(counts.astype(np.uint32), parcels.bounds).to_arrow()
+            yield {"n": np.full(len(shards), n), "shard": shards, "keys": parcels.to_arrow(), "counts": counts}
 
     def build_shard(received: pa.Table) -> Iterator[dict]:
         n = received["n"][0].as_py()
@@ -138,8 +138,9 @@ def _score_at_shards(docs: DataFrame, model: NgramModel, scorer: _Scorer) -> Dat
     # When more is scored than was trained on, each shard answers in several lanes, so that no group outgrows a task.
     n_lanes = -(-count_buckets(blocks.n_bytes // 2) // model.n_shards)
     questions = blocks.map(ask, _PARCELS).withColumn("lane", F.pmod(F.hash("block"), F.lit(n_lanes)))
-    shards = model.shards.select("n", "shard", "content", F.explode(F.expr(f"sequence(0, {n_lanes - 1})")).alias("lane"))
-    answers = zip_groups(questions.groupBy("n", "shard", "lane"), shards.groupBy("n", "shard", "lane"), answer, _PARCELS)
+    shards = model.shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
+    keys = ["n", "shard", "lane"]
+    answers = zip_groups(questions.groupBy(*keys), shards.groupBy(*keys), answer, _PARCELS)
     return blocks.zip(answers, score_block, _SCORES)
 
 

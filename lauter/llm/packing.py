@@ -49,7 +49,7 @@ def pack_documents(
         yield _cut_into_pieces(slab["doc_id"], encoder.value.encode(slab["text"], end_id), capacity)
 
     pieces = map_slabs(docs, cut, _PIECES, ENCODER_SLAB_BYTES)
-    pieces = materialize(pieces.withColumn("piece_id", F.monotonically_increasing_id()))
+    pieces = materialize(pieces.withColumn("piece_id", F.monotonically_increasing_id()), "zstd")
     full, short = pieces.where(F.col("length") == capacity), pieces.where(F.col("length") < capacity)
 
     shard = F.pmod(F.xxhash64("piece_id"), F.lit(short.count() // pieces_per_shard + 1))

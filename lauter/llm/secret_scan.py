@@ -111,7 +111,7 @@ def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership(), marker:
 
     # Finding a place in a UTF-8 string takes time, so a text with many spans is cut up as an array of characters.
     text = F.make_valid_utf8("carried.text")
-    joined = _join_back(scanned, cuts).withColumn("characters", F.when(F.col("last_end").isNotNull(), F.split(text, "")))
+    joined = _join_back(scanned, cuts).withColumn("characters", F.when(F.isnotnull("last_end"), F.split(text, "")))
     parts = F.array_append(F.transform("stretches", clear_text), F.substr(text, F.col("last_end").cast("int") + 1))
     redacted = F.when(F.col("characters").isNull(), F.col("carried.text")).otherwise(F.array_join(parts, marker))
     return joined.select(F.col("carried").withField("text", redacted).alias("document")).select("document.*")
@@ -129,7 +129,7 @@ def _scan(docs: DataFrame, carried: Column, ownership: Ownership) -> DataFrame:
     rows = rows.withColumns({kind.name: F.regexp_extract_all("text", F.lit(kind.pattern), 0) for kind in KINDS})
     matches = F.concat(*(_describe_matches(rank, kind) for rank, kind in enumerate(KINDS)))
     rows = rows.select(F.monotonically_increasing_id().alias("row_id"), "carried", *holders, matches.alias("matches"))
-    return materialize(rows.withColumn("has_matches", F.size("matches") > 0))
+    return materialize(rows.withColumn("has_matches", F.size("matches") > 0), "zstd")
 
 
 def _describe_matches(rank: int, kind: Kind) -> Column:
@@ -176,9 +176,9 @@ def _reported_spans(scanned: DataFrame, ownership: Ownership) -> DataFrame:
             "verdict": F.when(widely_copied, "example").when(F.col("looks_random"), "live").otherwise("weak"),
         }
     )
-    base_end = F.max(F.when(F.col("base"), F.col("end")).otherwise(0)).over(Window.partitionBy("row_id").orderBy("start"))
-    is_news = (F.col("verdict") == "live") & (F.col("end") > F.col("base_end"))
-    return judged.withColumn("base_end", base_end).where(F.col("base") | is_news).select("row_id", "rank", *_SPAN_FIELDS)
+    up_to_here = Window.partitionBy("row_id").orderBy("start")
+    judged = judged.withColumn("base_end", F.max(F.when(F.col("base"), F.col("end")).otherwise(0)).over(up_to_here))
+    return judged.where("base OR verdict = 'live' AND end > base_end").select("row_id", "rank", *_SPAN_FIELDS)
 
 
 def _join_back(scanned: DataFrame, findings: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def folder(spark, tmp_path):
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, folder, encode):
     texts = [*enumerate(prose(seed, 120) for seed in range(10)), *odd_docs(2_000)]
     texts += [(20, reworded(prose(1, 120), 1, 0)), (21, f"{prose(21, 60)} {ITEM}"), (22, f"{prose(22, 60)} {SECRET}")]
-    docs = documents([(doc_id, text, doc_id and "aa", None, text and len(text) or None) for doc_id, text in texts[1:]], SCHEMA)
+    docs = documents([(doc_id, text, "aa" if doc_id else None, None, None) for doc_id, text in texts], SCHEMA)
     *filters, (_, pack) = corpus_pipeline.STAGES
 
     gone = {}

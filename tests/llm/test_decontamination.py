@@ -30,8 +30,8 @@ def fewest_edits(probe, text):
 
 def edited(text, n_edits, draw):
     for _ in range(n_edits):
-        place = draw.randrange(len(text))
-        text = text[:place] + draw.choice(["", draw.choice("abc"), text[place] + draw.choice("abc")]) + text[place + 1 :]
+        place, letter = draw.randrange(len(text)), draw.choice("abc")
+        text = text[:place] + draw.choice(["", letter, text[place] + letter]) + text[place + 1 :]
     return text
 
 
@@ -45,10 +45,8 @@ def test_filter_and_bands_find_exactly_what_full_alignment_finds(monkeypatch, q,
 
     rule = MatchRule(probe_length=24, error_rate=0.13, shortest_item=16, q=q)
     items = [letters(length) for length in (16, 20, 24, 24, 24)] + ["a" * 24]
-    texts = [
-        letters(draw.choice([0, 1, 25])) + edited(draw.choice(items), draw.randrange(7), draw) + letters(draw.randrange(3))
-        for _ in range(200)
-    ]
+    passages = [edited(draw.choice(items), draw.randrange(7), draw) for _ in range(200)]
+    texts = [letters(draw.choice([0, 1, 25])) + passage + letters(draw.randrange(3)) for passage in passages]
 
     found = BenchmarkIndex(list(enumerate(items)), rule).find(texts).to_pylist()
 

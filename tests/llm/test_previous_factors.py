@@ -21,7 +21,8 @@ from tests.support.frames import assert_rows, stored, tuples
 
 
 def brute_force(docs, length, keep_first):
-    docs = [(doc_id, (text or "").encode()) for doc_id, text in sorted(docs, key=lambda doc: (doc[0] is None, doc[0] or 0))]
+    docs = [(doc_id, (text or "").encode()) for doc_id, text in docs]
+    docs.sort(key=lambda doc: (doc[0] is None, doc[0] or 0))
     counts = Counter(data[start : start + length] for _, data in docs for start in range(len(data) - length + 1))
     seen = set()
     for doc_id, data in docs:
@@ -68,7 +69,8 @@ def test_each_string_lies_in_one_segment_and_equal_strings_share_an_anchor(reach
         for place in range(start, start + size - 15)
     ]
     strings = {(texts[row][place : place + 16], anchor) for row, place, anchor in anchored}
-    assert [each[:2] for each in anchored] == [(row, at) for row, text in enumerate(texts) for at in range(len(text) - 15)]
+    every_start = [(row, place) for row, text in enumerate(texts) for place in range(len(text) - 15)]
+    assert [each[:2] for each in anchored] == every_start
     assert len(strings) == len(dict(strings))
 
 

@@ -10,6 +10,7 @@ from tests.llm.corpora import assert_same, dicts, documents, odd_docs
 from tests.support.frames import assert_rows, physical_plan, stored, tuples
 
 SCHEMA = "doc_id bigint, text string, source string"
+BASE_KINDS = ("assign", "access", "hex")
 
 # Every credential in this file is made up for the test.
 HEX = "0f1e2d3c4b5a69788796a5b4c3"
@@ -31,16 +32,17 @@ def base_spans(text):
 def test_base_spans_equal_those_of_plain_patterns(spark):
     fragments = [*"=: \n\"'é🍺ſ", "token", "Secret", "API_KEY", "apikey", "abc", "abcdef12", "AKIA", "MADEUP00", HEX]
     draw = random.Random(0)
-    texts = ["".join(draw.choices(fragments, k=60)) for _ in range(300)] + ["secret=token: abcdefg", f"{HEX} " * 3_000]
+    texts = ["".join(draw.choices(fragments, k=60)) for _ in range(300)]
+    texts += ["secret=token: abcdefg", f"{HEX} " * 3_000]
     docs = [(doc_id, text, None) for doc_id, text in [*enumerate(texts), *odd_docs(), (1, texts[1])]]
 
     rows = dicts(scan_secrets(documents(docs, SCHEMA)))
 
     def listed(spans):
-        return [(span["kind"], span["start"], span["end"]) for span in spans if span["kind"] in ("assign", "access", "hex")]
+        return [(span["kind"], span["start"], span["end"]) for span in spans if span["kind"] in BASE_KINDS]
 
     expected = [(doc_id, base_spans(text)) for doc_id, text, _ in docs]
-    assert {span[0] for _, spans in expected for span in spans} == {"assign", "access", "hex"}
+    assert {span[0] for _, spans in expected for span in spans} == set(BASE_KINDS)
     assert_same([(row["doc_id"], listed(row["spans"])) for row in rows], expected)
 
 
@@ -71,7 +73,8 @@ def test_ownership_tells_examples_from_live_secrets(spark):
 def test_redaction_merges_overlaps_and_leaves_everything_else(spark):
     untouched = [(doc_id, text, "a") for doc_id, text in odd_docs()]
     untouched += [(number, f"token={COPIED}", f"owner{number}") for number in range(10, 22)]
-    redacted = {f'🍺 token = "{HEX}" é {OPAQUE}\nend': '🍺 [SECRET]" é [SECRET]\nend', OPAQUE: "[SECRET]", "token=x": "token=x"}
+    redacted = {f'🍺 token = "{HEX}" é {OPAQUE}\nend': '🍺 [SECRET]" é [SECRET]\nend'}
+    redacted |= {OPAQUE: "[SECRET]", "token=x": "token=x"}
     docs = documents([*untouched, *((1, text, "a") for text in redacted)], SCHEMA)
 
     result = redact_secrets(docs)
@@ -87,7 +90,7 @@ def test_empty_table(spark):
 def test_query_runs_without_python(spark, corpus):
     def expected(doc):
         spans = base_spans(doc["text"])
-        counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
+        counts = [sum(span[0] == kind for span in spans) for kind in BASE_KINDS]
         listed = ",".join(":".join(map(str, span)) for span in spans)
         return doc["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest()
 

@@ -90,7 +90,7 @@ def test_blocks_are_bounded_and_meet_their_notes_without_a_shuffle(spark):
     blocks = Blocks(documents([(number, "x" * (BLOCK_BYTES // 3)) for number in range(9)], splits=1))
     notes = with_block(spark.createDataFrame(blocks.rows.select("row_id").toArrow()))
 
-    sizes = blocks.zip(notes, lambda block, noted: [{"rows": [len(block)], "notes": [len(noted)]}], "rows int, notes int")
+    sizes = blocks.zip(notes, lambda block, noted: [{"a": [len(block)], "b": [len(noted)]}], "a int, b int")
 
     assert physical_plan(sizes).count("Exchange") == 1
     assert sorted(tuples(sizes)) == [(2, 2), (3, 3), (4, 4)]

@@ -36,7 +36,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Blank out the credentials that are no widely copied examples, and bring ``n_chars`` up to date."""
-    return redact_secrets(docs).withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+    return redact_secrets(docs, length_column="n_chars")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lauter.functions.columns import quoted
 from lauter.llm.joins import join_by_group
 from lauter.llm.texts import text_or_empty
 from lauter.storage import materialize
@@ -91,10 +92,13 @@ def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     return _join_back(scanned, listed).selectExpr("carried AS doc_id", "coalesce(spans, array()) AS spans")
 
 
-def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership(), marker: str = "[SECRET]") -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, ownership: Ownership = Ownership(), marker: str = "[SECRET]", length_column: str | None = None
+) -> DataFrame:
     """Every row, with ``marker`` in place of each span of :func:`scan_secrets` that is no widely copied example.
 
-    Overlapping spans get one marker. All other columns, and texts without such spans, null ones too, stay as they are.
+    Overlapping spans get one marker, and a ``length_column`` gets the new number of characters. All other columns stay
+    as they are, and so do the rows without such spans, including those with a null text.
     """
     scanned = _scan(docs, F.struct("*"), ownership)
     before = Window.partitionBy("row_id").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
@@ -113,8 +117,12 @@ def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership(), marker:
     text = F.make_valid_utf8("carried.text")
     joined = _join_back(scanned, cuts).withColumn("characters", F.when(F.isnotnull("last_end"), F.split(text, "")))
     parts = F.array_append(F.transform("stretches", clear_text), F.substr(text, F.col("last_end").cast("int") + 1))
-    redacted = F.when(F.col("characters").isNull(), F.col("carried.text")).otherwise(F.array_join(parts, marker))
-    return joined.select(F.col("carried").withField("text", redacted).alias("document")).select("document.*")
+    redacted = F.col("carried").withField("text", F.array_join(parts, marker))
+    if length_column:
+        new_length = F.length(redacted["text"]).cast(docs.schema[length_column].dataType)
+        redacted = redacted.withField(quoted(length_column), new_length)
+    document = F.when(F.isnull("characters"), F.col("carried")).otherwise(redacted)
+    return joined.select(document.alias("document")).select("document.*")
 
 
 def _scan(docs: DataFrame, carried: Column, ownership: Ownership) -> DataFrame:

@@ -126,4 +126,6 @@ def _sample(labelled: DataFrame, settings: LanguageSettings) -> tuple[list[str],
             languages.append(language)
             texts.append(text)
             room -= size
+        if room < LEAST_ROW_BYTES:
+            break
     return languages, texts

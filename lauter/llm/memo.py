@@ -29,12 +29,10 @@ class WordMemo:
         n_known = len(self._words)
         # A dictionary lists words in the order of their first occurrence, so the known ones keep their places.
         encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = encoded.dictionary
-        firsts = range(n_known, len(self._words), _WORDS_PER_CALL)
-        computed = [self._compute(self._words[first : first + _WORDS_PER_CALL]) for first in firsts]
-        self._values = pa.concat_arrays([self._values, *computed])
-        places = encoded.indices.to_numpy()[n_known:]
-        uses = np.bincount(places, minlength=len(self._words))
+        listed, places = encoded.dictionary, encoded.indices.to_numpy()[n_known:]
+        firsts = range(n_known, len(listed), _WORDS_PER_CALL)
+        computed = [self._compute(listed[first : first + _WORDS_PER_CALL]) for first in firsts]
+        uses = np.bincount(places, minlength=len(listed))
         uses[:n_known] += self._uses
-        self._uses = uses
+        self._words, self._values, self._uses = listed, pa.concat_arrays([self._values, *computed]), uses
         return self._values, places

@@ -119,6 +119,7 @@ def write_token_records(
 
     files = read_index(spark, folder).groupBy("file")
     sizes = files.agg(F.count("*").alias("n_records"), F.sum("n_tokens").alias("n_tokens"))
+    # This running sum has a row per file, not per record.
     start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
     sizes.withColumn("start", start).write.parquet(f"{folder}/manifest")
 

@@ -46,6 +46,8 @@ def land_feed(
     succeeded = runs.select("feed_id", "started_at", "run_id").join(failed, "run_id", "left_anti")
     landed = spark.read.schema(_RUNS).parquet(f"{root}/_runs")
     winners = materialize(_newer_than_landed(add_folder_date(succeeded, "started_at", zone), landed))
+    if winners.isEmpty():
+        return failed
 
     # A run has a bounded number of pages, so it is written by one task, as one file.
     by_run = fetched.repartition(shuffle_partitions(spark), "run_id").join(winners, "run_id")

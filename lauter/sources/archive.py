@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lauter.feed import FOLDER_COLUMNS
 from lauter.operators.skew import cluster_by, join_dimension
 from lauter.sources.json_files import multipart_folders
-from lauter.sources.streams import read_stream
+from lauter.sources.streams import BOUNDED_BATCHES, read_stream
 from lauter.storage import full_uri, materialize, scratch_folder, size_in_bytes
 
 # Tasks get this module's code along with them, so executors need not have the package installed.
@@ -44,7 +44,7 @@ class Archive:
 
     def stream(self, table: str, spread: bool = False) -> DataFrame:
         """The table as a stream that is read in place and arrives in one delivery."""
-        rows = read_stream(self.spark, self.path(table))
+        rows = read_stream(self.spark, self.path(table), options=BOUNDED_BATCHES)
         return self._spread(rows, table) if spread else rows
 
     def restore_bronze(self) -> str:

@@ -32,7 +32,8 @@ def read_stream(
     options = dict(options or {})
     if not path:
         if pattern := followed_folders(spark, table):
-            return follow_appends(spark, pattern, spark.table(table).schema, options)
+            folder_keys = [column.name for column in spark.catalog.listColumns(table) if column.isPartition]
+            return follow_appends(spark, pattern, spark.table(table).drop(*folder_keys).schema, options)
         return spark.readStream.options(**options).table(table)
     schema = schema or spark.read.load(path, file_format, **options).schema
     if is_file(spark, path):

@@ -7,6 +7,7 @@ whole corpus. Only hashes of the candidates are shuffled, and everything runs as
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -59,6 +60,8 @@ KINDS = (
 
 # Words that people write where a secret is to be filled in.
 _PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|change_?me|your[_-]|redacted|xxxxx|12345678|abcdefgh"
+
+_ALPHABET = string.ascii_letters + string.digits
 _LEAST_DISTINCT_CHARACTERS = 6
 
 _SPAN_FIELDS = ("kind", "start", "end", "verdict", "n_repositories", "n_owners")
@@ -103,25 +106,25 @@ def redact_secrets(
     scanned = _scan(docs, F.struct("*"), ownership)
     before = Window.partitionBy("row_id").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
     spans = _reported_spans(scanned, ownership).where("verdict != 'example'")
-    spans = spans.withColumn("clear_from", F.coalesce(F.max("end").over(before), F.lit(0)))
-    clear_stretch = F.when(F.col("start") >= F.col("clear_from"), F.struct("clear_from", "start"))
+    spans = spans.withColumn("clear_from", F.coalesce(F.max("end_byte").over(before), F.lit(0)))
+    clear_stretch = F.when(F.col("start_byte") >= F.col("clear_from"), F.struct("clear_from", "start_byte"))
     cuts = spans.groupBy("row_id").agg(
-        F.sort_array(F.collect_list(clear_stretch)).alias("stretches"), F.max("end").alias("last_end")
+        F.sort_array(F.collect_list(clear_stretch)).alias("stretches"), F.max("end_byte").alias("last_end")
     )
 
-    def clear_text(stretch: Column) -> Column:
-        start, length = stretch["clear_from"] + 1, stretch["start"] - stretch["clear_from"]
-        return F.array_join(F.slice("characters", start.cast("int"), length.cast("int")), "")
+    def between(start: Column, end: Column) -> Column:
+        return F.substring("bytes", (start + 1).cast("int"), (end - start).cast("int")).cast("string")
 
-    # Finding a place in a UTF-8 string takes time, so a text with many spans is cut up as an array of characters.
-    text = F.make_valid_utf8("carried.text")
-    joined = _join_back(scanned, cuts).withColumn("characters", F.when(F.isnotnull("last_end"), F.split(text, "")))
-    parts = F.array_append(F.transform("stretches", clear_text), F.substr(text, F.col("last_end").cast("int") + 1))
+    # Finding a character in a UTF-8 string takes time, so a text, which may have many spans, is cut up as bytes.
+    as_bytes = F.make_valid_utf8("carried.text").cast("binary")
+    joined = _join_back(scanned, cuts).withColumn("bytes", F.when(F.isnotnull("last_end"), as_bytes))
+    clear_texts = F.transform("stretches", lambda stretch: between(stretch["clear_from"], stretch["start_byte"]))
+    parts = F.array_append(clear_texts, between(F.col("last_end"), F.length("bytes")))
     redacted = F.col("carried").withField("text", F.array_join(parts, marker))
     if length_column:
         new_length = F.length(redacted["text"]).cast(docs.schema[length_column].dataType)
         redacted = redacted.withField(quoted(length_column), new_length)
-    document = F.when(F.isnull("characters"), F.col("carried")).otherwise(redacted)
+    document = F.when(F.isnull("bytes"), F.col("carried")).otherwise(redacted)
     return joined.select(document.alias("document")).select("document.*")
 
 
@@ -147,6 +150,8 @@ def _describe_matches(rank: int, kind: Kind) -> Column:
             F.lit(rank).alias("rank"),
             F.length(gap).alias("gap"),
             F.length(match).alias("length"),
+            F.octet_length(gap).alias("gap_bytes"),
+            F.octet_length(match).alias("n_bytes"),
             F.when(F.length(secret) >= kind.shortest, F.unhex(F.sha2(secret, 256))).alias("digest"),
             _looks_random(secret).alias("looks_random"),
         )
@@ -156,13 +161,14 @@ def _describe_matches(rank: int, kind: Kind) -> Column:
 
 
 def _looks_random(secret: Column) -> Column:
-    varied = F.size(F.array_distinct(F.split(secret, ""))) >= _LEAST_DISTINCT_CHARACTERS
+    unused = F.call_function("translate", F.lit(_ALPHABET), secret, F.lit(""))
+    varied = len(_ALPHABET) - F.length(unused) >= _LEAST_DISTINCT_CHARACTERS
     mixed = secret.rlike("[0-9][A-Za-z]|[a-z][A-Z]")
     return varied & mixed & ~secret.rlike(_PLACEHOLDER)
 
 
 def _reported_spans(scanned: DataFrame, ownership: Ownership) -> DataFrame:
-    """A row per reported span, with its ``row_id`` and the ``rank`` of its kind."""
+    """A row per reported span, with its ``row_id``, the ``rank`` of its kind, ``start_byte`` and ``end_byte``."""
     listed = scanned.where("has_matches").select("row_id", "owner", "repository", F.posexplode("matches"))
     matches = listed.select("row_id", "owner", "repository", "pos", "col.*")
     # Each step of the counting shrinks before its shuffle, so a secret that is everywhere burdens no task.
@@ -172,7 +178,9 @@ def _reported_spans(scanned: DataFrame, ownership: Ownership) -> DataFrame:
     holders = materialize(owners.groupBy("digest").agg(F.count("*").alias("n_owners"), *totals))
 
     so_far = Window.partitionBy("row_id", "rank").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
-    placed = matches.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far)).where("digest IS NOT NULL")
+    steps = {"end": F.col("gap") + F.col("length"), "end_byte": F.col("gap_bytes") + F.col("n_bytes")}
+    ends = {name: F.sum(step).over(so_far) for name, step in steps.items()}
+    placed = matches.withColumns(ends).where("digest IS NOT NULL")
     widely_copied = (F.col("n_owners") >= ownership.example_owners) & (
         F.col("n_repositories") >= ownership.example_repositories
     )
@@ -181,12 +189,13 @@ def _reported_spans(scanned: DataFrame, ownership: Ownership) -> DataFrame:
             "kind": F.lit([kind.name for kind in KINDS])[F.col("rank")],
             "base": F.lit([kind.base for kind in KINDS])[F.col("rank")],
             "start": F.col("end") - F.col("length"),
+            "start_byte": F.col("end_byte") - F.col("n_bytes"),
             "verdict": F.when(widely_copied, "example").when(F.col("looks_random"), "live").otherwise("weak"),
         }
     )
     up_to_here = Window.partitionBy("row_id").orderBy("start")
     judged = judged.withColumn("base_end", F.max(F.when(F.col("base"), F.col("end")).otherwise(0)).over(up_to_here))
-    return judged.where("base OR verdict = 'live' AND end > base_end").select("row_id", "rank", *_SPAN_FIELDS)
+    return judged.where("base OR verdict = 'live' AND end > base_end")
 
 
 def _join_back(scanned: DataFrame, findings: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def test_redaction_merges_overlaps_and_leaves_everything_else(spark):
     untouched = [(doc_id, text, "a") for doc_id, text in odd_docs()]
     untouched += [(number, f"token={COPIED}", f"owner{number}") for number in range(10, 22)]
     redacted = {f'🍺 token = "{HEX}" é {OPAQUE}\nend': '🍺 [SECRET]" é [SECRET]\nend'}
-    redacted |= {OPAQUE: "[SECRET]", "token=x": "token=x"}
+    redacted |= {OPAQUE: "[SECRET]", "token=x": "token=x", f"é {HEX}" * 20_000: "é [SECRET]" * 20_000}
     docs = documents([*untouched, *((1, text, "a") for text in redacted)], SCHEMA)
 
     result = redact_secrets(docs)

@@ -3,7 +3,7 @@
 In each pass the links are spread over the tasks by node. Every task collapses the parts of the graph that it sees
 into single nodes, and wherever tasks disagree about a node, that is a link of a smaller graph for the next pass.
 Collapsing onto a random node shrinks even a long chain by a constant factor per pass, and a hub's links are split
-over many tasks like any others.
+over many tasks like any others. Once what is left fits in one slab, a single task finishes it.
 """
 
 from __future__ import annotations
@@ -43,24 +43,33 @@ def linked_groups(nodes: DataFrame, links: DataFrame, links_per_slab: int = LINK
 def _labels(links: DataFrame, links_per_slab: int, seed: int = 0) -> DataFrame:
     """A ``label`` for each linked ``node`` that is the same exactly within a component."""
     both_ways = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b")).hint("rebalance", "a")
-    # The full sort makes a task that is run again cut the same slabs and find the same roots.
-    ranked = both_ways.sortWithinPartitions("a", "b").withColumns(
-        {f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in ("a", "b")}
-    )
-    roots = ranked.mapInArrow(partial(_contract, links_per_slab=links_per_slab), "node bigint, root bigint")
+    roots = _roots(both_ways, links_per_slab, seed)
     # A node has one row per slab that saw it, however many links it has.
     roots = materialize(
         roots.repartition("node").distinct().withColumn("label", F.min("root").over(Window.partitionBy("node")))
     )
     labels = roots.where("root = label").select("node", "label")
     disputes = roots.where("root != label").select(F.col("root").alias("a"), F.col("label").alias("b"))
-    if disputes.isEmpty():
+    n_disputes = disputes.count()
+    if not n_disputes:
         return labels
-    settled = _labels(disputes.distinct(), links_per_slab, seed + 1).toDF("label", "settled")
-    relabelled = join_lookup(labels, settled, "label", "left")
+    if n_disputes <= links_per_slab:
+        settled = _roots(disputes.coalesce(1), links_per_slab, seed)
+    else:
+        settled = _labels(disputes.distinct(), links_per_slab, seed + 1)
+    relabelled = join_lookup(labels, settled.toDF("label", "settled"), "label", "left")
     return materialize(relabelled.select("node", F.coalesce("settled", "label").alias("label")))
 
 
+def _roots(links: DataFrame, links_per_slab: int, seed: int) -> DataFrame:
+    """The ``root`` of each ``node`` in every slab of links that holds it."""
+    # The full sort makes a task that is run again cut the same slabs and find the same roots.
+    ranked = links.sortWithinPartitions("a", "b").withColumns(
+        {f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in ("a", "b")}
+    )
+    return ranked.mapInArrow(partial(_contract, links_per_slab=links_per_slab), "node bigint, root bigint")
+
+
 def _contract(batches: Iterator[pa.RecordBatch], links_per_slab: int) -> Iterator[pa.RecordBatch]:
     slab: list[pa.RecordBatch] = []
     for batch in batches:

@@ -23,11 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.llm.blocks import Blocks, map_groups, places_of, with_block
+from lauter.llm.joins import join_by_group
 from lauter.llm.minmax import band_keys, minmax_signatures, shingle_sets, similar_groups
 from lauter.llm.parcels import inquire_repeats
 from lauter.llm.ragged import Ragged
 from lauter.operators.components import linked_groups
-from lauter.operators.skew import join_lookup
 from lauter.storage import materialize
 
 
@@ -79,7 +79,7 @@ def _components(blocks: Blocks, similarity: Similarity) -> DataFrame:
     filled = signed.where("n_shingles > 0")
     sets = filled.groupBy("fingerprint").agg(F.min("row_id").alias("original"), F.count("*").alias("size"))
     copied = materialize(sets.where("size > 1"))
-    copies = join_lookup(filled.select("fingerprint", "row_id"), copied, "fingerprint", size="size")
+    copies = join_by_group(filled.select("fingerprint", "row_id"), copied, "fingerprint", size="size")
     copies = materialize(copies.where("row_id != original").select("row_id", "original"))
 
     links = _links(blocks, _neighbourhoods(filled.join(copies, "row_id", "left_anti")), similarity)
@@ -90,7 +90,7 @@ def _components(blocks: Blocks, similarity: Similarity) -> DataFrame:
     alone = grouped.where("group_size = 1").withColumn("keeper", rank)
     linked = grouped.where("group_size > 1")
     keepers = linked.groupBy("group_id").agg(F.min(rank).alias("keeper"))
-    return alone.unionByName(join_lookup(linked, keepers, "group_id")).selectExpr(
+    return alone.unionByName(join_by_group(linked, keepers, "group_id")).selectExpr(
         "row_id",
         "doc_id",
         "n_shingles",
@@ -120,16 +120,16 @@ def _neighbourhoods(representatives: DataFrame) -> DataFrame:
     """
     banded = representatives.select(F.explode("bands").alias("bucket"), "row_id", "n_shingles")
     buckets = banded.groupBy("bucket").agg(F.min("row_id").alias("pivot"), F.count("*").alias("size"))
-    shared = join_lookup(banded, materialize(buckets.where("size > 1")), "bucket", size="size")
+    shared = join_by_group(banded, materialize(buckets.where("size > 1")), "bucket", size="size")
     members = materialize(shared.select("pivot", "row_id", "n_shingles").distinct())
     hoods = members.groupBy("row_id").agg(F.min("pivot")).toDF("pivot", "hood")
-    return materialize(join_lookup(members, hoods, "pivot").select("hood", "row_id", "n_shingles").distinct())
+    return materialize(join_by_group(members, hoods, "pivot").select("hood", "row_id", "n_shingles").distinct())
 
 
 def _links(blocks: Blocks, members: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``a`` and ``b`` that connect all similar rows of each neighbourhood."""
     sizes = members.groupBy("hood").agg(_n_tiles(similarity).alias("n_tiles"))
-    members = materialize(join_lookup(members, sizes, "hood"))
+    members = materialize(join_by_group(members, sizes, "hood"))
     dealings = [F.pmod(F.xxhash64("row_id", F.lit(dealing)), "n_tiles") for dealing in range(2)]
     dealt = members.select("hood", "row_id", F.array_distinct(F.array(*dealings)).alias("tiles"))
     links = _compare(blocks, dealt, similarity)
@@ -139,7 +139,7 @@ def _links(blocks: Blocks, members: DataFrame, similarity: Similarity) -> DataFr
         return links
     labelled = materialize(crowded.join(_groups(crowded.select("row_id").distinct(), links), "row_id"))
     divided = labelled.groupBy("hood").agg((F.min("group_id") < F.max("group_id")).alias("divided")).where("divided")
-    unsettled = materialize(join_lookup(labelled, divided, "hood", "left_semi"))
+    unsettled = materialize(join_by_group(labelled, divided, "hood", "left_semi"))
     if unsettled.isEmpty():
         return links
     remaining = materialize(unsettled.join(_linkable(blocks, unsettled, similarity), "row_id", "left_semi"))
@@ -175,7 +175,7 @@ def _outsiders_against_all(members: DataFrame, similarity: Similarity) -> DataFr
     """
     sizes = members.groupBy("hood", "group_id").count()
     largest = sizes.groupBy("hood").agg(F.max(F.struct("count", "group_id"))["group_id"].alias("largest"))
-    sided = materialize(join_lookup(members, largest, "hood").withColumn("outside", F.expr("group_id != largest")))
+    sided = materialize(join_by_group(members, largest, "hood").withColumn("outside", F.expr("group_id != largest")))
     counts = sided.groupBy("hood").agg(
         _n_tiles(similarity, F.col("outside")).alias("n_outside"),
         _n_tiles(similarity, ~F.col("outside")).alias("n_inside"),
@@ -183,7 +183,7 @@ def _outsiders_against_all(members: DataFrame, similarity: Similarity) -> DataFr
     part = "if(outside, pmod(xxhash64(row_id), n_outside), n_outside + pmod(xxhash64(row_id), n_inside))"
     partners = "sequence(0, n_outside - 1 + if(outside, n_inside, 0))"
     tiles = f"transform({partners}, partner -> shiftleft(least(part, partner), 32) + greatest(part, partner))"
-    parted = join_lookup(sided, counts.where("n_outside > 0"), "hood").withColumn("part", F.expr(part))
+    parted = join_by_group(sided, counts.where("n_outside > 0"), "hood").withColumn("part", F.expr(part))
     return parted.select("hood", "row_id", F.expr(tiles).alias("tiles"))
 
 

@@ -164,3 +164,12 @@ def test_an_evolving_table_gains_columns_without_touching_old_rows(lake, tmp_pat
     assert_rows(members, [("01", "upper", None, None), ("02", None, "own", "[1]"), ("03", None, None, None)])
     assert_rows(table.read().select("phone_2", "phone_3"), [(None, None), ("lower", None), (None, "loud")])
     assert first_files < set(table.read().inputFiles())
+
+
+@pytest.mark.parametrize("ingest", [ingest_frozen, ingest_evolving])
+def test_a_rare_member_gets_its_column_beside_thousands_of_frequent_ones(lake, tmp_path, ingest):
+    wide = {f"k{number}": number for number in range(2_001)}
+    land_file(tmp_path, "2026-01-01", "1.json", wide, wide, {"id": "b", "county": "Fen"})
+    ingest(str(tmp_path), lake.table("records"))
+    stored = lake.read("records").select("k2000", "county", "_rescued_data")
+    assert_rows(stored, [("2000", None, None), ("2000", None, None), (None, "Fen", None)])

@@ -49,13 +49,16 @@ def register_table(spark: SparkSession, name: str, root: str, folder: str, layou
 
 
 def generation_of(folder: str) -> str:
-    """Compaction names its folders ``<generation>.<suffix>``, after the folder that the rows were first written to."""
-    return folder.partition(".")[0]
+    """The folder that the rows of ``folder`` were first written to. Compaction puts that at the end of a new name.
+
+    At the start it would let a clean-up by prefix take the new folder along with the old.
+    """
+    return folder.rpartition(".")[2]
 
 
 def generation_pattern(root: str, folder: str) -> str:
     """A pattern for all data folders of the same generation as ``folder``."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", root) + f"/{generation_of(folder)}*"
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", root) + f"/*{generation_of(folder)}"
 
 
 def followed_folders(spark: SparkSession, name: str) -> str | None:

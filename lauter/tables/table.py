@@ -5,7 +5,7 @@ at it only once that write has succeeded, so a job that fails or stops leaves th
 
     <table>/definition/   the layout and the current folder; restores the catalog entry in a new session
     <table>/data_<id>/    Parquet files
-    <table>/data_<id>.*/  the same rows after a compaction, and those appended since
+    <table>/*.data_<id>/  the same rows after a compaction, and those appended since
     <table>/progress/     checkpoints of the streams that load the table
 
 Appended files are named ``part-*`` and compacted ones ``compacted-*``. A stream follows the appended files of all
@@ -199,7 +199,7 @@ class Table:
         new ``bucket_count``. The table's loads and the streams that follow it go on where they stopped.
         """
         current, settings = self._definition, {"mapreduce.output.basename": "compacted"}
-        draft = replace(current, folder=f"{self.generation}.{unique_name('compacted')}", moved={})
+        draft = replace(current, folder=f"{unique_name('data')}.{self.generation}", moved={})
         rows = self.spark.table(self.name).withColumns(
             {"_partition": self._partition_path(), "_row": F.xxhash64("_metadata.file_path", "_metadata.row_index")}
         )

@@ -245,6 +245,8 @@ def test_one_compaction_leaves_a_file_per_bucket_and_a_second_does_nothing(lake,
     assert table.files().count() == table.bucket_count == (buckets or 2)
     assert compact(table) == []
     assert_rows(table.read().select("id"), zip(range(8_000)))
+    (unused,) = table.unused_folders()
+    assert not any(file.replace(":///", ":/").startswith(unused) for file in table.read().inputFiles())
 
 
 @pytest.mark.parametrize("buckets", [None, 2])

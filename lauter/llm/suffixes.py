@@ -25,15 +25,21 @@ class PreviousFactors(NamedTuple):
 def longest_previous_factors(texts: Ragged, starts: np.ndarray, horizon: int) -> PreviousFactors:
     """Match each of the ascending ``starts`` with the earlier ones, up to ``horizon`` bytes and within the texts."""
     rows = texts.row_of(starts)
+    # Identical texts have identical suffixes, so ranks are worked out for one of them and looked up for all.
+    encoded = texts.to_arrow().dictionary_encode()
+    distinct, twins = Ragged.from_arrow(encoded.dictionary), encoded.indices.to_numpy()
     # A zero closes each text, and sorts before every byte.
-    ranks = _prefix_ranks(np.insert(texts.values.astype(np.int32) + 1, texts.bounds[1:], 0), horizon)
-    positions, room = starts + rows, np.minimum(texts.bounds[rows + 1] - starts, horizon)
-    suffix_array = np.argsort(ranks[-1][positions])
+    ranks = _prefix_ranks(np.insert(distinct.values.astype(np.int32) + 1, distinct.bounds[1:], 0), horizon)
+    positions = starts + (distinct.bounds[twins] + twins - texts.bounds[:-1])[rows]
+    room = np.minimum(texts.bounds[rows + 1] - starts, horizon)
+    _, suffix_array = _sort(ranks[-1][positions].astype(np.int64))
 
     factors = PreviousFactors(np.zeros(len(starts), np.int64), np.full(len(starts), -1))
     for order in (suffix_array, suffix_array[::-1]):
         nearest = previous_smaller(order)
         later, earlier = order[nearest >= 0], order[nearest[nearest >= 0]]
+        open_question = factors.lengths[later] < room[later]
+        later, earlier = later[open_question], earlier[open_question]
         lengths = np.minimum(_common_prefixes(ranks, positions[later], positions[earlier]), room[later])
         longer = lengths > factors.lengths[later]
         factors.lengths[later[longer]], factors.sources[later[longer]] = lengths[longer], earlier[longer]
@@ -50,7 +56,7 @@ def previous_smaller(values: np.ndarray) -> np.ndarray:
         minima.append(np.concatenate([last[:width], np.minimum(last[width:], last[:-width])]))
     nearest = np.arange(len(values))
     for level in reversed(range(len(minima))):
-        nearest[minima[level].take(nearest) >= padded[1:]] -= 2**level
+        nearest -= (minima[level].take(nearest) >= padded[1:]) * 2**level
     return nearest - 1
 
 
@@ -66,16 +72,23 @@ def _prefix_ranks(symbols: np.ndarray, horizon: int) -> list[np.ndarray]:
 
 def _renumber(keys: np.ndarray) -> np.ndarray:
     """Small numbers in the same order as ``keys``."""
-    key_bits, index_bits = int(keys.max(initial=0)).bit_length(), len(keys).bit_length()
-    if key_bits <= index_bits:
+    if keys.max(initial=0) < max(len(keys), 2**18):
         return keys.astype(np.int32)
-    if key_bits + index_bits > 63:
-        return np.unique(keys, return_inverse=True)[1].astype(np.int32)
+    sorted_keys, order = _sort(keys)
+    numbers = np.zeros(len(keys), np.int32)
+    numbers[order[1:]] = np.cumsum(sorted_keys[1:] != sorted_keys[:-1], dtype=np.int32)
+    return numbers
+
+
+def _sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative ``keys`` in order, and where each came from. Ties stay in their order."""
+    index_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + index_bits > 63:
+        order = np.argsort(keys, kind="stable")
+        return keys[order], order
     # Sorting keys that carry their index is several times as fast as sorting indices by key.
     ordered = np.sort(keys << index_bits | np.arange(len(keys)))
-    numbers, sorted_keys = np.zeros(len(keys), np.int32), ordered >> index_bits
-    numbers[ordered[1:] & (2**index_bits - 1)] = np.cumsum(sorted_keys[1:] != sorted_keys[:-1], dtype=np.int32)
-    return numbers
+    return ordered >> index_bits, ordered & (2**index_bits - 1)
 
 
 def _common_prefixes(ranks: list[np.ndarray], first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lauter.llm.blocks import Blocks, map_groups, places_of, with_block
+from lauter.llm.joins import join_by_group
 from lauter.llm.ragged import Ragged, bounds_of, merge_spans
 from lauter.llm.segments import LEAST_ANCHOR_BYTES, cut_segments
 from lauter.llm.suffixes import longest_previous_factors
-from lauter.operators.skew import join_lookup
 from lauter.storage import materialize
 
 # A suffix array is built over about this many bytes, which keeps it in a core's cache.
@@ -66,7 +66,7 @@ def _part_suffixes(blocks: Blocks, length: int, crowd: int) -> tuple[DataFrame,
     sortable, folded = [], []
     while True:
         anchors = materialize(segments.groupBy("anchor").count().where("count > 1"))
-        shared = materialize(join_lookup(segments, anchors, "anchor", size="count"))
+        shared = materialize(join_by_group(segments, anchors, "anchor", size="count"))
         sortable.append(shared.where(F.col("count") <= crowd))
         crowded = shared.where(F.col("count") > crowd)
         if crowded.isEmpty():
@@ -86,7 +86,7 @@ def _fold_copies(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The earliest of all identical segments, and a span for every segment that is identical to another."""
     earliest = F.min(F.struct(*_CORPUS_ORDER, "size")).alias("first")
     distinct = materialize(segments.groupBy("anchor", "content").agg(earliest, F.count("*").alias("copies")))
-    copies = join_lookup(segments, distinct.where("copies > 1"), ["anchor", "content"], size="copies")
+    copies = join_by_group(segments, distinct.where("copies > 1"), ["anchor", "content"], size="copies")
     is_later = F.expr("row_id != first.row_id OR start != first.start")
     return distinct.select("first.*"), copies.select("row_id", "start", "size", is_later.alias("is_later"))
 
@@ -115,8 +115,8 @@ def _matched_spans(blocks: Blocks, segments: DataFrame, length: int) -> DataFram
 
     n_parts = (segments.agg(F.sum("size")).first()[0] or 0) // _PART_BYTES + 1
     wanted = segments.select(F.pmod("anchor", F.lit(n_parts)).alias("part"), *_CORPUS_ORDER, "size")
-    fetched = blocks.zip(with_block(wanted), fetch, "part bigint, rank bigint, row_id bigint, start bigint, data binary")
-    return map_groups(fetched.groupBy("part"), match, _SPANS)
+    schema = "part bigint, rank bigint, row_id bigint, start bigint, data binary"
+    return map_groups(blocks.zip(with_block(wanted), fetch, schema).groupBy("part"), match, _SPANS)
 
 
 def _segment_texts(block: pa.Table, length: int, reach: int) -> Iterator[dict]:

@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from lauter.llm.blocks import BLOCK_BYTES, Blocks, map_groups, zip_groups
 from lauter.llm.hashing import GOLDEN, hash_windows
 from lauter.llm.log_bloom import LogFrequencyCode
-from lauter.llm.parcels import count_buckets, make_parcels
+from lauter.llm.parcels import by_bucket, count_buckets, make_parcels
 from lauter.llm.ragged import Ragged
 from lauter.llm.texts import Words, id_and_text, map_slabs
+from lauter.session import using_defaults
 from lauter.storage import materialize
 
 # The hash of the end mark, which also stands before the first word as its history.
@@ -33,9 +34,15 @@ _END = GOLDEN
 # Added to the count of every token, and of one more that stands for all unknown ones.
 _PSEUDO_COUNT = 0.1
 
-_SHARDS = "n int, shard bigint, n_tokens bigint, n_distinct bigint, n_bytes bigint, content binary"
+# Spark's batches are sized for short rows. With whole texts in them, they take the room that the model needs.
+_SMALL_BATCHES = {
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES * 7 // 8),
+}
+
+_SHARDS = "n int, shard int, n_tokens bigint, n_distinct bigint, n_bytes bigint, content binary"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-_PARCELS = "n int, shard bigint, block bigint, parcel binary"
+_PARCELS = "n int, shard int, block bigint, parcel binary"
 
 
 @dataclass(frozen=True)
@@ -88,8 +95,8 @@ def train_ngram_model(docs: DataFrame, order: int = 2, code: LogFrequencyCode =
         sizes = {"n_tokens": [int(counts.sum())], "n_distinct": [len(keys)], "n_bytes": [len(content)]}
         yield {"n": [n], "shard": received["shard"][:1], **sizes, "content": [content]}
 
-    parcels = map_slabs(docs, count_slab, "n int, shard bigint, keys binary, counts binary", BLOCK_BYTES)
-    shards = materialize(map_groups(parcels.groupBy("n", "shard"), build_shard, _SHARDS))
+    parcels = map_slabs(docs, count_slab, "n int, shard int, keys binary, counts binary", BLOCK_BYTES)
+    shards = _run(map_groups(by_bucket(parcels, "shard", "n"), build_shard, _SHARDS))
     totals = shards.selectExpr("sum(if(n = 1, n_tokens, 0))", "sum(if(n = 1, n_distinct, 0))", "sum(n_bytes)").first()
     return NgramModel(shards, n_shards, order, code, *(total or 0 for total in totals))
 
@@ -114,7 +121,14 @@ def score_documents(
         counts = {(n, shard): scorer.look_up(n, shards.value.get((n, shard)), keys) for n, shard, keys in wanted}
         yield scorer.score(wanted, counts)
 
-    return map_slabs(docs, score_slab, _SCORES, BLOCK_BYTES)
+    scores = _run(map_slabs(docs, score_slab, _SCORES, BLOCK_BYTES))
+    shards.destroy()
+    return scores
+
+
+def _run(rows: DataFrame) -> DataFrame:
+    with using_defaults(rows.sparkSession, _SMALL_BATCHES):
+        return materialize(rows)
 
 
 def _score_at_shards(docs: DataFrame, model: NgramModel, scorer: _Scorer) -> DataFrame:

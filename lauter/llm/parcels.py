@@ -13,10 +13,11 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 from numpy.typing import DTypeLike
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from lauter.llm.blocks import Blocks, map_groups
 from lauter.llm.ragged import Ragged
+from lauter.session import shuffle_partitions
 
 # No bucket is sent more hashes than about this.
 KEYS_PER_BUCKET = 2**21
@@ -37,6 +38,11 @@ def make_parcels(keys: np.ndarray, n_buckets: int, key_type: DTypeLike) -> tuple
     return buckets[firsts], Ragged(keys.astype(key_type), np.append(firsts, len(keys)))
 
 
+def by_bucket(parcels: DataFrame, bucket: str, *more_keys: str) -> GroupedData:
+    """Group parcels by an integer column. Buckets are few and of equal size, so they are dealt in turn, not hashed."""
+    return parcels.repartitionById(shuffle_partitions(parcels.sparkSession), bucket).groupBy(bucket, *more_keys)
+
+
 class Inquiry(Protocol):
     """What one block wants to know."""
 
@@ -78,6 +84,6 @@ def inquire_repeats(
         _, places, counts = np.unique(inquiry.keys, return_inverse=True, return_counts=True)
         return inquiry.conclude((Ragged.from_arrow(answered["parcel"], bool).values | (counts > 1))[places])
 
-    parcel_schema = "block bigint, bucket bigint, parcel binary"
+    parcel_schema = "block bigint, bucket int, parcel binary"
     answers = map_groups(blocks.zip(notes, ask, parcel_schema).groupBy("bucket"), answer, parcel_schema)
     return blocks.zip(notes.unionByName(answers, allowMissingColumns=True), conclude, schema)

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from collections import Counter
 from functools import cache
 
 import numpy as np
@@ -10,14 +11,18 @@ import sentencepiece
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
-from lauter.llm.blocks import BLOCK_BYTES, Blocks, with_block
+from lauter.llm.blocks import BLOCK_BYTES, Blocks, map_groups, with_block
 from lauter.llm.hashing import hash_windows
+from lauter.llm.joins import join_by_group
 from lauter.llm.memo import WordMemo
+from lauter.llm.parcels import by_bucket
 from lauter.llm.texts import Words, slabs
 from lauter.llm.tokens import PIECE_MODEL_FILE, PieceEncoder, TextEncoder, vocabulary_path
 from tests.llm.corpora import documents, odd_docs, words_of
 from tests.support.frames import physical_plan, tuples
+from tests.support.frames import settings as session_settings
 
 FRAGMENTS = [*" \n\t\r.,!?'aZ9é日🍺\x00\x1c\x85  　", "'s", "'re", "<|endoftext|>", "long" * 7]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=6)
@@ -95,3 +100,22 @@ def test_blocks_are_bounded_and_meet_their_notes_without_a_shuffle(spark):
     assert physical_plan(sizes).count("Exchange") == 1
     assert sorted(tuples(sizes)) == [(2, 2), (3, 3), (4, 4)]
     assert not [table for table in spark.catalog.listTables() if "blocks" in table.name]
+
+
+def test_buckets_are_dealt_evenly_in_one_shuffle(spark):
+    buckets = by_bucket(spark.range(100).selectExpr("int(id % 10) AS bucket"), "bucket")
+    tasks = map_groups(buckets, lambda _: [{"task": [TaskContext.get().partitionId()]}], "task int")
+    assert physical_plan(tasks).count("Exchange") == 1
+    assert sorted(tuples(tasks)) == [(0,)] * 5 + [(1,)] * 5
+
+
+@pytest.mark.parametrize("size", [None, "size"])
+def test_a_hot_group_is_joined_in_many_tasks(spark, size):
+    rows = spark.range(3_000).selectExpr("id", "if(id < 2000, 0, id) AS key")
+    groups = rows.groupBy("key").count().toDF("key", "size").where("key < 2500")
+    many_tasks = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
+    with session_settings({**many_tasks, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = join_by_group(rows, groups, "key", "left", size)
+        joined = tuples(result.selectExpr("id", "size", "spark_partition_id()"))
+    assert [size for _, size, _ in sorted(joined)] == [2_000] * 2_000 + [1] * 500 + [None] * 500
+    assert max(Counter(task for *_, task in joined).values()) < 600

@@ -8,7 +8,6 @@ chance of its being ``d`` levels above falls as the error rate to the power ``d`
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,8 +38,7 @@ class LogFrequencyCode:
         bits = np.zeros(8 * n_bytes, bool)
         for level in range(1, levels.max(initial=0) + 1):
             keys, levels = keys[levels >= level], levels[levels >= level]
-            for places in self._places(keys, level, len(bits)):
-                bits[places] = True
+            bits[self._places(keys, level, len(bits))] = True
         return np.packbits(bits, bitorder="little").tobytes()
 
     def read(self, packed: bytes, keys: np.ndarray) -> np.ndarray:
@@ -48,10 +46,8 @@ class LogFrequencyCode:
         bits, least_counts = np.frombuffer(packed, np.uint8), self._least_counts()
         estimates, present = np.zeros(len(keys)), np.arange(len(keys))
         for level in range(1, len(least_counts)):
-            all_set = np.ones(len(present), np.uint8)
-            for places in self._places(keys[present], level, 8 * len(bits)):
-                all_set &= bits[places >> 3] >> (places.astype(np.uint8) & 7)
-            present = present[all_set.view(bool)]
+            places = self._places(keys[present], level, 8 * len(bits))
+            present = present[(bits[places >> 3] >> (places.astype(np.uint8) & 7) & 1).all(axis=0)]
             if not len(present):
                 break
             estimates[present] = (least_counts[level - 1] + least_counts[level] - 1) / 2
@@ -62,10 +58,11 @@ class LogFrequencyCode:
         powers = np.ceil(self.base ** np.arange(math.ceil(math.log(2**62, self.base))))
         return powers[np.diff(powers, prepend=0) > 0]
 
-    def _places(self, keys: np.ndarray, level: int, n_bits: int) -> Iterator[np.ndarray]:
-        """The bits of each key at one level, by double hashing."""
+    def _places(self, keys: np.ndarray, level: int, n_bits: int) -> np.ndarray:
+        """The bits of each key at one level, by double hashing: a row per hash."""
         hashes = mix(keys.astype(np.uint64) * GOLDEN + np.uint64(level))
-        place, stride = hashes.astype(np.uint32), (hashes >> np.uint64(32)).astype(np.uint32)
-        for _ in range(self.n_hashes):
-            yield (place.astype(np.int64) * n_bits) >> 32
-            place += stride
+        firsts, strides = hashes.astype(np.uint32), (hashes >> np.uint64(32)).astype(np.uint32)
+        places = (firsts + strides * np.arange(self.n_hashes, dtype=np.uint32)[:, None]).astype(np.int64)
+        places *= n_bits
+        places >>= 32
+        return places

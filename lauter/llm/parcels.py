@@ -85,5 +85,5 @@ def inquire_repeats(
         return inquiry.conclude((Ragged.from_arrow(answered["parcel"], bool).values | (counts > 1))[places])
 
     parcel_schema = "block bigint, bucket int, parcel binary"
-    answers = map_groups(blocks.zip(notes, ask, parcel_schema).groupBy("bucket"), answer, parcel_schema)
+    answers = map_groups(by_bucket(blocks.zip(notes, ask, parcel_schema), "bucket"), answer, parcel_schema)
     return blocks.zip(notes.unionByName(answers, allowMissingColumns=True), conclude, schema)

@@ -1,4 +1,4 @@
-"""A corpus that is read many times and never shuffled.
+"""A corpus that is read many times without being shuffled each time.
 
 Deduplication keeps coming back to the texts with what it has learned about them. So the corpus is written once, as a
 table bucketed by *block*, a run of consecutive rows of a few megabytes. Only the findings are shuffled, to the block
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lauter.llm.ragged import bounds_of
 from lauter.llm.texts import LEAST_ROW_BYTES, arrow_schema, id_and_text
 from lauter.session import shuffle_partitions
-from lauter.storage import scratch_folder, unique_name
+from lauter.storage import materialize, scratch_folder, unique_name
 
 BLOCK_BYTES = 4 * 2**20
 
@@ -30,6 +30,10 @@ _PLACE_BITS = 14
 # The most buckets that Spark allows a table by default.
 _MAX_BUCKETS = 100_000
 
+# Written as they come, blocks make a file each. A session with so many shuffle partitions is set for millions of them,
+# and pays one shuffle for a file per bucket instead.
+_GATHER_FROM_BUCKETS = 10_000
+
 
 class Blocks:
     """``rows`` has ``doc_id``, ``text``, any ``carried`` columns, a unique ``row_id`` and its ``block``."""
@@ -39,8 +43,11 @@ class Blocks:
         row_ids = F.arrow_udf(_number_rows, "bigint").asNondeterministic()
         sized = id_and_text(docs, *carried).withColumn("n_bytes", F.octet_length("text").cast("bigint"))
         numbered = with_block(sized.withColumn("row_id", row_ids("n_bytes")))
-        name = unique_name("lauter_blocks")
-        writer = numbered.write.bucketBy(min(shuffle_partitions(spark), _MAX_BUCKETS), "block")
+        name, n_buckets = unique_name("lauter_blocks"), min(shuffle_partitions(spark), _MAX_BUCKETS)
+        if n_buckets >= _GATHER_FROM_BUCKETS:
+            # The numbers depend on the order of the rows, so they are fixed before any task can be run again.
+            numbered = materialize(numbered, "zstd").repartition(n_buckets, "block")
+        writer = numbered.write.bucketBy(n_buckets, "block")
         writer.saveAsTable(name, format="parquet", path=scratch_folder(spark), compression="zstd")
         self.rows = spark.table(name)
         # The frame has noted the files and their buckets. Dropping an external table only takes its name away.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lauter.llm.blocks import Blocks
 from lauter.llm.hashing import hash_windows
-from lauter.llm.parcels import inquire_repeats
+from lauter.llm.parcels import Route, inquire_repeats
 from lauter.llm.ragged import Ragged, merge_spans
 from lauter.llm.texts import Words
 from lauter.storage import materialize
@@ -65,9 +65,9 @@ def _repeated_by_length(blocks: Blocks, lengths: Iterable[int], exact_from: int)
     """
     level, shorter, most_keys = _no_repeats(blocks), None, blocks.n_bytes // 2
     for length in lengths:
-        key_type = np.uint64 if length >= exact_from else np.uint32
+        route = Route.for_keys(most_keys, np.uint64 if length >= exact_from else np.uint32)
         inquiry = partial(_Candidates, length=length, shorter=shorter)
-        level = materialize(inquire_repeats(blocks, level, inquiry, _LEVEL, most_keys, key_type))
+        level = materialize(inquire_repeats(blocks, level, inquiry, _LEVEL, route))
         shorter, most_keys = length, level.agg(F.sum("n_repeated")).first()[0]
         if not most_keys:
             return

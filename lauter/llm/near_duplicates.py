@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from lauter.llm.blocks import Blocks, map_groups, places_of, with_block
 from lauter.llm.joins import join_by_group
 from lauter.llm.minmax import band_keys, minmax_signatures, shingle_sets, similar_groups
-from lauter.llm.parcels import inquire_repeats
+from lauter.llm.parcels import Route, inquire_repeats
 from lauter.llm.ragged import Ragged
 from lauter.operators.components import linked_groups
 from lauter.storage import materialize
@@ -152,9 +152,9 @@ def _linkable(blocks: Blocks, members: DataFrame, similarity: Similarity) -> Dat
     This spares the comparison of documents that have met only because they hold the same boilerplate.
     """
     rows = members.select("row_id", "n_shingles").distinct()
-    n_shingles = rows.agg(F.sum("n_shingles")).first()[0]
+    route = Route.for_keys(rows.agg(F.sum("n_shingles")).first()[0], np.uint32)
     inquiry = partial(_SharedShingles, similarity=similarity)
-    return inquire_repeats(blocks, with_block(rows), inquiry, "row_id bigint", n_shingles, np.uint32)
+    return inquire_repeats(blocks, with_block(rows), inquiry, "row_id bigint", route)
 
 
 class _SharedShingles:

@@ -10,19 +10,22 @@ instead, which gives the same scores.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lauter.llm.blocks import BLOCK_BYTES, Blocks, map_groups, zip_groups
 from lauter.llm.hashing import GOLDEN, hash_windows
 from lauter.llm.log_bloom import LogFrequencyCode
-from lauter.llm.parcels import by_bucket, count_buckets, make_parcels
+from lauter.llm.parcels import PARCELS, Route, by_bucket, parcel_columns, reply, unpack_answers
 from lauter.llm.ragged import Ragged
 from lauter.llm.texts import Words, id_and_text, map_slabs
 from lauter.session import using_defaults
@@ -40,18 +43,17 @@ _SMALL_BATCHES = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES * 7 // 8),
 }
 
-_SHARDS = "n int, shard int, n_tokens bigint, n_distinct bigint, n_bytes bigint, content binary"
+_COUNTED = f"{PARCELS}, n int, counts binary"
+_SHARDS = "n int, bucket int, n_tokens bigint, n_distinct bigint, n_bytes bigint, content binary"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-_PARCELS = "n int, shard int, block bigint, parcel binary"
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """``shards`` has a row for each n-gram length ``n`` and ``shard`` that training has met."""
+    """``shards`` has a row for each n-gram length ``n``, and each ``bucket`` of its route, that training has met."""
 
     shards: DataFrame
-    n_shards: int
-    order: int
+    routes: dict[int, Route]
     code: LogFrequencyCode
     n_tokens: int
     vocabulary_size: int
@@ -76,29 +78,46 @@ def train_ngram_model(docs: DataFrame, order: int = 2, code: LogFrequencyCode =
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
-    n_shards = count_buckets(_most_tokens(docs))
+    most_tokens = id_and_text(docs).selectExpr("sum(octet_length(text) div 2 + 2)").first()[0] or 0
+    # Filters err far more often than halved hashes collide, so only single tokens need whole ones.
+    routes = {n: Route.for_keys(most_tokens, np.uint64 if n == 1 else np.uint32) for n in range(1, order + 1)}
 
     def count_slab(slab: pa.Table) -> Iterator[dict]:
         tokens = _tokens(slab["text"])
-        for n in range(1, order + 1):
+        for n, route in routes.items():
             keys, counts = np.unique(_ngrams(tokens, n)[1], return_counts=True)
-            shards, parcels = make_parcels(keys, n_shards, _key_type(n))
-            counts = Ragged(counts.astype(np.uint32), parcels.bounds).to_arrow()
-            yield {"n": np.full(len(shards), n), "shard": shards, "keys": parcels.to_arrow(), "counts": counts}
+            yield _counted(n, *route.to_regions(keys), counts.astype(np.uint32))
+
+    def pass_on(pooled: pa.Table) -> Iterator[dict]:
+        n = pooled["n"][0].as_py()
+        keys, counts = _add_up(pooled, np.uint64, np.uint32)
+        yield _counted(n, *routes[n].to_buckets(keys), counts)
 
     def build_shard(received: pa.Table) -> Iterator[dict]:
         n = received["n"][0].as_py()
-        keys, places = np.unique(Ragged.from_arrow(received["keys"], _key_type(n)).values, return_inverse=True)
-        counts = np.zeros(len(keys), np.uint64)
-        np.add.at(counts, places, Ragged.from_arrow(received["counts"], np.uint32).values.astype(np.uint64))
+        keys, counts = _add_up(received, routes[n].key_type, count_type)
         content = keys.tobytes() + counts.tobytes() if n == 1 else code.write(keys, counts)
         sizes = {"n_tokens": [int(counts.sum())], "n_distinct": [len(keys)], "n_bytes": [len(content)]}
-        yield {"n": [n], "shard": received["shard"][:1], **sizes, "content": [content]}
+        yield {"n": [n], "bucket": received["bucket"][:1], **sizes, "content": [content]}
 
-    parcels = map_slabs(docs, count_slab, "n int, shard int, keys binary, counts binary", BLOCK_BYTES)
-    shards = _run(map_groups(by_bucket(parcels, "shard", "n"), build_shard, _SHARDS))
+    parcels, count_type = map_slabs(docs, count_slab, _COUNTED, BLOCK_BYTES), np.uint32
+    if routes[1].region_size > 1:
+        parcels, count_type = map_groups(routes[1].by_relay(parcels, "n"), pass_on, _COUNTED), np.uint64
+    shards = _run(map_groups(by_bucket(parcels, "n"), build_shard, _SHARDS))
     totals = shards.selectExpr("sum(if(n = 1, n_tokens, 0))", "sum(if(n = 1, n_distinct, 0))", "sum(n_bytes)").first()
-    return NgramModel(shards, n_shards, order, code, *(total or 0 for total in totals))
+    return NgramModel(shards, routes, code, *(total or 0 for total in totals))
+
+
+def _counted(n: int, destinations: np.ndarray, keys: Ragged, counts: np.ndarray) -> dict:
+    parcels = parcel_columns(TaskContext.get().partitionId(), destinations, keys)
+    return {**parcels, "n": np.full(keys.n_rows, n), "counts": Ragged(counts, keys.bounds).to_arrow()}
+
+
+def _add_up(parcels: pa.Table, key_type: DTypeLike, count_type: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
+    keys, places = np.unique(Ragged.from_arrow(parcels["parcel"], key_type).values, return_inverse=True)
+    counts = np.zeros(len(keys), np.uint64)
+    np.add.at(counts, places, Ragged.from_arrow(parcels["counts"], count_type).values.astype(np.uint64))
+    return keys, counts
 
 
 def score_documents(
@@ -113,15 +132,15 @@ def score_documents(
     scorer = _Scorer(model, smoothing)
     if model.n_bytes > broadcast_bytes:
         return _score_at_shards(docs, model, scorer)
-    contents = {(row.n, row.shard): bytes(row.content) for row in model.shards.toLocalIterator(True)}
+    contents = {(row.n, row.bucket): bytes(row.content) for row in model.shards.toLocalIterator(True)}
     shards = docs.sparkSession.sparkContext.broadcast(contents)
 
-    def score_slab(slab: pa.Table) -> Iterator[dict]:
-        wanted = _Wanted(slab, scorer)
-        counts = {(n, shard): scorer.look_up(n, shards.value.get((n, shard)), keys) for n, shard, keys in wanted}
-        yield scorer.score(wanted, counts)
+    def counts_of(n: int, keys: np.ndarray) -> np.ndarray:
+        buckets, parts = scorer.routes[n].to_buckets(keys)
+        found = [shards.value.get((n, bucket)) for bucket in buckets.tolist()]
+        return np.concatenate([[], *(scorer.look_up(n, content, part) for content, part in zip(found, parts.rows()))])
 
-    scores = _run(map_slabs(docs, score_slab, _SCORES, BLOCK_BYTES))
+    scores = _run(map_slabs(docs, lambda slab: scorer.score(slab, counts_of), _SCORES, BLOCK_BYTES))
     shards.destroy()
     return scores
 
@@ -132,61 +151,42 @@ def _run(rows: DataFrame) -> DataFrame:
 
 
 def _score_at_shards(docs: DataFrame, model: NgramModel, scorer: _Scorer) -> DataFrame:
-    def ask(block: pa.Table) -> Iterator[dict]:
-        lengths, shards, parcels = zip(*((n, shard, keys.tobytes()) for n, shard, keys in _Wanted(block, scorer)))
-        yield {"n": lengths, "shard": shards, "block": pa.repeat(block["block"][0], len(shards)), "parcel": parcels}
-
-    def answer(asked: pa.Table, shard: pa.Table) -> Iterator[dict]:
-        if len(asked):
-            n = asked["n"][0].as_py()
-            keys = Ragged.from_arrow(asked["parcel"], _key_type(n))
-            counts = scorer.look_up(n, shard["content"][0].as_py() if len(shard) else None, keys.values)
-            parcels = Ragged(counts, keys.bounds).to_arrow()
-            yield {"n": asked["n"], "shard": asked["shard"], "block": asked["block"], "parcel": parcels}
-
     def score_block(block: pa.Table, answers: pa.Table) -> Iterator[dict]:
-        counts = {(row["n"], row["shard"]): np.frombuffer(row["parcel"]) for row in answers.to_pylist()}
-        yield scorer.score(_Wanted(block, scorer), counts)
+        return scorer.score(block, lambda n, _: unpack_answers(answers.filter(pc.equal(answers["n"], n)), float))
 
     blocks = Blocks(docs)
+    answers = [_ask_shards(blocks, model.shards, scorer, n).withColumn("n", F.lit(n)) for n in model.routes]
+    return blocks.zip(reduce(DataFrame.union, answers).withColumnRenamed("sender", "block"), score_block, _SCORES)
+
+
+def _ask_shards(blocks: Blocks, shards: DataFrame, scorer: _Scorer, n: int) -> DataFrame:
+    """Parcels with the counts of each block's distinct n-grams."""
+    route = scorer.routes[n]
     # When more is scored than was trained on, each shard answers in several lanes, so that no group outgrows a task.
-    n_lanes = -(-count_buckets(blocks.n_bytes // 2) // model.n_shards)
-    questions = blocks.map(ask, _PARCELS).withColumn("lane", F.pmod(F.hash("block"), F.lit(n_lanes)))
-    shards = model.shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
-    keys = ["n", "shard", "lane"]
-    answers = zip_groups(questions.groupBy(*keys), shards.groupBy(*keys), answer, _PARCELS)
-    return blocks.zip(answers, score_block, _SCORES)
-
-
-class _Wanted:
-    """The distinct n-grams of some texts. Iterating gives them by length and shard."""
-
-    def __init__(self, texts: pa.Table, scorer: _Scorer) -> None:
-        self.doc_ids, self.tokens = texts["doc_id"], _tokens(texts["text"])
-        self._parcels, self._places = {}, {}
-        for n in range(1, scorer.order + 1):
-            ends, keys = _ngrams(self.tokens, n)
-            distinct, places = np.unique(keys, return_inverse=True)
-            self._parcels[n], self._places[n] = make_parcels(distinct, scorer.n_shards, _key_type(n)), (ends, places)
+    n_lanes = -(-Route.for_keys(blocks.n_bytes // 2, route.key_type).n_buckets // route.n_buckets)
 
-    def __iter__(self) -> Iterator[tuple[int, int, np.ndarray]]:
-        for n, (shards, parcels) in self._parcels.items():
-            yield from ((n, shard, keys) for shard, keys in zip(shards.tolist(), parcels.rows()))
+    def ask(block: pa.Table) -> Iterator[dict]:
+        distinct, _ = np.unique(_ngrams(_tokens(block["text"]), n)[1], return_counts=True)
+        yield parcel_columns(block["block"][0], *route.to_regions(distinct))
+
+    def answer(asked: pa.Table, shard: pa.Table) -> Iterator[dict]:
+        keys = Ragged.from_arrow(asked["parcel"], route.key_type)
+        counts = scorer.look_up(n, shard["content"][0].as_py() if len(shard) else None, keys.values)
+        yield reply(asked, Ragged(counts, keys.bounds))
 
-    def counts_by_token(self, n: int, counts: Mapping[tuple[int, int], np.ndarray]) -> np.ndarray:
-        """For each token, the count of the n-gram that ends with it; 0 if its text is too short for one."""
-        ends, places = self._places[n]
-        by_token = np.zeros(len(self.tokens.values))
-        by_token[ends] = np.concatenate([[], *(counts[n, shard] for shard in self._parcels[n][0].tolist())])[places]
-        return by_token
+    def respond(arrived: DataFrame) -> DataFrame:
+        asked = arrived.withColumn("lane", F.pmod(F.hash("sender"), F.lit(n_lanes)))
+        copies = shards.where(F.col("n") == n).withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
+        return zip_groups(asked.groupBy("bucket", "lane"), copies.groupBy("bucket", "lane"), answer, PARCELS)
+
+    return replace(route, n_relays=route.n_relays * n_lanes).ask(blocks.map(ask, PARCELS), respond, float)
 
 
 class _Scorer:
     """What a task needs of a model besides its shards."""
 
     def __init__(self, model: NgramModel, smoothing: Smoothing) -> None:
-        self.order, self.n_shards = model.order, model.n_shards
-        self._code, self._smoothing = model.code, smoothing
+        self.routes, self._code, self._smoothing = model.routes, model.code, smoothing
         self._total = model.n_tokens + _PSEUDO_COUNT * (model.vocabulary_size + 1)
 
     def look_up(self, n: int, content: bytes | None, keys: np.ndarray) -> np.ndarray:
@@ -198,22 +198,32 @@ class _Scorer:
         places = np.minimum(np.searchsorted(known, keys), len(known) - 1)
         return np.where(known[places] == keys, counts[places], 0.0)
 
-    def score(self, wanted: _Wanted, counts: Mapping[tuple[int, int], np.ndarray]) -> dict:
-        tokens = wanted.tokens
+    def score(self, texts: pa.Table, counts_of: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[dict]:
+        """``counts_of`` is given a length and the sorted, distinct hashes of the n-grams of that length."""
+        tokens = _tokens(texts["text"])
         openings, closings = tokens.bounds[:-1], tokens.bounds[1:] - 1
-        shorter = wanted.counts_by_token(1, counts)
+
+        def counts_by_token(n: int) -> np.ndarray:
+            """For each token, the count of the n-gram that ends with it; 0 if its text is too short for one."""
+            ends, keys = _ngrams(tokens, n)
+            distinct, places = np.unique(keys, return_inverse=True)
+            by_token = np.zeros(len(tokens.values))
+            by_token[ends] = counts_of(n, distinct)[places]
+            return by_token
+
+        shorter = counts_by_token(1)
         n_known = tokens.sum_by_row(shorter > 0)
         probabilities = base = (shorter + _PSEUDO_COUNT) / self._total
         shorter[openings] = shorter[closings]
-        for n in range(2, self.order + 1):
+        for n in range(2, len(self.routes) + 1):
             history = np.roll(shorter, 1)
             # An n-gram occurs no more often than its parts, which takes back most of the filter's errors.
-            shorter = np.minimum(wanted.counts_by_token(n, counts), np.minimum(history, shorter))
+            shorter = np.minimum(counts_by_token(n), np.minimum(history, shorter))
             weights = self._smoothing.most_weight * history / np.maximum(history + self._smoothing.half_count, 1)
             probabilities = weights * shorter / np.maximum(history, 1) + (1 - weights) * probabilities
         base[openings] = probabilities[openings] = 1
-        return {
-            "doc_id": wanted.doc_ids,
+        yield {
+            "doc_id": texts["doc_id"],
             "n_tokens": tokens.lengths - 1,
             "n_known": n_known,
             "base_score": tokens.sum_by_row(np.log10(base)),
@@ -221,15 +231,6 @@ class _Scorer:
         }
 
 
-def _most_tokens(docs: DataFrame) -> int:
-    return id_and_text(docs).selectExpr("sum(octet_length(text) div 2 + 2)").first()[0] or 0
-
-
-def _key_type(n: int) -> type:
-    """Filters err far more often than halved hashes collide, so only single tokens need whole ones."""
-    return np.uint64 if n == 1 else np.uint32
-
-
 def _tokens(texts: pa.ChunkedArray) -> Ragged:
     """For each text, the hashes of its words between two end marks."""
     words = Words.of(pc.ascii_lower(texts)).hashes()

@@ -1,46 +1,114 @@
 """Shuffling a hash per word of a corpus at a few bytes each.
 
-A row per hash would cost several times the text. So a task sorts its hashes, drops those that it has twice, and sends
-each *bucket*, a range of hash values, one binary *parcel*. However hot a hash is, it comes once per sender. An answer
-has one value per hash, in the parcel's order, so no positions travel in either direction.
+A row per hash would cost several times the text. So a *sender* sorts its hashes, drops those that it has twice, and
+sends each *bucket*, a range of hash values, one binary *parcel*. However hot a hash is, it comes once per sender. An
+answer has one value per hash, in the parcel's order, so no positions travel in either direction.
+
+With millions of buckets, a sender would again have about one hash for each. Then its parcels go to *regions* of
+buckets instead, where *relays* pool those of many senders and pass them on.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
-from lauter.llm.blocks import Blocks, map_groups
+from lauter.llm.blocks import Blocks, map_groups, zip_groups
 from lauter.llm.ragged import Ragged
 from lauter.session import shuffle_partitions
 
-# No bucket is sent more hashes than about this.
-KEYS_PER_BUCKET = 2**21
+PARCELS = "sender bigint, bucket int, parcel binary"
 
+# No bucket or relay is sent more hashes than about this.
+KEYS_PER_BUCKET = 2**21
 
-def count_buckets(most_keys: int) -> int:
-    return most_keys // KEYS_PER_BUCKET + 1
+# Up to here, a block still has some twenty hashes for each bucket.
+MOST_DIRECT_BUCKETS = 2**15
 
 
-def make_parcels(keys: np.ndarray, n_buckets: int, key_type: DTypeLike) -> tuple[np.ndarray, Ragged]:
-    """The buckets that some sorted hashes fall into, and a row of hashes for each.
+@dataclass(frozen=True)
+class Route:
+    """The way to ``n_buckets`` buckets, which is direct if a region is one bucket.
 
-    The high bits choose the bucket. With ``np.uint32`` as ``key_type`` the parcels keep the low bits only, and then
-    at most one hash in 2,000 is taken for another of its bucket.
+    The high bits of a hash choose its bucket. With ``np.uint32`` as ``key_type`` only the low bits arrive there, and
+    then at most one hash in 2,000 is taken for another.
     """
-    buckets = ((keys >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).astype(np.int64)
-    firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
-    return buckets[firsts], Ragged(keys.astype(key_type), np.append(firsts, len(keys)))
+
+    n_buckets: int
+    region_size: int
+    n_relays: int
+    key_type: DTypeLike
+
+    @classmethod
+    def for_keys(cls, most_keys: int, key_type: DTypeLike) -> Route:
+        n_buckets = most_keys // KEYS_PER_BUCKET + 1
+        region_size = 1 if n_buckets <= MOST_DIRECT_BUCKETS else math.isqrt(n_buckets)
+        return cls(n_buckets, region_size, region_size, key_type)
+
+    def to_buckets(self, keys: np.ndarray) -> tuple[np.ndarray, Ragged]:
+        """The buckets that some sorted hashes fall into, and a row of hashes for each."""
+        return _split(keys.astype(self.key_type), self._buckets(keys))
+
+    def to_regions(self, keys: np.ndarray) -> tuple[np.ndarray, Ragged]:
+        """The same for the first stop on the way. Relays need whole hashes."""
+        return self.to_buckets(keys) if self.region_size == 1 else _split(keys, self._buckets(keys) // self.region_size)
+
+    def by_relay(self, parcels: DataFrame, *more_keys: str) -> GroupedData:
+        """Group what was sent to regions. Each of the ``n_relays`` of a region serves a share of the senders."""
+        relay = F.col("bucket").cast("bigint") * self.n_relays + F.pmod(F.xxhash64("sender"), F.lit(self.n_relays))
+        return parcels.withColumn("relay", relay).groupBy("relay", *more_keys)
+
+    def ask(self, questions: DataFrame, respond: Callable[[DataFrame], DataFrame], answer_type: DTypeLike) -> DataFrame:
+        """The answers to parcels that were sent to regions, given how to ``respond`` to those that reach buckets."""
+        if self.region_size == 1:
+            return respond(questions)
+
+        def pass_on(pooled: pa.Table) -> Iterator[dict]:
+            keys = np.sort(Ragged.from_arrow(pooled["parcel"], np.uint64).values)
+            yield parcel_columns(pooled["relay"][0], *self.to_buckets(keys))
+
+        def pass_back(pooled: pa.Table, answered: pa.Table) -> Iterator[dict]:
+            keys = Ragged.from_arrow(pooled["parcel"], np.uint64)
+            answers = np.empty(len(keys.values), answer_type)
+            answers[np.argsort(keys.values)] = unpack_answers(answered, answer_type)
+            yield reply(pooled, Ragged(answers, keys.bounds))
+
+        answers = respond(map_groups(self.by_relay(questions), pass_on, PARCELS))
+        return zip_groups(self.by_relay(questions), answers.groupBy("sender"), pass_back, PARCELS)
+
+    def _buckets(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys >> np.uint64(32)) * np.uint64(self.n_buckets) >> np.uint64(32)).astype(np.int64)
+
+
+def _split(keys: np.ndarray, destinations: np.ndarray) -> tuple[np.ndarray, Ragged]:
+    firsts = np.flatnonzero(np.diff(destinations, prepend=-1))
+    return destinations[firsts], Ragged(keys, np.append(firsts, len(keys)))
+
+
+def parcel_columns(sender: pa.Scalar | int, destinations: np.ndarray, parcels: Ragged) -> dict:
+    return {"sender": pa.repeat(sender, len(destinations)), "bucket": destinations, "parcel": parcels.to_arrow()}
+
+
+def reply(asked: pa.Table, answers: Ragged) -> dict:
+    return {"sender": asked["sender"], "bucket": asked["bucket"], "parcel": answers.to_arrow()}
+
+
+def unpack_answers(answered: pa.Table, answer_type: DTypeLike) -> np.ndarray:
+    """All answers to one sender, in the order of its sorted hashes."""
+    return Ragged.from_arrow(answered.sort_by("bucket")["parcel"], answer_type).values
 
 
-def by_bucket(parcels: DataFrame, bucket: str, *more_keys: str) -> GroupedData:
-    """Group parcels by an integer column. Buckets are few and of equal size, so they are dealt in turn, not hashed."""
-    return parcels.repartitionById(shuffle_partitions(parcels.sparkSession), bucket).groupBy(bucket, *more_keys)
+def by_bucket(parcels: DataFrame, *more_keys: str) -> GroupedData:
+    """Group what has reached the buckets. These are few and of equal size, so they are dealt in turn, not hashed."""
+    return parcels.repartitionById(shuffle_partitions(parcels.sparkSession), "bucket").groupBy("bucket", *more_keys)
 
 
 class Inquiry(Protocol):
@@ -53,37 +121,29 @@ class Inquiry(Protocol):
 
 
 def inquire_repeats(
-    blocks: Blocks,
-    notes: DataFrame,
-    inquiry_of: Callable[[pa.Table, pa.Table], Inquiry],
-    schema: str,
-    most_keys: int,
-    key_type: DTypeLike,
+    blocks: Blocks, notes: DataFrame, inquiry_of: Callable[[pa.Table, pa.Table], Inquiry], schema: str, route: Route
 ) -> DataFrame:
     """Tell every block which of its keys are repeated, and return what the blocks conclude.
 
-    ``inquiry_of`` gets a block and its ``notes`` twice, to ask and to conclude, and must list the same keys both
-    times. ``most_keys`` bounds their total.
+    ``inquiry_of`` gets a block and its ``notes`` twice, to ask and to conclude, and must list the same keys both times.
     """
-    n_buckets = count_buckets(most_keys)
 
     def ask(block: pa.Table, noted: pa.Table) -> Iterator[dict]:
         distinct, _ = np.unique(inquiry_of(block, noted).keys, return_counts=True)
-        buckets, parcels = make_parcels(distinct, n_buckets, key_type)
-        yield {"block": pa.repeat(block["block"][0], len(buckets)), "bucket": buckets, "parcel": parcels.to_arrow()}
+        yield parcel_columns(block["block"][0], *route.to_regions(distinct))
 
     def answer(asked: pa.Table) -> Iterator[dict]:
-        parcels = Ragged.from_arrow(asked["parcel"], key_type)
-        _, places, counts = np.unique(parcels.values, return_inverse=True, return_counts=True)
-        flags = Ragged((counts > 1).view(np.uint8)[places], parcels.bounds)
-        yield {"block": asked["block"], "bucket": asked["bucket"], "parcel": flags.to_arrow()}
+        keys = Ragged.from_arrow(asked["parcel"], route.key_type)
+        _, places, counts = np.unique(keys.values, return_inverse=True, return_counts=True)
+        yield reply(asked, Ragged((counts > 1)[places], keys.bounds))
 
     def conclude(block: pa.Table, received: pa.Table) -> Iterable[dict]:
         inquiry = inquiry_of(block, received.filter(received["bucket"].is_null()))
-        answered = received.filter(received["bucket"].is_valid()).sort_by("bucket")
+        is_elsewhere = unpack_answers(received.filter(received["bucket"].is_valid()), bool)
         _, places, counts = np.unique(inquiry.keys, return_inverse=True, return_counts=True)
-        return inquiry.conclude((Ragged.from_arrow(answered["parcel"], bool).values | (counts > 1))[places])
+        return inquiry.conclude((is_elsewhere | (counts > 1))[places])
 
-    parcel_schema = "block bigint, bucket int, parcel binary"
-    answers = map_groups(by_bucket(blocks.zip(notes, ask, parcel_schema), "bucket"), answer, parcel_schema)
-    return blocks.zip(notes.unionByName(answers, allowMissingColumns=True), conclude, schema)
+    questions = blocks.zip(notes, ask, PARCELS)
+    answers = route.ask(questions, lambda arrived: map_groups(by_bucket(arrived), answer, PARCELS), bool)
+    received = notes.unionByName(answers.withColumnRenamed("sender", "block"), allowMissingColumns=True)
+    return blocks.zip(received, conclude, schema)

@@ -33,15 +33,19 @@ def linked_groups(nodes: DataFrame, links: DataFrame, links_per_slab: int = LINK
 
     Nodes are unique 64-bit integers, and a link is a row of two nodes, ``a`` and ``b``.
     """
-    labels = _labels(links.where(F.col("a") != F.col("b")), links_per_slab)
+    labels = component_labels(links, links_per_slab)
     groups = labels.groupBy("label").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     return nodes.join(join_lookup(labels, groups, "label"), "node", "left").select(
         "node", F.coalesce("group_id", "node").alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size")
     )
 
 
-def _labels(links: DataFrame, links_per_slab: int, seed: int = 0) -> DataFrame:
-    """A ``label`` for each linked ``node`` that is the same exactly within a component."""
+def component_labels(links: DataFrame, links_per_slab: int = LINKS_PER_SLAB) -> DataFrame:
+    """Each ``node`` that is linked to another, with a ``label``: some one node that stands for its whole component."""
+    return _labels(links.where(F.col("a") != F.col("b")), links_per_slab, seed=0)
+
+
+def _labels(links: DataFrame, links_per_slab: int, seed: int) -> DataFrame:
     both_ways = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b")).hint("rebalance", "a")
     roots = _roots(both_ways, links_per_slab, seed)
     # A node has one row per slab that saw it, however many links it has.

@@ -27,7 +27,7 @@ from lauter.llm.joins import join_by_group
 from lauter.llm.minmax import band_keys, minmax_signatures, shingle_sets, similar_groups
 from lauter.llm.parcels import Route, inquire_repeats
 from lauter.llm.ragged import Ragged
-from lauter.operators.components import linked_groups
+from lauter.operators.components import component_labels
 from lauter.storage import materialize
 
 
@@ -80,17 +80,17 @@ def _components(blocks: Blocks, similarity: Similarity) -> DataFrame:
     sets = filled.groupBy("fingerprint").agg(F.min("row_id").alias("original"), F.count("*").alias("size"))
     copied = materialize(sets.where("size > 1"))
     copies = join_by_group(filled.select("fingerprint", "row_id"), copied, "fingerprint", size="size")
-    copies = materialize(copies.where("row_id != original").select("row_id", "original"))
+    copies = materialize(copies.select("row_id", "original"))
 
-    links = _links(blocks, _neighbourhoods(filled.join(copies, "row_id", "left_anti")), similarity)
-    groups = _groups(signed, links.union(copies))
-    grouped = materialize(signed.select("row_id", "doc_id", "n_shingles").join(groups, "row_id"))
+    representatives = filled.join(copies.where("row_id != original"), "row_id", "left_anti")
+    members = _members(_links(blocks, _neighbourhoods(representatives), similarity), copies)
+    grouped = materialize(signed.select("row_id", "doc_id", "n_shingles").join(members, "row_id", "left"))
 
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")
-    alone = grouped.where("group_size = 1").withColumn("keeper", rank)
-    linked = grouped.where("group_size > 1")
-    keepers = linked.groupBy("group_id").agg(F.min(rank).alias("keeper"))
-    return alone.unionByName(join_by_group(linked, keepers, "group_id")).selectExpr(
+    alone = grouped.where("group_id IS NULL").withColumns({"keeper": rank, "group_size": F.lit(1)})
+    linked = grouped.where("group_id IS NOT NULL")
+    keepers = materialize(linked.groupBy("group_id").agg(F.min(rank).alias("keeper"), F.count("*").alias("group_size")))
+    return alone.unionByName(join_by_group(linked, keepers, "group_id", size="group_size")).selectExpr(
         "row_id",
         "doc_id",
         "n_shingles",
@@ -100,6 +100,17 @@ def _components(blocks: Blocks, similarity: Similarity) -> DataFrame:
     )
 
 
+def _members(links: DataFrame, copies: DataFrame) -> DataFrame:
+    """``row_id`` and ``group_id`` of every row that has a link or a copy.
+
+    Copies take the group of their ``original`` afterwards. In the graph, they would make it a hub of any size.
+    """
+    groups = _groups(links)
+    placed = join_by_group(copies, groups.withColumnRenamed("row_id", "original"), "original", "left")
+    uncopied = groups.join(copies, "row_id", "left_anti")
+    return uncopied.union(placed.select("row_id", F.coalesce("group_id", "original")))
+
+
 def _sign(block: pa.Table, similarity: Similarity) -> Iterator[dict]:
     sets = shingle_sets(block["text"], similarity.shingle_words)
     n_permutations = -(-similarity.n_bands * similarity.band_rows // 2)
@@ -137,7 +148,8 @@ def _links(blocks: Blocks, members: DataFrame, similarity: Similarity) -> DataFr
     crowded = members.where("n_tiles > 1").drop("n_tiles")
     if crowded.isEmpty():
         return links
-    labelled = materialize(crowded.join(_groups(crowded.select("row_id").distinct(), links), "row_id"))
+    labelled = crowded.join(_groups(links), "row_id", "left")
+    labelled = materialize(labelled.withColumn("group_id", F.coalesce("group_id", "row_id")))
     divided = labelled.groupBy("hood").agg((F.min("group_id") < F.max("group_id")).alias("divided")).where("divided")
     unsettled = materialize(join_by_group(labelled, divided, "hood", "left_semi"))
     if unsettled.isEmpty():
@@ -212,6 +224,6 @@ def _compare(blocks: Blocks, dealt: DataFrame, similarity: Similarity) -> DataFr
     return materialize(map_groups(tiles, link, "a bigint, b bigint"))
 
 
-def _groups(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """``row_id``, ``group_id`` and ``group_size``."""
-    return linked_groups(rows.select(F.col("row_id").alias("node")), links).withColumnRenamed("node", "row_id")
+def _groups(links: DataFrame) -> DataFrame:
+    """``row_id`` and ``group_id`` of every linked row. A group bears the ``row_id`` of one of its rows."""
+    return component_labels(links).toDF("row_id", "group_id")

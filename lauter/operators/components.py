@@ -1,9 +1,10 @@
 """Connected components, by repeated contraction.
 
-In each pass the links are spread over the tasks by node. Every task collapses the parts of the graph that it sees
-into single nodes, and wherever tasks disagree about a node, that is a link of a smaller graph for the next pass.
-Collapsing onto a random node shrinks even a long chain by a constant factor per pass, and a hub's links are split
-over many tasks like any others. Once what is left fits in one slab, a single task finishes it.
+Every task collapses the parts of the graph that it sees into single nodes, and wherever tasks disagree about a node,
+that is a link of the graph for the next pass. The first pass takes the links where they lie, so a hub is reduced to a
+row per slab before anything is shuffled. Later passes spread the links over the tasks by node. Collapsing onto a random
+node then shrinks even a long chain by a constant factor per pass. Once what is left fits in one slab, a single task
+finishes it.
 """
 
 from __future__ import annotations
@@ -42,12 +43,11 @@ def linked_groups(nodes: DataFrame, links: DataFrame, links_per_slab: int = LINK
 
 def component_labels(links: DataFrame, links_per_slab: int = LINKS_PER_SLAB) -> DataFrame:
     """Each ``node`` that is linked to another, with a ``label``: some one node that stands for its whole component."""
-    return _labels(links.where(F.col("a") != F.col("b")), links_per_slab, seed=0)
+    return _labels(links.select("a", "b").where("a != b"), links_per_slab, seed=0)
 
 
 def _labels(links: DataFrame, links_per_slab: int, seed: int) -> DataFrame:
-    both_ways = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b")).hint("rebalance", "a")
-    roots = _roots(both_ways, links_per_slab, seed)
+    roots = _roots(links, links_per_slab, seed)
     # A node has one row per slab that saw it, however many links it has.
     roots = materialize(
         roots.repartition("node").distinct().withColumn("label", F.min("root").over(Window.partitionBy("node")))
@@ -60,7 +60,8 @@ def _labels(links: DataFrame, links_per_slab: int, seed: int) -> DataFrame:
     if n_disputes <= links_per_slab:
         settled = _roots(disputes.coalesce(1), links_per_slab, seed)
     else:
-        settled = _labels(disputes.distinct(), links_per_slab, seed + 1)
+        both_ways = disputes.distinct().select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"))
+        settled = _labels(both_ways.hint("rebalance", "a"), links_per_slab, seed + 1)
     relabelled = join_lookup(labels, settled.toDF("label", "settled"), "label", "left")
     return materialize(relabelled.select("node", F.coalesce("settled", "label").alias("label")))
 

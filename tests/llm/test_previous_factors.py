@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import Counter
 from os.path import commonprefix
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lauter.llm import previous_factors
 from lauter.llm.corpus_queries import repeated_string_removal
 from lauter.llm.previous_factors import remove_repeated_strings
 from lauter.llm.ragged import Ragged
@@ -88,6 +90,42 @@ def test_equals_brute_force(spark, keep_first, crowd):
     assert_same(tuples(cut), brute_force(docs, 60, keep_first))
 
 
+def matched_in_one_part(texts, length, reach):
+    found = cut_segments(Ragged.from_arrow(pa.array(texts)), length, reach)
+    data = [texts[row].encode()[start : start + size] for row, start, size in zip(*found[:3])]
+    part = pa.table({"rank": found.rows, "row_id": found.rows, "start": found.starts, "lead": found.leads})
+    matched = previous_factors._match_part(part.append_column("data", pa.array(data, pa.binary())), length)
+    return [span for spans in matched for span in zip(*spans.values())]
+
+
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(st.lists(st.sampled_from(["a", "bcdefghijklmnopq", "rstuvwxyz"]), max_size=16).map("".join), min_size=1),
+    st.sampled_from([1, 5, 25]),
+    st.booleans(),
+)
+def test_a_part_finds_every_repeat(texts, reach, keep_first):
+    covered = [set() for _ in texts]
+    for row, start, size, is_later in matched_in_one_part(texts, 32, reach):
+        if is_later or not keep_first:
+            covered[row].update(range(start, start + size))
+    expected = [spans for _, _, spans, _ in brute_force(enumerate(texts), 32, keep_first)]
+    assert [runs_of(sorted(places)) for places in covered] == expected
+
+
+def test_copies_and_short_shared_phrases_add_no_suffixes_to_sort():
+    draw = random.Random(0)
+    phrase, passage = draw.randbytes(100).hex(), draw.randbytes(200).hex()
+    texts = [draw.randbytes(300).hex() + phrase + draw.randbytes(300).hex() for _ in range(20)] * 5
+    texts += [f"{edge * 300}{passage}{edge * 300}" for edge in "xy"]
+
+    with mock.patch.object(previous_factors, "longest_previous_factors", wraps=longest_previous_factors) as sort:
+        spans = matched_in_one_part(texts, 400, 301)
+
+    assert 2 <= len(sort.call_args.args[1]) <= 100
+    assert sorted(span for span in spans if span[0] >= 100) == [(100, 300, 400, False), (101, 300, 400, True)]
+
+
 def test_characters_stay_whole(spark):
     docs = [(1, "éabcdefghé"), (2, "ũabcdefghè")]
     kept = remove_repeated_strings(documents(docs), 8).selectExpr("doc_id", "string(kept)")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import sys
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
@@ -12,7 +13,7 @@ from http import HTTPStatus
 from http.client import HTTPException
 from itertools import batched
 from urllib.error import HTTPError
-from urllib.parse import urlsplit
+from urllib.parse import unquote, urlsplit
 from urllib.request import build_opener, install_opener, urlopen
 
 import pyarrow as pa
@@ -28,6 +29,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Transport = Callable[[str, float], tuple[int | None, bytes | None]]
 
 _SCHEMES = ("http", "https", "file")
+_LOCAL_FILE = re.compile(r"file:(?://)?(/(?!/)[^?#]*)")
+_ANSWERS_PER_BATCH = 1_024
 _RESPONSES = "run_id bigint, page int, http_status int, body string"
 _ARROW_RESPONSES = pa.schema({"run_id": pa.int64(), "page": pa.int32(), "http_status": pa.int32(), "body": pa.string()})
 
@@ -35,6 +38,10 @@ _ARROW_RESPONSES = pa.schema({"run_id": pa.int64(), "page": pa.int32(), "http_st
 def anonymous_get(url: str, timeout_seconds: float) -> tuple[int | None, bytes | None]:
     """The usual transport. The body of an error is not kept."""
     try:
+        # For a file, urllib's handlers and made-up headers cost several times as much as reading it.
+        if local := _LOCAL_FILE.fullmatch(url):
+            with open(unquote(local[1]), "rb", buffering=0) as file:
+                return HTTPStatus.OK.value, file.read()
         with urlopen(url, timeout=timeout_seconds) as response:
             return response.status or HTTPStatus.OK.value, response.read()
     except HTTPError as error:
@@ -61,12 +68,17 @@ class Endpoint:
 
     def fetch(self, run: dict, pages: range) -> pa.RecordBatch:
         """Ask for the pages of one run in order, with a pause after each request."""
+        return self.fetch_in_turn([run], pages)
+
+    def fetch_in_turn(self, runs: Sequence[dict], pages: Iterable[int]) -> pa.RecordBatch:
+        """Ask for one page of all ``runs``, pause, and go on to the next, so that one pause serves them all."""
         responses = []
         for page in pages:
-            status, body = self.transport(self.url.format(page=page, **run), self.timeout_seconds)
-            responses.append({"run_id": run["run_id"], "page": page, "http_status": status, "body": _as_text(body)})
+            for run in runs:
+                status, body = self.transport(self.url.format(page=page, **run), self.timeout_seconds)
+                responses.append((run["run_id"], page, status, _as_text(body)))
             time.sleep(self.pause_seconds)
-        return pa.RecordBatch.from_pylist(responses, _ARROW_RESPONSES)
+        return pa.RecordBatch.from_struct_array(pa.array(responses, pa.struct(_ARROW_RESPONSES)))
 
 
 @dataclass(frozen=True)
@@ -74,23 +86,26 @@ class RestService:
     """A page service that fetches different runs in parallel, and the pages of each run one after the other.
 
     At most ``tasks * connections`` requests are open at a time, so set these by what the endpoint tolerates and
-    not by the size of the cluster.
+    not by the size of the cluster. Where answers come faster than the pause, a connection is idle most of the time;
+    with several ``runs_per_connection`` it asks for them in turn, and each run still gets its pause.
     """
 
     endpoint: Endpoint
     tasks: int = 8
     connections: int = 4
+    runs_per_connection: int = 1
 
     def responses(self, runs: DataFrame, pages: range) -> DataFrame:
-        fetch_run, connections = partial(self.endpoint.fetch, pages=pages), self.connections
+        fetch_in_turn, connections, share = self.endpoint.fetch_in_turn, self.connections, self.runs_per_connection
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # Otherwise every thread builds an opener of its own, and each of them loads all certificates.
             install_opener(build_opener())
             waiting = (run for batch in batches for run in batch.to_pylist())
             with ThreadPoolExecutor(connections) as pool:
-                for group in batched(waiting, connections):
-                    yield from pool.map(fetch_run, group)
+                for shares in batched(batched(waiting, share), connections):
+                    for some_pages in batched(pages, max(_ANSWERS_PER_BATCH // len(shares[0]), 1)):
+                        yield from pool.map(partial(fetch_in_turn, pages=some_pages), shares)
 
         # A live feed answers differently every time, so later steps must all see this one set of answers.
         return materialize(runs.select("run_id", "feed_id").repartition(self.tasks).mapInArrow(fetch, _RESPONSES))

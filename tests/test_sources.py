@@ -141,6 +141,30 @@ def test_all_requests_of_a_run_are_at_least_ten_milliseconds_apart():
         assert min(later - earlier for earlier, later in pairwise(times)) >= 10_000_000
 
 
+def test_runs_that_share_a_connection_share_their_pauses():
+    endpoint = rest.Endpoint("https://feed.invalid/{run_id}/{page}", transport=lambda url, _: (200, url[-3:].encode()))
+    with mock.patch.object(time, "sleep") as sleep:
+        answers = endpoint.fetch_in_turn([{"run_id": run_id} for run_id in (7, 8, 9)], range(1, 3))
+    assert answers["body"].to_pylist() == ["7/1", "8/1", "9/1", "7/2", "8/2", "9/2"]
+    assert sleep.call_args_list == [mock.call(0.010)] * 2
+
+
+def test_runs_that_share_a_connection_each_get_all_pages_ten_milliseconds_apart():
+    endpoint = rest.Endpoint("https://feed.invalid/{page}", transport=lambda *_: (200, b"%d" % time.monotonic_ns()))
+    service = rest.RestService(endpoint, tasks=1, connections=2, runs_per_connection=200)
+    runs = frame("run_id long, feed_id long", [(run_id, 1) for run_id in range(401)])
+    answers = sorted(service.responses(runs, range(1, 13)).collect())
+    assert [answer[:2] for answer in answers] == [(run_id, page) for run_id in range(401) for page in range(1, 13)]
+    assert min(int(later.body) - int(earlier.body) for earlier, later in pairwise(answers) if later.page > 1) >= 10**7
+
+
+def test_a_file_url_is_read_without_an_opener(tmp_path):
+    (tmp_path / "é 100%").write_text("[]")
+    with mock.patch.object(rest, "urlopen", side_effect=AssertionError):
+        answers = [rest.anonymous_get((tmp_path / name).as_uri(), 1) for name in ("é 100%", "absent")]
+    assert answers == [(200, b"[]"), (None, None)]
+
+
 def test_a_scheme_that_cannot_be_fetched_is_refused():
     with pytest.raises(ValueError, match="scheme"):
         rest.Endpoint("hdfs://mirror/{page}.json")

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.feed import FEED_PAGES, FEED_TIME_ZONE, FOLDER_COLUMNS
 from lauter.functions.json_text import item_json
+from lauter.layers.feed_folders import exchange_folders, write_incoming
 from lauter.operators.cleaning import add_folder_date
 from lauter.operators.dedup import latest_per_key
 from lauter.session import shuffle_partitions
@@ -51,8 +52,11 @@ def land_feed(
 
     # A run has a bounded number of pages, so it is written by one task, as one file.
     by_run = fetched.repartition(shuffle_partitions(spark), "run_id").join(winners, "run_id")
-    lines = explode_objects(by_run).select(item_json("item"), *_FEED_DAY)
-    lines.write.partitionBy(*_FEED_DAY).text(f"{root}/_incoming/{landing}")
+    objects, line = explode_objects(by_run.sortWithinPartitions("run_id", "page")), item_json("item").alias("line")
+    if bronze.task_uri:
+        write_incoming(objects.select(_folder(*_FEED_DAY), line), bronze.task_uri, landing)
+    else:
+        objects.select(line, *_FEED_DAY).write.partitionBy(*_FEED_DAY).text(f"{root}/_incoming/{landing}")
     _move_into_place(bronze, landing, winners)
     with own_commit_folder(spark):
         winners.write.mode("append").parquet(f"{root}/_runs")
@@ -87,12 +91,23 @@ def _newer_than_landed(offered: DataFrame, landed: DataFrame) -> DataFrame:
 
 def _move_into_place(bronze: Folder, landing: str, winners: DataFrame) -> None:
     """A new day, the usual case, takes one rename. In a day that exists, each feed's folder is exchanged."""
-    folders = winners.select(F.format_string("year=%s/month=%s/day=%s", *FOLDER_COLUMNS).alias("folder"), "feed_id")
-    for (day,) in folders.select("folder").distinct().toLocalIterator():
-        if not bronze.has(day):
+    day_folder, known_days = _folder(*FOLDER_COLUMNS), []
+    for (day,) in winners.select(day_folder).distinct().toLocalIterator():
+        if bronze.has(day):
+            known_days.append(day)
+        else:
             bronze.move_if_present(f"_incoming/{landing}/{day}", day)
-            continue
-        for _, feed_id in folders.where(F.col("folder") == day).toLocalIterator():
-            folder = f"{day}/feed_id={feed_id}"
-            bronze.move_if_present(folder, f"_replaced/{landing}/{folder}")
-            bronze.move_if_present(f"_incoming/{landing}/{folder}", folder)
+    if not known_days:
+        return
+    folders = winners.where(day_folder.isin(known_days)).select(_folder(*_FEED_DAY))
+    if bronze.task_uri:
+        cores = winners.sparkSession.sparkContext.defaultParallelism
+        exchange_folders(folders.repartition(cores, "folder"), bronze.task_uri, landing)
+        return
+    for (folder,) in folders.toLocalIterator():
+        bronze.move_if_present(folder, f"_replaced/{landing}/{folder}")
+        bronze.move_if_present(f"_incoming/{landing}/{folder}", folder)
+
+
+def _folder(*columns: str) -> Column:
+    return F.format_string("/".join(f"{name}=%s" for name in columns), *columns).alias("folder")

@@ -8,7 +8,7 @@ from unittest import mock
 
 import pytest
 
-from lauter.layers import bronze
+from lauter.layers import bronze, feed_folders
 from lauter.layers.bronze import follow_bronze, land_feed, read_bronze
 from lauter.layers.configured import LOAD_METRICS, load_configured_table
 from lauter.layers.daily import run_backlog, run_daily_load
@@ -80,6 +80,32 @@ def test_a_landing_that_broke_off_can_be_repeated(spark, tmp_path, failing_step)
     assert_rows(read_bronze(spark, str(tmp_path)).select("payload"), [('{"id":"a"}',)])
 
 
+def test_the_driver_moves_days_and_leaves_feeds_to_tasks_that_may_be_repeated(spark, tmp_path):
+    def exchange_twice(*arguments):
+        for _ in range(2):
+            feed_folders.exchange_folders(*arguments)
+
+    move = bronze.Folder.move_if_present
+    with mock.patch.object(bronze.Folder, "move_if_present", autospec=True, side_effect=move) as moved:
+        land_feed(*feed(*[(number, number, 4, '[{"id":"old"}]') for number in range(20)]), str(tmp_path))
+        with mock.patch.object(bronze, "exchange_folders", exchange_twice):
+            reruns = [(100 + number, number, 9, '[{"id":"a"}]', '[{"id":"b"}]') for number in range(2, 22)]
+            land_feed(*feed((101, 1, 9, "[]"), *reruns), str(tmp_path))
+
+    assert moved.call_count == 1
+    files = [(file.parent.name, file.read_text()) for file in tmp_path.glob("year=*/*/*/*/*")]
+    rerun_files = [(f"feed_id={number}", '{"id":"a"}\n{"id":"b"}\n') for number in range(2, 22)]
+    assert_rows(files, [("feed_id=0", '{"id":"old"}\n'), *rerun_files])
+    assert [file.read_text() for file in tmp_path.glob("_replaced/**/part-*")] == ['{"id":"old"}\n'] * 19
+
+
+def test_landing_in_a_store_that_only_spark_can_reach(spark, tmp_path):
+    with mock.patch("lauter.storage._TASK_SCHEMES", ()):
+        land_feed(*feed((1, 1, 4, '[{"id":"old"}]'), (2, 2, 4, "[{}]")), str(tmp_path))
+        land_feed(*feed((3, 1, 9, '[{"id":"new"}]')), str(tmp_path))
+    assert_rows(read_bronze(spark, str(tmp_path)).select("feed_id", "payload"), [(1, '{"id":"new"}'), (2, "{}")])
+
+
 def test_a_silver_load_during_a_landing_loses_nothing(lake, tmp_path):
     move_into_place = bronze._move_into_place
 

@@ -223,6 +223,17 @@ def test_compaction_rewrites_only_fragmented_partitions_and_survives_a_stop(lake
     assert_rows(table.files().groupBy("key").count(), [("tidy", 1), ("split", 2)])
 
 
+def test_compaction_gives_each_task_one_file_to_write(lake):
+    table, rows = lake.table("pairs").create(layout(partition_by=["key"])), [(key, 1) for key in "abcdefghijkl"]
+    for _ in range(2):
+        table.append(frame(PAIRS, rows))
+    compact(table)
+    files = table.read().select("key", "_metadata.file_name").distinct().collect()
+    tasks = [int(name.split("-")[1]) for _, name in files]
+    assert sorted(tasks) == list(range(12))
+    assert_rows(table.read(), rows * 2)
+
+
 def test_compaction_of_an_unpartitioned_table(lake):
     table = lake.table("numbers").create(layout("id long"))
     table.append(lake.spark.range(0, 40, 1, 4))

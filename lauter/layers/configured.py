@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,9 @@ from pyspark.sql.types import TimestampType
 
 from lauter.functions.times import utc_date
 from lauter.operators.filters import has_values
-from lauter.operators.lineage import add_audit_columns, add_row_hash
+from lauter.operators.lineage import DELIVERY_COLUMNS, add_audit_columns, add_row_hash
 from lauter.sources.streams import BOUNDED_BATCHES, read_stream
-from lauter.storage import cached, load_document
+from lauter.storage import load_document
 from lauter.streaming.sinks import drain, log_layout
 from lauter.tables.lake import Lake
 from lauter.tables.layout import Layout
@@ -54,7 +55,15 @@ def load_configured_table(lake: Lake, name: str, source_root: str) -> None:
     Rows with a null in a key column are rejected; every other key is inserted once.
     """
     settings, table_name = TableSettings.load(lake.spark, name), posixpath.basename(name).removesuffix(".json")
-    rows, is_valid = _read_source(lake.spark, settings, source_root), has_values(settings.keys)
+    source, is_valid = _read_source(lake.spark, settings, source_root), has_values(settings.keys)
+    rows = _with_event_date(source, settings)
+    # A hash does not compress and can outweigh the rest of its row, so it is added only as the rows are written.
+    content = [column for column in source.columns if column not in (*DELIVERY_COLUMNS, "row_hash")]
+    add_hash = partial(add_row_hash, columns=content, strict=True)
+    stored = _with_event_date(add_hash(source), settings)
+    replaces_content = settings.event_time and settings.partition_column.lower() in map(str.lower, content)
+    if replaces_content or "row_hash" in (*settings.keys, settings.partition_column):
+        rows, add_hash = stored, None
     # A date that follows from the key may as well be part of it, and then the merge skips the other partitions.
     merge_keys = [*settings.keys, settings.partition_column] if settings.event_time in settings.keys else settings.keys
 
@@ -66,13 +75,12 @@ def load_configured_table(lake: Lake, name: str, source_root: str) -> None:
             F.max("ingestion_time").alias("ingestion_time"),
         )
 
-    target = lake.table(settings.target).create(Layout.of(rows, partition_by=[settings.partition_column]))
+    target = lake.table(settings.target).create(Layout.of(stored, partition_by=[settings.partition_column]))
     metrics = lake.table(LOAD_METRICS).create(log_layout(counted(rows)))
 
     def write(batch: DataFrame, load_id: str) -> None:
-        with cached(batch):
-            insert_unseen(target, batch.where(is_valid), merge_keys)
-            append_once(metrics, counted(batch), load_id)
+        insert_unseen(target, batch.where(is_valid), merge_keys, derive=add_hash)
+        append_once(metrics, counted(batch), load_id)
 
     drain(rows, target, settings.progress, write)
 
@@ -92,8 +100,11 @@ def load_totals(lake: Lake, names: Sequence[str]) -> DataFrame:
 def _read_source(spark: SparkSession, settings: TableSettings, source_root: str) -> DataFrame:
     path, schema = posixpath.join(source_root, settings.source), Layout.load(spark, settings.schema).schema
     source = read_stream(spark, path, file_format=settings.file_format, schema=schema, options=settings.options)
-    rows = add_row_hash(add_audit_columns(source), strict=True)
+    return add_audit_columns(source)
+
+
+def _with_event_date(rows: DataFrame, settings: TableSettings) -> DataFrame:
     if settings.event_time is None:
         return rows
-    is_instant = schema[settings.event_time].dataType == TimestampType()
+    is_instant = rows.schema[settings.event_time].dataType == TimestampType()
     return rows.withColumn(settings.partition_column, (utc_date if is_instant else F.to_date)(settings.event_time))

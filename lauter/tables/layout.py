@@ -88,8 +88,12 @@ class Layout:
     def partition_key_values(self) -> dict[str, Column]:
         return {key: _folder_name(name) for key, name in zip(self.partition_keys, self.partition_by)}
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the declared columns, matched by name. Others are left out and missing ones are null."""
+    def with_partition_keys(self, rows: DataFrame) -> DataFrame:
+        typed = rows.withColumns({name: F.col(name).cast(self.schema[name].dataType) for name in self.partition_by})
+        return typed.withColumns(self.partition_key_values())
+
+    def conform(self, rows: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+        """``rows`` with the declared columns, matched by name, and then the ``carried`` ones. Missing ones are null."""
         offered = {name.lower() for name in rows.columns}
 
         def value(field: StructField) -> str:
@@ -99,7 +103,7 @@ class Layout:
                 typed = f"coalesce({typed}, raise_error({sql_string(f'{NOT_NULL_MESSAGE} <{field.name}>')}))"
             return f"{typed} AS {quoted(field.name)}"
 
-        return rows.selectExpr(*[value(field) for field in self.schema])
+        return rows.selectExpr(*[value(field) for field in self.schema], *map(quoted, carried))
 
 
 def _folder_name(column: str) -> Column:

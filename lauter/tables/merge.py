@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from lauter.functions.columns import Names, as_names
 from lauter.operators.dedup import deduplicate, earliest_per_key
-from lauter.operators.skew import join_lookup
+from lauter.operators.filters import has_values
+from lauter.operators.skew import find_hot_keys, join_lookup
+from lauter.session import shuffle_partitions
 from lauter.storage import cached, materialize
 from lauter.tables.keyed import DELETED, KeyedTable
-from lauter.tables.table import Table
+from lauter.tables.table import Derive, Table
 
 LOAD_ID = StructField("load_id", StringType())
 
@@ -35,26 +38,33 @@ def merge_insert(table: Table, rows: DataFrame, keys: Names) -> None:
         table.append(join_lookup(rows, stored.distinct(), keys, "left_anti"))
 
 
-def insert_unseen(table: Table, rows: DataFrame, keys: Names, first_by: Names = ()) -> None:
+def insert_unseen(
+    table: Table, rows: DataFrame, keys: Names, first_by: Names = (), derive: Derive | None = None
+) -> None:
     """Insert one row for each non-null key that the table lacks: the first in ``first_by``, or any.
 
     If the table is bucketed by ``keys``, the offered rows are shuffled once and the table is not shuffled at all. Nor
-    is a large one sorted: its keys pass a hash table of the offered ones, and only those that match go on.
+    is a large one sorted: its keys pass a hash table of the offered ones, and only those that match go on. Rows are
+    also shuffled only once if their key decides their partition. ``derive`` is as for :meth:`Table.append_derived`.
     """
     keys = as_names(keys)
     needed = {name.lower() for name in [*table.layout.schema.names, *as_names(first_by)]}
     rows = _typed_keys(table, rows, keys).drop(*[name for name in rows.columns if name.lower() not in needed])
-    rows = earliest_per_key(rows, keys, first_by) if first_by else deduplicate(rows, keys)
+    if _decide_partition(table, keys) and not table.layout.bucket_by:
+        table.append_arranged(_unseen_by_partition(table, rows, keys, first_by), derive)
+        return
+    rows = _one_per_key(rows, keys, first_by)
+    append = partial(table.append_derived, derive=derive) if derive else table.append
     with _stored_keys(table, rows, keys) as (rows, stored):
         if set(table.layout.bucket_by) != set(keys):
-            table.append(rows.join(stored.distinct(), keys, "left_anti"))
+            append(rows.join(stored.distinct(), keys, "left_anti"))
         elif table.size_in_bytes() <= _SORT_UP_TO_BYTES:
-            table.append(rows.join(stored, keys, "left_anti"))
+            append(rows.join(stored, keys, "left_anti"))
         else:
             with cached(rows.repartition(table.bucket_count, *table.layout.bucket_by)) as offered:
                 if offered.count() <= _KEYS_PER_TASK * table.bucket_count:
                     stored = stored.join(offered.select(*keys).hint("shuffle_hash"), keys, "left_semi")
-                table.append(offered.join(stored, keys, "left_anti"))
+                append(offered.join(stored, keys, "left_anti"))
 
 
 def append_once(table: Table, rows: DataFrame, load_id: str) -> None:
@@ -95,6 +105,32 @@ def sync_snapshot(table: KeyedTable, snapshot: DataFrame, compare: Sequence[str]
     return actions
 
 
+def _one_per_key(rows: DataFrame, keys: Sequence[str], first_by: Names) -> DataFrame:
+    return earliest_per_key(rows, keys, first_by) if first_by else deduplicate(rows, keys)
+
+
+def _unseen_by_partition(table: Table, rows: DataFrame, keys: Sequence[str], first_by: Names) -> DataFrame:
+    """The rows to insert, arranged for the write. One shuffle brings together both a partition and a key."""
+    stored = _keys_in_partitions_of(table, rows, keys).where(has_values(keys)).distinct()
+    if (is_hot := find_hot_keys(rows, keys)) is not None:
+        rows = rows.where(~is_hot).unionByName(_one_per_key(rows.where(is_hot), keys, first_by))
+    both = rows.unionByName(stored.withColumn("_is_stored", F.lit(True)), allowMissingColumns=True)
+    place = [*table.layout.partition_keys, *keys]
+    arranged = table.layout.with_partition_keys(both).repartitionByRange(shuffle_partitions(table.spark), *place)
+    stored_first = Window.partitionBy(*place).orderBy(F.desc_nulls_last("_is_stored"), *as_names(first_by))
+    numbered = arranged.withColumn("_number", F.row_number().over(stored_first))
+    return numbered.where("_number = 1 AND _is_stored IS NULL").drop("_number", "_is_stored")
+
+
+def _decide_partition(table: Table, keys: Sequence[str]) -> bool:
+    return bool(table.layout.partition_by) and set(table.layout.partition_by) <= set(keys)
+
+
+def _keys_in_partitions_of(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    partitions = table.partitions_of(rows)
+    return (table.read() if partitions is None else table.read_partitions(partitions)).select(*keys)
+
+
 def _typed_keys(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumns({key: F.col(key).cast(table.layout.schema[key].dataType) for key in keys})
 
@@ -105,10 +141,8 @@ def _stored_keys(table: Table, rows: DataFrame, keys: Sequence[str]) -> Iterator
 
     Partitions are skipped only if the key decides the partition. Otherwise a match could lie in any of them.
     """
-    partition_by = table.layout.partition_by
-    if partition_by and set(partition_by) <= set(keys):
+    if _decide_partition(table, keys):
         with cached(rows):
-            partitions = table.partitions_of(rows)
-            yield rows, (table.read() if partitions is None else table.read_partitions(partitions)).select(*keys)
+            yield rows, _keys_in_partitions_of(table, rows, keys)
     else:
         yield rows, table.read().select(*keys)

@@ -7,7 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from lauter.functions.columns import Names, as_names
-from lauter.session import SHUFFLE_PARTITIONS, shuffle_partitions, using_defaults
+from lauter.session import (
+    FILE_OPEN_BYTES,
+    LISTING_TASKS,
+    SHUFFLE_PARTITIONS,
+    file_tasks,
+    shuffle_partitions,
+    using_defaults,
+)
 from lauter.tables.keyed import KeyedTable
 from lauter.tables.layout import Layout
 from lauter.tables.merge import LOAD_ID, append_once, insert_unseen, merge_insert
@@ -30,12 +37,16 @@ def drain(
         .option("checkpointLocation", table.progress_folder(name))
         .trigger(availableNow=True)
     )
-    with using_defaults(stream.sparkSession, {SHUFFLE_PARTITIONS: str(shuffle_partitions(stream.sparkSession))}):
-        query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    spark = stream.sparkSession
+    # A file source lists and splits each batch by the settings of the session that made it, so these hold to the end.
+    small_files = {LISTING_TASKS: str(file_tasks(spark)), "spark.sql.files.openCostInBytes": str(FILE_OPEN_BYTES)}
+    with using_defaults(spark, small_files):
+        with using_defaults(spark, {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}):
+            query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def log_layout(rows: DataFrame, not_null: Names = ()) -> Layout:

@@ -34,3 +34,9 @@ def test_a_stream_reads_many_small_files_in_few_tasks(lake, root):
     assert tasks <= file_tasks(lake.spark)
     assert_rows(lines, LINES)
     assert lake.spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
+def test_a_batch_reads_many_small_files_in_few_tasks(spark, root):
+    lines = json_files.read_lines(spark, root)
+    assert lines.rdd.getNumPartitions() <= file_tasks(spark)
+    assert_rows(lines.select("payload"), LINES)

configured_tables_load: count a batch once for merge and metrics

Symptom: Where the key decides the partition, each batch was read five times, every time with all its columns.
Evidence: Listing partitions, finding hot keys, sampling ranges, shuffling and counting each scanned all 828,112 bronze rows at ten times sf0.1.
Fix: One small tally per batch gives the partitions, hot keys and metrics, and its exact counts deal the rows to tasks in place of a sample.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1099 -> 1000 s, shuffle 3.37 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 2.77 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4306 -> 3400 s, shuffle 20.21 -> 20.05 GB, spill 0.69 -> 0.69 GB, read 26.65 -> 16.77 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1210 -> 891 s, shuffle 3.38 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 2.76 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -14,12 +14,13 @@ from pyspark.sql.types import TimestampType
 from lauter.functions.times import utc_date
 from lauter.operators.filters import has_values
 from lauter.operators.lineage import DELIVERY_COLUMNS, add_audit_columns, add_row_hash
+from lauter.operators.skew import ROW_COUNT
 from lauter.sources.streams import BOUNDED_BATCHES, read_stream
 from lauter.storage import load_document
 from lauter.streaming.sinks import drain, log_layout
 from lauter.tables.lake import Lake
 from lauter.tables.layout import Layout
-from lauter.tables.merge import append_once, insert_unseen
+from lauter.tables.merge import append_once, insert_unseen, tally_offered
 
 LOAD_METRICS = "table_load_metrics"
 
@@ -66,21 +67,24 @@ def load_configured_table(lake: Lake, name: str, source_root: str) -> None:
         rows, add_hash = stored, None
     # A date that follows from the key may as well be part of it, and then the merge skips the other partitions.
     merge_keys = [*settings.keys, settings.partition_column] if settings.event_time in settings.keys else settings.keys
+    rows = rows.withColumn("_is_valid", is_valid)
 
-    def counted(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(F.col(settings.partition_column).cast("string").alias("partition_value")).agg(
-            F.count("*").alias("record_count"),
-            F.count_if(~is_valid).alias("rejected"),
+    def counted(tally: DataFrame) -> DataFrame:
+        return tally.groupBy(F.col(settings.partition_column).cast("string").alias("partition_value")).agg(
+            F.sum(ROW_COUNT).alias("record_count"),
+            F.sum(F.when(F.col("_is_valid"), 0).otherwise(F.col(ROW_COUNT))).alias("rejected"),
             F.lit(table_name).alias("table_name"),
             F.max("ingestion_time").alias("ingestion_time"),
         )
 
     target = lake.table(settings.target).create(Layout.of(stored, partition_by=[settings.partition_column]))
-    metrics = lake.table(LOAD_METRICS).create(log_layout(counted(rows)))
+    metrics = lake.table(LOAD_METRICS).create(log_layout(counted(rows.withColumn(ROW_COUNT, F.lit(1)))))
 
     def write(batch: DataFrame, load_id: str) -> None:
-        insert_unseen(target, batch.where(is_valid), merge_keys, derive=add_hash)
-        append_once(metrics, counted(batch), load_id)
+        # Every pass over a batch reads all of its columns, so the merge and the metrics share one count.
+        tally = tally_offered(target, batch, merge_keys, [settings.partition_column, "_is_valid", "ingestion_time"])
+        insert_unseen(target, batch.where("_is_valid"), merge_keys, derive=add_hash, tally=tally.where("_is_valid"))
+        append_once(metrics, counted(tally), load_id)
 
     drain(rows, target, settings.progress, write)
 

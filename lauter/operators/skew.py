@@ -8,10 +8,14 @@ run again.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import accumulate
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lauter.functions.columns import Names, as_names
+from lauter.functions.columns import ColumnOrName, Names, as_names
 from lauter.session import shuffle_partitions
 
 # A key with fewer rows than this is no burden for one task.
@@ -22,6 +26,19 @@ MAX_HOT_KEYS = 1_000
 
 MAX_BROADCAST_ROWS = 100_000
 
+ROW_COUNT = "_row_count"
+IS_HOT = "_is_hot"
+KEY_HASH = "_key_hash"
+TASK = "_task"
+
+
+def tally_keys(rows: DataFrame, keys: Sequence[ColumnOrName], by: Sequence[str]) -> DataFrame:
+    """The ``_row_count`` per value of ``by``. A key that ``_is_hot`` is counted apart, with its ``_key_hash``."""
+    per_key = rows.groupBy(*by, F.xxhash64(*keys).alias(KEY_HASH)).agg(F.count("*").alias(ROW_COUNT))
+    is_hot = F.col(ROW_COUNT) >= HOT_KEY_ROWS
+    pooled = per_key.withColumns({IS_HOT: is_hot, KEY_HASH: F.when(is_hot, F.col(KEY_HASH)).otherwise(0)})
+    return pooled.groupBy(*by, IS_HOT, KEY_HASH).agg(F.sum(ROW_COUNT).alias(ROW_COUNT))
+
 
 def find_hot_keys(
     rows: DataFrame, keys: Names, hot_key_rows: int = HOT_KEY_ROWS, size: str | None = None
@@ -79,3 +96,25 @@ def cluster_by(rows: DataFrame, keys: Names) -> DataFrame:
     """Arrange ``rows`` for a partitioned write: a light key in one task and one file, a hot key in many."""
     salted = rows.withColumn("_salt", F.spark_partition_id())
     return salted.repartitionByRange(shuffle_partitions(rows.sparkSession), *as_names(keys), "_salt").drop("_salt")
+
+
+def deal_by_counts(rows: DataFrame, groups: Names, keys: Names, counts: DataFrame) -> DataFrame:
+    """Deal ``rows`` evenly to tasks, numbered in ``_task``: a group to as few as it needs, and each of its keys to one.
+
+    A range shuffle reads the rows twice for this. Here the ``_row_count`` of each group is summed from ``counts``, the
+    groups are laid end to end, and a key's hash picks its place in its group. Beyond the largest
+    ``MAX_BROADCAST_ROWS`` groups none is large enough to matter, and each goes to a task whole.
+    """
+    spark, group = rows.sparkSession, F.xxhash64(*as_names(groups))
+    n_tasks = shuffle_partitions(spark)
+    sizes = counts.groupBy(group.alias("_group")).agg(F.sum(ROW_COUNT).alias("_group_size"))
+    largest = dict(sizes.orderBy(F.desc("_group_size"), "_group").limit(MAX_BROADCAST_ROWS).collect())
+    *starts, n_rows = accumulate(largest.values(), initial=0)
+    spans = spark.createDataFrame(
+        pa.table({"_group": list(largest), "_group_start": starts, "_group_size": list(largest.values())}),
+        "_group long, _group_start long, _group_size long",
+    )
+    place = F.col("_group_start") + F.pmod(F.xxhash64(*as_names(keys)), "_group_size")
+    task = F.coalesce(F.floor(place * n_tasks / max(n_rows, 1)), F.pmod("_group", F.lit(n_tasks)))
+    placed = rows.withColumn("_group", group).join(F.broadcast(spans), "_group", "left")
+    return placed.withColumn(TASK, task.cast("int")).drop(*spans.columns).repartitionById(n_tasks, TASK)

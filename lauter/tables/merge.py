@@ -13,7 +13,16 @@ from pyspark.sql.types import StringType, StructField
 from lauter.functions.columns import Names, as_names
 from lauter.operators.dedup import deduplicate, earliest_per_key
 from lauter.operators.filters import has_values
-from lauter.operators.skew import find_hot_keys, join_lookup
+from lauter.operators.skew import (
+    IS_HOT,
+    KEY_HASH,
+    ROW_COUNT,
+    TASK,
+    deal_by_counts,
+    find_hot_keys,
+    join_lookup,
+    tally_keys,
+)
 from lauter.session import shuffle_partitions
 from lauter.storage import cached, materialize
 from lauter.tables.keyed import DELETED, KeyedTable
@@ -38,20 +47,39 @@ def merge_insert(table: Table, rows: DataFrame, keys: Names) -> None:
         table.append(join_lookup(rows, stored.distinct(), keys, "left_anti"))
 
 
+def tally_offered(table: Table, rows: DataFrame, keys: Names, by: Names = ()) -> DataFrame:
+    """Values of ``_row_count`` that add up to the number of ``rows`` per partition and value of ``by``.
+
+    Where the key decides the partition, :func:`insert_unseen` needs such counts too, so they are made once and kept.
+    """
+    keys, by = as_names(keys), list(dict.fromkeys([*table.layout.partition_by, *as_names(by)]))
+    if not _merges_by_partition(table, keys):
+        return rows.select(*by, F.lit(1).alias(ROW_COUNT))
+    typed_keys = [F.col(key).cast(table.layout.schema[key].dataType) for key in keys]
+    # A few rows per partition and one per hot key are not worth a shuffle at each use.
+    return materialize(tally_keys(rows, typed_keys, by)).coalesce(1)
+
+
 def insert_unseen(
-    table: Table, rows: DataFrame, keys: Names, first_by: Names = (), derive: Derive | None = None
+    table: Table,
+    rows: DataFrame,
+    keys: Names,
+    first_by: Names = (),
+    derive: Derive | None = None,
+    tally: DataFrame | None = None,
 ) -> None:
     """Insert one row for each non-null key that the table lacks: the first in ``first_by``, or any.
 
     If the table is bucketed by ``keys``, the offered rows are shuffled once and the table is not shuffled at all. Nor
     is a large one sorted: its keys pass a hash table of the offered ones, and only those that match go on. Rows are
     also shuffled only once if their key decides their partition. ``derive`` is as for :meth:`Table.append_derived`.
+    Their ``tally`` from :func:`tally_offered` then saves reading them for their partitions, hot keys and ranges.
     """
     keys = as_names(keys)
     needed = {name.lower() for name in [*table.layout.schema.names, *as_names(first_by)]}
     rows = _typed_keys(table, rows, keys).drop(*[name for name in rows.columns if name.lower() not in needed])
-    if _decide_partition(table, keys) and not table.layout.bucket_by:
-        table.append_arranged(_unseen_by_partition(table, rows, keys, first_by), derive)
+    if _merges_by_partition(table, keys):
+        table.append_arranged(_unseen_by_partition(table, rows, keys, first_by, tally), derive)
         return
     rows = _one_per_key(rows, keys, first_by)
     append = partial(table.append_derived, derive=derive) if derive else table.append
@@ -109,17 +137,37 @@ def _one_per_key(rows: DataFrame, keys: Sequence[str], first_by: Names) -> DataF
     return earliest_per_key(rows, keys, first_by) if first_by else deduplicate(rows, keys)
 
 
-def _unseen_by_partition(table: Table, rows: DataFrame, keys: Sequence[str], first_by: Names) -> DataFrame:
+def _unseen_by_partition(
+    table: Table, rows: DataFrame, keys: Sequence[str], first_by: Names, tally: DataFrame | None
+) -> DataFrame:
     """The rows to insert, arranged for the write. One shuffle brings together both a partition and a key."""
-    stored = _keys_in_partitions_of(table, rows, keys).where(has_values(keys)).distinct()
-    if (is_hot := find_hot_keys(rows, keys)) is not None:
+    if tally is None:
+        in_reach, is_hot = _keys_in_partitions_of(table, rows, keys), find_hot_keys(rows, keys)
+    else:
+        tally = _typed_keys(table, tally, table.layout.partition_by)
+        rows = rows.withColumn(KEY_HASH, F.xxhash64(*keys))
+        in_reach = _keys_in_partitions_of(table, tally, keys)
+        is_hot = find_hot_keys(tally.where(IS_HOT), KEY_HASH, size=ROW_COUNT)
+    stored = in_reach.where(has_values(keys)).distinct()
+    if is_hot is not None:
         rows = rows.where(~is_hot).unionByName(_one_per_key(rows.where(is_hot), keys, first_by))
-    both = rows.unionByName(stored.withColumn("_is_stored", F.lit(True)), allowMissingColumns=True)
+    both = rows.drop(KEY_HASH).unionByName(stored.withColumn("_is_stored", F.lit(True)), allowMissingColumns=True)
     place = [*table.layout.partition_keys, *keys]
-    arranged = table.layout.with_partition_keys(both).repartitionByRange(shuffle_partitions(table.spark), *place)
+    if tally is None:
+        arranged = table.layout.with_partition_keys(both).repartitionByRange(shuffle_partitions(table.spark), *place)
+    else:
+        # A hot key is down to one row by now.
+        offered = tally.withColumn(ROW_COUNT, F.when(F.col(IS_HOT), 1).otherwise(F.col(ROW_COUNT)))
+        counts = offered.unionByName(in_reach.withColumn(ROW_COUNT, F.lit(1)), allowMissingColumns=True)
+        arranged = table.layout.with_partition_keys(deal_by_counts(both, table.layout.partition_by, keys, counts))
+        place.append(TASK)
     stored_first = Window.partitionBy(*place).orderBy(F.desc_nulls_last("_is_stored"), *as_names(first_by))
     numbered = arranged.withColumn("_number", F.row_number().over(stored_first))
-    return numbered.where("_number = 1 AND _is_stored IS NULL").drop("_number", "_is_stored")
+    return numbered.where("_number = 1 AND _is_stored IS NULL").drop("_number", "_is_stored", TASK)
+
+
+def _merges_by_partition(table: Table, keys: Sequence[str]) -> bool:
+    return _decide_partition(table, keys) and not table.layout.bucket_by
 
 
 def _decide_partition(table: Table, keys: Sequence[str]) -> bool:

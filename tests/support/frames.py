@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -44,6 +45,26 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+class ReadCounter:
+    """Counts the rows of the frames that it watches, each time that they are computed."""
+
+    def __init__(self) -> None:
+        self._total = SparkSession.active().sparkContext.accumulator(0)
+
+    @property
+    def rows(self) -> int:
+        return self._total.value
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        total = self._total
+
+        def count() -> bool:
+            total.add(1)
+            return True
+
+        return rows.where(F.udf(count, "boolean").asNondeterministic()())
+
+
 @contextlib.contextmanager
 def settings(values: dict[str, str]) -> Iterator[None]:
     """Change settings of the session for a block."""

@@ -6,12 +6,17 @@ from unittest import mock
 import pytest
 
 from lauter import Layout
-from lauter.layers.configured import load_configured_table
+from lauter.layers import configured
+from lauter.layers.configured import LOAD_METRICS, load_configured_table
+from lauter.operators import skew
 from lauter.operators.lineage import add_row_hash
-from lauter.operators.skew import HOT_KEY_ROWS
+from lauter.operators.skew import HOT_KEY_ROWS, ROW_COUNT, TASK, deal_by_counts
+from lauter.tables import merge
 from lauter.tables import table as tables
-from lauter.tables.merge import insert_unseen
-from tests.support.frames import assert_rows, frame, physical_plan, tuples
+from lauter.tables.merge import insert_unseen, tally_offered
+from tests.support.frames import ReadCounter, assert_rows, frame, physical_plan, tuples
+
+CASKS = "cask string, cellar string"
 
 
 @pytest.mark.parametrize("keys, shuffles", [(["cask", "cellar"], 1), (["cask"], 2)])
@@ -49,3 +54,66 @@ def test_a_key_that_decides_the_partition_is_inserted_once_however_often_it_come
     insert_unseen(table, frame(columns, offered).union(hot), ["cask", "cellar"], first_by="fill")
 
     assert_rows(table.read(), [*stored, ("kept", "south", None), (None, "north", 3), ("hot", "north", 5)])
+
+
+@pytest.fixture
+def load_casks(lake, tmp_path):
+    settings = {"source": "casks", "schema": CASKS, "target": "casks", "keys": ["cask", "cellar"]}
+    (tmp_path / "casks.json").write_text(json.dumps(settings | {"partition_column": "cellar", "progress": "files"}))
+
+    def load(rows):
+        frame(CASKS, rows).write.mode("append").parquet(str(tmp_path / "casks"))
+        load_configured_table(lake, f"{tmp_path}/casks.json", str(tmp_path))
+
+    return load
+
+
+def test_a_configured_load_reads_a_batch_once_to_count_it_and_once_to_store_it(load_casks, monkeypatch):
+    counter, read_source = ReadCounter(), configured._read_source
+    monkeypatch.setattr(configured, "_read_source", lambda *arguments: counter.watch(read_source(*arguments)))
+    for loads in (1, 2):
+        load_casks([(f"{loads}/{number}", "north") for number in range(10)])
+        assert counter.rows == 2 * 10 * loads
+
+
+def test_configured_loads_count_nulls_repeats_and_empty_batches_and_store_each_key_once(lake, load_casks):
+    odd = [("a", "north"), ("a", "north"), ("a", "North"), ("", ""), (None, "north"), ("a", None)]
+    for rows in ([], [(None, "west")], odd, [*odd, ("b", ""), *[("hot", "south")] * HOT_KEY_ROWS]):
+        load_casks(rows)
+
+    stored = [("a", "north"), ("a", "North"), ("", ""), ("b", ""), ("hot", "south")]
+    assert_rows(lake.read("casks").select("cask", "cellar"), stored)
+    counts = [("west", 1, 1), ("north", 6, 2), ("North", 2, 0), ("", 3, 0), (None, 2, 2), ("south", HOT_KEY_ROWS, 0)]
+    assert_rows(lake.read(LOAD_METRICS).groupBy("partition_value").sum("record_count", "rejected"), counts)
+
+
+def test_a_hot_key_in_a_tally_is_reduced_before_the_shuffle_even_if_offered_as_another_type(lake):
+    table = lake.table("casks").create(Layout.of(frame(CASKS, []), partition_by=["cellar"]))
+    rows = lake.spark.range(3 * HOT_KEY_ROWS).selectExpr("IF(id % 3 = 0, 0, id) AS cask", "'north' AS cellar")
+    with mock.patch.object(merge, "deal_by_counts", wraps=deal_by_counts) as deal:
+        with mock.patch.object(table, "append_arranged"):
+            insert_unseen(table, rows, rows.columns, tally=tally_offered(table, rows, rows.columns))
+    assert_rows(deal.call_args.args[0].selectExpr("count_if(cask = '0')", "count(*)"), [(1, 2 * HOT_KEY_ROWS + 1)])
+
+
+def test_the_stored_keys_of_a_large_partition_are_spread_however_few_rows_it_is_offered(lake):
+    stored = lake.spark.range(10_000).selectExpr("string(id) AS cask", "'north' AS cellar")
+    table = lake.table("casks").replace(stored, Layout.of(stored, partition_by=["cellar"]))
+    new = [(f"new {number}", cellar) for cellar, count in [("north", 40), ("south", 400)] for number in range(count)]
+    rows = frame(CASKS, [*new, *[(str(number), "north") for number in range(40)]])
+
+    insert_unseen(table, rows, rows.columns, tally=tally_offered(table, rows, rows.columns))
+
+    assert_rows(table.read(), [*tuples(stored), *new])
+    new_files = table.read().where("cask LIKE 'new%'").select("cellar", "_metadata.file_name").distinct()
+    assert_rows(new_files.groupBy("cellar").count(), [("north", 2), ("south", 1)])
+
+
+@pytest.mark.parametrize("listed_groups", [1, 100])
+def test_a_large_group_is_dealt_evenly_and_no_key_is_parted(spark, monkeypatch, listed_groups):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", listed_groups)
+    rows = spark.range(10_000).selectExpr("id DIV 2 AS cask", "IF(id < 9000, NULL, id DIV 100) AS cellar")
+    dealt = deal_by_counts(rows, "cellar", "cask", rows.groupBy("cellar").count().toDF("cellar", ROW_COUNT))
+    sizes = dealt.rdd.glom().map(len).collect()
+    assert sum(sizes) == 10_000 and max(sizes) < 5_500
+    assert dealt.select("cask", TASK).distinct().count() == 5_000

@@ -15,7 +15,7 @@ from lauter.tables import merge
 from lauter.tables.merge import append_once, insert_unseen, merge_insert, sync_snapshot
 from lauter.tables.table import NotNullViolation, Table
 from lauter.tables.upkeep import compact, expire_versions, promote_rescued
-from tests.support.frames import assert_rows, frame, physical_plan, settings
+from tests.support.frames import assert_rows, frame, physical_plan, settings, tuples
 
 PAIRS = "key string, value int"
 
@@ -223,6 +223,33 @@ def test_compaction_rewrites_only_fragmented_partitions_and_survives_a_stop(lake
     assert_rows(table.files().groupBy("key").count(), [("tidy", 1), ("split", 2)])
 
 
+def test_the_files_of_a_dated_table_are_counted_and_sized_without_being_opened(lake):
+    columns = "month string, value int"
+    table = lake.table("months").replace(frame(columns, [("01", 1)]), layout(columns, partition_by=["month"]))
+    (file,) = Path(table.root.removeprefix("file:")).glob("*/month_key=01/*.parquet")
+    # Made up for the test: content that would fail any read.
+    file.write_text("broken")
+    assert_rows(table.files(), [("01", "month_key=01", 6)])
+    assert compact(table) == []
+
+
+@pytest.mark.parametrize("keys", [[], ["01", "1"], [None, ""], ["01", "a-b", None, "", "A", "is.null", "a/b=%"]])
+def test_files_have_the_values_of_their_rows_before_and_after_a_compaction(spark, tmp_path, keys):
+    columns, lake = "key string, day date", Lake(spark, f"{tmp_path}/the lake", unique_name("lake"))
+    table = lake.table("days").create(layout(columns, partition_by=["key", "day"]))
+    split, tidy = ([(key, date(2026, 1, day)) for key in keys] for day in (1, 2))
+    for rows in (split + tidy, split * 2):
+        table.append(frame(columns, rows).coalesce(1))
+    assert_rows(table.files().select("key", "day"), split * 2 + tidy)
+
+    assert len(compact(table)) == len(split)
+
+    assert_rows(table.files().select("key", "day"), split + tidy)
+    read = table.read().select("key", "day", "_metadata.file_size").distinct()
+    assert_rows(table.files().drop("partition"), tuples(read))
+    assert_rows(table.read(), split * 3 + tidy)
+
+
 def test_compaction_gives_each_task_one_file_to_write(lake):
     table, rows = lake.table("pairs").create(layout(partition_by=["key"])), [(key, 1) for key in "abcdefghijkl"]
     for _ in range(2):

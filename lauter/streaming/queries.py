@@ -53,7 +53,7 @@ def evolving_schema_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
         return table.read()
 
     roots = Archive(spark, sf_dir).bronze_deliveries(before_day("landed_at", _SECOND_INGEST_DAY))
-    return number_runs(map(ingest, roots)).select("run_no", *member_columns(table, fields))
+    return number_runs(map(ingest, roots), table.file_paths).select("run_no", *member_columns(table, fields))
 
 
 def stream_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,15 +8,19 @@ from datetime import UTC, date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from lauter import Layout
+from lauter import Lake, Layout
 from lauter.operators.aggregation import aggregate
 from lauter.operators.dedup import deduplicate
+from lauter.sources.archive import number_runs
+from lauter.storage import unique_name
 from lauter.streaming.entities import count_current, keep_newest, track_spells
 from lauter.streaming.event_time import count_per_day, first_per_day
 from lauter.streaming.ingest import ingest_evolving, ingest_frozen, member_columns
 from lauter.streaming.metrics import record_load_metrics
+from lauter.streaming.queries import evolving_schema_ingest
 from lauter.streaming.sinks import append_stream, insert_unseen_stream, merge_stream, upsert_stream
-from tests.support.frames import assert_rows
+from lauter.tables.table import Table
+from tests.support.frames import ReadCounter, assert_rows, frame
 from tests.support.streams import Inbox, crash_after_writing, land_file
 
 PAIRS = "key string, value int"
@@ -166,6 +170,28 @@ def test_an_evolving_table_gains_columns_without_touching_old_rows(lake, tmp_pat
     assert first_files < set(table.read().inputFiles())
 
 
+def test_the_runs_of_an_evolving_ingest_are_told_apart_without_reading_the_table(spark, awkward_archive, monkeypatch):
+    counter, read = ReadCounter(), Table.read
+    monkeypatch.setattr(Table, "read", lambda table: counter.watch(read(table)))
+    numbered = evolving_schema_ingest(spark, awkward_archive)
+    assert counter.rows == 0
+    assert len(numbered.collect()) == counter.rows > 0
+
+
+@pytest.mark.parametrize("listed", [False, True])
+@pytest.mark.parametrize("copies", [[0, 0], [0, 2, 1, 0]])
+def test_runs_are_numbered_with_their_nulls_and_repeats_and_empty_runs_count(spark, tmp_path, listed, copies):
+    lake = Lake(spark, f"{tmp_path}/the lake+ä", unique_name("lake"))
+    table, rows = lake.table("pairs").create(Layout.load(spark, PAIRS)), [("a", 1), ("", 1), (None, None)]
+
+    def run(count):
+        table.append(frame(PAIRS, rows * count))
+        return table.read()
+
+    numbered = number_runs(map(run, copies), table.file_paths if listed else None)
+    assert_rows(numbered, [(*row, run_no) for run_no, count in enumerate(copies, 1) for row in rows * count])
+
+
 @pytest.mark.parametrize("ingest", [ingest_frozen, ingest_evolving])
 def test_a_rare_member_gets_its_column_beside_thousands_of_frequent_ones(lake, tmp_path, ingest):
     wide = {f"k{number}": number for number in range(2_001)}

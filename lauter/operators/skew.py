configured_tables_load: find hot keys in a narrow pass of their own

Symptom: Counting every key together with its partition and load time took more task memory than counting key hashes alone.
Evidence: Each entry of that aggregate held four grouping columns where the search for hot keys needs one.
Fix: Hot keys are found first, and the tally then keeps entries only per partition and hot key, at the price of one scan.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1099 -> 1000 s, shuffle 3.37 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 2.77 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4306 -> 3400 s, shuffle 20.21 -> 20.05 GB, spill 0.69 -> 0.69 GB, read 26.65 -> 16.77 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1210 -> 891 s, shuffle 3.38 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 2.76 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -33,11 +33,15 @@ TASK = "_task"
 
 
 def tally_keys(rows: DataFrame, keys: Sequence[ColumnOrName], by: Sequence[str]) -> DataFrame:
-    """The ``_row_count`` per value of ``by``. A key that ``_is_hot`` is counted apart, with its ``_key_hash``."""
-    per_key = rows.groupBy(*by, F.xxhash64(*keys).alias(KEY_HASH)).agg(F.count("*").alias(ROW_COUNT))
-    is_hot = F.col(ROW_COUNT) >= HOT_KEY_ROWS
-    pooled = per_key.withColumns({IS_HOT: is_hot, KEY_HASH: F.when(is_hot, F.col(KEY_HASH)).otherwise(0)})
-    return pooled.groupBy(*by, IS_HOT, KEY_HASH).agg(F.sum(ROW_COUNT).alias(ROW_COUNT))
+    """The ``_row_count`` per value of ``by``. A key that ``_is_hot`` is counted apart, with its ``_key_hash``.
+
+    Hot keys are found in a pass of their own: counting every key together with ``by`` would take more memory.
+    """
+    hashed = rows.withColumn(KEY_HASH, F.xxhash64(*keys))
+    if (is_hot := find_hot_keys(hashed, KEY_HASH)) is None:
+        is_hot = F.lit(False)
+    pooled = hashed.withColumns({IS_HOT: is_hot, KEY_HASH: F.when(is_hot, F.col(KEY_HASH)).otherwise(0)})
+    return pooled.groupBy(*by, IS_HOT, KEY_HASH).agg(F.count("*").alias(ROW_COUNT))
 
 
 def find_hot_keys(

@@ -68,12 +68,12 @@ def load_casks(lake, tmp_path):
     return load
 
 
-def test_a_configured_load_reads_a_batch_once_to_count_it_and_once_to_store_it(load_casks, monkeypatch):
+def test_a_configured_load_reads_a_batch_only_for_hot_keys_counts_and_the_write(load_casks, monkeypatch):
     counter, read_source = ReadCounter(), configured._read_source
     monkeypatch.setattr(configured, "_read_source", lambda *arguments: counter.watch(read_source(*arguments)))
     for loads in (1, 2):
         load_casks([(f"{loads}/{number}", "north") for number in range(10)])
-        assert counter.rows == 2 * 10 * loads
+        assert counter.rows == 3 * 10 * loads
 
 
 def test_configured_loads_count_nulls_repeats_and_empty_batches_and_store_each_key_once(lake, load_casks):
